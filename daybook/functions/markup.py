@@ -36,6 +36,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""")
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 def page_records(page: Column, spec: RecordSpec) -> Column:
@@ -124,7 +125,7 @@ def _read_attributes(attributes: str) -> tuple[list[str], bool]:
     for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(attributes):
         if name.lower() == "class":
             classes = double_quoted or single_quoted or bare
-    return list(dict.fromkeys(html.unescape(classes).split())), bool(slash)
+    return list(dict.fromkeys(_decode(classes).split())), bool(slash)
 
 
 def _number(records: list[tuple[str, dict]]) -> list[tuple]:
@@ -144,4 +145,11 @@ def _only_text(content: list | str) -> str | None:
         if len(content) != 1:
             return None
         content = content[0]
-    return html.unescape(content)
+    return _decode(content)
+
+
+def _decode(text: str) -> str:
+    """Decodes entities. A number that is far too long for a character stands for none."""
+    if "&" not in text:
+        return text
+    return html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))

@@ -5,8 +5,9 @@ checkpoint folder and return what the job stored. Where plain SQL can state a qu
 a DuckDB version of it lies beside the query under the same name, and the tests compare both.
 """
 
+import re
 from datetime import date
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -36,15 +37,16 @@ def trial_warehouse(
 def sql_versions() -> dict[str, str]:
     """The DuckDB statement of each query that has one, over views named like the tables.
 
-    A statement continues the common table expressions in its package's ``_common.sql``.
+    One file may select from another by its name; those that start with ``_`` only serve others.
     """
-    statements = {}
-    for package in resources.files(__name__).iterdir():
-        if not (package / "_common.sql").is_file():
-            continue
-        common = (package / "_common.sql").read_text(encoding="utf-8")
-        for file in package.iterdir():
-            if file.name.endswith(".sql") and not file.name.startswith("_"):
-                body = file.read_text(encoding="utf-8")
-                statements[file.name.removesuffix(".sql")] = f"{common}SELECT * FROM (\n{body})"
-    return statements
+    texts = {file.stem: file.read_text("utf-8") for file in Path(__file__).parent.glob("*/*.sql")}
+
+    def needed(name: str) -> list[str]:
+        sources = re.findall(r"(?:FROM|JOIN) (\w+)", texts[name])
+        return [part for source in sources if source in texts for part in needed(source)] + [name]
+
+    def statement(name: str) -> str:
+        parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in dict.fromkeys(needed(name)))
+        return f"WITH {parts}\nSELECT * FROM {name}"
+
+    return {name: statement(name) for name in sorted(texts) if not name.startswith("_")}
