@@ -9,6 +9,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,21 +22,29 @@ from daybook import schemas
 # Maps each record class to the classes of its fields.
 RecordSpec = Mapping[str, Sequence[str]]
 
-# HTML elements that never have content.
-_VOID_TAGS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
-)
-_TEXT_ONLY_END = {tag: re.compile(rf"(?=</\s*{tag}\s*>)|\Z", re.I) for tag in ("script", "style")}
-_MARKUP = re.compile(
-    r"""<(?: (?P<start>[a-zA-Z][^\s/>]*+)
-             (?P<attributes>(?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+) >
-           | /\s*(?P<end>[a-zA-Z][^\s/>]*+)[^>]*+ >
-           | !--(?P<comment>.*?)(?:--\s*>|\Z)
-           | [a-zA-Z!?/][^>]*+ >? )
-        | \Z""",
-    re.DOTALL | re.VERBOSE,
+# HTML elements that never have content, and those whose content is never markup.
+_VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
+_TEXT_ONLY_TAGS = ["script", "style"]
+
+# Some text and the markup after it. An element with nothing but text is taken in one piece.
+_TOKEN = re.compile(
+    rf"""(?P<text> (?: [^<]++ | <(?![a-z!?/]) )*+ )
+        (?: <(?P<start>
+                (?: (?P<text_only>{"|".join(_TEXT_ONLY_TAGS)})(?=[\s/>])
+                  | (?:{"|".join(_VOID_TAGS)})(?=[\s/>])
+                  | (?P<name>[a-z][^\s/>]*+) )
+                (?: [^>=]++ | =\s*"[^"]*+" | =\s*'[^']*+' | = )*+ )
+            (?: (?<!/) (?P<leaf> > (?(text_only) (?:[^<]++|<(?!/\s*(?P=text_only)\s*>))*+
+                                               | [^<]*+ ) )
+                (?(text_only) [^>]*+>? | </(?P=name)> )
+              | > )
+          | </\s*(?P<end>[a-z][^\s/>]*+)[^>]*+>
+          | <(?P<comment>!--.*?)(?:--\s*>|\Z)
+          | <[^>]*+>? )?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""")
+_TAG_NAME = re.compile(r"[^\s/]+", re.ASCII)
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -45,98 +54,94 @@ def page_records(page: Column, spec: RecordSpec) -> Column:
     ``fields`` has an entry for each field class that a descendant of the record bears. Its
     text is null if the first such element is empty or has several children.
     """
-    spec = {record_class: tuple(fields) for record_class, fields in spec.items()}
     result_type = DataType.fromDDL(f"ARRAY<STRUCT<{schemas.RECORD}>>")
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
     def records_of(pages: pa.Array) -> pa.Array:
-        return pa.array([find_records(body.as_py() or "", spec) for body in pages], arrow_type)
+        finder = RecordFinder(spec)
+        return pa.array([finder.records(body.as_py() or "") for body in pages], arrow_type)
 
     # The flag keeps the optimizer from repeating the parse inside filters on its result.
     return records_of.asNondeterministic()(page)
 
 
-def find_records(page: str, spec: RecordSpec) -> list[tuple]:
-    """The records of one page in document order, in a single pass over its tags."""
-    records = []
-    content = []
-    open_elements = []
-    open_count = defaultdict(int)
-    lacking = defaultdict(list)
-    known_attributes = {}
-    text, cursor = "", 0
-
-    while cursor < len(page):
-        match = _MARKUP.search(page, cursor)
-        start, attributes, end, comment = match.groups()
-        text += page[cursor : match.start()]
-        cursor = match.end()
-        tag = (start or end or "").lower()
-        if not (start or open_count[tag] or comment is not None):
-            continue
-        if text:
-            content.append(text)
-            text = ""
-        if comment is not None:
-            content.append(html.escape(comment))
-            continue
-
-        if start:
-            if attributes not in known_attributes:
-                known_attributes[attributes] = _read_attributes(attributes)
-            classes, self_closed = known_attributes[attributes]
-            parent, content, opened = content, [], []
-            parent.append(content)
-            for name in classes:
-                for fields in lacking.pop(name, ()):
-                    fields[name] = content
-            for name in classes:
-                if name in spec:
-                    records.append((name, fields := {}))
-                    for field_class in spec[name]:
-                        lacking[field_class].append(fields)
-                        opened.append(lacking[field_class])
-            open_elements.append((tag, parent, opened))
-            open_count[tag] += 1
-            if not (self_closed or tag in _VOID_TAGS):
-                if tag in _TEXT_ONLY_END:
-                    stop = _TEXT_ONLY_END[tag].search(page, cursor).start()
-                    if stop > cursor:
-                        content.append(html.escape(page[cursor:stop]))
-                    cursor = stop
+class RecordFinder:
+    """Reads single pages, in one pass over their tags."""
+
+    def __init__(self, spec: RecordSpec):
+        self.spec = spec
+        self.wanted = set(spec).union(*spec.values())
+        self.read_tag = lru_cache(maxsize=4_096)(self._read_tag)
+
+    def records(self, page: str) -> list[tuple]:
+        """The records in document order, those of each class counted from 0."""
+        counts, records = defaultdict(int), []
+        for name, inside in self._scan(page):
+            fields = [(key, _only_text(inside[key])) for key in self.spec[name] if key in inside]
+            records.append((name, counts[name], fields))
+            counts[name] += 1
+        return records
+
+    def _scan(self, page: str) -> list[tuple[str, dict]]:
+        """Each record's class, and the children of its first descendant of each wanted class.
+
+        ``children`` and ``inside`` belong to the innermost open element. When that closes, it
+        hands what was found inside it on to its parent.
+        """
+        records, parents, open_count = [], [], defaultdict(int)
+        children, inside, pending = [], {}, ""
+
+        def close_innermost() -> str:
+            nonlocal children, inside
+            found = inside
+            tag, children, inside = parents.pop()
+            open_count[tag] -= 1
+            for name, content in found.items():
+                inside.setdefault(name, content)
+            return tag
+
+        for text, start, text_only, _, leaf, end, comment in _TOKEN.findall(page):
+            pending += text
+            if not (start or comment or open_count[end := end.lower()]):
                 continue
-
-        closed = None
-        while closed != tag:
-            closed, content, opened = open_elements.pop()
-            open_count[closed] -= 1
-            for waiting in opened:
-                waiting.pop()
-
-    if text:
-        content.append(text)
-    return _number(records)
-
-
-def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The distinct class tokens of a start tag, and whether it closes itself."""
-    classes, slash = "", ""
-    for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "class":
-            classes = double_quoted or single_quoted or bare
-    return list(dict.fromkeys(_decode(classes).split())), bool(slash)
-
-
-def _number(records: list[tuple[str, dict]]) -> list[tuple]:
-    """Counts the records of each class from 0 and reads their fields' values."""
-    seen = defaultdict(int)
-    numbered = []
-    for record_class, fields in records:
-        values = [(name, _only_text(content)) for name, content in fields.items()]
-        numbered.append((record_class, seen[record_class], values))
-        seen[record_class] += 1
-    return numbered
+            if pending:
+                children.append(pending)
+                pending = ""
+            if start:
+                tag, classes, is_empty = self.read_tag(start)
+                content, found = [], {}
+                if len(leaf) > 1:
+                    content.append(_verbatim(leaf[1:]) if text_only else leaf[1:])
+                children.append(content)
+                for name in classes:
+                    inside.setdefault(name, content)
+                    if name in self.spec:
+                        records.append((name, found))
+                if not (leaf or is_empty):
+                    parents.append((tag, children, inside))
+                    open_count[tag] += 1
+                    children, inside = content, found
+            elif comment:
+                children.append(_verbatim(comment.removeprefix("!--")))
+            else:
+                while close_innermost() != end:
+                    pass
+        if pending:
+            children.append(pending)
+        while parents:
+            close_innermost()
+        return records
+
+    def _read_tag(self, start: str) -> tuple[str, list[str], bool]:
+        """A start tag's name, its wanted classes, and whether the element ends with it."""
+        tag = _TAG_NAME.match(start)[0]
+        classes, slash = "", ""
+        for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(start, len(tag)):
+            if name.lower() == "class":
+                classes = double_quoted or single_quoted or bare
+        wanted = sorted(self.wanted.intersection(_decode(classes).split()))
+        return tag.lower(), wanted, bool(slash) or tag.lower() in _VOID_TAGS
 
 
 def _only_text(content: list | str) -> str | None:
@@ -148,6 +153,11 @@ def _only_text(content: list | str) -> str | None:
     return _decode(content)
 
 
+def _verbatim(text: str) -> str:
+    """Protects text in which entities have no meaning from :func:`_decode`."""
+    return text.replace("&", "&amp;")
+
+
 def _decode(text: str) -> str:
     """Decodes entities. A number that is far too long for a character stands for none."""
     if "&" not in text:

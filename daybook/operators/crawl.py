@@ -54,7 +54,9 @@ def crawl_starts(schedules: DataFrame, activities: DataFrame) -> DataFrame:
 
 def page_requests(starts: DataFrame, today: date) -> DataFrame:
     """One URL per schedule and day, from :func:`crawl_starts` through ``today``."""
-    return starts.withColumn("page_date", date_spine(F.col("start_date"), F.lit(today))).select(
+    # A few bytes of schedules become hundreds of rows each, which Spark cannot foresee.
+    spread = starts.repartition(starts.sparkSession.sparkContext.defaultParallelism, "schedule_id")
+    return spread.withColumn("page_date", date_spine(F.col("start_date"), F.lit(today))).select(
         *PAGE_KEY, F.concat("base_url", F.col("page_date").cast("string")).alias("url"), "load_kind"
     )
 

@@ -8,7 +8,7 @@ day has at most 1,440 steps however many activities it holds.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.times import SECONDS_PER_HOUR, second_of_day, to_hours
+from daybook.functions.times import SECONDS_PER_HOUR, midnight, second_of_day, to_hours
 from daybook.operators.activities import with_duration
 from daybook.operators.joins import lookup_join
 
@@ -100,23 +100,35 @@ def hour_of_week_load(activities: DataFrame) -> DataFrame:
 
 
 def recurring_activities(activities: DataFrame, min_weeks: int = 3) -> DataFrame:
-    """Series in which a title returns at the same time week after week, without a miss."""
+    """Series in which a title returns at the same time week after week, without a miss.
+
+    The weeks in which a slot is taken are gathered as bits, 64 to a number. That merges
+    repeats, and shows at once which few slots have weeks that can have a neighbour.
+    """
     day = F.unix_date(F.col("begin_ts").cast("date"))
     slot = ("schedule_id", "title", "weekday", "clock")
-    # A slot's set has at most one time per week, however often an activity is repeated.
-    occurrences = (
-        activities.where(F.col("title").isNotNull())
+    taken = (
+        activities.dropna(subset="title")
         .withColumns({"weekday": F.pmod(day, 7), "clock": second_of_day(F.col("begin_ts"))})
-        .groupBy(*slot)
-        .agg(F.collect_set("begin_ts").alias("begins"))
-        .where(F.size("begins") >= min_weeks)
-        .select(*slot, F.posexplode(F.sort_array("begins")).alias("earlier", "begin_ts"))
+        .withColumn("week", F.floor(day / 7))
+        .groupBy(*slot, (F.col("week") - F.pmod("week", 64)).alias("first_week"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(pmod(week, 64))))").alias("bits"))
     )
+    if min_weeks > 1:
+        taken = taken.where("(bits & shiftleft(bits, 1)) != 0 OR (bits & 1) = 1 OR bits < 0")
+
+    earlier = F.row_number().over(Window.partitionBy(*slot).orderBy("week"))
+    date = F.date_from_unix_date((7 * F.col("week") + F.col("weekday")).cast("int"))
+    begin = midnight(date) + F.make_dt_interval(secs="clock")
     return (
-        occurrences.groupBy(*slot, (day - 7 * F.col("earlier")).alias("series"))
+        taken.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("bits", "bit") == 1)
+        .withColumn("week", F.col("first_week") + F.col("bit"))
+        .withColumn("series", F.col("week") - earlier)
+        .groupBy(*slot, "series")
         .agg(
-            F.min("begin_ts").alias("first_begin_ts"),
-            F.max("begin_ts").alias("last_begin_ts"),
+            F.min(begin).alias("first_begin_ts"),
+            F.max(begin).alias("last_begin_ts"),
             F.count("*").alias("weeks"),
         )
         .where(F.col("weeks") >= min_weeks)

@@ -38,8 +38,12 @@ CONTROL_COLUMNS = {
 
 
 def time_reports(activities: DataFrame, calendar: DataFrame, today: date) -> dict[str, DataFrame]:
-    """All reports but the similarity map. Seven of them share one table of daily totals."""
-    daily = stage(daily_totals(activities)).rows
+    """All reports but the similarity map.
+
+    Seven of them share one table of daily totals. It is cut into ranges of schedules, after
+    which they can be computed and put in key order without another shuffle.
+    """
+    daily = stage(daily_totals(activities)).rows.repartitionByRange(F.asc_nulls_last("schedule_id"))
     return {
         "enriched_activities": enrich_activities(activities),
         "count_by_start_hour": count_by_start_hour(activities),

@@ -14,7 +14,8 @@ from daybook.titles import corpus, prediction, projection, similarity, sketches,
 
 def title_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one- to four-word terms of every title."""
-    return terms.title_ngrams(*_inputs(spark, data_dir))
+    activities, stop_words = _inputs(spark, data_dir)
+    return terms.title_ngrams(fill_cores(activities), stop_words)
 
 
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

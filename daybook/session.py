@@ -30,6 +30,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             # Titles and pages are small on disk but costly to process: keep the cores busy.
             "spark.sql.files.openCostInBytes": str(512 * 1024),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+            # Many short tasks: small memory pages, and generated code that stays compiled.
+            "spark.buffer.pageSize": "4m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 from daybook.sources.files import Folder
 
+_UNCOMPRESSED = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Makes a new, empty folder that all executors see."""
@@ -52,14 +58,15 @@ class Staged:
         self._folder.file_system.delete(self._folder.hadoop_path, True)
 
 
-def stage(rows: DataFrame, **measures: Column) -> Staged:
+def stage(rows: DataFrame, *, compress: bool = True, **measures: Column) -> Staged:
     """Computes ``rows`` now. The aggregates in ``measures`` are taken in the same pass."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     path = f"{folder.path}/rows"
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *named).write.parquet(path)
+    writer = rows.observe(observation, F.count("*").alias("_count"), *named).write
+    writer.options(**({} if compress else _UNCOMPRESSED)).parquet(path)
     measured = observation.get
     written = spark.read.schema(rows.schema).parquet(path)
     return Staged(written, measured.pop("_count"), measured, folder)

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from daybook.operators.joins import lookup_join, salted_join
 from daybook.sources.scratch import Staged, stage
-from daybook.titles.terms import term_counts
+from daybook.titles.terms import term_counts, with_tokens
 
 MIN_TITLES_PER_TASK = 1_000
 MAX_TITLES_PER_TASK = 200_000
 
+_TITLE = ("corpus_id", "title")
+
 
 class Corpus:
     """The distinct titles of some activities, with their terms and vectors.
@@ -29,28 +31,22 @@ class Corpus:
     def __init__(
         self, activities: DataFrame, stop_words: Collection[str], per_schedule: bool = False
     ):
-        self.stop_words = stop_words
         self.per_schedule = per_schedule
         self.activities = activities.withColumn(
             "corpus_id", F.col("schedule_id") if per_schedule else F.lit(0).cast("long")
         )
-        self._titles = stage(
-            self.activities.groupBy("corpus_id", "title").agg(
-                F.min("activity_id").alias("title_id"), F.count("*").alias("copies")
-            ),
-            activities=F.sum("copies"),
+        titles = self.activities.groupBy(*_TITLE).agg(
+            F.min("activity_id").alias("title_id"), F.count("*").alias("copies")
         )
-        self.activity_count = self._titles.measures["activities"] or 0
-
-    @cached_property
-    def titles(self) -> DataFrame:
-        """``corpus_id``, ``title``, ``title_id`` and ``copies``, partitioned by the id."""
-        return partition_titles(self._titles, "title_id")
+        staged = stage(with_tokens(titles, stop_words), activities=F.sum("copies"))
+        self.activity_count = staged.measures["activities"] or 0
+        self.titles = staged.rows.select(*titles.columns)
+        self.tokenized = partition_titles(staged, "title_id")
 
     @cached_property
     def terms(self) -> DataFrame:
         """A row for each title and distinct term, with its ``term_count``."""
-        return term_counts(self.titles, self.stop_words)
+        return term_counts(self.tokenized)
 
     @cached_property
     def frequencies(self) -> DataFrame:
@@ -60,80 +56,88 @@ class Corpus:
         )
 
     @cached_property
-    def vectors(self) -> Staged:
-        """The titles with their unit vectors: parallel arrays of ``terms`` and ``weights``.
+    def raw_weights(self) -> DataFrame:
+        """:attr:`terms` with count times idf as ``raw``.
 
-        ``shared_ids`` and ``shared_weights`` repeat the part on terms that other titles hold
-        too, rarest first and under 64-bit hashes. Only that part bears on a dot product.
+        Most terms belong to a single title, which knows their frequency already. Only the
+        others are looked up, and only they have a ``title_count``.
         """
-        entry = F.struct(
-            F.coalesce("title_count", F.lit(1)).alias("title_count"),
-            "term",
-            (F.col("term_count") * idf(F.coalesce("doc_freq", "copies"), F.col("size"))).alias("raw"),
+        joined = lookup_join(
+            self._with_corpus_size(self.terms),
+            self.frequencies.where(F.col("title_count") > 1),
+            ["corpus_id", "term"],
+            load="title_count",
+            spread_by="title_id",
+            how="left",
         )
-        # Most terms belong to one title, which knows their frequency without any join.
-        shared_terms = self.frequencies.where(F.col("title_count") > 1)
-        entries = (
-            lookup_join(
-                self._with_corpus_size(self.terms),
-                shared_terms,
-                ["corpus_id", "term"],
-                load="title_count",
-                spread_by="title_id",
-                how="left",
-            )
-            .groupBy("title_id")
-            .agg(
-                F.sort_array(F.collect_list(entry)).alias("entries"),
-                F.count("title_count").cast("int").alias("shared"),
-            )
+        doc_freq = F.coalesce("doc_freq", "copies")
+        return joined.withColumn("raw", F.col("term_count") * idf(doc_freq, F.col("size")))
+
+    @cached_property
+    def vectors(self) -> Staged:
+        """The unit vector of each title, as far as it bears on dot products.
+
+        That is the part on terms that other titles hold too, rarest first: ``shared_ids`` has
+        their 64-bit hashes and ``shared_weights`` their weights. ``length`` is the length of
+        the whole vector before scaling. All three are null for a title without terms.
+        """
+        is_shared = F.col("title_count").isNotNull()
+        entry = F.struct("title_count", F.xxhash64("term").alias("id"), "raw")
+        # Whole numbers and a fixed order of addition make the weights exactly repeatable.
+        own_idf = F.max(F.when(~is_shared, idf(F.col("copies"), F.col("size"))))
+        own_counts = F.sum(F.when(~is_shared, F.col("term_count") * F.col("term_count")))
+        titles = self.raw_weights.groupBy("corpus_id", "title_id", "copies").agg(
+            F.sort_array(F.collect_list(F.when(is_shared, entry))).alias("shared"),
+            F.zeroifnull(own_counts * own_idf * own_idf).alias("own"),
         )
-        weighted = entries.select(
+        raw = F.col("shared.raw")
+        length = F.sqrt(F.aggregate(raw, F.col("own"), lambda total, x: total + x * x))
+        vectors = titles.withColumn("length", length).select(
+            "corpus_id",
             "title_id",
-            "shared",
-            F.col("entries.term").alias("terms"),
-            _unit_length(F.col("entries.raw")).alias("weights"),
+            "copies",
+            "length",
+            F.col("shared.id").alias("shared_ids"),
+            F.transform(raw, lambda x: x / F.col("length")).alias("shared_weights"),
         )
-        first_shared = F.size("terms") - F.col("shared") + 1
-        vectors = weighted.withColumns(
-            {
-                "shared_ids": F.transform(
-                    F.slice("terms", first_shared, "shared"), lambda term: F.xxhash64(term)
-                ),
-                "shared_weights": F.slice("weights", first_shared, "shared"),
-            }
-        ).drop("shared")
+        without_terms = self.tokenized.where(F.zeroifnull(F.array_size("tokens")) == 0)
         return stage(
-            self.titles.hint("shuffle_hash").join(vectors, "title_id", "left"),
+            vectors.unionByName(
+                without_terms.select("corpus_id", "title_id", "copies"), allowMissingColumns=True
+            ),
             entries=F.sum(matrix_entries()),
-            with_terms=F.sum(F.when(F.col("weights").isNotNull(), F.col("copies"))),
+            with_terms=F.sum(F.when(F.col("length").isNotNull(), F.col("copies"))),
         )
 
     def attach(self, per_title: DataFrame, activities: DataFrame | None = None) -> DataFrame:
         """Gives the activities, or some of them, the columns of a frame keyed by ``title_id``."""
         return lookup_join(
             self.activities if activities is None else activities,
-            self._titles.rows.join(per_title, "title_id", "left"),
-            ["corpus_id", "title"],
+            self.titles.join(per_title.hint("shuffle_hash"), "title_id", "left"),
+            _TITLE,
             load="copies",
             spread_by="activity_id",
         ).drop("corpus_id", "title_id", "copies")
 
     def term_weights(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Expands rows with ``corpus_id`` and ``title`` into each ``term`` and its ``weight``."""
-        key = ["corpus_id", "title"]
-        return salted_join(
-            rows,
-            self.vectors.rows.select(*key, "terms", "weights"),
-            key,
-            loads=self._titles.rows.withColumnRenamed("copies", "load"),
-            spread_by=spread_by,
-        ).select(*rows.columns, each_term())
+        per_title = self.raw_weights.groupBy("title_id").agg(
+            F.collect_list(F.struct("term", "raw")).alias("entries"),
+            F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length"),
+        )
+        titles = self.tokenized.select(*_TITLE, "title_id").hint("shuffle_hash")
+        vectors = per_title.join(titles, "title_id")
+        loads = self.titles.withColumnRenamed("copies", "load")
+        return (
+            salted_join(rows, vectors, _TITLE, loads=loads, spread_by=spread_by)
+            .select(*rows.columns, "length", F.inline("entries"))
+            .select(*rows.columns, "term", (F.col("raw") / F.col("length")).alias("weight"))
+        )
 
     def _with_corpus_size(self, terms: DataFrame) -> DataFrame:
         if not self.per_schedule:
             return terms.withColumn("size", F.lit(self.activity_count))
-        sizes = self._titles.rows.groupBy("corpus_id").agg(F.sum("copies").alias("size"))
+        sizes = self.titles.groupBy("corpus_id").agg(F.sum("copies").alias("size"))
         return lookup_join(terms, sizes, ["corpus_id"], load="size", spread_by="title_id")
 
 
@@ -149,11 +153,6 @@ def idf(doc_freq: Column, corpus_size: Column | int) -> Column:
     return F.log((1.0 + corpus_size) / (1 + doc_freq)) + 1
 
 
-def each_term() -> Column:
-    """Expands a row of :attr:`Corpus.vectors` into rows of ``term`` and ``weight``."""
-    return F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
-
-
 def matrix_entries() -> Column:
     """The size of a row of :attr:`Corpus.vectors`: its shared terms, and one for the rest."""
     return F.coalesce(F.array_size("shared_weights"), F.lit(0)) + 1
@@ -200,12 +199,3 @@ def top_terms_by_schedule(
 def six_decimals(value: Column) -> Column:
     """Rounds a sum before it is ranked, so that the order of its additions breaks no tie."""
     return F.rint(value * 1e6) / 1e6
-
-
-def _unit_length(values: Column) -> Column:
-    return F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda squares, value: squares + value * value,
-        lambda squares: F.transform(values, lambda value: value / F.sqrt(squares)),
-    )

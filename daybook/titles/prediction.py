@@ -19,7 +19,7 @@ from daybook.operators.quality import most_frequent
 from daybook.operators.records import APPOINTMENT_CLASS, APPOINTMENT_FIELDS, field_text, has_field
 from daybook.sources.scratch import Staged, stage
 from daybook.titles.corpus import partition_titles, six_decimals
-from daybook.titles.terms import term_counts
+from daybook.titles.terms import term_counts, with_tokens
 
 _log = logging.getLogger(__name__)
 
@@ -187,7 +187,7 @@ def _pointed_places(labelled: DataFrame, cases: Staged, stop_words: Collection[s
 
     def scoped_terms(rows: DataFrame) -> DataFrame:
         scopes = F.explode(F.array(F.lit(None), "schedule_id"))
-        return term_counts(rows, stop_words, CUE_WORDS).withColumn("scope", scopes)
+        return term_counts(with_tokens(rows, stop_words), CUE_WORDS).withColumn("scope", scopes)
 
     pointers = _commonest(scoped_terms(labelled), ["scope", "term"], "place").select(
         "scope", "term", "place", (F.col("hits") / (F.col("total") + 1)).alias("reliability")
@@ -217,7 +217,7 @@ def _open_ended(records: DataFrame) -> DataFrame:
 
 def _cues(cases: Staged, stop_words: Collection[str]) -> DataFrame:
     """A row for each ``term`` of a case, and one with its schedule as ``scope``."""
-    terms = term_counts(partition_titles(cases, "case_id"), stop_words, CUE_WORDS)
+    terms = term_counts(with_tokens(partition_titles(cases, "case_id"), stop_words), CUE_WORDS)
     schedules = cases.rows.withColumn("scope", F.col("schedule_id")).drop("title")
     return terms.unionByName(schedules, allowMissingColumns=True)
 

@@ -38,20 +38,20 @@ class _Profiles:
             raise ValueError("the threshold must be a positive cosine")
         self.threshold = threshold
         self.bound = threshold - _ROUNDING_ROOM
-        self._titles = corpus.vectors.rows.where(_shared_square() >= self.bound**2)
+        self._titles = corpus.titles.select("title", "title_id")
+        self._vectors = corpus.vectors.rows.where(_shared_square() >= self.bound**2)
         self._profiles = stage(
-            self._titles.groupBy(*_SHARED).agg(
+            self._vectors.groupBy(*_SHARED).agg(
                 F.min("title_id").alias("profile"), F.count("*").alias("members")
             )
         )
 
     def members(self) -> DataFrame:
-        """``title``, ``title_id`` and ``profile``."""
+        """Every ``title`` with its ``title_id`` and ``profile``."""
         crowded = self._profiles.rows.where(F.col("members") > 1)
-        titles = lookup_join(
-            self._titles, crowded, _SHARED, load="members", spread_by="title_id", how="left"
-        )
-        return titles.select("title", "title_id", F.coalesce("profile", "title_id").alias("profile"))
+        grouped = lookup_join(self._vectors, crowded, _SHARED, load="members", spread_by="title_id")
+        titles = self._titles.join(grouped.select("title_id", "profile"), "title_id", "left")
+        return stage(titles.withColumn("profile", F.coalesce("profile", "title_id"))).rows
 
     def loads(self, power: int = 1) -> DataFrame:
         """Each profile's number of members, or a power of it, as the load of a join."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.times import start_of_month
 from daybook.sources.scratch import stage
 from daybook.titles.corpus import Corpus
-from daybook.titles.terms import term_occurrences
+from daybook.titles.terms import term_occurrences, with_tokens
 
 # 2 ** 14 registers give a HyperLogLog sketch a standard error below one percent.
 SKETCH_BITS = 14
@@ -24,7 +24,7 @@ def distinct_by_month(activities: DataFrame, stop_words: Collection[str]) -> Dat
         F.hll_sketch_estimate(_sketch("location")).alias("distinct_locations"),
     )
     terms = (
-        term_occurrences(dated.select("month_start", "title"), stop_words)
+        term_occurrences(with_tokens(dated, stop_words))
         .groupBy("month_start")
         .agg(_sketch("term").alias("terms"))
     )
@@ -55,7 +55,7 @@ def frequent_terms(
     corpus = Corpus(activities, stop_words)
     is_frequent = F.col("approx_doc_freq") / max(corpus.activity_count, 1) >= min_share
     frequency = F.sum("copies").alias("approx_doc_freq")
-    occurrences = term_occurrences(corpus.titles, stop_words).withColumn(
+    occurrences = term_occurrences(corpus.tokenized).withColumn(
         "bucket", F.pmod(F.xxhash64("term"), TERM_BUCKETS)
     )
     heavy = occurrences.groupBy("bucket").agg(frequency).where(is_frequent).select("bucket")

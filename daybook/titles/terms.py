@@ -12,37 +12,45 @@ from daybook.functions.words import remove_stop_words, tokenize
 
 MAX_TERM_WORDS = 4
 
+_TEXT_COLUMNS = ("title", "tokens", "repeats_a_word")
 
-def term_occurrences(
-    titles: DataFrame, stop_words: Collection[str], max_words: int = MAX_TERM_WORDS
-) -> DataFrame:
-    """Replaces ``title`` by a row for each occurrence of a ``term`` of ``n`` words."""
-    others = [name for name in titles.columns if name != "title"]
+
+def with_tokens(titles: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Adds the ``tokens`` of each ``title``, and whether it ``repeats_a_word``."""
     tokens = remove_stop_words(tokenize(F.col("title")), stop_words)
-    longest = F.least(F.size("tokens"), F.lit(max_words))
-    lengths = F.when(F.array_size("tokens") > 0, F.sequence(F.lit(1), longest))
-    starts = F.sequence(F.lit(1), F.size("tokens") - F.col("n") + 1)
+    # The one-row generator keeps later filters from being rewritten to tokenize again.
+    return titles.withColumn("tokens", F.explode(F.array(tokens))).withColumn(
+        "repeats_a_word", F.array_size(F.array_distinct("tokens")) < F.array_size("tokens")
+    )
+
+
+def term_occurrences(tokenized: DataFrame, max_words: int = MAX_TERM_WORDS) -> DataFrame:
+    """Replaces a tokenized title by a row for each occurrence of a ``term`` of ``n`` words."""
+    length = F.array_size("tokens")
+    lengths = F.when(length > 0, F.sequence(F.lit(1), F.least(length, F.lit(max_words))))
     return (
-        titles.select(*others, tokens.alias("tokens"))
-        .withColumn("n", F.explode(lengths))
-        .withColumn("start", F.explode(starts))
-        .select(*others, F.concat_ws(" ", F.slice("tokens", "start", "n")).alias("term"), "n")
+        tokenized.withColumn("n", F.explode(lengths))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), length - F.col("n") + 1)))
+        .withColumn("term", F.concat_ws(" ", F.slice("tokens", "start", "n")))
+        .drop("start", *_TEXT_COLUMNS)
     )
 
 
-def term_counts(
-    titles: DataFrame, stop_words: Collection[str], max_words: int = MAX_TERM_WORDS
-) -> DataFrame:
-    """Replaces ``title`` by a row for each distinct term, with its ``term_count``.
+def term_counts(tokenized: DataFrame, max_words: int = MAX_TERM_WORDS) -> DataFrame:
+    """Replaces a tokenized title by a row for each distinct term, with its ``term_count``.
 
-    The other columns must identify the row. If ``titles`` is partitioned by them, the terms
-    are counted where they arise and only the much smaller titles have been shuffled.
+    The other columns must identify the row. Only a title that repeats a word can repeat a
+    term, and few do; the terms of all others are neither aggregated nor shuffled.
     """
-    occurrences = term_occurrences(titles, stop_words, max_words)
-    return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("term_count"))
+    repeats = F.col("repeats_a_word")
+    once = term_occurrences(tokenized.where(~repeats), max_words)
+    repeated = term_occurrences(tokenized.where(repeats), max_words)
+    return once.withColumn("term_count", F.lit(1).cast("long")).union(
+        repeated.groupBy(*repeated.columns).count()
+    )
 
 
 def title_ngrams(activities: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """The terms of every activity's title."""
-    titles = activities.select("activity_id", "title").repartition("activity_id")
-    return term_counts(titles, stop_words)
+    tokenized = with_tokens(activities.select("activity_id", "title"), stop_words)
+    return term_counts(tokenized).select("activity_id", "term", "n", "term_count")

@@ -4,14 +4,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybook.functions.markup import find_records
+from daybook.functions.markup import RecordFinder
 from tests import brute_force
 
 SPEC = {"r": ("a", "b"), "s": ("a", "r")}
+FINDER = RecordFinder(SPEC)
 
 
 def found(page, record_class="r"):
-    return [dict(fields) for name, _, fields in find_records(page, SPEC) if name == record_class]
+    return [dict(fields) for name, _, fields in FINDER.records(page) if name == record_class]
 
 
 # The broken markup in this file is made up for the tests.
@@ -73,7 +74,7 @@ def test_an_absurd_character_reference_does_not_end_the_job():
 @pytest.mark.parametrize("piece", ["<li class=r>", "<a ", "<!--", "<b></i>", '<a x=">'])
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
-    find_records(piece * 50_000, SPEC)
+    FINDER.records(piece * 50_000)
     assert time.perf_counter() - started < 5
 
 

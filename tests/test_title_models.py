@@ -84,9 +84,9 @@ def test_themes_are_named_and_their_shifts_cancel_out(spark):
         shifts,
         [
             (1, 1, "visita técnica", 3.0, 0.75, None),
-            (1, 1, "sessão conselho", 1.0, 0.25, None),
+            (1, 1, "sessão conselho / fiscal", 1.0, 0.25, None),
             (1, 3, "visita técnica", 0.0, 0.0, -0.75),
-            (1, 3, "sessão conselho", 1.0, 0.5, 0.25),
+            (1, 3, "sessão conselho / fiscal", 1.0, 0.5, 0.25),
             (1, 3, themes.NO_THEME, 1.0, 0.5, 0.5),
             (2, 3, "visita técnica", 0.0, 0.0, None),
         ],
