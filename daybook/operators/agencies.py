@@ -18,7 +18,8 @@ def with_agency(rows: DataFrame, schedules: DataFrame) -> DataFrame:
 
 def agency_rollup(daily: DataFrame, schedules: DataFrame) -> DataFrame:
     """Scheduled time by agency and month, with subtotals for each and a grand total."""
-    months = daily.groupBy("schedule_id", start_of_month(F.col("activity_date")).alias("month")).agg(
+    month = start_of_month(F.col("activity_date")).alias("month")
+    months = daily.groupBy("schedule_id", month).agg(
         F.count("*").alias("active_days"),
         F.sum("activity_count").alias("activity_count"),
         F.sum("seconds").alias("seconds"),

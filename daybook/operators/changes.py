@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import lookup_join, null_safe_join
+from daybook.operators.joins import Lookup
 from daybook.schemas import CONTENT_COLUMNS
-from daybook.sources.scratch import stage
 
 
 def unpaired(stored: DataFrame, published: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -18,25 +17,21 @@ def unpaired(stored: DataFrame, published: DataFrame) -> tuple[DataFrame, DataFr
     sides = stored.select(*CONTENT_COLUMNS, F.lit(True).alias("is_stored")).unionByName(
         published.select(*CONTENT_COLUMNS, F.lit(False).alias("is_stored"))
     )
-    differing = stage(
-        sides.groupBy(*CONTENT_COLUMNS)
-        .agg(
-            F.count_if("is_stored").alias("stored_copies"),
-            F.count_if(~F.col("is_stored")).alias("published_copies"),
-        )
-        .where(F.col("stored_copies") != F.col("published_copies"))
+    counts = sides.groupBy(*CONTENT_COLUMNS).agg(
+        F.count_if("is_stored").alias("stored_copies"),
+        F.count_if(~F.col("is_stored")).alias("published_copies"),
     )
+    surplus = F.col("stored_copies") - F.col("published_copies")
+    differing = Lookup(counts.where(surplus != 0), CONTENT_COLUMNS, load="stored_copies")
 
     # Equal published activities come from one page, which bounds this window.
     in_page_order = Window.partitionBy(*CONTENT_COLUMNS).orderBy("pos")
     new = (
-        null_safe_join(published, differing.rows, CONTENT_COLUMNS, "inner")
+        differing.join(published, spread_by="pos")
         .withColumn("copy", F.row_number().over(in_page_order))
         .where(F.col("copy") > F.col("stored_copies"))
     )
-    crowded = lookup_join(
-        stored, differing, CONTENT_COLUMNS, load="stored_copies", spread_by="activity_id"
-    ).where(F.col("stored_copies") > F.col("published_copies"))
+    crowded = differing.join(stored, spread_by="activity_id").where(surplus > 0)
     return _beyond_published(crowded).select(*stored.columns), new.select(*published.columns)
 
 

@@ -5,37 +5,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.sources.scratch import Staged, stage
+from daybook.sources.scratch import stage
 
-# A lookup table is broadcast only if it was measured to be within both limits.
-BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+# A lookup table is broadcast only if it was measured, uncompressed, to be within both limits.
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-ROWS_PER_LANE = 50_000
+ROWS_PER_LANE = 10_000
 MAX_LANES = 16_384
 # Any key outside this many busiest ones holds less than one 100,000th of the rows.
 MAX_HOT_KEYS = 100_000
 
 
+class Lookup:
+    """A table aggregated from some facts, to be joined back to them. Null keys match.
+
+    It is written and measured at once. A small one is then broadcast; a larger one is joined
+    by :func:`salted_join`, with its column ``load`` as the load of each key.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], load: str):
+        staged = stage(rows, compress=False)
+        self.rows, self.on, self.load = staged.rows, on, load
+        self.is_small = staged.count <= BROADCAST_MAX_ROWS and staged.size() <= BROADCAST_MAX_BYTES
+
+    def join(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """An inner or left join of ``facts`` with this table."""
+        if self.is_small:
+            return null_safe_join(facts, F.broadcast(self.rows), self.on, how)
+        loads = self.rows.select(*self.on, F.col(self.load).alias("load"))
+        return salted_join(facts, self.rows, self.on, loads=loads, spread_by=spread_by, how=how)
+
+
 def lookup_join(
     facts: DataFrame,
-    lookup: DataFrame | Staged,
+    lookup: DataFrame,
     on: Sequence[str],
     *,
     load: str,
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
-    """Joins facts to a table aggregated from them. Null keys match each other.
-
-    The lookup table is written and measured first. A small one is broadcast; a larger one
-    is joined by :func:`salted_join`, with its column ``load`` as the load of each key.
-    """
-    staged = lookup if isinstance(lookup, Staged) else stage(lookup)
-    if staged.count <= BROADCAST_MAX_ROWS and staged.size() <= BROADCAST_MAX_BYTES:
-        return null_safe_join(facts, F.broadcast(staged.rows), on, how)
-    loads = staged.rows.select(*on, F.col(load).alias("load"))
-    return salted_join(facts, staged.rows, on, loads=loads, spread_by=spread_by, how=how)
+    """Joins ``facts`` with a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup, on, load).join(facts, spread_by, how)
 
 
 def salted_join(

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.concurrency import run_together
 from daybook.operators.changes import unpaired
 from daybook.operators.crawl import latest_fetches
 from daybook.operators.joins import lookup_join
 from daybook.operators.records import readable_fetches, with_page_activities
-from daybook.plans.concurrency import run_together
 from daybook.plans.ingest import PAGE_ORDER, new_activities
 from daybook.schemas import CONTENT_COLUMNS, PAGE_KEY
 from daybook.sources.scratch import stage

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.concurrency import run_together
 from daybook.functions.parsing import parse_timestamp
 from daybook.operators.joins import lookup_join, null_safe_join
-from daybook.plans.concurrency import run_together
 from daybook.plans.ingest import new_activities
 from daybook.schemas import CONTENT_COLUMNS
 from daybook.sources.scratch import stage

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.concurrency import run_together
 from daybook.functions.times import to_hours, to_seconds
 from daybook.operators import capacity, timeline
 from daybook.operators.activities import (
@@ -16,7 +17,6 @@ from daybook.operators.activities import (
     day_boundary_histogram,
     enrich_activities,
 )
-from daybook.plans.concurrency import run_together
 from daybook.sources.csv_reports import read_report, write_report
 from daybook.sources.scratch import stage
 from daybook.titles.projection import similarity_map

@@ -64,7 +64,9 @@ def title_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.TitleMap(*_inputs(spark, data_dir)).axes()
 
 
-def project_new_titles(spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM) -> DataFrame:
+def project_new_titles(
+    spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM
+) -> DataFrame:
     """Fits and saves a map of the activities before ``split``; places the later ones on it."""
     activities, stop_words = _inputs(spark, data_dir)
     is_earlier = F.col("begin_ts") < midnight(F.lit(split))

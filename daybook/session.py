@@ -4,12 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
 _COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No stream forgets anything, so its state belongs on disk rather than on the heap.
+    _STATE_STORE: f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
     # Recording a Python call site for every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,6 +32,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
+            _STATE_STORE: f"{_STATE_PACKAGE}.HDFSBackedStateStoreProvider",
             # Titles and pages are small on disk but costly to process: keep the cores busy.
             "spark.sql.files.openCostInBytes": str(512 * 1024),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

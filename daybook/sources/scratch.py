@@ -18,6 +18,8 @@ _UNCOMPRESSED = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
+    # A single value may take many megabytes, so the writer must watch its buffers from the start.
+    "parquet.page.size.row.check.min": "1",
 }
 
 
@@ -59,7 +61,10 @@ class Staged:
 
 
 def stage(rows: DataFrame, *, compress: bool = True, **measures: Column) -> Staged:
-    """Computes ``rows`` now. The aggregates in ``measures`` are taken in the same pass."""
+    """Computes ``rows`` now. The aggregates in ``measures`` are taken in the same pass.
+
+    Without ``compress``, the size on disk is about the size in memory.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     path = f"{folder.path}/rows"

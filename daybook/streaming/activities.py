@@ -97,17 +97,13 @@ class WorkBlocks(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.blocks.has_batch(batch):
             return
-        pieces = rows.withColumn("is_new", F.lit(True)).unionByName(
-            _within_reach(self.blocks.read(), rows).withColumn("is_new", F.lit(False))
-        )
-        changed = stage(_pieces_of_changed_blocks(pieces))
-        merged = changed.rows.groupBy("schedule_id", F.col("joined_begin").alias("block_begin")).agg(
-            *_block_totals()
-        )
-        absorbed = changed.rows.where(
-            F.col("was_stored") & (F.col("block_begin") != F.col("joined_begin"))
-        )
-        self.blocks.merge(merged, absorbed, batch)
+        new = _blocks_within_days(rows).withColumn("is_new", F.lit(True))
+        stored = _within_reach(self.blocks.read(), rows).withColumn("is_new", F.lit(False))
+        has_new = F.bool_or("is_new").over(Window.partitionBy("schedule_id", "chain_begin"))
+        chained = _chain(new.unionByName(stored), "schedule_id").withColumn("has_new", has_new)
+        changed = stage(chained.where("has_new"))
+        absorbed = ~F.col("is_new") & (F.col("block_begin") != F.col("chain_begin"))
+        self.blocks.merge(_fuse(changed.rows, "schedule_id"), changed.rows.where(absorbed), batch)
         changed.discard()
 
     def result(self) -> DataFrame:
@@ -127,35 +123,32 @@ def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.join(periods, near, "left_semi")
 
 
-def _pieces_of_changed_blocks(pieces: DataFrame) -> DataFrame:
-    """Chains new activities and stored blocks, and keeps the chains that hold something new.
+def _blocks_within_days(pieces: DataFrame) -> DataFrame:
+    """Reduces a day to a piece per starting minute, and those to fewer than 100 blocks.
 
-    Pieces that begin together are added up first. A schedule then has at most one per minute
-    of its calendar, however many activities it has, which bounds the window.
+    That bounds the window over a whole schedule, which only has to cross the midnights.
     """
-    in_order = Window.partitionBy("schedule_id").orderBy("block_begin")
+    day = ("schedule_id", "day")
+    per_minute = _fuse(pieces.withColumn("chain_begin", F.col("block_begin")), "schedule_id")
+    dated = per_minute.withColumn("day", F.col("block_begin").cast("date"))
+    return _fuse(_chain(dated, *day), *day).drop("day")
+
+
+def _chain(pieces: DataFrame, *within: str) -> DataFrame:
+    """Adds ``chain_begin``, the start of the unbroken run of pieces that each belongs to."""
+    in_order = Window.partitionBy(*within).orderBy("block_begin")
     reach = F.max("block_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = seconds_between(F.col("reach"), F.col("block_begin"))
-    opening = F.when(F.col("reach").isNull() | (pause > MAX_PAUSE_SECONDS), F.col("block_begin"))
-    chain = Window.partitionBy("schedule_id", "joined_begin")
-    return (
-        pieces.groupBy("schedule_id", "block_begin")
-        .agg(
-            *_block_totals(),
-            F.bool_or("is_new").alias("is_new"),
-            F.bool_or(~F.col("is_new")).alias("was_stored"),
-        )
-        .withColumn("reach", reach)
-        .withColumn("joined_begin", F.max(opening).over(in_order))
-        .withColumn("is_changed", F.bool_or("is_new").over(chain))
-        .where("is_changed")
-        .drop("reach", "is_new", "is_changed")
+    continues = seconds_between(reach, F.col("block_begin")) <= MAX_PAUSE_SECONDS
+    opening = F.when(continues, None).otherwise(F.col("block_begin"))
+    return pieces.withColumn("chain_begin", opening).withColumn(
+        "chain_begin", F.max("chain_begin").over(in_order)
     )
 
 
-def _block_totals() -> list:
-    return [
+def _fuse(chained: DataFrame, *within: str) -> DataFrame:
+    """One block for each chain."""
+    return chained.groupBy(*within, F.col("chain_begin").alias("block_begin")).agg(
         F.max("block_end").alias("block_end"),
         F.sum("activity_count").alias("activity_count"),
         F.sum("seconds").alias("seconds"),
-    ]
+    )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
+from daybook.concurrency import run_together
 from daybook.functions.times import start_of_hour
 from daybook.operators.agencies import UNKNOWN_AGENCY, with_agency
 from daybook.operators.crawl import FETCH_ORDER, latest_fetches
 from daybook.operators.records import judge_records, readable_fetches, with_page_activities
-from daybook.plans.concurrency import run_together
 from daybook.schemas import PAGE_KEY
 from daybook.streaming.job import StreamJob
 

@@ -15,8 +15,8 @@ from daybook.operators.joins import lookup_join, salted_join
 from daybook.sources.scratch import Staged, stage
 from daybook.titles.terms import term_counts, with_tokens
 
-MIN_TITLES_PER_TASK = 1_000
-MAX_TITLES_PER_TASK = 200_000
+MIN_WORDS_PER_TASK = 10_000
+MAX_WORDS_PER_TASK = 1_000_000
 
 _TITLE = ("corpus_id", "title")
 
@@ -38,10 +38,14 @@ class Corpus:
         titles = self.activities.groupBy(*_TITLE).agg(
             F.min("activity_id").alias("title_id"), F.count("*").alias("copies")
         )
-        staged = stage(with_tokens(titles, stop_words), activities=F.sum("copies"))
+        staged = stage(
+            with_tokens(titles, stop_words),
+            activities=F.sum("copies"),
+            words=F.sum(F.array_size("tokens")),
+        )
         self.activity_count = staged.measures["activities"] or 0
         self.titles = staged.rows.select(*titles.columns)
-        self.tokenized = partition_titles(staged, "title_id")
+        self.tokenized = partition_by_words(staged, "title_id")
 
     @cached_property
     def terms(self) -> DataFrame:
@@ -78,17 +82,18 @@ class Corpus:
         """The unit vector of each title, as far as it bears on dot products.
 
         That is the part on terms that other titles hold too, rarest first: ``shared_ids`` has
-        their 64-bit hashes and ``shared_weights`` their weights. ``length`` is the length of
-        the whole vector before scaling. All three are null for a title without terms.
+        their 64-bit hashes and ``shared_weights`` their weights. ``own_peak`` is the largest
+        other weight and ``length`` the length before scaling. All are null without terms.
         """
         is_shared = F.col("title_count").isNotNull()
         entry = F.struct("title_count", F.xxhash64("term").alias("id"), "raw")
         # Whole numbers and a fixed order of addition make the weights exactly repeatable.
-        own_idf = F.max(F.when(~is_shared, idf(F.col("copies"), F.col("size"))))
-        own_counts = F.sum(F.when(~is_shared, F.col("term_count") * F.col("term_count")))
+        own_idf = idf(F.col("copies"), F.max("size"))
+        own_count = F.when(~is_shared, F.col("term_count"))
         titles = self.raw_weights.groupBy("corpus_id", "title_id", "copies").agg(
             F.sort_array(F.collect_list(F.when(is_shared, entry))).alias("shared"),
-            F.zeroifnull(own_counts * own_idf * own_idf).alias("own"),
+            F.zeroifnull(F.sum(own_count * own_count) * own_idf * own_idf).alias("own"),
+            (F.max(own_count) * own_idf).alias("own_peak"),
         )
         raw = F.col("shared.raw")
         length = F.sqrt(F.aggregate(raw, F.col("own"), lambda total, x: total + x * x))
@@ -97,6 +102,7 @@ class Corpus:
             "title_id",
             "copies",
             "length",
+            (F.col("own_peak") / F.col("length")).alias("own_peak"),
             F.col("shared.id").alias("shared_ids"),
             F.transform(raw, lambda x: x / F.col("length")).alias("shared_weights"),
         )
@@ -113,7 +119,7 @@ class Corpus:
         """Gives the activities, or some of them, the columns of a frame keyed by ``title_id``."""
         return lookup_join(
             self.activities if activities is None else activities,
-            self.titles.join(per_title.hint("shuffle_hash"), "title_id", "left"),
+            self.titles.join(per_title, "title_id", "left"),
             _TITLE,
             load="copies",
             spread_by="activity_id",
@@ -141,11 +147,12 @@ class Corpus:
         return lookup_join(terms, sizes, ["corpus_id"], load="size", spread_by="title_id")
 
 
-def partition_titles(titles: Staged, key: str) -> DataFrame:
-    """Partitions by row count, since a title's bytes say little about the work that follows."""
+def partition_by_words(titles: Staged, key: str) -> DataFrame:
+    """Partitions by the measure ``words``: file sizes say little about the work that follows."""
     cores = titles.rows.sparkSession.sparkContext.defaultParallelism
-    useful = min(cores, titles.count // MIN_TITLES_PER_TASK + 1)
-    return titles.rows.repartition(max(useful, math.ceil(titles.count / MAX_TITLES_PER_TASK)), key)
+    words = titles.count + (titles.measures["words"] or 0)
+    useful = min(cores, words // MIN_WORDS_PER_TASK + 1)
+    return titles.rows.repartition(max(useful, math.ceil(words / MAX_WORDS_PER_TASK)), key)
 
 
 def idf(doc_freq: Column, corpus_size: Column | int) -> Column:

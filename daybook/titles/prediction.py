@@ -9,7 +9,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daybook.functions.times import midnight, to_hours
@@ -17,8 +17,8 @@ from daybook.operators.activities import with_duration
 from daybook.operators.joins import lookup_join, null_safe_join
 from daybook.operators.quality import most_frequent
 from daybook.operators.records import APPOINTMENT_CLASS, APPOINTMENT_FIELDS, field_text, has_field
-from daybook.sources.scratch import Staged, stage
-from daybook.titles.corpus import partition_titles, six_decimals
+from daybook.sources.scratch import stage
+from daybook.titles.corpus import partition_by_words, six_decimals
 from daybook.titles.terms import term_counts, with_tokens
 
 _log = logging.getLogger(__name__)
@@ -31,7 +31,9 @@ PRIOR_ACTIVITIES = 3
 PRECISION_POWER = 4
 DEFAULT_HOURS = 1.0
 
-_CASE = ["schedule_id", "title"]
+_CASE = ("schedule_id", "title")
+# A cue holds within the schedule named as its scope, or everywhere if that is null.
+_CUE = ("scope", "term")
 
 
 @dataclass(frozen=True)
@@ -54,35 +56,26 @@ def predict_locations(
     repeats the commonest place of the same title and schedule.
     """
     is_training = _before(held_out_from) & F.col("location").isNotNull()
-    seen = stage(
-        activities.where(is_training)
-        .groupBy(*_CASE, "location")
-        .agg(F.min("activity_id").alias("case_id"), F.count("*").alias("copies"))
+    cases = _cases(
+        activities.groupBy(*_CASE, F.when(is_training, F.col("location")).alias("location")).agg(
+            F.count_if(is_training).alias("seen"), F.count_if(~is_training).alias("asked")
+        ),
+        stop_words,
     )
-    asked = activities.where(~is_training)
-    cases = stage(
-        asked.groupBy(*_CASE).agg(F.min("activity_id").alias("case_id"), F.count("*").alias("asked"))
+    homes = _commonest(cases, "schedule_id").select(
+        "schedule_id", F.col("location").alias("home"), F.expr("seen + asked").alias("load")
     )
-    homes = stage(
-        cases.rows.groupBy("schedule_id")
-        .agg(F.count("*").alias("cases"))
-        .join(_commonest(seen.rows, ["schedule_id"], "home"), "schedule_id", "right")
-        .select("schedule_id", "home", (F.zeroifnull("cases") + F.col("total")).alias("load"))
+    at_home = lookup_join(
+        cases, homes, ["schedule_id"], load="load", spread_by="case_id", how="left"
     )
-    overall = _commonest(seen.rows, [], "location").first()["location"]
+    places = _pointed_places(at_home.withColumn("location", F.nullif("location", "home")))
+    habits = _commonest(cases, *_CASE).where(_is_asked())
+    habits = habits.select(*_CASE, F.col("location").alias("habit"))
 
-    def with_home(rows: DataFrame) -> DataFrame:
-        key = ["schedule_id"]
-        return lookup_join(rows, homes, key, load="load", spread_by="case_id", how="left")
-
-    labelled = with_home(partition_titles(seen, "case_id")).select(
-        *_CASE, "case_id", "copies", F.nullif("location", "home").alias("location")
-    )
-    habits = _commonest(seen.rows, _CASE, "habit")
-    fallback = F.coalesce("home", F.lit(overall).cast("string"))
+    fallback = F.coalesce("home", _commonest(cases).select("location").scalar())
     answers = (
-        null_safe_join(with_home(cases.rows), habits, _CASE, "left")
-        .join(_pointed_places(labelled, cases, stop_words), "case_id", "left")
+        null_safe_join(at_home.where(_is_asked()), habits, _CASE, "left")
+        .join(places, "case_id", "left")
         .select(
             *_CASE,
             "asked",
@@ -90,12 +83,9 @@ def predict_locations(
             F.coalesce("habit", fallback).alias("baseline"),
         )
     )
+    asked = activities.where(~is_training).withColumnRenamed("location", "actual_location")
     rows = lookup_join(asked, answers, _CASE, load="asked", spread_by="activity_id").select(
-        "activity_id",
-        "schedule_id",
-        F.col("location").alias("actual_location"),
-        "predicted_location",
-        "baseline",
+        "activity_id", "schedule_id", "actual_location", "predicted_location", "baseline"
     )
 
     def accuracy(guess: str) -> Column:
@@ -114,49 +104,34 @@ def estimate_durations(
     mean absolute errors in hours; the baseline always says the median.
     """
     timed = with_duration(activities).where(F.col("seconds") > 0)
-    training = timed.where(_before(held_out_from))
-    asked = (
-        timed.where(~_before(held_out_from))
-        .select(
-            F.lit("activity").alias("source"),
-            F.col("activity_id").alias("source_id"),
-            *_CASE,
-            to_hours(F.col("seconds")).alias("actual_hours"),
-        )
-        .unionByName(_open_ended(records), allowMissingColumns=True)
-    )
-    length = F.log(to_hours(F.col("seconds")))
+    examples = timed.select(
+        F.lit("activity").alias("source"),
+        F.col("activity_id").alias("source_id"),
+        *_CASE,
+        to_hours(F.col("seconds")).alias("actual_hours"),
+        F.when(_before(held_out_from), F.log(to_hours(F.col("seconds")))).alias("log_hours"),
+    ).unionByName(_open_ended(records), allowMissingColumns=True)
+    log_hours = F.col("log_hours")
+
     # Lengths are whole minutes within a day, so the exact median needs little memory.
-    median, variance = training.agg(to_hours(F.median("seconds")), F.var_pop(length)).first()
+    training = examples.where(log_hours.isNotNull())
+    median, variance = training.agg(F.median("actual_hours"), F.var_pop(log_hours)).first()
     median, variance = median or DEFAULT_HOURS, max(variance or 0.0, 1e-6)
 
-    seen = training.groupBy(*_CASE).agg(
-        F.min("activity_id").alias("case_id"),
-        F.count("*").alias("count"),
-        F.sum(length).alias("total"),
-        F.sum(length**2).alias("squares"),
-    )
-    cases = stage(
-        asked.groupBy(*_CASE)
-        .agg(F.count("*").alias("asked"))
-        .withColumn("case_id", F.monotonically_increasing_id())
-    )
-    cues = _cues(cases, stop_words)
-    strengths = _cue_strengths(_cues(stage(seen), stop_words), variance)
-    estimate = F.exp(F.sum(F.col("weight") * F.col("mean")) / F.sum("weight"))
-    estimates = (
-        _look_up(cues, strengths, ["scope", "term"])
-        .groupBy("case_id")
-        .agg(six_decimals(F.least(estimate, F.lit(24.0))).alias("estimate"))
-    )
-    answers = cases.rows.join(estimates, "case_id", "left")
-    rows = lookup_join(asked, answers, _CASE, load="asked", spread_by="source_id").select(
-        "source",
-        "source_id",
-        "schedule_id",
-        "actual_hours",
-        F.coalesce("estimate", F.lit(median)).alias("predicted_hours"),
+    cases = _cases(
+        examples.groupBy(*_CASE).agg(
+            F.count(log_hours).alias("seen"),
+            F.count_if(log_hours.isNull()).alias("asked"),
+            F.sum(log_hours).alias("total"),
+            F.sum(log_hours * log_hours).alias("squares"),
+        ),
+        stop_words,
     )
+    answers = cases.select(*_CASE, "case_id", "asked").join(_estimates(cases, variance), "case_id")
+    asked = examples.where(log_hours.isNull())
+    rows = lookup_join(asked, answers, _CASE, load="asked", spread_by="source_id", how="left")
+    predicted = F.coalesce("estimate", F.lit(median)).alias("predicted_hours")
+    rows = rows.select("source", "source_id", "schedule_id", "actual_hours", predicted)
 
     def error(guess: Column) -> Column:
         return F.avg(F.abs(guess - F.col("actual_hours")))
@@ -168,35 +143,60 @@ def _before(day: date) -> Column:
     return F.col("begin_ts") < midnight(F.lit(day))
 
 
-def _commonest(seen: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """The location with the most ``copies`` per key, with its ``hits`` and the key's ``total``."""
-    return (
-        seen.groupBy(*keys, "location")
-        .agg(F.sum("copies").alias("copies"))
-        .groupBy(*keys)
-        .agg(
-            most_frequent("location", "copies").alias(name),
-            F.max("copies").alias("hits"),
-            F.sum("copies").alias("total"),
-        )
-    )
+def _cases(counts: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Tokenizes and numbers groups of rows, of which ``seen`` teach and ``asked`` await answers."""
+    numbered = counts.withColumn("case_id", F.monotonically_increasing_id())
+    staged = stage(with_tokens(numbered, stop_words), words=F.sum(F.array_size("tokens")))
+    return partition_by_words(staged, "case_id")
+
 
+def _is_asked() -> Column:
+    return F.col("asked") > 0
 
-def _pointed_places(labelled: DataFrame, cases: Staged, stop_words: Collection[str]) -> DataFrame:
-    """The ``place`` that each case's most reliable term points to; null is its usual place."""
 
-    def scoped_terms(rows: DataFrame) -> DataFrame:
-        scopes = F.explode(F.array(F.lit(None), "schedule_id"))
-        return term_counts(with_tokens(rows, stop_words), CUE_WORDS).withColumn("scope", scopes)
+def _commonest(cases: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the ``location`` seen most and its ``hits``, beside all ``seen`` and ``asked``."""
+    totals = F.sum("seen").alias("seen"), F.sum("asked").alias("asked")
+    best = most_frequent("location", "seen").alias("location"), F.max("seen").alias("hits")
+    per_location = cases.groupBy(*keys, "location").agg(*totals)
+    return per_location.groupBy(*keys).agg(*best, *totals).where(F.col("hits") > 0)
 
-    pointers = _commonest(scoped_terms(labelled), ["scope", "term"], "place").select(
-        "scope", "term", "place", (F.col("hits") / (F.col("total") + 1)).alias("reliability")
+
+def _pointed_places(cases: DataFrame) -> DataFrame:
+    """The ``place`` that each asked case's most reliable term points to; null is its home."""
+    scopes = F.explode(F.array(F.lit(None), "schedule_id"))
+    cues = term_counts(cases, CUE_WORDS).withColumn("scope", scopes)
+    reliability = (F.col("hits") / (F.col("seen") + 1)).alias("reliability")
+    pointers = _commonest(cues, *_CUE).select(*_CUE, "asked", "location", reliability)
+    return _by_asked_case(cues, pointers).agg(
+        most_frequent("location", "reliability").alias("place")
     )
-    return (
-        _look_up(scoped_terms(partition_titles(cases, "case_id")), pointers, ["scope", "term"])
-        .groupBy("case_id")
-        .agg(most_frequent("place", "reliability").alias("place"))
+
+
+def _estimates(cases: DataFrame, overall_variance: float) -> DataFrame:
+    """The hours of each asked case that has a known cue: a term, or its schedule alone."""
+    cues = term_counts(cases, CUE_WORDS).unionByName(
+        cases.withColumn("scope", F.col("schedule_id")), allowMissingColumns=True
     )
+    seen, total, squares = map(F.sum, ("seen", "total", "squares"))
+    mean = F.try_divide(total, seen)
+    scatter = F.greatest(squares - total * mean, F.lit(0.0)) / overall_variance
+    precision = (seen - 1 + PRIOR_ACTIVITIES) / (scatter + PRIOR_ACTIVITIES)
+    weight = precision**PRECISION_POWER * seen / (seen + PRIOR_ACTIVITIES)
+    strengths = cues.groupBy(*_CUE).agg(
+        F.sum("asked").alias("asked"), mean.alias("mean"), weight.alias("weight")
+    )
+    estimate = F.exp(F.sum(F.col("weight") * F.col("mean")) / F.sum("weight"))
+    return _by_asked_case(cues, strengths.dropna(subset="mean")).agg(
+        six_decimals(F.least(estimate, F.lit(24.0))).alias("estimate")
+    )
+
+
+def _by_asked_case(cues: DataFrame, learnt: DataFrame) -> GroupedData:
+    """What was learnt about the cues of each case that awaits an answer."""
+    wanted = cues.where(_is_asked()).select("case_id", *_CUE)
+    found = lookup_join(wanted, learnt.where(_is_asked()), _CUE, load="asked", spread_by="case_id")
+    return found.groupBy("case_id")
 
 
 def _open_ended(records: DataFrame) -> DataFrame:
@@ -215,28 +215,6 @@ def _open_ended(records: DataFrame) -> DataFrame:
     )
 
 
-def _cues(cases: Staged, stop_words: Collection[str]) -> DataFrame:
-    """A row for each ``term`` of a case, and one with its schedule as ``scope``."""
-    terms = term_counts(with_tokens(partition_titles(cases, "case_id"), stop_words), CUE_WORDS)
-    schedules = cases.rows.withColumn("scope", F.col("schedule_id")).drop("title")
-    return terms.unionByName(schedules, allowMissingColumns=True)
-
-
-def _cue_strengths(cues: DataFrame, overall_variance: float) -> DataFrame:
-    count, total, squares = map(F.sum, ("count", "total", "squares"))
-    scatter = F.greatest(squares - total**2 / count, F.lit(0.0)) / overall_variance
-    precision = (count - 1 + PRIOR_ACTIVITIES) / (scatter + PRIOR_ACTIVITIES)
-    weight = precision**PRECISION_POWER * count / (count + PRIOR_ACTIVITIES)
-    return cues.groupBy("scope", "term").agg((total / count).alias("mean"), weight.alias("weight"))
-
-
-def _look_up(cues: DataFrame, learnt: DataFrame, key: list[str]) -> DataFrame:
-    """Joins the cases' cues to the part of a learnt table that they ask for."""
-    wanted = cues.groupBy(*key).agg(F.count("*").alias("wanted"))
-    relevant = null_safe_join(learnt, wanted.hint("shuffle_hash"), key, "inner")
-    return lookup_join(cues, relevant, key, load="wanted", spread_by="case_id")
-
-
 def _scored(rows: DataFrame, what: str, score: Column, baseline_score: Column) -> Predictions:
     staged = stage(rows, score=score, baseline_score=baseline_score)
     result = Predictions(staged.rows.drop("baseline"), **staged.measures)

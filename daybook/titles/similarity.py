@@ -22,7 +22,7 @@ from daybook.operators.activities import with_duration
 from daybook.operators.components import connected_components
 from daybook.operators.joins import lookup_join, salted_join
 from daybook.sources.scratch import stage
-from daybook.titles.corpus import Corpus, partition_titles, six_decimals
+from daybook.titles.corpus import Corpus, partition_by_words, six_decimals
 
 _SHARED = ["shared_ids", "shared_weights"]
 
@@ -43,7 +43,8 @@ class _Profiles:
         self._profiles = stage(
             self._vectors.groupBy(*_SHARED).agg(
                 F.min("title_id").alias("profile"), F.count("*").alias("members")
-            )
+            ),
+            words=F.sum(F.array_size("shared_ids")),
         )
 
     def members(self) -> DataFrame:
@@ -64,7 +65,7 @@ class _Profiles:
         between = self._candidates()
         for end in ("a", "b"):
             side = profiles.select(F.col("profile").alias(end), vector.alias(f"vector_{end}"))
-            between = between.join(side.hint("shuffle_hash"), end)
+            between = between.join(side, end)
         products = F.map_zip_with("vector_a", "vector_b", lambda _, x, y: F.zeroifnull(x * y))
         cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, x: total + x)
         within = profiles.where(F.col("members") > 1).select("profile", "profile", _shared_square())
@@ -84,7 +85,7 @@ class _Profiles:
         to_the_end = Window.partitionBy("profile").orderBy(F.desc("position"))
         weight = F.get("shared_weights", "position")
         entries = stage(
-            partition_titles(self._profiles, "profile")
+            partition_by_words(self._profiles, "profile")
             .select("*", F.posexplode("shared_ids").alias("position", "term_id"))
             .select("profile", "position", "term_id", weight.alias("weight"))
             .withColumn("left", F.sqrt(F.sum(F.col("weight") ** 2).over(to_the_end)))
@@ -94,11 +95,12 @@ class _Profiles:
         is_long = F.col("left") >= math.sqrt(self.bound)
         rest = F.sqrt(F.greatest(F.col("left") ** 2 - F.col("weight") ** 2, F.lit(0.0)))
         entry = F.struct("left", "profile", "weight", rest.alias("rest"))
+        comparisons = F.count("*") * F.count_if(is_long)
         meetings = salted_join(
             entries.select("term_id", entry.alias("x")),
             entries.where(is_long).select("term_id", entry.alias("y")),
             ["term_id"],
-            loads=entries.groupBy("term_id").agg((F.count("*") * F.count_if(is_long)).alias("load")),
+            loads=entries.groupBy("term_id").agg(comparisons.alias("load")),
             spread_by="x",
         )
         x, y = F.col("x"), F.col("y")

@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         8,
         {
             "spark.driver.memory": "6g",
+            # The tests are many tiny jobs, on which the optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # This zone's clocks jump at midnight, which exposes any use of zoned time.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -59,4 +63,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr("daybook.operators.joins.ROWS_PER_LANE", 3)
     monkeypatch.setattr("daybook.operators.components.MAX_EDGES_IN_ONE_TASK", 4)
     monkeypatch.setattr("daybook.titles.matrix.MIN_ENTRIES_PER_BLOCK", 20)
+    monkeypatch.setattr("daybook.titles.matrix.TASKS_PER_CORE", 1)
+    monkeypatch.setattr("daybook.titles.matrix.MAX_SUMMARIES_AT_ONCE", 3)
+    monkeypatch.setattr("daybook.titles.pca.MAX_CORPORA_AT_ONCE", 3)
     monkeypatch.setattr("daybook.titles.pca.MAX_ENTRIES_IN_ONE_TASK", 50)

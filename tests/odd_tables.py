@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 
 from daybook import schemas
-from tests.support import appointment, arrow_table, at, calendar_rows, days_from, fetch
+from tests.support import activity, appointment, arrow_table, at, calendar_rows, days_from, fetch
 
 TEXTS = [
     *(None, "", " ", "\n", "N/A", "null", "de a", '"', '""', "a,b", "\\", '\\"', "#nota", "—"),
@@ -26,7 +26,8 @@ DAYS = [
 HEADER = "DATA,MES_REFERENCIA,DIA_DA_SEMANA,DIA_UTIL,FERIADO,SEMANA_DO_ANO,MES,ANO"
 CALENDAR_FILES = [
     f"\N{BYTE ORDER MARK}{HEADER}\r\n\r\n 4/11/2018 ,2018-11-01, Domingo,1,, ,11,2018\r\n{HEADER}",
-    f'NOTA,{HEADER}\n"a,\n""b""",5/11/2018,1/11/2018,,1,0,45,11,2018\nx,4/11/2018,1/1/2000,,0,0,1,1,1',
+    f'NOTA,{HEADER}\n"a,\n""b""",5/11/2018,1/11/2018,,1,0,45,11,2018\n'
+    "x,4/11/2018,1/1/2000,,0,0,1,1,1",
     f"{HEADER}\n6/11/2018,1/11/2018,,sim,0,1,1,1\n6/11/2018,1/11/2018,,1,0,1,1,1\n7/11/2018\n \n",
     f"{HEADER}\n31/11/2018,1/11/2018,,x,0,1,1,1\n8/11/2018,1/11/2018,,1,0,1,1,99999999999\n",
     "DATA,ANO\n9/11/2018,2018\n",
@@ -75,7 +76,7 @@ def _activities(pick):
     rows = [row(pick.choice([1, 1, 1, 2, 3, -4]), pick.choice(DAYS)) for _ in range(400)]
     rows += [row(6, date(2018, 11, 4)), row(7, date(2020, 3, 18)), *pick.sample(rows, 30)]
     for day in DAYS:
-        rows += [(2, at(day, "09:00"), at(day, "10:00"), "Despacho", "Sala A", at(day, "23:00"))] * 3
+        rows += [activity(0, day, "09:00", "10:00", schedule=2)[1:]] * 3
     ids = pick.sample(range(-50, 5_000), len(rows))
     return [(number, *values) for number, values in zip(ids, rows)]
 
@@ -91,7 +92,8 @@ def _calendar(pick):
 
 
 def _fetches(pick):
-    good = [appointment(), appointment(title=""), appointment("23h45", "0h5"), appointment(end=None)]
+    good = [appointment(), appointment(title=""), appointment("23h45", "0h5")]
+    good.append(appointment(end=None))
     rows = []
     for number in pick.sample(range(1_000), 260):
         schedule, day = pick.choice([1, 2, 2, 3, 5, 8, 9]), date(2020, 3, pick.randint(1, 17))
@@ -107,7 +109,7 @@ def _fetches(pick):
 def _records(pick):
     def fields():
         clocks = ["09h00", "0h5", "23h59"] * 4 + ["24h00", " 9h00", None]
-        entries = [(f"compromisso-{name}", pick.choice(clocks)) for name in ("inicio", "fim", "fim")]
+        entries = [(f"compromisso-{n}", pick.choice(clocks)) for n in ("inicio", "fim", "fim")]
         entries += [(f"compromisso-{name}", pick.choice(TEXTS)) for name in ("titulo", "local")]
         entries += [(None, "x"), None]
         return pick.choice([pick.sample(entries, pick.choice([7, 7, 7, 5]))] * 9 + [[], None])

@@ -122,7 +122,8 @@ def test_a_held_schedule_loads_nothing_and_catches_up_later(spark, warehouse):
         fetch(6, 2, day(1), appointment("9:00")),
         fetch(7, 3, day(2), appointment("24h00", None) + appointment(title="c3")),
     ]
-    assert backfill(schedules(spark, 1, 2, 3), source(spark, *log), warehouse, day(0)).appended_count
+    first_load = backfill(schedules(spark, 1, 2, 3), source(spark, *log), warehouse, day(0))
+    assert first_load.appended_count == 3
 
     result = ingest_increment(schedules(spark, 1, 2, 3, 4), source(spark, *log), warehouse, day(2))
     assert result.appended_count == 1
@@ -185,4 +186,5 @@ def test_a_second_import_inserts_nothing(spark, odd_dir, warehouse):
     )
     assert second == {"known": first["inserted"], "rejected": first["rejected"]}
     assert warehouse.activities.read().count() == first["inserted"]
-    assert warehouse.rejected_meetings.read_batch(0).intersect(meetings).count() == first["rejected"]
+    set_aside = warehouse.rejected_meetings.read_batch(0)
+    assert set_aside.intersect(meetings).count() == first["rejected"]

@@ -83,7 +83,8 @@ PIECES = st.sampled_from(
         *(f'<{tag} class="{names}">' for tag in ("p", "li") for names in "r s a b".split()),
         *("<div class='r a'>", "<DIV class=b>", "<b>", "<p class='a'/>", "<img class=a>", "<br>"),
         *("</p>", "</li>", "</div>", "</B>", "</font>", "</br>"),
-        *("x", " ", "&eacute;", "<!-- c -->", "<style>p>b{}</style>", "<script class=a><p></script>"),
+        *("x", " ", "&eacute;", "<!-- c -->"),
+        *("<style>p>b{}</style>", "<script class=a><p></script>"),
     ]
 )
 

@@ -84,9 +84,9 @@ def test_themes_are_named_and_their_shifts_cancel_out(spark):
         shifts,
         [
             (1, 1, "visita técnica", 3.0, 0.75, None),
-            (1, 1, "sessão conselho / fiscal", 1.0, 0.25, None),
+            (1, 1, "sessão conselho", 1.0, 0.25, None),
             (1, 3, "visita técnica", 0.0, 0.0, -0.75),
-            (1, 3, "sessão conselho / fiscal", 1.0, 0.5, 0.25),
+            (1, 3, "sessão conselho", 1.0, 0.5, 0.25),
             (1, 3, themes.NO_THEME, 1.0, 0.5, 0.5),
             (2, 3, "visita técnica", 0.0, 0.0, None),
         ],
@@ -152,9 +152,8 @@ def test_locations_beat_the_habit_of_schedule_and_title(spark, sample_dir):
         else:
             asked.append(row)
 
-    result = prediction.predict_locations(
-        read_table(spark, sample_dir, "activities"), read_stop_words(spark, sample_dir), HELD_OUT_FROM
-    )
+    inputs = read_table(spark, sample_dir, "activities"), read_stop_words(spark, sample_dir)
+    result = prediction.predict_locations(*inputs, HELD_OUT_FROM)
     hits, baseline_hits = [], []
     for row, answer in zip(asked, by_id(dicts(result.rows)), strict=True):
         assert answer["actual_location"] == row["location"]
@@ -194,7 +193,8 @@ def test_durations_beat_the_median(spark, sample_dir):
     median = statistics.median(earlier.values())
     errors = [abs(guess - actual) for *_, actual, guess in rows if actual]
     assert result.score == pytest.approx(np.mean(errors))
-    assert result.baseline_score == pytest.approx(np.mean([abs(h - median) for h in later.values()]))
+    baseline_errors = [abs(hours - median) for hours in later.values()]
+    assert result.baseline_score == pytest.approx(np.mean(baseline_errors))
     assert result.score < 0.7 * result.baseline_score
 
 
