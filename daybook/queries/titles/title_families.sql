@@ -1,10 +1,9 @@
-WITH RECURSIVE reached(title, origin) AS (
+WITH RECURSIVE links AS MATERIALIZED (
+    SELECT title, neighbour FROM _title_cosines WHERE cosine >= 0.7
+), reached(title, origin) AS (
     SELECT DISTINCT title, title FROM activities WHERE title IS NOT NULL
     UNION
-    SELECT neighbour, origin
-    FROM reached
-    JOIN _title_cosines USING (title)
-    WHERE cosine >= 0.7 AND origin < neighbour
+    SELECT neighbour, origin FROM reached JOIN links USING (title) WHERE origin < neighbour
 ), members AS (
     SELECT title, min(origin) AS family_title FROM reached GROUP BY ALL
 )

@@ -1,6 +1,8 @@
-"""Spark sessions for the command line, the tests and local experiments."""
+"""Spark sessions: making them, adjusting them and sizing work to them."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +45,22 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             **(settings or {}),
         }
     )
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Applies session settings to the enclosed code only."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
+    """Splits work over the cores, giving a task from about ``least`` up to ``most`` of it."""
+    useful = min(spark.sparkContext.defaultParallelism, amount // least + 1)
+    return max(useful, math.ceil(amount / most))

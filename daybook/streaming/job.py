@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.session import changed_settings, task_count
 from daybook.sources.files import Folder
 from daybook.sources.scratch import scratch_folder
 from daybook.sources.stored_table import StoredTable
 
+REPLAYED_BYTES_PER_PARTITION = (1024 * 1024, 64 * 1024 * 1024)
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables lie together in the folder at ``path``."""
@@ -49,16 +52,22 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(inbox, recursiveFileLookup=True)
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Starts or resumes the job. Without a trigger it stops once it has caught up."""
-        return (
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Starts or resumes the job. Without a trigger it stops once it has caught up.
+
+        The first start fixes into how many ``partitions`` the state is split, by default the
+        session's number of shuffle partitions.
+        """
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder.path}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._run_batch)
-            .start()
         )
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with changed_settings(self.spark, sizing):
+            return writer.start()
 
     def replay(self, history: DataFrame, deliveries: int = 3) -> DataFrame:
         """Builds a new job's tables from rows at rest, and returns its result.
@@ -69,10 +78,11 @@ class StreamJob(ABC):
         parts = scratch_folder(self.spark, "replay") / "parts"
         delivery = F.floor(F.rand(seed=1) * deliveries)
         history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(parts.path)
+        partitions = task_count(self.spark, parts.size(), *REPLAYED_BYTES_PER_PARTITION)
         inbox = self.folder / "inbox"
         for number, part in enumerate(parts.glob("delivery=*")):
             Folder(self.spark, part).move_to(inbox / f"replay-{number}")
-            self.start(self.watch(inbox.path)).awaitTermination()
+            self.start(self.watch(inbox.path), partitions).awaitTermination()
         return self.result()
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:

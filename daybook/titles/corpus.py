@@ -4,7 +4,6 @@ Every activity is a document, but equal titles are worked on once and carry the
 their ``copies``. A title that a third of all activities bear is then just one row.
 """
 
-import math
 from collections.abc import Collection
 from functools import cached_property
 
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import lookup_join, salted_join
+from daybook.session import task_count
 from daybook.sources.scratch import Staged, stage
 from daybook.titles.terms import term_counts, with_tokens
 
@@ -149,10 +149,9 @@ class Corpus:
 
 def partition_by_words(titles: Staged, key: str) -> DataFrame:
     """Partitions by the measure ``words``: file sizes say little about the work that follows."""
-    cores = titles.rows.sparkSession.sparkContext.defaultParallelism
     words = titles.count + (titles.measures["words"] or 0)
-    useful = min(cores, words // MIN_WORDS_PER_TASK + 1)
-    return titles.rows.repartition(max(useful, math.ceil(words / MAX_WORDS_PER_TASK)), key)
+    tasks = task_count(titles.rows.sparkSession, words, MIN_WORDS_PER_TASK, MAX_WORDS_PER_TASK)
+    return titles.rows.repartition(tasks, key)
 
 
 def idf(doc_freq: Column, corpus_size: Column | int) -> Column:

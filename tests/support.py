@@ -135,16 +135,3 @@ def stopped_before_publishing(table):
     with mock.patch.object(table, "publish", side_effect=Stopped("stopped on purpose")):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
-
-
-@contextmanager
-def settings(spark, values):
-    """Changes session settings for the enclosed code."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from daybook.operators.components import connected_components
 from daybook.operators.joins import lookup_join, null_safe_join
 from daybook.operators.numbering import number_rows
-from tests.support import assert_same_rows, frame, settings, tuples
+from daybook.session import changed_settings
+from tests.support import assert_same_rows, frame, tuples
 
 
 @pytest.fixture
@@ -28,12 +29,12 @@ def test_a_hot_key_is_spread_and_no_row_is_lost(spark, facts, as_if_large, how):
     lookup = facts.groupBy("key").count().where("key IS NULL OR key % 2 = 0")
     joined = lookup_join(facts, lookup, ["key"], load="count", spread_by="id", how=how)
     assert_same_rows(joined, null_safe_join(facts, lookup, ["key"], how))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_share(joined) < 0.2
 
 
 def test_numbers_have_no_gaps_across_many_ranges(spark, facts):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(facts, ["key", "id"], "number", after=2**40)
     assert len(numbered.inputFiles()) == 8
     in_order = tuples(facts.orderBy("key", "id"))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from daybook.queries.catalog import all_queries
-from tests.support import settings
+from daybook.session import changed_settings
 
 QUERIES = all_queries()
 
@@ -36,7 +36,7 @@ SHUFFLES = {
 
 
 def plan_of(spark, name, folder, capsys):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         QUERIES[name](spark, folder).explain()
     return capsys.readouterr().out
 

@@ -1,5 +1,8 @@
 """The ready-made queries against their SQL versions, and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from daybook.queries import sql_versions
@@ -9,10 +12,41 @@ from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = sql_versions()
+SALTED = [
+    "import_legacy_store",
+    "location_variants",
+    "overlapping_activities",
+    "similar_title_pairs",
+    "similar_titles",
+    "title_families",
+    "title_tfidf",
+    "top_terms_by_schedule",
+    "utilization_ranking",
+]
+
+
+@cache
+def run_side_by_side(spark, test, names, folder):
+    """On small tables a query mostly waits, so all those of one test run at the same time."""
+
+    def run(name):
+        return QUERIES[name](sessions[name], folder).toArrow()
+
+    sessions = {name: spark.newSession() for name in names}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
 
 
-def assert_matches_sql(spark, name, folder):
-    actual, expected = QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder)
+@pytest.fixture
+def result_on(spark, request, name):
+    """Gives the rows of the query under test on a folder of tables."""
+    selected = (item for item in request.session.items if item.function is request.function)
+    names = frozenset(item.callspec.params["name"] for item in selected)
+    return lambda folder: run_side_by_side(spark, request.function, names, folder)[name].result()
+
+
+def assert_matches_sql(actual, name, folder):
+    expected = run_sql(STATEMENTS[name], folder)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert expected.num_rows > 0
@@ -20,26 +54,13 @@ def assert_matches_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(spark, name, data_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "import_legacy_store",
-        "location_variants",
-        "overlapping_activities",
-        "similar_title_pairs",
-        "similar_titles",
-        "title_families",
-        "title_tfidf",
-        "top_terms_by_schedule",
-        "utilization_ranking",
-    ],
-)
-def test_salted_joins_change_no_result(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(spark, name, odd_dir)
+def test_query_matches_its_sql(result_on, data_dir, name):
+    assert_matches_sql(result_on(data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", SALTED)
+def test_salted_joins_change_no_result(result_on, odd_dir, as_if_large, name):
+    assert_matches_sql(result_on(odd_dir), name, odd_dir)
 
 
 @pytest.fixture(scope="module")
@@ -48,5 +69,5 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(result_on, empty_dir, name):
+    assert result_on(empty_dir).num_rows == 0

@@ -95,6 +95,15 @@ def test_any_text_survives_as_standard_csv(spark, tmp_path):
     assert sorted(row["title"] for row in rows) == sorted([*titles, ""])
 
 
+def test_a_failed_export_leaves_the_previous_edition_in_place(spark, tmp_path):
+    report = enrich_activities(titled(spark, ["Posse"]))
+    write_report(report, tmp_path, "enriched_activities")
+    failing = report.repartition(2).withColumn("title", F.raise_error("lost").cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        write_report(failing, tmp_path, "enriched_activities")
+    assert_same_rows(read_report(spark, tmp_path, "enriched_activities"), report)
+
+
 def test_weekday_reports_run_from_sunday_with_unknown_labels_last(spark, odd_dir, tmp_path):
     write_report(reports.capacity_by_weekday(spark, odd_dir), tmp_path, "capacity_by_weekday")
     rows = csv_rows(tmp_path / "capacity_by_weekday")
