@@ -41,7 +41,7 @@ def refresh_changed_days(fetches: DataFrame, target: Warehouse, today: date) ->
     )
     skipped, deleted, inserted = run_together(
         fetches.sparkSession,
-        lambda: target.skipped_days.append(pages.where("bad_clock")),
+        lambda: target.skipped_days.merge(pages.where("bad_clock")),
         lambda: stage(withdrawn).rows,
         lambda: new_activities(new, PAGE_ORDER, stored, today),
     )

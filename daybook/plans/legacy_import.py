@@ -47,7 +47,7 @@ def import_legacy_store(meetings: DataFrame, target: Warehouse, today: date) ->
     inserted = new_activities(judged.where(is_new).select(*order, "outcome"), order, stored, today)
     rejected, appended = run_together(
         meetings.sparkSession,
-        lambda: target.rejected_meetings.append(judged.where(F.col("outcome") == "rejected")),
+        lambda: target.rejected_meetings.merge(judged.where(F.col("outcome") == "rejected")),
         lambda: target.activities.append(inserted, batch),
     )
     _log.info("inserted %d meetings; rejected %d", appended.row_count, rejected.row_count)

@@ -15,7 +15,7 @@ from daybook.sources import calendar_files
 from daybook.sources.database import DatabaseTable, embedded_database
 from daybook.sources.pages import FetchLogSource
 from daybook.sources.scratch import scratch_folder, stage
-from daybook.sources.tables import fill_cores, read_stop_words, read_table
+from daybook.sources.tables import read_stop_words, read_table
 
 # The CSS classes of an appointment's title and topic, and of a notice's text and author.
 TOPICS_AND_NOTICES = {
@@ -46,14 +46,14 @@ def fetch_pages(spark: SparkSession, data_dir: str, today: date = TODAY) -> Data
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appointments on every fetched page, with their four fields as published."""
-    return records.extract_records(fill_cores(_fetches(spark, data_dir)))
+    return records.extract_records(_fetches(spark, data_dir, spread=True))
 
 
 def extract_by_spec(
     spark: SparkSession, data_dir: str, spec: RecordSpec = TOPICS_AND_NOTICES
 ) -> DataFrame:
     """The fields that ``spec`` names, from every fetched page."""
-    return records.extract_by_spec(fill_cores(_fetches(spark, data_dir)), spec)
+    return records.extract_by_spec(_fetches(spark, data_dir, spread=True), spec)
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a published day was edited, and how many appointments came and went."""
-    return crawl.page_revisions(fill_cores(_fetches(spark, data_dir)))
+    return crawl.page_revisions(_fetches(spark, data_dir, spread=True))
 
 
 def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +153,8 @@ def nightly_refresh(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     return counts.join(result.figures, "schedule_id")
 
 
-def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_fetches")
+def _fetches(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "page_fetches", spread)
 
 
 def _source(spark: SparkSession, data_dir: str) -> FetchLogSource:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.scratch import scratch_folder
-from daybook.sources.tables import fill_cores, read_table
+from daybook.sources.tables import read_table
 from daybook.streaming.activities import DailyHours, HeadlineFigures, WorkBlocks
 from daybook.streaming.crawl import FetchHealth, PageIngest, RecordAppend
 
@@ -26,7 +26,7 @@ def stream_work_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities of each day's latest usable page."""
-    fetches = fill_cores(read_table(spark, data_dir, "page_fetches"))
+    fetches = read_table(spark, data_dir, "page_fetches", spread=True)
     return PageIngest(spark, _job_folder(spark)).replay(fetches)
 
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from daybook.functions.times import midnight
 from daybook.queries import HELD_OUT_FROM
 from daybook.sources.scratch import scratch_folder
-from daybook.sources.tables import fill_cores, read_stop_words, read_table
+from daybook.sources.tables import read_stop_words, read_table
 from daybook.titles import corpus, prediction, projection, similarity, sketches, terms, themes
 
 
 def title_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one- to four-word terms of every title."""
-    activities, stop_words = _inputs(spark, data_dir)
-    return terms.title_ngrams(fill_cores(activities), stop_words)
+    return terms.title_ngrams(*_inputs(spark, data_dir, spread=True))
 
 
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +39,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different titles, locations and terms per month, and the growth of the vocabulary."""
-    activities, stop_words = _inputs(spark, data_dir)
-    return sketches.distinct_by_month(fill_cores(activities), stop_words)
+    return sketches.distinct_by_month(*_inputs(spark, data_dir, spread=True))
 
 
 def similarity_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +112,7 @@ def estimate_missing_durations(
     return prediction.estimate_durations(activities, records, stop_words, split).rows
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, frozenset[str]]:
-    return read_table(spark, data_dir, "activities"), read_stop_words(spark, data_dir)
+def _inputs(
+    spark: SparkSession, data_dir: str, spread: bool = False
+) -> tuple[DataFrame, frozenset[str]]:
+    return read_table(spark, data_dir, "activities", spread), read_stop_words(spark, data_dir)

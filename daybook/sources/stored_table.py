@@ -56,10 +56,8 @@ class StoredTable:
         log = self._scan(partitions)
         rows = log.where(F.col("change") != "delete")
         if any(change in ("update", "delete") for _, change in partitions):
-            later = log.where(F.col("change").isin("update", "delete")).alias("later")
-            replaced = [F.col(f"stored.{name}") == F.col(f"later.{name}") for name in self.key]
-            replaced.append(F.col("stored.batch") < F.col("later.batch"))
-            rows = rows.alias("stored").join(later, replaced, "left_anti")
+            changes = log.where(F.col("change").isin("update", "delete"))
+            rows = self._unchanged(rows, changes, F.col("stored.batch") < F.col("changes.batch"))
         return rows.drop("batch", "change")
 
     def read_batch(self, number: int) -> DataFrame:
@@ -85,7 +83,7 @@ class StoredTable:
         if not live_batches:
             return self._write(rows, batch, "insert")
         if len(live_batches) >= self.snapshot_every:
-            untouched = self.read().join(changes, self.key, "left_anti")
+            untouched = self._unchanged(self.read(), changes)
             return self._write(rows.unionByName(untouched), batch, "snapshot")
         return self._write(changes, batch, None)
 
@@ -119,6 +117,10 @@ class StoredTable:
         self.publish(pending, batch)
         return Batch(batch, observation.get["rows"])
 
+    def _unchanged(self, stored: DataFrame, changes: DataFrame, *also: Column) -> DataFrame:
+        same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in self.key]
+        return stored.alias("stored").join(changes.alias("changes"), [*same, *also], "left_anti")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Casts to the declared schema; a declared column that ``rows`` lacks is null."""
         return rows.to(StructType.fromDDL(self.schema))

@@ -4,13 +4,24 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook import schemas
+from daybook.sources.files import Folder
 
 MAX_STOP_WORDS = 100_000
+SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads one input table with its declared schema."""
-    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Reads one input table with its declared schema.
+
+    Ask for ``spread`` before costly per-row work: a table that is too small to give every core
+    a split of its own is then dealt out evenly. A large table is never shuffled.
+    """
+    path = f"{folder}/{name}.parquet"
+    rows = spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and Folder(spark, path).size() < cores * SMALL_BYTES_PER_CORE:
+        return rows.repartition(cores)
+    return rows
 
 
 def read_stop_words(spark: SparkSession, folder: str) -> frozenset[str]:
@@ -24,12 +35,3 @@ def read_stop_words(spark: SparkSession, folder: str) -> frozenset[str]:
 def default_stop_words(language: str = "portuguese") -> frozenset[str]:
     """Spark's own stop list, for users who keep none."""
     return frozenset(StopWordsRemover.loadDefaultStopWords(language))
-
-
-def fill_cores(scan: DataFrame) -> DataFrame:
-    """Spreads a table with fewer splits than cores before costly per-row work.
-
-    A large table is returned as it is, so nothing is shuffled where that would matter.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

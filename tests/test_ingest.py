@@ -166,7 +166,7 @@ def test_a_refresh_is_all_or_nothing_and_keeps_the_lowest_ids(spark, warehouse):
     assert refresh_changed_days(log, warehouse, TODAY).count() == 39
     assert refresh_changed_days(log, warehouse, TODAY).count() == 0
     assert titles_by_id(warehouse) == [(1, "Despacho"), (2, "Despacho"), (41, "Nova")]
-    assert set(tuples(warehouse.skipped_days.read())) == {(1, day(-1), 2)}
+    assert tuples(warehouse.skipped_days.read()) == [(1, day(-1), 2)]
 
 
 def test_records_are_appended_once_and_bad_clocks_set_aside(spark, odd_dir, warehouse):
@@ -175,6 +175,7 @@ def test_records_are_appended_once_and_bad_clocks_set_aside(spark, odd_dir, ware
     first, second = (append_records(records, warehouse, TODAY) for _ in range(2))
     assert (first.appended_count, second.appended_count) == (verdicts["ok"], 0)
     assert first.set_aside.where("fields IS NOT NULL").count() == verdicts["bad_clock"]
+    assert_same_rows(warehouse.rejected_records.read(), first.set_aside)
     assert [row[0] for row in titles_by_id(warehouse)] == list(range(1, verdicts["ok"] + 1))
 
 
@@ -186,5 +187,5 @@ def test_a_second_import_inserts_nothing(spark, odd_dir, warehouse):
     )
     assert second == {"known": first["inserted"], "rejected": first["rejected"]}
     assert warehouse.activities.read().count() == first["inserted"]
-    set_aside = warehouse.rejected_meetings.read_batch(0)
-    assert set_aside.intersect(meetings).count() == first["rejected"]
+    set_aside = warehouse.rejected_meetings.read()
+    assert set_aside.count() == set_aside.intersect(meetings).count() == first["rejected"]

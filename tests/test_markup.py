@@ -66,7 +66,7 @@ def test_closed_and_self_closed_records_take_no_later_fields():
     assert found('<ul><li class="r"></ul><div class="r"/><p class="a">1</p>') == [{}, {}]
 
 
-def test_an_absurd_character_reference_does_not_end_the_job():
+def test_an_absurd_entity_does_not_end_the_job():
     (record,) = found(f'<li class="r"><p class="a">&#{"9" * 5000};</p></li>')
     assert record == {"a": "\N{REPLACEMENT CHARACTER}"}
 
