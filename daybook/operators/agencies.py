@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.times import mean_hours, start_of_month, to_hours, utilization
+from daybook.operators.calendar import broadcast_calendar
 from daybook.operators.capacity import month_capacity, monthly_totals
 from daybook.operators.joins import lookup_join
 
@@ -67,7 +68,7 @@ def utilization_ranking(timed: DataFrame, calendar: DataFrame, schedules: DataFr
         .select("month_start", "seconds", _rank_by_seconds("month_start").alias("overall_rank"))
     )
     ranks = in_agency.join(overall, ["month_start", "seconds"]).join(
-        month_capacity(calendar), "month_start"
+        broadcast_calendar(month_capacity(calendar)), "month_start"
     )
     return lookup_join(months, ranks, level, load="tied", spread_by="schedule_id").select(
         "month_start",

@@ -1,7 +1,6 @@
 """Joins between scheduled time and the business calendar.
 
-The calendar has one row per date and does not grow with the activities. No join here is
-hinted: Spark measures the calendar's files and broadcasts it while it is small.
+The calendar has one row per date and does not grow with the activities, so it is sent to them.
 """
 
 from datetime import date
@@ -13,6 +12,15 @@ from daybook.functions.times import to_hours
 from daybook.operators.activities import with_duration
 from daybook.schemas import CALENDAR_COLUMNS
 
+# The days of a thousand years take less.
+MAX_CALENDAR_BYTES = 16 * 1024 * 1024
+
+
+def broadcast_calendar(calendar: DataFrame) -> DataFrame:
+    """Marks a calendar for broadcast, unless Spark finds it too large; it is then shuffled."""
+    size = calendar._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(calendar) if int(str(size)) <= MAX_CALENDAR_BYTES else calendar
+
 
 def up_to(calendar: DataFrame, today: date) -> DataFrame:
     """The calendar through ``today``."""
@@ -27,7 +35,7 @@ def business_day_flag() -> Column:
 def with_calendar(timed: DataFrame, calendar: DataFrame, how: str = "left") -> DataFrame:
     """Adds the calendar row of each ``activity_date``; ``inner`` drops dates without one."""
     same_day = F.col("activity_date") == F.col("cal_date")
-    return timed.join(calendar.select(*CALENDAR_COLUMNS), same_day, how)
+    return timed.join(broadcast_calendar(calendar.select(*CALENDAR_COLUMNS)), same_day, how)
 
 
 def activities_with_calendar(activities: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -67,7 +75,7 @@ def fill_gaps(totals: DataFrame, axis: DataFrame, key: str, *, to_end: bool) ->
     months = F.explode(F.sequence(_month_index("first"), _month_index("last")))
     return (
         stretches.withColumn("month_index", months)
-        .join(axis.withColumn("month_index", _month_index(key)), "month_index")
+        .join(broadcast_calendar(axis).withColumn("month_index", _month_index(key)), "month_index")
         .where(F.col(key).between(F.col("first"), F.col("last")))
         .select(
             "schedule_id",

@@ -26,11 +26,11 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, on: Sequence[str], load: str):
         staged = stage(rows, compress=False)
-        self.rows, self.on, self.load = staged.rows, on, load
+        self.rows, self.count, self.on, self.load = staged.rows, staged.count, on, load
         self.is_small = staged.count <= BROADCAST_MAX_ROWS and staged.size() <= BROADCAST_MAX_BYTES
 
     def join(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """An inner or left join of ``facts`` with this table."""
+        """An inner, left, semi or anti join of ``facts`` with this table."""
         if self.is_small:
             return null_safe_join(facts, F.broadcast(self.rows), self.on, how)
         loads = self.rows.select(*self.on, F.col(self.load).alias("load"))
@@ -59,7 +59,7 @@ def salted_join(
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left shuffle join that splits its busiest keys into lanes.
+    """A shuffle join of facts with a lookup table that splits its busiest keys into lanes.
 
     ``loads`` has the key columns and a ``load``: about how many joined rows the key gives.
     A hot key's facts are dealt to its lanes by the hash of ``spread_by`` and its lookup rows

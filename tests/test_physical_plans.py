@@ -36,7 +36,11 @@ SHUFFLES = {
 
 
 def plan_of(spark, name, folder, capsys):
-    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    as_for_large_tables = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    with changed_settings(spark, as_for_large_tables):
         QUERIES[name](spark, folder).explain()
     return capsys.readouterr().out
 
@@ -49,6 +53,11 @@ def test_reports_stay_in_the_jvm_and_shuffle_little(spark, small_dir, capsys, na
     assert plan.count("Exchange hashpartitioning") <= SHUFFLES[name]
 
 
+def test_an_oversized_calendar_is_shuffled_instead(spark, small_dir, capsys, monkeypatch):
+    monkeypatch.setattr("daybook.operators.calendar.MAX_CALENDAR_BYTES", 10)
+    assert "Broadcast" not in plan_of(spark, "monthly_vs_capacity", small_dir, capsys)
+
+
 def test_running_totals_read_no_text_and_push_today_into_the_calendar(spark, small_dir, capsys):
     plan = plan_of(spark, "cumulative_hours", small_dir, capsys)
     assert plan.count("activities.parquet") == 1
