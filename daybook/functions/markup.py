@@ -22,25 +22,31 @@ from daybook import schemas
 # Maps each record class to the classes of its fields.
 RecordSpec = Mapping[str, Sequence[str]]
 
-# HTML elements that never have content, and those whose content is never markup.
+# HTML elements that never have content.
 _VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
-_TEXT_ONLY_TAGS = ["script", "style"]
 
-# Some text and the markup after it. An element with nothing but text is taken in one piece.
+# Some text and the markup after it. Possessive repeats keep broken pages from being slow.
 _TOKEN = re.compile(
-    rf"""(?P<text> (?: [^<]++ | <(?![a-z!?/]) )*+ )
-        (?: <(?P<start>
-                (?: (?P<text_only>{"|".join(_TEXT_ONLY_TAGS)})(?=[\s/>])
-                  | (?:{"|".join(_VOID_TAGS)})(?=[\s/>])
-                  | (?P<name>[a-z][^\s/>]*+) )
-                (?: [^>=]++ | =\s*"[^"]*+" | =\s*'[^']*+' | = )*+ )
-            (?: (?<!/) (?P<leaf> > (?(text_only) (?:[^<]++|<(?!/\s*(?P=text_only)\s*>))*+
-                                               | [^<]*+ ) )
-                (?(text_only) [^>]*+>? | </(?P=name)> )
-              | > )
-          | </\s*(?P<end>[a-z][^\s/>]*+)[^>]*+>
-          | <(?P<comment>!--.*?)(?:--\s*>|\Z)
-          | <[^>]*+>? )?""",
+    rf"""
+    (?P<text> (?: [^<]++ | <(?![a-z!?/]) )*+ )
+    (?:
+        # A start tag: its name, then attributes, whose quoted values may hold anything.
+        <(?P<start>
+            (?: (?P<text_only>script|style)(?=[\s/>])
+              | (?:{"|".join(_VOID_TAGS)})(?=[\s/>])
+              | (?P<name>[a-z][^\s/>]*+) )
+            (?: [^>=]++ | =\s*"[^"]*+" | =\s*'[^']*+' | = )*+ )
+        # A leaf, which holds nothing but text, is taken together with its end tag.
+        (?: (?<!/)
+            (?P<leaf> > (?(text_only) (?: [^<]++ | <(?!/\s*(?P=text_only)\s*>) )*+ | [^<]*+ ) )
+            (?(text_only) [^>]*+>? | </(?P=name)> )
+          | > )
+      | </\s*(?P<end>[a-z][^\s/>]*+)[^>]*+>
+      | <(?P<comment>!--.*?)(?:--\s*>|\Z)
+        # A declaration, or a tag that the end of the page cuts off.
+      | <[^>]*+>?
+    )?
+    """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""")
