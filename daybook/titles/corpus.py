@@ -87,11 +87,16 @@ class Corpus:
         """
         is_shared = F.col("title_count").isNotNull()
         entry = F.struct("title_count", F.xxhash64("term").alias("id"), "raw")
+        title = ("title_id", "corpus_id", "copies", "size")
+        terms = self.raw_weights.select(
+            *title,
+            F.when(is_shared, entry).alias("entry"),
+            F.when(~is_shared, F.col("term_count")).alias("own_count"),
+        )
         # Whole numbers and a fixed order of addition make the weights exactly repeatable.
-        own_idf = idf(F.col("copies"), F.max("size"))
-        own_count = F.when(~is_shared, F.col("term_count"))
-        titles = self.raw_weights.groupBy("corpus_id", "title_id", "copies").agg(
-            F.sort_array(F.collect_list(F.when(is_shared, entry))).alias("shared"),
+        own_idf, own_count = idf(F.col("copies"), F.col("size")), F.col("own_count")
+        titles = terms.groupBy(*title).agg(
+            F.sort_array(F.collect_list("entry")).alias("shared"),
             F.zeroifnull(F.sum(own_count * own_count) * own_idf * own_idf).alias("own"),
             (F.max(own_count) * own_idf).alias("own_peak"),
         )

@@ -17,6 +17,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.concurrency import run_together
 from daybook.functions.times import to_hours
 from daybook.operators.activities import with_duration
 from daybook.operators.components import connected_components
@@ -29,6 +30,9 @@ _SHARED = ["shared_ids", "shared_weights"]
 # Cosines are compared at six decimals, so the bounds leave a little room.
 _ROUNDING_ROOM = 1e-6
 
+# About this many checks of a bound cost as much as shuffling one row.
+_COMPARISONS_PER_ROW = 100
+
 
 class _Profiles:
     """The profiles of a corpus that can reach ``threshold``, each named by a title id."""
@@ -46,19 +50,22 @@ class _Profiles:
             ),
             words=F.sum(F.array_size("shared_ids")),
         )
+        self.members, self.links = run_together(
+            self._titles.sparkSession, self._find_members, self._find_links
+        )
+
+    def loads(self, power: int = 1) -> DataFrame:
+        """Each profile's number of members, or a power of it, as the load of a join."""
+        return self._profiles.rows.select("profile", (F.col("members") ** power).alias("load"))
 
-    def members(self) -> DataFrame:
+    def _find_members(self) -> DataFrame:
         """Every ``title`` with its ``title_id`` and ``profile``."""
         crowded = self._profiles.rows.where(F.col("members") > 1)
         grouped = lookup_join(self._vectors, crowded, _SHARED, load="members", spread_by="title_id")
         titles = self._titles.join(grouped.select("title_id", "profile"), "title_id", "left")
         return stage(titles.withColumn("profile", F.coalesce("profile", "title_id"))).rows
 
-    def loads(self, power: int = 1) -> DataFrame:
-        """Each profile's number of members, or a power of it, as the load of a join."""
-        return self._profiles.rows.select("profile", (F.col("members") ** power).alias("load"))
-
-    def links(self) -> DataFrame:
+    def _find_links(self) -> DataFrame:
         """Close profiles ``a`` and ``b``, once per pair; equal if the members are close."""
         profiles = self._profiles.rows
         vector = F.map_from_arrays(*_SHARED)
@@ -95,12 +102,12 @@ class _Profiles:
         is_long = F.col("left") >= math.sqrt(self.bound)
         rest = F.sqrt(F.greatest(F.col("left") ** 2 - F.col("weight") ** 2, F.lit(0.0)))
         entry = F.struct("left", "profile", "weight", rest.alias("rest"))
-        comparisons = F.count("*") * F.count_if(is_long)
+        load = F.count("*") * F.count_if(is_long) / _COMPARISONS_PER_ROW
         meetings = salted_join(
             entries.select("term_id", entry.alias("x")),
             entries.where(is_long).select("term_id", entry.alias("y")),
             ["term_id"],
-            loads=entries.groupBy("term_id").agg(comparisons.alias("load")),
+            loads=entries.groupBy("term_id").agg(load.alias("load")),
             spread_by="x",
         )
         x, y = F.col("x"), F.col("y")
@@ -122,14 +129,13 @@ def similar_titles(
     finds itself on it.
     """
     profiles = _Profiles(Corpus(activities, stop_words), threshold)
-    members = profiles.members()
+    members = profiles.members
     leaders = _first(members, limit + 1, "profile", F.col("title")).select(
         F.col("profile").alias("other"), F.col("title").alias("neighbour")
     )
     ends = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
     options = (
-        profiles.links()
-        .select("cosine", F.explode(ends).alias("ends"))
+        profiles.links.select("cosine", F.explode(ends).alias("ends"))
         .select("cosine", F.get("ends", 0).alias("profile"), F.get("ends", 1).alias("other"))
         .join(leaders, "other")
     )
@@ -157,11 +163,11 @@ def similar_title_pairs(
 ) -> DataFrame:
     """Every pair of distinct titles whose cosine reaches the threshold, in text order."""
     profiles = _Profiles(Corpus(activities, stop_words), threshold)
-    members = profiles.members()
+    members = profiles.members
     loads = profiles.loads(power=2)
     one_side = salted_join(
         members.select("profile", F.col("title").alias("one")),
-        profiles.links().withColumn("profile", F.col("a")),
+        profiles.links.withColumn("profile", F.col("a")),
         ["profile"],
         loads=loads,
         spread_by="one",
@@ -186,8 +192,8 @@ def title_families(
     """Groups titles that are linked by chains of close pairs, and totals each family's time."""
     profiles = _Profiles(Corpus(activities, stop_words), threshold)
     linked = salted_join(
-        profiles.members().drop("title"),
-        connected_components(profiles.links()).withColumnRenamed("node", "profile"),
+        profiles.members.drop("title"),
+        connected_components(profiles.links).withColumnRenamed("node", "profile"),
         ["profile"],
         loads=profiles.loads(),
         spread_by="title_id",
