@@ -28,7 +28,7 @@ def refresh_changed_days(fetches: DataFrame, target: Warehouse, today: date) ->
     untouched and is noted in ``target.skipped_days``. Deletions and insertions form a single
     batch, so a stop never leaves a day half replaced.
     """
-    stored, batch = target.activities.read(), target.activities.next_batch()
+    stored, batch = target.activities.begin()
     dated = stored.withColumn("page_date", F.col("begin_ts").cast("date"))
     pages = stage(with_page_activities(_pages_of_stored_period(fetches, dated))).rows
 

@@ -26,7 +26,7 @@ def import_legacy_store(meetings: DataFrame, target: Warehouse, today: date) ->
     is ``known`` if an activity has the same content, ``rejected`` if a time is unreadable,
     and otherwise ``inserted``. A second import therefore inserts nothing.
     """
-    stored, batch = target.activities.read(), target.activities.next_batch()
+    stored, batch = target.activities.begin()
     typed = meetings.distinct().withColumns(
         {
             "begin_ts": parse_timestamp(F.col("begin_hour")),

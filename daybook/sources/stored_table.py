@@ -60,6 +60,15 @@ class StoredTable:
             rows = self._unchanged(rows, changes, F.col("stored.batch") < F.col("changes.batch"))
         return rows.drop("batch", "change")
 
+    def begin(self) -> tuple[DataFrame, int]:
+        """The stored rows, and the number for a batch that is computed from them.
+
+        Should another run take that number first, this run's write is dropped or fails, instead
+        of adding rows that rest on an outdated view.
+        """
+        number = self.next_batch()
+        return self.read(), number
+
     def read_batch(self, number: int) -> DataFrame:
         """The rows that one append added."""
         stored = [(number, "insert")] if self.has_batch(number) else []

@@ -1,5 +1,9 @@
 """Jobs that follow the crawler: its pages, its raw records and its health."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +74,7 @@ class RecordAppend(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         judged = judge_records(stream).where(F.col("verdict") != "incomplete")
         raw_if_bad = F.when(F.col("verdict") != "ok", F.col("fields"))
-        return judged.withColumn("fields", raw_if_bad).dropDuplicates(["record_id"])
+        return _first_deliveries(judged.withColumn("fields", raw_if_bad), "record_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         is_good = F.col("verdict") == "ok"
@@ -102,7 +106,7 @@ class FetchHealth(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         hour_start = start_of_hour(F.col("fetched_at")).alias("hour_start")
         fetches = stream.select("fetch_id", "schedule_id", hour_start, "status")
-        return fetches.dropDuplicates(["fetch_id"])
+        return _first_deliveries(fetches, "fetch_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         counts = {
@@ -121,3 +125,17 @@ class FetchHealth(StreamJob):
         return self.hours.read().withColumns(
             {"failed_count": failed, "failure_rate": failed / F.col("fetch_count")}
         )
+
+
+def _first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Lets each ``key`` through once, however late it comes again.
+
+    Spark shuffles every copy to the key's state, so a flood of copies is first thinned where
+    it is read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique_all(batch[key].to_numpy()).indices)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])

@@ -153,6 +153,18 @@ def test_a_stopped_run_leaves_no_rows_and_uses_no_ids(spark, warehouse):
     assert titles_by_id(warehouse) == [(1, "d0"), (2, "d1"), (3, "d2")]
 
 
+def test_a_run_that_is_overtaken_by_another_doubles_nothing(spark, warehouse):
+    pages = source(spark, fetch(1, 1, day(0), appointment()))
+
+    class SlowSource:
+        def fetch(self, requests):
+            backfill(schedules(spark, 1), pages, warehouse, day(0))
+            return pages.fetch(requests)
+
+    assert backfill(schedules(spark, 1), SlowSource(), warehouse, day(0)).appended_count == 0
+    assert titles_by_id(warehouse) == [(1, "Despacho")]
+
+
 def test_a_refresh_is_all_or_nothing_and_keeps_the_lowest_ids(spark, warehouse):
     copies = [activity(number, day(0), "09:00", "10:00") for number in range(1, 41)]
     warehouse.activities.append(activities(spark, *copies))
