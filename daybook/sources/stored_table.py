@@ -27,21 +27,22 @@ class Batch:
     row_count: int
 
 
+@dataclass
 class StoredTable:
     """A table in ``folder``, created by its first write. ``key`` is needed only to merge.
 
-    A write that names its batch number happens once however often it is repeated. After
-    ``snapshot_every`` batches a merge writes out the whole table, and reads skip everything
-    older; those older folders can then be expired.
+    Writing a batch number that is taken raises ``FileExistsError``. With ``skip_repeats`` it
+    counts as the same batch offered again, and changes nothing.
+
+    After ``snapshot_every`` batches a merge writes out the whole table, and reads skip
+    everything older; those older folders can then be expired.
     """
 
-    def __init__(
-        self, folder: Folder, schema: str, key: Sequence[str] = (), snapshot_every: int = 100
-    ):
-        self.folder = folder
-        self.schema = schema
-        self.key = list(key)
-        self.snapshot_every = snapshot_every
+    folder: Folder
+    schema: str
+    key: Sequence[str] = ()
+    snapshot_every: int = 100
+    skip_repeats: bool = False
 
     def has_batch(self, number: int) -> bool:
         return (self.folder / f"batch={number}").exists()
@@ -63,8 +64,8 @@ class StoredTable:
     def begin(self) -> tuple[DataFrame, int]:
         """The stored rows, and the number for a batch that is computed from them.
 
-        Should another run take that number first, this run's write is dropped or fails, instead
-        of adding rows that rest on an outdated view.
+        Should another run take that number first, this run's write fails instead of adding
+        rows that rest on an outdated view.
         """
         number = self.next_batch()
         return self.read(), number
@@ -114,7 +115,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, batch: int | None, change: str | None) -> Batch:
         if batch is None:
             batch = self.next_batch()
-        elif self.has_batch(batch):
+        elif self.skip_repeats and self.has_batch(batch):
             return Batch(batch, 0)
         pending = self.folder / f"_pending/{uuid.uuid4().hex}"
         observation = Observation()

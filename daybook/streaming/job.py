@@ -43,7 +43,7 @@ class StreamJob(ABC):
         """The job's output as stored so far."""
 
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.folder / name, schema, key)
+        return StoredTable(self.folder / name, schema, key, skip_repeats=True)
 
     def watch(self, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The stream of Parquet files that arrive anywhere below ``inbox``."""

@@ -153,7 +153,7 @@ def test_a_stopped_run_leaves_no_rows_and_uses_no_ids(spark, warehouse):
     assert titles_by_id(warehouse) == [(1, "d0"), (2, "d1"), (3, "d2")]
 
 
-def test_a_run_that_is_overtaken_by_another_doubles_nothing(spark, warehouse):
+def test_a_run_that_is_overtaken_by_another_fails_and_doubles_nothing(spark, warehouse):
     pages = source(spark, fetch(1, 1, day(0), appointment()))
 
     class SlowSource:
@@ -161,7 +161,8 @@ def test_a_run_that_is_overtaken_by_another_doubles_nothing(spark, warehouse):
             backfill(schedules(spark, 1), pages, warehouse, day(0))
             return pages.fetch(requests)
 
-    assert backfill(schedules(spark, 1), SlowSource(), warehouse, day(0)).appended_count == 0
+    with pytest.raises(FileExistsError):
+        backfill(schedules(spark, 1), SlowSource(), warehouse, day(0))
     assert titles_by_id(warehouse) == [(1, "Despacho")]
 
 

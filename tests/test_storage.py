@@ -42,7 +42,7 @@ def test_merges_replace_delete_and_revive_keys(spark, tmp_path, snapshot_every):
 
 
 def test_a_numbered_batch_is_written_once_and_reads_are_stable(spark, tmp_path):
-    table = StoredTable(Folder(spark, tmp_path / "t"), PAIRS)
+    table = StoredTable(Folder(spark, tmp_path / "t"), PAIRS, skip_repeats=True)
     counts = [table.append(pairs(spark, {1: "a"}), batch=7).row_count for _ in range(2)]
     before = table.read()
     assert counts == [1, 0]
