@@ -4,7 +4,7 @@ import csv
 import random
 import sqlite3
 from contextlib import closing
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest import mock
 
 import pytest
@@ -121,6 +121,21 @@ def test_a_database_gets_only_the_rows_that_it_lacks(spark):
         assert sorted(tuples(table.read())) == sorted(rows.items())
 
 
+def test_database_times_survive_the_clock_changes_of_the_machine(spark):
+    changes = [datetime(2018, 11, 3, 20), datetime(2019, 2, 16, 20)]
+    rows = list(enumerate(day + timedelta(minutes=30 * n) for day in changes for n in range(20)))
+    zones = getattr(spark._jvm, "java.util.TimeZone")
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Sao_Paulo"))
+    try:
+        with embedded_database(spark) as url:
+            table = DatabaseTable(spark, url, "times", "k BIGINT, v TIMESTAMP_NTZ", key="k")
+            table.append_missing(frame(spark, rows, table.schema))
+            assert sorted(tuples(table.read())) == rows
+    finally:
+        zones.setDefault(usual)
+
+
 def test_a_task_that_is_run_twice_doubles_no_database_row(spark):
     class Repeats(DatabaseTable):
         def _insert(self, rows):

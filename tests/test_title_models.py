@@ -68,6 +68,13 @@ def test_fewer_vectors_give_fewer_clusters(spark, titles):
     assert check_clusters(rows, titles, ()) < 1e-6
 
 
+def test_founding_a_cluster_does_not_leave_equal_vectors_apart(spark, monkeypatch):
+    monkeypatch.setattr("daybook.titles.kmeans.SAMPLE_TITLES", 1)
+    titles = ["Despacho"] * 1_000 + ["Visita", "visita!"]
+    rows = by_id(dicts(themes.title_clusters(titled(spark, titles), ())))
+    assert check_clusters(rows, titles, ()) < 1e-6
+
+
 def test_themes_are_named_and_their_shifts_cancel_out(spark):
     stored = activities(
         spark,
