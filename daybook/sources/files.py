@@ -16,6 +16,7 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything is at this path."""
         return self.file_system.exists(self.hadoop_path)
 
     def glob(self, pattern: str) -> list[str]:

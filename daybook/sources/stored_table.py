@@ -45,9 +45,11 @@ class StoredTable:
     skip_repeats: bool = False
 
     def has_batch(self, number: int) -> bool:
+        """Whether that batch is completely stored."""
         return (self.folder / f"batch={number}").exists()
 
     def next_batch(self) -> int:
+        """The number after the highest stored one; 0 for a new table."""
         numbers = (int(path.rpartition("=")[2]) for path in self.folder.glob("batch=*"))
         return max(numbers, default=-1) + 1
 

@@ -43,6 +43,7 @@ class StreamJob(ABC):
         """The job's output as stored so far."""
 
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
+        """One of the job's tables. It ignores a micro-batch that it already has."""
         return StoredTable(self.folder / name, schema, key, skip_repeats=True)
 
     def watch(self, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:

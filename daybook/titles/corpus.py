@@ -16,7 +16,7 @@ from daybook.sources.scratch import Staged, stage
 from daybook.titles.terms import term_counts, with_tokens
 
 MIN_WORDS_PER_TASK = 10_000
-MAX_WORDS_PER_TASK = 1_000_000
+MAX_WORDS_PER_TASK = 4_000_000
 
 _TITLE = ("corpus_id", "title")
 
