@@ -1,36 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
+from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import lookup_join
+from daybook.operators.joins import Lookup, salted_join
 from daybook.sources.scratch import stage
 
-# Once no more edges than this are left, a few megabytes, one task finishes the job.
-MAX_EDGES_IN_ONE_TASK = 500_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Gives each ``node`` of the edges ``(a, b)`` a ``component``, named after one member.
 
-    In each pass every node merges into the neighbour with the smallest hash. A constant
-    share of the nodes is expected to go, so even a long chain needs only a logarithmic
-    number of passes. An edge from a node to itself only declares the node.
+    In each pass every node merges into the neighbour with the smallest hash, until no edge is
+    left. A constant share of the nodes is expected to go, so even a long chain needs only a
+    logarithmic number of passes. An edge from a node to itself only declares the node.
     """
     remaining = stage(edges.select("a", "b"))
     merges = []
-    while remaining.count > MAX_EDGES_IN_ONE_TASK:
-        merges.append(stage(_choose_targets(remaining.rows, len(merges))).rows)
+    while remaining.count or not merges:
+        merges.append(Lookup(_choose_targets(remaining.rows, len(merges)), ["node"], "degree"))
         contracted = stage(_contract(remaining.rows, merges[-1]))
         remaining.discard()
         remaining = contracted
+    remaining.discard()
 
-    labels = remaining.rows.coalesce(1).mapInArrow(_union_find, "node BIGINT, component BIGINT")
-    for merge in reversed(merges):
-        labels = _undo(merge, labels)
+    labels = merges[-1].rows.select("node", F.col("target").alias("component"))
+    for later, merge in pairwise(reversed(merges)):
+        labels = _undo(merge.rows, labels, later.is_small)
     return labels
 
 
@@ -41,37 +38,24 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(target.alias("target"), F.count("*").alias("degree"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
+    edges = edges.withColumn("edge", F.xxhash64("a", "b"))
     for end, other in (("a", "b"), ("b", "a")):
-        targets = merge.withColumnRenamed("node", end)
-        moved = lookup_join(edges, targets, [end], load="degree", spread_by=other)
-        edges = moved.select(F.col("target").alias(end), other).distinct()
-    return edges.where(F.col("a") != F.col("b"))
-
-
-def _undo(merge: DataFrame, labels: DataFrame) -> DataFrame:
-    """Hands each merged node the component of its target."""
-    targets = (
-        merge.groupBy("target")
-        .agg(F.count("*").alias("members"))
-        .join(labels.withColumnRenamed("node", "target"), "target")
-    )
-    labelled = lookup_join(merge, targets, ["target"], load="members", spread_by="node", how="left")
-    return labelled.select("node", F.coalesce("component", "target").alias("component"))
+        moved = merge.join(edges.withColumnRenamed(end, "node"), spread_by="edge")
+        edges = moved.select(F.col("target").alias(end), other, "edge")
+    ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where(F.col("a") != F.col("b")).select(*ordered).distinct()
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent = {}
+def _undo(merge: DataFrame, labels: DataFrame, labels_are_small: bool) -> DataFrame:
+    """Hands each merged node the component of its target.
 
-    def root(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = parent[above]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    if parent:
-        yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
+    ``labels`` has a row for each node of the next pass, whose size was measured.
+    """
+    labels = labels.withColumnRenamed("node", "target")
+    if labels_are_small:
+        labelled = merge.join(F.broadcast(labels), "target", "left")
+    else:
+        loads = merge.select(F.col("node").alias("target"), F.col("degree").alias("load"))
+        labelled = salted_join(merge, labels, ["target"], loads=loads, spread_by="node", how="left")
+    return labelled.select("node", F.coalesce("component", "target").alias("component"))
