@@ -11,13 +11,17 @@ SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Reads one input table with its declared schema.
+    """Reads one input table with its declared schema; see :func:`read_parquet`."""
+    return read_parquet(spark, f"{folder}/{name}.parquet", schemas.INPUT_TABLES[name], spread)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
+    """Reads Parquet files with a given schema.
 
     Ask for ``spread`` before costly per-row work: a table that is too small to give every core
     a split of its own is then dealt out evenly. A large table is never shuffled.
     """
-    path = f"{folder}/{name}.parquet"
-    rows = spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and Folder(spark, path).size() < cores * SMALL_BYTES_PER_CORE:
         return rows.repartition(cores)
