@@ -7,6 +7,9 @@ true size. Every folder made here has a fresh name and goes away when the applic
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +25,21 @@ _UNCOMPRESSED = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_scope: ContextVar[list | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Frees all tables that the enclosed job stages, once it has written its own output."""
+    tables = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in tables:
+            table.discard()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Makes a new, empty folder that all executors see."""
@@ -74,4 +92,14 @@ def stage(rows: DataFrame, *, compress: bool = True, **measures: Column) -> Stag
     writer.options(**({} if compress else _UNCOMPRESSED)).parquet(path)
     measured = observation.get
     written = spark.read.schema(rows.schema).parquet(path)
-    return Staged(written, measured.pop("_count"), measured, folder)
+    staged = Staged(written, measured.pop("_count"), measured, folder)
+    if (tables := _scope.get()) is not None:
+        tables.append(staged)
+    return staged
+
+
+def stage_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """Stages what ``job`` returns, and frees the tables that it staged on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stage, job()).rows
