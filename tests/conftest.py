@@ -62,7 +62,6 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr("daybook.operators.joins.BROADCAST_MAX_ROWS", -1)
     monkeypatch.setattr("daybook.operators.joins.ROWS_PER_LANE", 3)
     monkeypatch.setattr("daybook.titles.matrix.MIN_ENTRIES_PER_BLOCK", 20)
-    monkeypatch.setattr("daybook.titles.pca.MIN_ENTRIES_PER_BLOCK", 1)
     monkeypatch.setattr("daybook.titles.matrix.MAX_SUMMARIES_AT_ONCE", 3)
     monkeypatch.setattr("daybook.titles.pca.MAX_CORPORA_AT_ONCE", 3)
     monkeypatch.setattr("daybook.titles.pca.MAX_ENTRIES_IN_ONE_TASK", 50)
