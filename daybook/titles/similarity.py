@@ -1,6 +1,6 @@
 """Similar titles: nearest neighbours, close pairs and families. All results are exact.
 
-Two things keep the search far from comparing all pairs:
+Three things keep the search far from comparing all pairs:
 
 * Titles with the same weights on all terms that other titles hold too are interchangeable,
   be they spellings of one title or a template with a serial number. They form a *profile*,
@@ -9,6 +9,9 @@ Two things keep the search far from comparing all pairs:
   of the lengths that their vectors have left at the first term they share, so they need to
   meet only under rare terms (Bayardo, Ma and Srikant, WWW 2007; Anastasiu and Karypis,
   ICDE 2014).
+* Under a crowded term, profiles count only with the terms that others in the crowd hold too.
+  The fillings of a template with several slots then look alike, and a search for a few
+  neighbours, or for one link, needs to meet only the best of them.
 """
 
 import math
@@ -21,7 +24,7 @@ from daybook.concurrency import run_together
 from daybook.functions.times import to_hours
 from daybook.operators.activities import with_duration
 from daybook.operators.components import connected_components
-from daybook.operators.joins import lookup_join, salted_join
+from daybook.operators.joins import Lookup, lookup_join, salted_join
 from daybook.sources.scratch import stage
 from daybook.titles.corpus import Corpus, partition_by_words, six_decimals
 
@@ -33,14 +36,21 @@ _ROUNDING_ROOM = 1e-6
 # About this many checks of a bound cost as much as shuffling one row.
 _COMPARISONS_PER_ROW = 100
 
+# A term with more profiles than this is crowded. The number changes the work, never a result.
+CROWD = 16
 
-class _Profiles:
-    """The profiles of a corpus that can reach ``threshold``, each named by a title id."""
 
-    def __init__(self, corpus: Corpus, threshold: float):
+class Profiles:
+    """The profiles of a corpus that can reach ``threshold``, each named by a title id.
+
+    ``links`` has all close pairs. With ``wanted`` it may lack some, but it connects the same
+    profiles and includes that many closest of each. ``candidates`` has the pairs to verify.
+    """
+
+    def __init__(self, corpus: Corpus, threshold: float, wanted: int | None = None):
         if not _ROUNDING_ROOM < threshold <= 1:
             raise ValueError("the threshold must be a positive cosine")
-        self.threshold = threshold
+        self.threshold, self.wanted = threshold, wanted
         self.bound = threshold - _ROUNDING_ROOM
         self._titles = corpus.titles.select("title", "title_id")
         self._vectors = corpus.vectors.rows.where(_shared_square() >= self.bound**2)
@@ -50,9 +60,11 @@ class _Profiles:
             ),
             words=F.sum(F.array_size("shared_ids")),
         )
-        self.members, self.links = run_together(
-            self._titles.sparkSession, self._find_members, self._find_links
+        self.members, entries = run_together(
+            self._titles.sparkSession, self._find_members, self._find_entries
         )
+        self.candidates = self._candidates(*entries)
+        self.links = self._find_links()
 
     def loads(self, power: int = 1) -> DataFrame:
         """Each profile's number of members, or a power of it, as the load of a join."""
@@ -69,7 +81,7 @@ class _Profiles:
         """Close profiles ``a`` and ``b``, once per pair; equal if the members are close."""
         profiles = self._profiles.rows
         vector = F.map_from_arrays(*_SHARED)
-        between = self._candidates()
+        between = self.candidates
         for end in ("a", "b"):
             side = profiles.select(F.col("profile").alias(end), vector.alias(f"vector_{end}"))
             between = between.join(side, end)
@@ -83,42 +95,104 @@ class _Profiles:
             .where(F.col("cosine") >= self.threshold)
         )
 
-    def _candidates(self) -> DataFrame:
+    def _candidates(self, roomy: DataFrame, crowded: DataFrame | None) -> DataFrame:
         """Pairs that could be close if the term under which they meet is their first shared one.
 
-        Of two such profiles, the one with more length left has at least the root of the
-        threshold, so only those entries are looked up. A crowded term is split into lanes.
+        Of two such profiles, one is *long*: its length left is at least the root of the
+        threshold. Short partners meet only long profiles. A busy term is split into lanes.
         """
-        to_the_end = Window.partitionBy("profile").orderBy(F.desc("position"))
-        weight = F.get("shared_weights", "position")
-        entries = stage(
-            partition_by_words(self._profiles, "profile")
-            .select("*", F.posexplode("shared_ids").alias("position", "term_id"))
-            .select("profile", "position", "term_id", weight.alias("weight"))
-            .withColumn("left", F.sqrt(F.sum(F.col("weight") ** 2).over(to_the_end)))
-            .where(F.col("left") >= self.bound)
-            .drop("position")
-        ).rows
+        seekers = partners = roomy.select("term_id", "profile", "weight", "left")
+        if crowded is not None:
+            leaders = self._leaders(crowded) if self.wanted else crowded
+            seekers = seekers.union(crowded.select(*seekers.columns))
+            partners = partners.union(leaders.select(*partners.columns))
         is_long = F.col("left") >= math.sqrt(self.bound)
         rest = F.sqrt(F.greatest(F.col("left") ** 2 - F.col("weight") ** 2, F.lit(0.0)))
-        entry = F.struct("left", "profile", "weight", rest.alias("rest"))
+        entry = F.struct("profile", "weight", rest.alias("rest"))
+        sought = F.explode(F.when(is_long, F.lit([True, False])).otherwise(F.lit([True])))
         load = F.count("*") * F.count_if(is_long) / _COMPARISONS_PER_ROW
+        loads = seekers.groupBy("term_id").agg(load.alias("load"))
         meetings = salted_join(
-            entries.select("term_id", entry.alias("x")),
-            entries.where(is_long).select("term_id", entry.alias("y")),
-            ["term_id"],
-            loads=entries.groupBy("term_id").agg(load.alias("load")),
+            seekers.select("term_id", "left", entry.alias("x")).withColumn("is_long", sought),
+            partners.select("term_id", is_long.alias("is_long"), entry.alias("y")),
+            ["term_id", "is_long"],
+            loads=loads.withColumn("is_long", F.explode(F.lit([True, False]))),
             spread_by="x",
         )
         x, y = F.col("x"), F.col("y")
         best_case = x["weight"] * y["weight"] + x["rest"] * y["rest"]
         ends = x["profile"], y["profile"]
         return (
-            meetings.where((best_case >= self.bound) & (x < y))
+            meetings.where((best_case >= self.bound) & (ends[0] != ends[1]))
             .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
             .distinct()
         )
 
+    def _find_entries(self) -> tuple[DataFrame, DataFrame | None]:
+        """Each ``profile`` under its rare terms: the roomy ones, and the crowded if there are any.
+
+        An entry has the ``weight`` on its ``term_id`` and the length ``left`` from there on.
+        """
+        to_the_end = Window.partitionBy("profile").orderBy(F.desc("position"))
+        weight, previous = F.get("shared_weights", "position"), F.col("previous")
+        entries = stage(
+            partition_by_words(self._profiles, "profile")
+            .select("*", F.posexplode("shared_ids").alias("position", "term_id"))
+            .select("profile", "position", "term_id", weight.alias("weight"))
+            .withColumn("left", F.sqrt(F.sum(F.col("weight") ** 2).over(to_the_end)))
+            .withColumn("previous", F.coalesce(F.lead("term_id").over(to_the_end), "profile"))
+            .where(F.col("left") >= self.bound)
+        ).rows
+        # A term that always follows the same other one is no pair's first.
+        crowds = entries.groupBy("term_id").agg(
+            F.count("*").alias("size"), (F.min(previous) != F.max(previous)).alias("is_needed")
+        )
+        crowds = Lookup(crowds.where(F.col("size") > CROWD), ["term_id"], "size")
+        if not crowds.count:
+            return entries, None
+        crowded = self._narrowed(crowds.join(entries, "profile").where("is_needed"))
+        return crowds.join(entries, "profile", "anti"), crowded
+
+    def _narrowed(self, entries: DataFrame) -> DataFrame:
+        """Leaves out of each entry the terms that nobody else in its crowd holds.
+
+        Entries of one ``kind`` then differ only by a factor, which shows in their weight.
+        """
+        rest = F.slice(F.arrays_zip(*_SHARED), F.col("position") + 1, F.size("shared_ids"))
+        terms = entries.join(self._profiles.rows, "profile").select(
+            "term_id", "profile", "weight", F.inline(rest).alias("later_id", "later")
+        )
+        key, later = ["term_id", "later_id"], F.col("later")
+        common = terms.groupBy(key).count().where(F.col("count") > 1)
+        proportions = F.xxhash64("later_id", F.rint(later / F.col("weight") * 1e9))
+        return stage(
+            lookup_join(terms, common, key, load="count", spread_by="profile", how="semi")
+            .groupBy("term_id", "profile", "weight")
+            .agg(F.sqrt(F.sum(later * later)).alias("left"), F.bit_xor(proportions).alias("kind"))
+            .where(F.col("left") >= self.bound)
+        ).rows
+
+    def _leaders(self, crowded: DataFrame) -> DataFrame:
+        """The entries that are not surely beaten by ``wanted`` others of their kind.
+
+        One is beaten by an equal weight with an earlier title, or by a weight so much larger
+        that rounding cannot tie their cosines.
+        """
+        names = self.members.groupBy("profile").agg(F.min("title").alias("title"))
+        level = F.xxhash64("term_id", "kind", F.rint(F.col("weight") * 1e12))
+        named = crowded.join(names, "profile").withColumn("level", level)
+        grade = F.floor(-F.log("weight") * self.bound / (2 * _ROUNDING_ROOM))
+        by_grade = Window.partitionBy("term_id", "kind").orderBy("grade")
+        clearly_better = F.count("*").over(by_grade.rangeBetween(Window.unboundedPreceding, -2))
+        return (
+            _first(named, self.wanted, "level", F.col("title"))
+            .withColumn("grade", grade)
+            .withColumn("place", F.dense_rank().over(by_grade))
+            .where(F.col("place") <= self.wanted + 1)
+            .withColumn("beaten_by", clearly_better)
+            .where(F.col("beaten_by") < self.wanted)
+        )
+
 
 def similar_titles(
     activities: DataFrame, stop_words: Collection[str], threshold: float = 0.5, limit: int = 5
@@ -128,7 +202,7 @@ def similar_titles(
     A profile's members share one short list. It has one entry to spare, in case a member
     finds itself on it.
     """
-    profiles = _Profiles(Corpus(activities, stop_words), threshold)
+    profiles = Profiles(Corpus(activities, stop_words), threshold, wanted=limit + 1)
     members = profiles.members
     leaders = _first(members, limit + 1, "profile", F.col("title")).select(
         F.col("profile").alias("other"), F.col("title").alias("neighbour")
@@ -162,7 +236,7 @@ def similar_title_pairs(
     activities: DataFrame, stop_words: Collection[str], threshold: float = 0.7
 ) -> DataFrame:
     """Every pair of distinct titles whose cosine reaches the threshold, in text order."""
-    profiles = _Profiles(Corpus(activities, stop_words), threshold)
+    profiles = Profiles(Corpus(activities, stop_words), threshold)
     members = profiles.members
     loads = profiles.loads(power=2)
     one_side = salted_join(
@@ -190,7 +264,7 @@ def title_families(
     activities: DataFrame, stop_words: Collection[str], threshold: float = 0.7
 ) -> DataFrame:
     """Groups titles that are linked by chains of close pairs, and totals each family's time."""
-    profiles = _Profiles(Corpus(activities, stop_words), threshold)
+    profiles = Profiles(Corpus(activities, stop_words), threshold, wanted=1)
     linked = salted_join(
         profiles.members.drop("title"),
         connected_components(profiles.links).withColumnRenamed("node", "profile"),

@@ -1,20 +1,34 @@
 """Clusters, themes, neighbours, sketches and predictions, checked by their defining properties."""
 
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.queries import HELD_OUT_FROM, reports
+from daybook.queries import HELD_OUT_FROM, reports, sql_versions
 from daybook.queries import titles as queries
 from daybook.sources.tables import read_stop_words, read_table
 from daybook.titles import prediction, similarity, themes
+from daybook.titles.corpus import Corpus
 from tests import brute_force
-from tests.support import activities, activity, assert_same_rows, dicts, table_rows, titled, tuples
+from tests.odd_tables import write_tables
+from tests.support import (
+    activities,
+    activity,
+    assert_same_rows,
+    dicts,
+    run_sql,
+    table_rows,
+    titled,
+    tuples,
+)
 
 SPLIT = datetime(2020, 1, 1)
 
@@ -53,10 +67,27 @@ def test_clusters_of_the_sample_are_settled_and_repeatable(spark, small_dir):
     assert assert_good_clusters(spark, small_dir) == assert_good_clusters(spark, small_dir)
 
 
-def test_clusters_that_the_seed_sample_misses_are_founded_later(
-    spark, odd_dir, as_if_large, monkeypatch
-):
-    monkeypatch.setattr("daybook.titles.kmeans.SAMPLE_TITLES", 5)
+def test_clusters_of_the_larger_sample_are_settled_and_tight(spark, sample_dir):
+    rows = dicts(queries.title_clusters(spark, sample_dir).dropna())
+    labels, count = np.array([row["cluster_id"] for row in rows]), len(rows)
+    weights = run_sql(sql_versions()["title_tfidf"], sample_dir)
+    owners = pc.index_in(weights["activity_id"], pa.array(row["activity_id"] for row in rows))
+    terms = pc.index_in(weights["term"], weights["term"].unique())
+    owners, terms, values = (array.to_numpy() for array in (owners, terms, weights["weight"]))
+
+    def distances_to(is_member):
+        centre = np.bincount(terms, values * is_member[owners]) / is_member.sum()
+        return 1 - 2 * np.bincount(owners, values * centre[terms], count) + centre @ centre
+
+    distances = np.column_stack([distances_to(labels == label) for label in range(8)])
+    own = distances[np.arange(count), labels]
+    np.testing.assert_allclose([row["sq_distance"] for row in rows], own, atol=1e-9)
+    assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.99
+    assert own.sum() <= 0.97 * distances_to(labels >= 0).sum()
+
+
+def test_clusters_that_seeding_misses_are_founded_later(spark, odd_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr("daybook.titles.seeding.PASSES", 0)
     assert_good_clusters(spark, odd_dir)
 
 
@@ -69,7 +100,7 @@ def test_fewer_vectors_give_fewer_clusters(spark, titles):
 
 
 def test_founding_a_cluster_does_not_leave_equal_vectors_apart(spark, monkeypatch):
-    monkeypatch.setattr("daybook.titles.kmeans.SAMPLE_TITLES", 1)
+    monkeypatch.setattr("daybook.titles.seeding.PASSES", 0)
     titles = ["Despacho"] * 1_000 + ["Visita", "visita!"]
     rows = by_id(dicts(themes.title_clusters(titled(spark, titles), ())))
     assert check_clusters(rows, titles, ()) < 1e-6
@@ -117,6 +148,34 @@ def test_a_template_with_serial_numbers_is_not_compared_pair_by_pair(spark):
     assert neighbours == {**{str(number): 1_999 for number in range(1_000, 1_005)}, "1005": 5}
 
 
+def filled_in(slots, words=150):
+    """Titles from one template with two slots."""
+    opening = " ".join(f"palavra{number}" for number in range(words))
+    return [f"{opening} pessoa{person} em seu novo gabinete sala{room}" for person, room in slots]
+
+
+@pytest.mark.parametrize(("threshold", "wanted"), [(0.5, 6), (0.7, 1)])
+def test_pairs_to_verify_grow_linearly_on_a_template_with_two_slots(spark, threshold, wanted):
+    pairs = []
+    for side in (20, 40):
+        stored = titled(spark, filled_in(divmod(number, side) for number in range(side**2)))
+        pairs.append(similarity.Profiles(Corpus(stored, ()), threshold, wanted).candidates.count())
+    assert 0 < pairs[0] <= 3 * wanted * 400
+    assert pairs[1] <= 3 * wanted * 1_600
+
+
+@pytest.mark.parametrize("name", ["similar_titles", "title_families", "similar_title_pairs"])
+def test_crowds_of_template_fillings_equal_brute_force(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("daybook.titles.similarity.CROWD", 3)
+    pick = random.Random(0)
+    uneven = [(20 + int(pick.expovariate(0.2)), 20 + pick.randrange(12)) for _ in range(150)]
+    titles = filled_in([divmod(number, 9) for number in range(81)] + uneven, words=40)
+    folder = write_tables(tmp_path, {"activities": tuples(titled(spark, titles))})
+    expected = run_sql(sql_versions()[name], folder).to_pylist()
+    assert len(expected) > 100
+    assert_same_rows(getattr(queries, name)(spark, folder), expected)
+
+
 def test_distinct_counts_are_close(spark, data_dir):
     stop_words, months = read_stop_words(spark, data_dir), defaultdict(list)
     for row in table_rows(data_dir, "activities"):
