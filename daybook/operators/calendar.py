@@ -12,14 +12,18 @@ from daybook.functions.times import to_hours
 from daybook.operators.activities import with_duration
 from daybook.schemas import CALENDAR_COLUMNS
 
-# The days of a thousand years take less.
-MAX_CALENDAR_BYTES = 16 * 1024 * 1024
+# The days of a thousand years.
+MAX_CALENDAR_ROWS = 366_000
 
 
 def broadcast_calendar(calendar: DataFrame) -> DataFrame:
-    """Marks a calendar for broadcast, unless Spark finds it too large; it is then shuffled."""
-    size = calendar._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(calendar) if int(str(size)) <= MAX_CALENDAR_BYTES else calendar
+    """Counts a calendar, from whatever source, and marks it for broadcast.
+
+    A longer one is refused: shuffling by date or month would crowd all facts onto a few keys.
+    """
+    if calendar.count() > MAX_CALENDAR_ROWS:
+        raise ValueError(f"a calendar has a row per date, and at most {MAX_CALENDAR_ROWS} of them")
+    return F.broadcast(calendar)
 
 
 def up_to(calendar: DataFrame, today: date) -> DataFrame:

@@ -4,8 +4,14 @@ import re
 
 import pytest
 
+from daybook import schemas
+from daybook.operators.activities import daily_totals
+from daybook.operators.timeline import calendar_days
+from daybook.queries import TODAY
 from daybook.queries.catalog import all_queries
 from daybook.session import changed_settings
+from daybook.sources.tables import read_table
+from tests.support import calendar_rows
 
 QUERIES = all_queries()
 
@@ -53,9 +59,21 @@ def test_reports_stay_in_the_jvm_and_shuffle_little(spark, small_dir, capsys, na
     assert plan.count("Exchange hashpartitioning") <= SHUFFLES[name]
 
 
-def test_an_oversized_calendar_is_shuffled_instead(spark, small_dir, capsys, monkeypatch):
-    monkeypatch.setattr("daybook.operators.calendar.MAX_CALENDAR_BYTES", 10)
-    assert "Broadcast" not in plan_of(spark, "monthly_vs_capacity", small_dir, capsys)
+def test_a_calendar_without_statistics_is_broadcast_too(spark, small_dir, capsys):
+    days = calendar_rows("2019-01-01", "2020-12-31")
+    calendar = spark.createDataFrame(days, schemas.WORK_CALENDAR)
+    daily = daily_totals(read_table(spark, small_dir, "activities"))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        calendar_days(daily, calendar, TODAY).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [month_index" in plan
+    assert "hashpartitioning(month_index" not in plan
+
+
+def test_a_table_too_long_for_a_calendar_is_never_broadcast(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("daybook.operators.calendar.MAX_CALENDAR_ROWS", 10)
+    with pytest.raises(ValueError, match="row per date"):
+        QUERIES["monthly_vs_capacity"](spark, small_dir)
 
 
 def test_running_totals_read_no_text_and_push_today_into_the_calendar(spark, small_dir, capsys):
