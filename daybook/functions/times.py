@@ -4,6 +4,8 @@ Time is carried as whole seconds and divided only for output, so sums are exact
 depend on how the rows are partitioned.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,9 +69,9 @@ def start_of_month(day: Column) -> Column:
     return F.trunc(day.cast("date"), "month")
 
 
-def weekday_number(label: Column) -> Column:
-    """1 for Sunday's label to 7 for Saturday's; null for any other text."""
-    return F.nullif(F.array_position(F.lit(list(WEEKDAYS)), label), F.lit(0)).cast("int")
+def weekday_number(label: Column, weekdays: Sequence[str] = WEEKDAYS) -> Column:
+    """A label's place among ``weekdays``, counted from 1; null for any other text."""
+    return F.nullif(F.array_position(F.lit(list(weekdays)), label), F.lit(0)).cast("int")
 
 
 def capacity_hours(business_days: Column, hours_per_day: int = HOURS_PER_BUSINESS_DAY) -> Column:

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.numbering import number_rows
-from daybook.operators.records import appointment_texts, complete_appointments, readable_fetches
+from daybook.operators.records import (
+    APPOINTMENTS,
+    AppointmentSpec,
+    appointment_texts,
+    complete_appointments,
+    readable_fetches,
+)
 from daybook.schemas import PAGE_KEY
 from daybook.sources.scratch import stage
 
@@ -117,15 +123,15 @@ def crawl_gaps(fetches: DataFrame) -> DataFrame:
     )
 
 
-def page_revisions(fetches: DataFrame) -> DataFrame:
+def page_revisions(fetches: DataFrame, spec: AppointmentSpec = APPOINTMENTS) -> DataFrame:
     """Fetches whose appointments differ from those of the fetch before, and by how many.
 
     A page may be polled without end, so predecessors come from numbering the whole log
     rather than from a window over the page. Order and markup are no difference.
     """
     content = F.transform(
-        complete_appointments(F.col("html")),
-        lambda record: F.struct(*appointment_texts(record["fields"])),
+        complete_appointments(F.col("html"), spec),
+        lambda record: F.struct(*appointment_texts(record["fields"], spec)),
     )
     order = [*PAGE_KEY, *FETCH_ORDER]
     versions = readable_fetches(fetches).select(*order, F.sort_array(content).alias("content"))

@@ -16,7 +16,7 @@ from daybook.functions.times import midnight, to_hours
 from daybook.operators.activities import with_duration
 from daybook.operators.joins import lookup_join, null_safe_join
 from daybook.operators.quality import most_frequent
-from daybook.operators.records import APPOINTMENT_CLASS, APPOINTMENT_FIELDS, field_text, has_field
+from daybook.operators.records import APPOINTMENTS, field_text, has_field
 from daybook.sources.scratch import stage
 from daybook.titles.corpus import partition_by_words, six_decimals
 from daybook.titles.terms import term_counts, with_tokens
@@ -202,14 +202,14 @@ def _by_asked_case(cues: DataFrame, learnt: DataFrame) -> GroupedData:
 def _open_ended(records: DataFrame) -> DataFrame:
     fields = F.col("fields")
     return (
-        records.where(F.col("record_class") == APPOINTMENT_CLASS)
-        .where(has_field(fields, APPOINTMENT_FIELDS["begin_text"]))
-        .where(~has_field(fields, APPOINTMENT_FIELDS["end_text"]))
+        records.where(F.col("record_class") == APPOINTMENTS.record)
+        .where(has_field(fields, APPOINTMENTS.begin))
+        .where(~has_field(fields, APPOINTMENTS.end))
         .select(
             F.lit("record").alias("source"),
             F.col("record_id").alias("source_id"),
             "schedule_id",
-            field_text(fields, APPOINTMENT_FIELDS["title"]).alias("title"),
+            field_text(fields, APPOINTMENTS.title).alias("title"),
         )
         .distinct()
     )
