@@ -10,7 +10,12 @@ from daybook.concurrency import run_together
 from daybook.operators.changes import unpaired
 from daybook.operators.crawl import latest_fetches
 from daybook.operators.joins import lookup_join
-from daybook.operators.records import readable_fetches, with_page_activities
+from daybook.operators.records import (
+    APPOINTMENTS,
+    AppointmentSpec,
+    readable_fetches,
+    with_page_activities,
+)
 from daybook.plans.ingest import PAGE_ORDER, new_activities
 from daybook.schemas import CONTENT_COLUMNS, PAGE_KEY
 from daybook.sources.scratch import stage
@@ -21,16 +26,19 @@ _log = logging.getLogger(__name__)
 _ACTIVITY = ("activity_id", *CONTENT_COLUMNS)
 
 
-def refresh_changed_days(fetches: DataFrame, target: Warehouse, today: date) -> DataFrame:
+def refresh_changed_days(
+    fetches: DataFrame, target: Warehouse, today: date, spec: AppointmentSpec = APPOINTMENTS
+) -> DataFrame:
     """Makes stored days agree with their latest readable page; returns the changes.
 
     Activities that are still published keep their ids. A page with a bad clock leaves its day
     untouched and is noted in ``target.skipped_days``. Deletions and insertions form a single
     batch, so a stop never leaves a day half replaced.
     """
-    stored, batch = target.activities.begin()
+    batch, marks = target.activities.next_batch(), target.activities.summary()
+    stored = target.activities.read(near=fetches.select(F.col("page_date").alias("begin_ts")))
     dated = stored.withColumn("page_date", F.col("begin_ts").cast("date"))
-    pages = stage(with_page_activities(_pages_of_stored_period(fetches, dated))).rows
+    pages = stage(with_page_activities(_pages_of_stored_period(fetches, dated, marks), spec)).rows
 
     usable = pages.where(~F.col("bad_clock"))
     days = usable.select(*PAGE_KEY, "stored_count").dropna()
@@ -43,7 +51,7 @@ def refresh_changed_days(fetches: DataFrame, target: Warehouse, today: date) ->
         fetches.sparkSession,
         lambda: target.skipped_days.merge(pages.where("bad_clock")),
         lambda: stage(withdrawn).rows,
-        lambda: new_activities(new, PAGE_ORDER, stored, today),
+        lambda: new_activities(new, PAGE_ORDER, marks, today),
     )
     merged = target.activities.merge(inserted, deleted, batch)
     _log.info("merged %d changes; skipped %d days", merged.row_count, skipped.row_count)
@@ -52,14 +60,13 @@ def refresh_changed_days(fetches: DataFrame, target: Warehouse, today: date) ->
     )
 
 
-def _pages_of_stored_period(fetches: DataFrame, dated: DataFrame) -> DataFrame:
+def _pages_of_stored_period(fetches: DataFrame, dated: DataFrame, marks: DataFrame) -> DataFrame:
     """The latest readable fetch of each day up to its schedule's last stored one."""
     day_counts = dated.groupBy(*PAGE_KEY).agg(F.count("*").alias("stored_count"))
-    last_days = dated.groupBy("schedule_id").agg(F.max("page_date").alias("last_date"))
     return (
         latest_fetches(readable_fetches(fetches))
         .join(day_counts, list(PAGE_KEY), "left")
-        .join(stage(last_days).rows, "schedule_id")
-        .where(F.col("page_date") <= F.col("last_date"))
+        .join(marks, "schedule_id")
+        .where(F.col("page_date") <= F.col("begin_ts").cast("date"))
         .select(*PAGE_KEY, "fetch_id", "stored_count", "html")
     )

@@ -26,8 +26,8 @@ def import_legacy_store(meetings: DataFrame, target: Warehouse, today: date) ->
     is ``known`` if an activity has the same content, ``rejected`` if a time is unreadable,
     and otherwise ``inserted``. A second import therefore inserts nothing.
     """
-    stored, batch = target.activities.begin()
-    typed = meetings.distinct().withColumns(
+    batch, marks = target.activities.next_batch(), target.activities.summary()
+    typed = meetings.withColumns(
         {
             "begin_ts": parse_timestamp(F.col("begin_hour")),
             "end_ts": parse_timestamp(F.col("end_hour")),
@@ -40,11 +40,12 @@ def import_legacy_store(meetings: DataFrame, target: Warehouse, today: date) ->
         .when(F.col("activity_id").isNotNull(), "known")
         .otherwise("inserted")
     )
-    judged = stage(_with_stored_id(typed, stored).withColumn("outcome", outcome)).rows
+    stored = target.activities.read(near=typed)
+    judged = stage(_with_stored_id(typed.distinct(), stored).withColumn("outcome", outcome)).rows
 
     is_new = F.col("outcome") == "inserted"
     order = [*_MEETING, "begin_hour", "end_hour"]
-    inserted = new_activities(judged.where(is_new).select(*order, "outcome"), order, stored, today)
+    inserted = new_activities(judged.where(is_new).select(*order, "outcome"), order, marks, today)
     rejected, appended = run_together(
         meetings.sparkSession,
         lambda: target.rejected_meetings.merge(judged.where(F.col("outcome") == "rejected")),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybook.functions.times import to_hours
 from daybook.operators.activities import with_duration
 from daybook.operators.calendar import with_calendar
+from daybook.sources.scratch import stage
 from daybook.sources.warehouse import Warehouse
 
 
@@ -14,8 +15,8 @@ def merge_load(
 ) -> int:
     """Adds one load's activities to their months; returns the number of rows written.
 
-    Only the load and the report are read, never earlier activities, and a late activity
-    reaches its own month. Loads come with rising numbers; one delivered again is ignored.
+    Only the load and its months of the report are read, and a late activity reaches its own
+    month. Loads come with rising numbers; one delivered again is ignored.
     """
     report = target.monthly_hours
     if report.has_batch(load_number):
@@ -23,7 +24,7 @@ def merge_load(
     if load_number < report.next_batch():
         raise ValueError(f"load {load_number} comes after a load with a higher number")
 
-    loaded = (
+    loaded = stage(
         with_calendar(with_duration(activities), calendar, "inner")
         .groupBy(*report.key)
         .agg(
@@ -34,7 +35,9 @@ def merge_load(
         )
     )
     combine = {"seconds": F.sum, "activity_count": F.sum, "batch_count": F.sum}
-    return report.accumulate(loaded, {**combine, "last_loaded_at": F.max}, load_number).row_count
+    merged = report.accumulate(loaded.rows, {**combine, "last_loaded_at": F.max}, load_number)
+    loaded.discard()
+    return merged.row_count
 
 
 def monthly_report(target: Warehouse) -> DataFrame:

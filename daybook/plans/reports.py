@@ -1,6 +1,6 @@
 """Computes the published reports and writes them as CSV."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.concurrency import run_together
-from daybook.functions.times import to_hours, to_seconds
+from daybook.functions.times import WEEKDAYS, to_hours, to_seconds
 from daybook.operators import capacity, timeline
 from daybook.operators.activities import (
     count_by_location,
@@ -18,7 +18,8 @@ from daybook.operators.activities import (
     enrich_activities,
 )
 from daybook.sources.csv_reports import read_report, write_report
-from daybook.sources.scratch import stage
+from daybook.sources.editions import Editions
+from daybook.sources.scratch import scratch_scope, stage
 from daybook.titles.projection import similarity_map
 
 # The column whose sum serves as each report's control total.
@@ -37,7 +38,9 @@ CONTROL_COLUMNS = {
 }
 
 
-def time_reports(activities: DataFrame, calendar: DataFrame, today: date) -> dict[str, DataFrame]:
+def time_reports(
+    activities: DataFrame, calendar: DataFrame, today: date, weekdays: Sequence[str] = WEEKDAYS
+) -> dict[str, DataFrame]:
     """All reports but the similarity map.
 
     Seven of them share one table of daily totals. It is cut into ranges of schedules, after
@@ -49,35 +52,48 @@ def time_reports(activities: DataFrame, calendar: DataFrame, today: date) -> dic
         "count_by_start_hour": count_by_start_hour(activities),
         "count_by_location": count_by_location(activities),
         "hours_by_month": capacity.hours_by_month(daily, calendar),
-        "hours_by_weekday": capacity.hours_by_weekday(daily, calendar),
+        "hours_by_weekday": capacity.hours_by_weekday(daily, calendar, weekdays),
         "capacity_by_month": capacity.capacity_by_month(daily, calendar),
-        "capacity_by_weekday": capacity.capacity_by_weekday(daily, calendar),
+        "capacity_by_weekday": capacity.capacity_by_weekday(daily, calendar, weekdays=weekdays),
         "calendar_days": timeline.calendar_days(daily, calendar, today),
         "cumulative_hours": timeline.cumulative_hours(daily, calendar, today),
         "day_boundary_histogram": day_boundary_histogram(daily),
     }
 
 
-def export_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str) -> None:
-    """Writes the given reports side by side, each in place of its previous edition."""
-    writes = (partial(write_report, report, folder, name) for name, report in reports.items())
-    run_together(spark, *writes)
+def export_reports(reports: Mapping[str, DataFrame], editions: Editions) -> str:
+    """Publishes the given reports as one edition in place of the previous; returns its path."""
+    with editions.publishing() as folder:
+        _write_together(editions.folder.spark, reports, folder)
+    return editions.current()
 
 
 def build_reports(
     activities: DataFrame,
     calendar: DataFrame,
     stop_words: Collection[str],
-    folder: str,
+    editions: Editions,
     today: date,
-) -> None:
-    """Writes all eleven reports. The others are written while the map is being fitted."""
+    weekdays: Sequence[str] = WEEKDAYS,
+) -> str:
+    """Publishes all eleven reports as one edition in place of the previous; returns its path.
+
+    The others are written while the map is being fitted.
+    """
     spark = activities.sparkSession
-    run_together(
-        spark,
-        lambda: write_report(similarity_map(activities, stop_words), folder, "similarity_map"),
-        lambda: export_reports(spark, time_reports(activities, calendar, today), folder),
-    )
+    others = partial(time_reports, activities, calendar, today, weekdays)
+    with scratch_scope(), editions.publishing() as folder:
+        run_together(
+            spark,
+            lambda: write_report(similarity_map(activities, stop_words), folder, "similarity_map"),
+            lambda: _write_together(spark, others(), folder),
+        )
+    return editions.current()
+
+
+def _write_together(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> None:
+    writes = (partial(write_report, report, folder, name) for name, report in reports.items())
+    run_together(spark, *writes)
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:

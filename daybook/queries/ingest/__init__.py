@@ -9,10 +9,11 @@ from daybook import schemas
 from daybook.functions.markup import RecordSpec
 from daybook.functions.times import midnight
 from daybook.operators import crawl, records
-from daybook.plans import calendar_load, day_refresh, ingest, legacy_import, nightly
+from daybook.plans import calendar_load, day_refresh, fetching, ingest, legacy_import, nightly
 from daybook.queries import TODAY, trial_warehouse
 from daybook.sources import calendar_files
 from daybook.sources.database import DatabaseTable, embedded_database
+from daybook.sources.editions import Editions
 from daybook.sources.pages import FetchLogSource
 from daybook.sources.scratch import scratch_folder, stage
 from daybook.sources.tables import read_stop_words, read_table
@@ -40,8 +41,8 @@ def page_requests(spark: SparkSession, data_dir: str, today: date = TODAY) -> Da
 
 def fetch_pages(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The saved answer to every planned request, with the fetch log standing in for the web."""
-    requests = page_requests(spark, data_dir, today)
-    return ingest.fetch_pages(requests, _source(spark, data_dir), trial_warehouse(spark, data_dir))
+    requests, target = page_requests(spark, data_dir, today), trial_warehouse(spark, data_dir)
+    return fetching.fetch_pages(requests, _source(spark, data_dir), target)
 
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, today: date = TODAY) ->
         calendar_files=read_table(spark, data_dir, "calendar_files"),
         stop_words=read_stop_words(spark, data_dir),
         target=target,
-        report_folder=scratch_folder(spark, "reports").path,
+        reports=Editions(spark, scratch_folder(spark, "reports").path),
         today=today,
     )
     is_new = F.col("activity_id") > crawl.largest_id(read_table(spark, data_dir, "activities"))

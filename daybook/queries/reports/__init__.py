@@ -8,7 +8,8 @@ from daybook.operators import activities, agencies, calendar, capacity, headline
 from daybook.operators import quality, timeline
 from daybook.plans import dashboard, reports
 from daybook.queries import TODAY
-from daybook.sources.csv_reports import read_report, write_report
+from daybook.sources.csv_reports import read_report
+from daybook.sources.editions import Editions
 from daybook.sources.scratch import scratch_folder
 from daybook.sources.tables import read_stop_words, read_table
 
@@ -170,27 +171,28 @@ def reconcile_reports(spark: SparkSession, data_dir: str, today: date = TODAY) -
 
 def build_reports(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Writes the eleven reports as CSV; returns the control totals read back from them."""
-    folder = scratch_folder(spark, "reports").path
     stop_words = read_stop_words(spark, data_dir)
-    reports.build_reports(
-        _activities(spark, data_dir), _calendar(spark, data_dir), stop_words, folder, today
-    )
+    stored = _activities(spark, data_dir), _calendar(spark, data_dir)
+    folder = reports.build_reports(*stored, stop_words, _editions(spark), today)
     return reports.control_totals(spark, folder)
 
 
 def dashboard_series(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Saves the charted reports as CSV; returns the chart points read from those files."""
-    folder = scratch_folder(spark, "reports").path
     computed = _time_reports(spark, data_dir, today)
-    reports.export_reports(spark, {name: computed[name] for name in dashboard.CHARTS}, folder)
-    return dashboard.dashboard_series(spark, folder)
+    charted = {name: computed[name] for name in dashboard.CHARTS}
+    return dashboard.dashboard_series(spark, reports.export_reports(charted, _editions(spark)))
 
 
 def activity_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched activities after an export to CSV and a reload."""
-    folder = scratch_folder(spark, "reports").path
-    write_report(enriched_activities(spark, data_dir), folder, "enriched_activities")
-    return read_report(spark, folder, "enriched_activities")
+    name = "enriched_activities"
+    folder = reports.export_reports({name: enriched_activities(spark, data_dir)}, _editions(spark))
+    return read_report(spark, folder, name)
+
+
+def _editions(spark: SparkSession) -> Editions:
+    return Editions(spark, scratch_folder(spark, "reports").path)
 
 
 def _activities(spark: SparkSession, data_dir: str) -> DataFrame:

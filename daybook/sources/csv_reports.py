@@ -1,6 +1,5 @@
 """The report files: standard UTF-8 CSV with a header, in one folder per report."""
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook import schemas
-from daybook.sources.files import Folder
 
 # A file with line breaks inside its fields cannot be split, so files are kept short.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -75,22 +73,15 @@ REPORT_LAYOUTS = {
 
 
 def write_report(report: DataFrame, folder: str, name: str) -> None:
-    """Puts a new edition of the report at ``folder/name``, in place of the previous one.
+    """Writes the report to ``folder/name``, which must not exist yet.
 
-    That one stays readable until the new one is complete, and is then kept under
-    ``folder/_previous``. The order holds across the part files when they are taken by name.
+    The order holds across the part files when they are taken by name.
     """
     layout = REPORT_LAYOUTS[name]
     rows = report.select(*StructType.fromDDL(layout.schema).names)
     if layout.order:
         rows = rows.orderBy(*map(F.asc_nulls_last, layout.order))
-
-    root, edition = Folder(report.sparkSession, folder), f"{name}-{uuid.uuid4().hex}"
-    pending, current = root / f"_pending/{edition}", root / name
-    rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(pending.path)
-    if current.exists():
-        current.move_to(root / f"_previous/{edition}")
-    pending.move_to(current)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(f"{folder}/{name}")
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:

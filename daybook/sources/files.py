@@ -1,5 +1,7 @@
 """Folder operations on whatever file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,16 @@ class Folder:
         """The bytes of all files below this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Creates a small file in this folder. Never replaces one."""
+        with closing(self.file_system.create((self / name).hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
+        with closing(self.file_system.open((self / name).hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
     def move_to(self, target: "Folder") -> None:
         """Renames this folder. Never replaces or moves into an existing one."""
         if target.exists():

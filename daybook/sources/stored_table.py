@@ -5,6 +5,7 @@ Its rows are partitioned by the kind of change, and no stored file is ever rewri
 needs one writer at a time and a file system that renames folders atomically.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -17,11 +18,17 @@ from pyspark.sql.types import StructType
 from daybook.sources.files import Folder
 
 _PARTITION = re.compile(r"/batch=(\d+)/change=(\w+)\Z")
+_NOTE, _SUMMARY = "_note.json", "_summary/rows"
+
+
+def by_month(column: str) -> str:
+    """A table's ``part`` for keeping each month of a date or time apart, such as 202003."""
+    return f"coalesce(year({column}) * 100 + month({column}), 0)"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The outcome of a write. ``row_count`` is 0 if the batch had been stored before."""
+    """The outcome of a write. ``row_count`` counts changes, so 0 for a batch stored before."""
 
     number: int
     row_count: int
@@ -31,17 +38,21 @@ class Batch:
 class StoredTable:
     """A table in ``folder``, created by its first write. ``key`` is needed only to merge.
 
+    ``part`` is an SQL expression with few integer values by which batches are partitioned, so
+    that a job reads only the parts that it touches. A key must never move to another part.
+
+    ``summarize`` aggregates rows into some of their own columns, and must also accept its own
+    results. Its result for the whole table is committed inside every batch.
+
     Writing a batch number that is taken raises ``FileExistsError``. With ``skip_repeats`` it
     counts as the same batch offered again, and changes nothing.
-
-    After ``snapshot_every`` batches a merge writes out the whole table, and reads skip
-    everything older; those older folders can then be expired.
     """
 
     folder: Folder
     schema: str
     key: Sequence[str] = ()
-    snapshot_every: int = 100
+    part: str | None = None
+    summarize: Callable[[DataFrame], DataFrame] | None = None
     skip_repeats: bool = False
 
     def has_batch(self, number: int) -> bool:
@@ -49,103 +60,165 @@ class StoredTable:
         return (self.folder / f"batch={number}").exists()
 
     def next_batch(self) -> int:
-        """The number after the highest stored one; 0 for a new table."""
+        """The number after the highest stored one; 0 for a new table.
+
+        A job takes it before it reads the table. Should another run take that number first, its
+        write then fails instead of adding rows that rest on an outdated view.
+        """
         numbers = (int(path.rpartition("=")[2]) for path in self.folder.glob("batch=*"))
         return max(numbers, default=-1) + 1
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the returned frame."""
-        partitions = self._live_partitions()
+    def read(self, near: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The rows as they are now, or were ``before`` a batch; later writes don't change them.
+
+        With ``near``, only the parts are read to which those rows would belong.
+        """
+        partitions = self._live_partitions(before)
         log = self._scan(partitions)
+        if near is not None and self.part and partitions:
+            touched = [part for (part,) in near.selectExpr(self.part).distinct().collect()]
+            log = log.where(F.col("part").isin(touched))
         rows = log.where(F.col("change") != "delete")
         if any(change in ("update", "delete") for _, change in partitions):
             changes = log.where(F.col("change").isin("update", "delete"))
             rows = self._unchanged(rows, changes, F.col("stored.batch") < F.col("changes.batch"))
-        return rows.drop("batch", "change")
-
-    def begin(self) -> tuple[DataFrame, int]:
-        """The stored rows, and the number for a batch that is computed from them.
-
-        Should another run take that number first, this run's write fails instead of adding
-        rows that rest on an outdated view.
-        """
-        number = self.next_batch()
-        return self.read(), number
-
-    def read_batch(self, number: int) -> DataFrame:
-        """The rows that one append added."""
-        stored = [(number, "insert")] if self.has_batch(number) else []
-        return self._scan(stored).drop("batch", "change")
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> Batch:
+        return rows.drop("batch", "change", "part")
+
+    def read_batch(self, *numbers: int) -> DataFrame:
+        """The rows that one or more appends added."""
+        stored = [(number, "insert") for number in numbers if self.has_batch(number)]
+        return self._scan(stored).drop("batch", "change", "part")
+
+    def summary(self) -> DataFrame:
+        """What ``summarize`` gives for all rows, without reading any of them."""
+        empty, number = self.summarize(self._scan([])), self.next_batch() - 1
+        if number < 0:
+            return empty
+        path = f"{self.folder.path}/batch={number}/{_SUMMARY}"
+        return self.folder.spark.read.schema(empty.schema).parquet(path)
+
+    def note(self) -> dict:
+        """The note that was committed with the latest batch; empty if there is none."""
+        latest = self.folder / f"batch={self.next_batch() - 1}"
+        return json.loads(latest.read_text(_NOTE)) if (latest / _NOTE).exists() else {}
+
+    def append(self, rows: DataFrame, batch: int | None = None, note: dict | None = None) -> Batch:
         """Adds ``rows`` and leaves the stored ones as they are."""
-        return self._write(self._conform(rows), batch, "insert")
+        return self._commit(self._conform(rows), "insert", batch, note)
 
     def merge(
-        self, rows: DataFrame, deleted: DataFrame | None = None, batch: int | None = None
+        self,
+        rows: DataFrame,
+        deleted: DataFrame | None = None,
+        batch: int | None = None,
+        note: dict | None = None,
     ) -> Batch:
-        """Removes the keys in ``deleted`` and inserts or replaces ``rows``, all at once."""
+        """Removes the keys in ``deleted`` and inserts or replaces ``rows``, all at once.
+
+        Besides the key, ``deleted`` needs the columns that ``part`` is made from.
+        """
         rows = self._conform(rows)
+        if not self._live_partitions():
+            return self._commit(rows, "insert", batch, note)
         changes = rows.withColumn("change", F.lit("update"))
         if deleted is not None:
-            removals = deleted.select(*self.key, F.lit("delete").alias("change"))
+            removals = deleted.select(*self.key, *self._part(), F.lit("delete").alias("change"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-
-        live_batches = {number for number, _ in self._live_partitions()}
-        if not live_batches:
-            return self._write(rows, batch, "insert")
-        if len(live_batches) >= self.snapshot_every:
-            untouched = self._unchanged(self.read(), changes)
-            return self._write(rows.unionByName(untouched), batch, "snapshot")
-        return self._write(changes, batch, None)
+        return self._commit(changes, None, batch, note)
 
     def accumulate(
         self, partial: DataFrame, combine: Mapping[str, Callable[[str], Column]], batch: int
     ) -> Batch:
-        """Folds partial aggregates into the stored ones, by an aggregate for each column."""
+        """Folds partial aggregates into the stored ones, by an aggregate for each column.
+
+        ``partial`` is read twice, first to find the parts that it touches.
+        """
         both = partial.withColumn("touched", F.lit(True)).unionByName(
-            self.read(), allowMissingColumns=True
+            self.read(near=partial), allowMissingColumns=True
         )
         combined = (aggregate(name).alias(name) for name, aggregate in combine.items())
         totals = both.groupBy(*self.key).agg(F.bool_or("touched").alias("touched"), *combined)
         return self.merge(totals.where("touched"), batch=batch)
 
+    def compact(self, min_batches: int = 2) -> bool:
+        """Adds a snapshot to the latest batch, if reads now take ``min_batches`` or more.
+
+        Reads then skip everything older, and those older batches can be expired.
+        """
+        number = self.next_batch() - 1
+        if len({batch for batch, _ in self._live_partitions(number + 1)}) < max(min_batches, 2):
+            return False
+        pending = self._pending()
+        self._write(self._conform(self.read(before=number + 1)), pending)
+        pending.move_to(self.folder / f"batch={number}/change=snapshot")
+        return True
+
     def publish(self, written: Folder, number: int) -> None:
         """Makes a completely written batch part of the table."""
         written.move_to(self.folder / f"batch={number}")
 
-    def _write(self, rows: DataFrame, batch: int | None, change: str | None) -> Batch:
+    def _commit(
+        self, rows: DataFrame, change: str | None, batch: int | None, note: dict | None
+    ) -> Batch:
         if batch is None:
             batch = self.next_batch()
         elif self.skip_repeats and self.has_batch(batch):
             return Batch(batch, 0)
-        pending = self.folder / f"_pending/{uuid.uuid4().hex}"
+        pending = self._pending()
+        files = pending / f"change={change}" if change else pending
+        row_count = self._write(rows, files)
+        if self.summarize:
+            written = self.folder.spark.read.schema(rows.schema).parquet(files.path)
+            self._summary_after(written).write.parquet((pending / _SUMMARY).path)
+        if note:
+            pending.write_text(_NOTE, json.dumps(note))
+        self.publish(pending, batch)
+        return Batch(batch, row_count)
+
+    def _write(self, rows: DataFrame, target: Folder) -> int:
+        partitioning = [name for name in ("change", "part") if name in rows.columns]
+        if self.part:
+            # A small part gets one file, and a large one is still split over many tasks.
+            rows = rows.hint("rebalance", *partitioning)
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("rows")).write
-        if change is None:
-            writer.partitionBy("change").parquet(pending.path)
+        writer.partitionBy(partitioning).parquet(target.path)
+        return observation.get["rows"]
+
+    def _summary_after(self, written: DataFrame) -> DataFrame:
+        """An append adds to the last summary. A merge may take back, so it needs all rows."""
+        if "change" in written.columns:
+            kept, new = self._unchanged(self.read(), written), written.where("change != 'delete'")
         else:
-            writer.parquet(f"{pending.path}/change={change}")
-        self.publish(pending, batch)
-        return Batch(batch, observation.get["rows"])
+            kept, new = self.summary(), written
+        return self.summarize(kept.unionByName(new.select(*kept.columns)))
+
+    def _pending(self) -> Folder:
+        return self.folder / f"_pending/{uuid.uuid4().hex}"
 
     def _unchanged(self, stored: DataFrame, changes: DataFrame, *also: Column) -> DataFrame:
         same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in self.key]
         return stored.alias("stored").join(changes.alias("changes"), [*same, *also], "left_anti")
 
+    def _part(self) -> list[Column]:
+        return [F.expr(self.part).alias("part")] if self.part else []
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Casts to the declared schema; a declared column that ``rows`` lacks is null."""
-        return rows.to(StructType.fromDDL(self.schema))
+        return rows.to(StructType.fromDDL(self.schema)).select("*", *self._part())
 
-    def _live_partitions(self) -> list[tuple[int, str]]:
+    def _live_partitions(self, before: int | None = None) -> list[tuple[int, str]]:
         found = (_PARTITION.search(path) for path in self.folder.glob("batch=*/change=*"))
         partitions = [(int(match[1]), match[2]) for match in found]
-        since = max((number for number, change in partitions if change == "snapshot"), default=0)
-        return [(number, change) for number, change in partitions if number >= since]
+        partitions = [each for each in partitions if before is None or each[0] < before]
+        snapshot = max((each for each in partitions if each[1] == "snapshot"), default=None)
+        if snapshot is None:
+            return partitions
+        return [snapshot, *(each for each in partitions if each[0] > snapshot[0])]
 
     def _scan(self, partitions: list[tuple[int, str]]) -> DataFrame:
         spark, root = self.folder.spark, self.folder.path
-        schema = f"{self.schema}, batch BIGINT, change STRING"
+        schema = f"{self.schema}, batch BIGINT, change STRING" + (", part INT" if self.part else "")
         if not partitions:
             return spark.createDataFrame([], schema).limit(0)
         paths = [f"{root}/batch={number}/change={change}" for number, change in partitions]

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.functions.times import seconds_between, to_hours
 from daybook.operators.activities import daily_totals, hours_by_day, with_duration
-from daybook.operators.headline import figures_at_last_activity
+from daybook.operators.crawl import date_spine
+from daybook.operators.headline import RUNNING_SUMS, figures_at_last_activity, running_sums
+from daybook.operators.timeline import RECENT_DAYS
 from daybook.sources.scratch import stage
+from daybook.sources.stored_table import by_month
 from daybook.streaming.job import StreamJob
 
 MAX_PAUSE_SECONDS = 15 * 60
@@ -26,6 +29,7 @@ class DailyHours(StreamJob):
             "schedule_id BIGINT, activity_date DATE, activity_count BIGINT, seconds BIGINT, "
             "first_hour INT, last_hour INT",
             key=["schedule_id", "activity_date"],
+            part=by_month("activity_date"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -41,7 +45,8 @@ class DailyHours(StreamJob):
 class HeadlineFigures(DailyHours):
     """Each schedule's headline numbers as of its own latest activity.
 
-    After a batch, the schedules that it touched are recomputed from their daily totals.
+    A batch adds the changes of its days to running sums. Only after the calendar has changed
+    are those computed again from all days.
     """
 
     def __init__(self, spark: SparkSession, path: str, calendar: DataFrame):
@@ -50,17 +55,30 @@ class HeadlineFigures(DailyHours):
         self.figures = self.table(
             "figures",
             "schedule_id BIGINT, last_date DATE, mean_hours DOUBLE, mean_hours_30 DOUBLE, "
-            "idle_days BIGINT, utilization DOUBLE",
+            "idle_days BIGINT, utilization DOUBLE, "
+            + ", ".join(f"{name} BIGINT" for name in RUNNING_SUMS),
             key=["schedule_id"],
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
         super().store(rows, batch)
-        touched = self.days.read().join(rows.select("schedule_id"), "schedule_id", "left_semi")
-        self.figures.merge(figures_at_last_activity(touched, self.calendar), batch=batch)
+        if self.figures.has_batch(batch):
+            return
+        version = self.calendar.agg(F.bit_xor(F.xxhash64("cal_date", "is_business_day"))).first()
+        note, earlier = {"calendar": version[0]}, self.figures.read()
+        if self.figures.note() == note:
+            replaced = self.days.read(near=rows, before=batch).join(rows, self.days.key, "semi")
+            changes = _signed(rows, 1).unionByName(_signed(replaced, -1))
+            earlier = earlier.join(rows, "schedule_id", "semi")
+        else:
+            changes, earlier = _signed(self.days.read(), 1), earlier.limit(0)
+        sums = stage(running_sums(changes, self.calendar, earlier)).rows
+        recent = date_spine(F.date_sub("last_date", RECENT_DAYS - 1), F.col("last_date"))
+        daily = self.days.read(near=sums.select(recent.alias("activity_date")))
+        self.figures.merge(figures_at_last_activity(sums, daily, self.calendar), None, batch, note)
 
     def result(self) -> DataFrame:
-        return self.figures.read()
+        return self.figures.read().drop(*RUNNING_SUMS)
 
 
 class WorkBlocks(StreamJob):
@@ -79,6 +97,7 @@ class WorkBlocks(StreamJob):
             "schedule_id BIGINT, block_begin TIMESTAMP_NTZ, block_end TIMESTAMP_NTZ, "
             "activity_count BIGINT, seconds BIGINT",
             key=["schedule_id", "block_begin"],
+            part=by_month("block_begin"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -98,18 +117,28 @@ class WorkBlocks(StreamJob):
         if self.blocks.has_batch(batch):
             return
         new = _blocks_within_days(rows).withColumn("is_new", F.lit(True))
-        stored = _within_reach(self.blocks.read(), rows).withColumn("is_new", F.lit(False))
+        # A stored block may have begun as many days earlier as the longest one lasts.
+        longest, day = self.blocks.note().get("longest_days", 0), F.col("block_begin").cast("date")
+        reach = date_spine(F.date_sub("day", longest + 1), F.date_add("day", 1))
+        near = rows.select(day.alias("day")).distinct().select(reach.alias("block_begin"))
+        stored = _within_reach(self.blocks.read(near), rows).withColumn("is_new", F.lit(False))
         has_new = F.bool_or("is_new").over(Window.partitionBy("schedule_id", "chain_begin"))
         chained = _chain(new.unionByName(stored), "schedule_id").withColumn("has_new", has_new)
-        changed = stage(chained.where("has_new"))
+        days = F.max(F.datediff(F.col("block_end").cast("date"), F.col("chain_begin").cast("date")))
+        changed = stage(chained.where("has_new"), days=days)
+        note = {"longest_days": max(longest, changed.measures["days"] or 0)}
         absorbed = ~F.col("is_new") & (F.col("block_begin") != F.col("chain_begin"))
-        self.blocks.merge(_fuse(changed.rows, "schedule_id"), changed.rows.where(absorbed), batch)
-        changed.discard()
+        fused = _fuse(changed.rows, "schedule_id")
+        self.blocks.merge(fused, changed.rows.where(absorbed), batch, note)
 
     def result(self) -> DataFrame:
         return self.blocks.read().withColumn("hours", to_hours(F.col("seconds"))).drop("seconds")
 
 
+def _signed(daily: DataFrame, sign: int) -> DataFrame:
+    return daily.select("schedule_id", "activity_date", "seconds", F.lit(sign).alias("sign"))
+
+
 def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The stored blocks in or next to the period that each schedule's new activities span."""
     periods = new.groupBy(F.col("schedule_id").alias("schedule")).agg(

@@ -12,8 +12,15 @@ from daybook.concurrency import run_together
 from daybook.functions.times import start_of_hour
 from daybook.operators.agencies import UNKNOWN_AGENCY, with_agency
 from daybook.operators.crawl import FETCH_ORDER, latest_fetches
-from daybook.operators.records import judge_records, readable_fetches, with_page_activities
+from daybook.operators.records import (
+    APPOINTMENTS,
+    AppointmentSpec,
+    judge_records,
+    readable_fetches,
+    with_page_activities,
+)
 from daybook.schemas import PAGE_KEY
+from daybook.sources.stored_table import by_month
 from daybook.streaming.job import StreamJob
 
 _FETCH = "schedule_id BIGINT, page_date DATE, fetched_at TIMESTAMP_NTZ, fetch_id BIGINT"
@@ -32,18 +39,22 @@ class PageIngest(StreamJob):
 
     input_schema = schemas.PAGE_FETCHES
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, spec: AppointmentSpec = APPOINTMENTS):
         super().__init__(spark, path)
-        self.days = self.table("days", f"{_FETCH}, {_PAGE_ACTIVITIES}", key=PAGE_KEY)
+        self.spec = spec
+        self.days = self.table(
+            "days", f"{_FETCH}, {_PAGE_ACTIVITIES}", PAGE_KEY, by_month("page_date")
+        )
         self.bad_pages = self.table("bad_pages", f"{_FETCH}, url STRING, html STRING", ["fetch_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        pages = with_page_activities(readable_fetches(stream).withColumn("body", F.col("html")))
+        readable = readable_fetches(stream).withColumn("body", F.col("html"))
+        pages = with_page_activities(readable, self.spec)
         return pages.withColumn("html", F.when(F.col("bad_clock"), F.col("body"))).drop("body")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         version = F.struct(*FETCH_ORDER)
-        stored = self.days.read().select(*PAGE_KEY, version.alias("stored"))
+        stored = self.days.read(near=rows).select(*PAGE_KEY, version.alias("stored"))
         newer = (
             latest_fetches(rows.where(~F.col("bad_clock")))
             .join(stored, list(PAGE_KEY), "left")
@@ -66,13 +77,14 @@ class RecordAppend(StreamJob):
 
     input_schema = schemas.SCRAPED_RECORDS
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, spec: AppointmentSpec = APPOINTMENTS):
         super().__init__(spark, path)
+        self.spec = spec
         self.activities = self.table("activities", f"record_id BIGINT, {schemas.ACTIVITY_VALUES}")
         self.bad_records = self.table("bad_records", schemas.SCRAPED_RECORDS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        judged = judge_records(stream).where(F.col("verdict") != "incomplete")
+        judged = judge_records(stream, self.spec).where(F.col("verdict") != "incomplete")
         raw_if_bad = F.when(F.col("verdict") != "ok", F.col("fields"))
         return _first_deliveries(judged.withColumn("fields", raw_if_bad), "record_id")
 
@@ -101,6 +113,7 @@ class FetchHealth(StreamJob):
             "agency STRING, hour_start TIMESTAMP_NTZ, fetch_count BIGINT, ok_count BIGINT, "
             "not_found_count BIGINT",
             key=["agency", "hour_start"],
+            part=by_month("hour_start"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:

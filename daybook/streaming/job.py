@@ -2,7 +2,8 @@
 
 Schedules are corrected months after the fact, so no job sets a watermark and no row is ever
 too late. Every write is numbered by its micro-batch: when Spark repeats a batch after a
-stop, a table that already has it stays as it is.
+stop, a table that already has it stays as it is. Tables are kept by month, and a micro-batch
+reads only the months that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.session import changed_settings, task_count
 from daybook.sources.files import Folder
-from daybook.sources.scratch import scratch_folder
+from daybook.sources.scratch import scratch_folder, scratch_scope
 from daybook.sources.stored_table import StoredTable
 
 REPLAYED_BYTES_PER_PARTITION = (1024 * 1024, 64 * 1024 * 1024)
@@ -25,10 +26,13 @@ class StreamJob(ABC):
 
     input_schema: str
     output_mode = "append"
+    # Between micro-batches, a merged table gets a snapshot once reads take this many batches.
+    compact_after = 100
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -42,9 +46,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as stored so far."""
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
-        """One of the job's tables. It ignores a micro-batch that it already has."""
-        return StoredTable(self.folder / name, schema, key, skip_repeats=True)
+    def table(
+        self, name: str, schema: str, key: Sequence[str] = (), part: str | None = None
+    ) -> StoredTable:
+        """Declares one of the job's tables. It ignores a micro-batch that it already has."""
+        self._tables.append(StoredTable(self.folder / name, schema, key, part, skip_repeats=True))
+        return self._tables[-1]
 
     def watch(self, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The stream of Parquet files that arrive anywhere below ``inbox``."""
@@ -91,6 +98,10 @@ class StreamJob(ABC):
         rows.persist()
         try:
             rows.write.format("noop").mode("append").save()
-            self.store(rows, batch)
+            with scratch_scope():
+                self.store(rows, batch)
         finally:
             rows.unpersist()
+        for table in self._tables:
+            if table.key:
+                table.compact(self.compact_after)

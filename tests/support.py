@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -125,6 +126,14 @@ def fetch(number, schedule, day, html, status=200, fetched_at=None):
     return number, schedule, date.fromisoformat(str(day)), url, when, status, html, error
 
 
+def spoil(table, pattern):
+    """Deliberately corrupts some of a table's files, so that a job that reads them fails."""
+    files = list(Path(table.folder.path).glob(f"batch=*/change=*/{pattern}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"corrupted for the test")
+
+
 class Stopped(Exception):
     """Stands for the death of a job."""
 

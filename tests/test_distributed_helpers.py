@@ -41,9 +41,10 @@ def test_numbers_have_no_gaps_across_many_ranges(spark, facts):
     assert_same_rows(numbered, [(n, *row) for n, row in enumerate(in_order, 2**40 + 1)])
 
 
-@pytest.mark.parametrize("edges_in_one_task", [10, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, monkeypatch, edges_in_one_task):
-    monkeypatch.setattr("daybook.operators.components.MAX_EDGES_IN_ONE_TASK", edges_in_one_task)
+@pytest.mark.parametrize("broadcast_rows", [30, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("daybook.operators.joins.BROADCAST_MAX_ROWS", broadcast_rows)
+    monkeypatch.setattr("daybook.operators.joins.ROWS_PER_LANE", 3)
     chain = random.Random(1).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1_000, leaf) for leaf in range(1_001, 1_100)), (-5, -5)]
     labels = connected_components(frame(spark, edges, "a BIGINT, b BIGINT"))

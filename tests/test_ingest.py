@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from daybook import schemas
+from daybook.operators.records import AppointmentSpec
 from daybook.plans.day_refresh import refresh_changed_days
 from daybook.plans.ingest import append_records, backfill, ingest_increment
 from daybook.plans.legacy_import import import_legacy_store
@@ -20,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     fetch,
     frame,
+    spoil,
     stopped_before_publishing,
     table_rows,
     tuples,
@@ -141,6 +143,43 @@ def test_a_held_schedule_loads_nothing_and_catches_up_later(spark, warehouse):
     assert titles_by_id(warehouse) == list(enumerate(["a1", "a2", "a3", "c3", "b1", "c1"], 1))
 
 
+def test_a_rerun_on_the_same_day_clears_the_holds_that_it_resolves(spark, warehouse):
+    def holds_after(numbers, *log):
+        backfill(schedules(spark, *numbers), source(spark, *log), warehouse, day(1))
+        return sorted(tuples(warehouse.held_schedules.read().select("schedule_id", "reason")))
+
+    failures = [fetch(number, number, day(0), None, status=503) for number in (1, 2)]
+    bad_clock = fetch(3, 1, day(1), appointment("9:00"))
+    expected = [(1, "bad_clock"), (1, "fetch_failed"), (2, "fetch_failed")]
+    assert holds_after([1, 2], *failures, bad_clock) == expected
+    assert holds_after([1], *failures) == expected[1:]
+    assert holds_after([1], fetch(4, 1, day(0), appointment())) == expected[2:]
+
+
+def test_a_daily_run_reads_no_stored_activity(spark, warehouse):
+    stored = [activity(7, day(-40), "09:00", "10:00"), activity(5, day(0), "09:00", "10:00")]
+    warehouse.activities.append(activities(spark, *stored))
+    spoil(warehouse.activities, "part=*")
+    pages = source(spark, *(fetch(n, 1, day(n), appointment(title=f"d{n}")) for n in range(2)))
+    result = ingest_increment(schedules(spark, 1), pages, warehouse, day(1))
+    assert tuples(result.appended.select("activity_id", "title")) == [(8, "d1")]
+
+
+def test_a_site_with_other_class_names_is_loaded_and_refreshed(spark, warehouse):
+    spec = AppointmentSpec("event", "from", "to", "what", "where")
+
+    def page(title):
+        cells = zip(spec.fields, ("09h00", "10h00", title, "Room 1"))
+        return "<li class=event>" + "".join(f"<p class={name}>{text}</p>" for name, text in cells)
+
+    pages = source(spark, fetch(1, 1, day(0), appointment() + page("Briefing")))
+    backfill(schedules(spark, 1), pages, warehouse, day(0), spec)
+    assert titles_by_id(warehouse) == [(1, "Briefing")]
+    edited = source(spark, fetch(2, 1, day(0), page("Hearing"))).log
+    refresh_changed_days(edited, warehouse, day(1), spec)
+    assert titles_by_id(warehouse) == [(2, "Hearing")]
+
+
 def test_a_stopped_run_leaves_no_rows_and_uses_no_ids(spark, warehouse):
     pages = source(spark, *(fetch(n, 1, day(n), appointment(title=f"d{n}")) for n in range(3)))
     backfill(schedules(spark, 1), pages, warehouse, day(0))
@@ -157,6 +196,8 @@ def test_a_run_that_is_overtaken_by_another_fails_and_doubles_nothing(spark, war
     pages = source(spark, fetch(1, 1, day(0), appointment()))
 
     class SlowSource:
+        pages_per_wave = None
+
         def fetch(self, requests):
             backfill(schedules(spark, 1), pages, warehouse, day(0))
             return pages.fetch(requests)

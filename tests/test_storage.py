@@ -5,21 +5,33 @@ import random
 import sqlite3
 from contextlib import closing
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from daybook import schemas
+from daybook.concurrency import run_together
 from daybook.operators.activities import enrich_activities
+from daybook.plans.reports import export_reports, time_reports
 from daybook.queries import reports
 from daybook.sources.csv_reports import read_report, write_report
 from daybook.sources.database import DatabaseTable, embedded_database
+from daybook.sources.editions import Editions
 from daybook.sources.files import Folder
-from daybook.sources.scratch import scratch_folder, stage
+from daybook.sources.scratch import scratch_folder, scratch_scope, stage
 from daybook.sources.sqlite_stores import read_sqlite_stores
 from daybook.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, frame, titled, tuples
+from tests.support import (
+    activities,
+    activity,
+    assert_same_rows,
+    calendar_rows,
+    frame,
+    titled,
+    tuples,
+)
 
 PAIRS = "k BIGINT, v STRING"
 
@@ -28,17 +40,24 @@ def pairs(spark, mapping):
     return frame(spark, mapping.items(), PAIRS)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 100])
-def test_merges_replace_delete_and_revive_keys(spark, tmp_path, snapshot_every):
-    table = StoredTable(Folder(spark, tmp_path / "t"), PAIRS, ["k"], snapshot_every)
+def largest_key(rows):
+    return rows.agg(F.max("k").alias("k"))
+
+
+@pytest.mark.parametrize(("compact_after", "part"), [(2, "int(k % 2)"), (100, None)])
+def test_merges_replace_delete_and_revive_keys(spark, tmp_path, compact_after, part):
+    table = StoredTable(Folder(spark, tmp_path / "t"), PAIRS, ["k"], part, largest_key)
     assert tuples(table.read()) == []
     expected = {}
     steps = [({1: "a", 2: "b"}, []), ({2: "c"}, [1]), ({}, []), ({1: "d"}, []), ({}, [1, 2])]
     for rows, deleted in [*steps, ({3: "e"}, []), ({3: "f", 1: "g"}, [9])]:
-        table.merge(pairs(spark, rows), pairs(spark, dict.fromkeys(deleted)))
+        merged = table.merge(pairs(spark, rows), pairs(spark, dict.fromkeys(deleted)))
+        table.compact(compact_after)
         expected = {key: value for key, value in expected.items() if key not in deleted} | rows
+        assert merged.row_count == len(rows) + len(deleted)
         assert sorted(tuples(table.read())) == sorted(expected.items())
-    assert bool(list(tmp_path.glob("t/*/change=snapshot"))) == (snapshot_every == 2)
+        assert tuples(table.summary()) == [(max(expected, default=None),)]
+    assert bool(list(tmp_path.glob("t/*/change=snapshot"))) == (compact_after == 2)
 
 
 def test_a_numbered_batch_is_written_once_and_reads_are_stable(spark, tmp_path):
@@ -65,6 +84,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.rows.inputFiles())
 
 
+def test_a_scope_frees_what_its_job_staged_in_any_thread(spark):
+    outside = stage(spark.range(2))
+    with scratch_scope():
+        inside = [stage(spark.range(3)), *run_together(spark, lambda: stage(spark.range(4)))]
+        files = [path for table in inside for path in table.rows.inputFiles()]
+    assert files and not any(Folder(spark, path).exists() for path in files)
+    assert outside.rows.count() == 2
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
@@ -86,22 +114,50 @@ def test_any_text_survives_as_standard_csv(spark, tmp_path):
     pick, pieces = random.Random(5), [*"\",\\\n\r\t #'a\0é📌", "\N{BYTE ORDER MARK}", "null"]
     titles = ["".join(pick.choices(pieces, k=pick.randint(1, 6))) for _ in range(5_000)]
     report = enrich_activities(titled(spark, [*titles, None]))
-    write_report(report.limit(3), tmp_path, "enriched_activities")
-    write_report(report, tmp_path, "enriched_activities")
+    for edition in (report.limit(3), report):
+        folder = export_reports({"enriched_activities": edition}, Editions(spark, tmp_path))
 
-    assert_same_rows(read_report(spark, tmp_path, "enriched_activities"), report)
-    rows = csv_rows(tmp_path / "enriched_activities")
+    assert_same_rows(read_report(spark, folder, "enriched_activities"), report)
+    rows = csv_rows(Path(folder, "enriched_activities"))
     assert list(rows[0]) == report.columns
     assert sorted(row["title"] for row in rows) == sorted([*titles, ""])
 
 
-def test_a_failed_export_leaves_the_previous_edition_in_place(spark, tmp_path):
+def test_a_failed_export_leaves_the_whole_previous_edition_in_place(spark, odd_dir, tmp_path):
+    editions, name = Editions(spark, tmp_path), "enriched_activities"
     report = enrich_activities(titled(spark, ["Posse"]))
-    write_report(report, tmp_path, "enriched_activities")
-    failing = report.repartition(2).withColumn("title", F.raise_error("lost").cast("string"))
+    export_reports({name: report}, editions)
+    places = reports.count_by_location(spark, odd_dir)
+    failing = places.withColumn("location", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
-        write_report(failing, tmp_path, "enriched_activities")
-    assert_same_rows(read_report(spark, tmp_path, "enriched_activities"), report)
+        export_reports({name: report.limit(0), "count_by_location": failing}, editions)
+    assert_same_rows(read_report(spark, editions.current(), name), report)
+
+
+def test_exports_keep_few_editions_and_only_list_those_of_earlier_runs(spark, tmp_path):
+    def export(title, editions):
+        report = enrich_activities(titled(spark, [title]))
+        return export_reports({"enriched_activities": report}, editions)
+
+    of_an_earlier_run = export("first", Editions(spark, tmp_path))
+    editions = Editions(spark, tmp_path, keep=2)
+    for title in ("second", "third", "fourth", "fifth"):
+        export(title, editions)
+    assert sorted(path.name[-1] for path in tmp_path.glob("edition=*")) == ["1", "4", "5"]
+    assert editions.expired() == [of_an_earlier_run]
+    assert read_report(spark, editions.current(), "enriched_activities").first().title == "fifth"
+
+
+def test_weekday_labels_of_any_language_run_in_the_given_order(spark, tmp_path):
+    labels = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+    days = calendar_rows("2020-01-01", "2020-01-07")
+    english = [(day, month, labels[day.weekday()], *rest) for day, month, _, *rest in days]
+    worked = [activity(number, row[0], "09:00", "10:00") for number, row in enumerate(days)]
+    calendar = frame(spark, english, schemas.WORK_CALENDAR)
+    computed = time_reports(activities(spark, *worked), calendar, days[-1][0], labels)
+    for name in ("hours_by_weekday", "capacity_by_weekday"):
+        write_report(computed[name], tmp_path, name)
+        assert [row["weekday"] for row in csv_rows(tmp_path / name)] == labels
 
 
 def test_weekday_reports_run_from_sunday_with_unknown_labels_last(spark, odd_dir, tmp_path):

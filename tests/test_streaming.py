@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from daybook import schemas
 from daybook.queries import streams
 from daybook.sources.tables import read_table
 from daybook.streaming.activities import DailyHours, HeadlineFigures, WorkBlocks
@@ -14,8 +15,11 @@ from tests.support import (
     appointment,
     assert_same_rows,
     at,
+    calendar_rows,
+    days_from,
     fetch,
     frame,
+    spoil,
     stopped_before_publishing,
     table_rows,
     tuples,
@@ -103,3 +107,49 @@ def test_a_late_activity_bridges_blocks_across_midnight(spark, tmp_path):
             (1, at("2020-01-07", "01:16"), at("2020-01-07", "02:16"), 1, 1.0),
         ],
     )
+
+
+def test_a_block_that_began_months_ago_is_still_extended(spark, tmp_path):
+    job = WorkBlocks(spark, tmp_path)
+    job.compact_after = 2
+    days = days_from(date(2020, 1, 30), date(2020, 3, 9))
+    deliver(job, *(activity(number, day, "00:00", "23:59") for number, day in enumerate(days)))
+    deliver(job, activity(99, "2020-03-10", "00:10", "01:00"))
+    assert tuples(job.result().select("block_begin", "block_end")) == [
+        (at("2020-01-30", "00:00"), at("2020-03-10", "01:00"))
+    ]
+    assert list(tmp_path.glob("blocks/batch=1/change=snapshot"))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "static", "table"),
+    [
+        (HeadlineFigures, ["work_calendar"], "days"),
+        (WorkBlocks, [], "blocks"),
+        (PageIngest, [], "days"),
+        (FetchHealth, ["schedules"], "hours"),
+    ],
+)
+def test_a_batch_of_one_day_reads_no_distant_month(
+    spark, odd_dir, tmp_path, job_type, static, table
+):
+    def row(number, day):
+        if job.input_schema == schemas.ACTIVITIES:
+            return activity(number, day, "09:00", "10:00")
+        return fetch(number, 1, day, appointment())
+
+    job = job_type(spark, tmp_path, *(read_table(spark, odd_dir, name) for name in static))
+    deliver(job, row(1, "2019-12-16"), row(2, "2020-03-10"))
+    spoil(getattr(job, table), "part=201912")
+    deliver(job, row(3, "2020-03-10"))
+    assert [path.name for path in tmp_path.glob(f"{table}/batch=1/*/part=*")] == ["part=202003"]
+
+
+def test_headline_figures_follow_a_calendar_that_was_extended(spark, tmp_path):
+    def job(last):
+        calendar = frame(spark, calendar_rows("2020-01-06", last), schemas.WORK_CALENDAR)
+        return HeadlineFigures(spark, tmp_path, calendar)
+
+    deliver(job("2020-01-06"), activity(1, "2020-01-07", "09:00", "13:00"))
+    deliver(extended := job("2020-01-31"), activity(2, "2020-01-09", "09:00", "13:00"))
+    assert tuples(extended.result()) == [(1, date(2020, 1, 9), 4.0, 4.0, 2, 0.25)]
