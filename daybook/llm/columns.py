@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.sources.scratch import stage_result
+
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 RANGES = "ARRAY<STRUCT<start: INT, stop: INT>>"
@@ -37,14 +39,16 @@ def document_key(doc_id: Column | str, text: Column | str) -> Column:
 def with_findings(
     docs: DataFrame,
     key: Column,
-    findings: DataFrame,
+    search: Callable[[], DataFrame],
     derive: Callable[[Column], Mapping[str, Column]],
 ) -> DataFrame:
     """Adds the columns that ``derive`` makes of each document's findings.
 
-    ``findings`` has at most one row per ``doc``, a value of ``key``. ``derive`` gets that row as
-    a struct, which is null for a document without one.
+    ``search`` returns at most one row per ``doc``, a value of ``key``. ``derive`` gets that row
+    as a struct, which is null for a document without one. The findings are written first: Spark
+    then knows their size, and can split the join where one row is repeated very often.
     """
+    findings = stage_result(search)
     key_name, found = spare_name(docs, "doc"), spare_name(docs, "found")
     packed = findings.select(F.col("doc").alias(key_name), F.struct("*").alias(found))
     joined = docs.withColumn(key_name, key).join(packed, key_name, "left")

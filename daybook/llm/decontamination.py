@@ -9,6 +9,8 @@ A null text has no words. Items that share an id count as one; an item with a nu
 words but is not listed. With an empty benchmark every document is clean.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def mark_contamination(
     Adds ``n_words``; ``n_hit``, the words inside any window; ``hit_spans``, their ranges
     ``[start, stop)`` counted in words; the sorted ``item_ids``; and ``contaminated``.
     """
-    hits = _hits(docs, benchmark, window_words, id_col, text_col)
+    search = partial(_hits, docs, benchmark, window_words, id_col, text_col)
     n_words = F.coalesce(F.regexp_count(text_col, F.lit(_WORD)), F.lit(0)).cast("long")
 
     def findings(found: Column) -> dict[str, Column]:
@@ -54,7 +56,7 @@ def mark_contamination(
         }
 
     counted = docs.withColumn("n_words", n_words)
-    return with_findings(counted, document_key(id_col, text_col), hits, findings)
+    return with_findings(counted, document_key(id_col, text_col), search, findings)
 
 
 def drop_contaminated(
@@ -87,8 +89,8 @@ def remove_benchmark_spans(
         rest = F.concat(opening, F.array_join(without_ranges(pieces, found["spans"]), ""))
         return {text_col: F.when(found.isNull(), F.col(text_col)).otherwise(rest)}
 
-    hits = _hits(docs, benchmark, window_words, id_col, text_col)
-    return with_findings(docs, document_key(id_col, text_col), hits, cut)
+    search = partial(_hits, docs, benchmark, window_words, id_col, text_col)
+    return with_findings(docs, document_key(id_col, text_col), search, cut)
 
 
 def _is_contaminated(hits: Column | DataFrame, min_hit_percent: float) -> Column:

@@ -39,12 +39,14 @@ def remove_repeated_lines(
     run stays as it is. Rows that agree in id and text are one document, not copies of each other.
     """
     key = document_key(id_col, text_col)
-    runs = _maximal_copies(_repeated_lines(docs.select(key, text_col).toDF("doc", "text")))
-    ranges = (
-        runs.where((F.col("lines") >= min_lines) | (F.col("chars") >= min_chars))
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
-    )
+
+    def search() -> DataFrame:
+        return (
+            _maximal_copies(_repeated_lines(docs.select(key, text_col).toDF("doc", "text")))
+            .where((F.col("lines") >= min_lines) | (F.col("chars") >= min_chars))
+            .groupBy("doc")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
+        )
 
     def cut(found: Column) -> dict[str, Column]:
         rest = F.array_join(without_ranges(F.split(text_col, "\n"), found["runs"]), "\n")
@@ -55,7 +57,7 @@ def remove_repeated_lines(
             "n_removed_lines": _covered(removed),
         }
 
-    return with_findings(docs, key, ranges, cut)
+    return with_findings(docs, key, search, cut)
 
 
 def _covered(runs: Column) -> Column:

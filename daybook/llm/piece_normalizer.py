@@ -5,6 +5,8 @@ texts. At each place the longest key is replaced, and other characters are copie
 a text walk the trie together, as arrays.
 """
 
+from __future__ import annotations
+
 import re
 from typing import NamedTuple
 
@@ -57,7 +59,7 @@ class CharacterMap:
 class Normalizer:
     """Applies a model's character map and white-space rules."""
 
-    def __init__(self, model: "sentencepiece_model_pb2.ModelProto"):
+    def __init__(self, model: sentencepiece_model_pb2.ModelProto):
         self.spec = model.normalizer_spec
         self.space_goes_last = model.trainer_spec.treat_whitespace_as_suffix
         compiled = self.spec.precompiled_charsmap

@@ -113,7 +113,7 @@ def _split_groups(suffixes: DataFrame, key: Column, shared: Column) -> tuple[Dat
     )
     ends, end_schema = counted.measures["ends"], counted.rows.select(*_RANGE_END).schema
     carried = pa.Table.from_pylist(_carry_over(ends), to_arrow_schema(end_schema))
-    carried = suffixes.sparkSession.createDataFrame(carried, end_schema).coalesce(1)
+    carried = suffixes.sparkSession.createDataFrame(carried, end_schema)
 
     same_group = F.col("rank") == F.col("before.rank")
     same_tie = same_group & (F.col("key") == F.col("before.key"))

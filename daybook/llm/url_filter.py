@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 
 class UrlClassifier(NamedTuple):
-    """Both models, their smoothing, and the line that turns a score into the log-odds of rejection."""
+    """Both models, their smoothing, and the line from a score to the log-odds of rejection."""
 
     accepted: MarkovModel
     rejected: MarkovModel
