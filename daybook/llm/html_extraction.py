@@ -51,7 +51,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm, html_col: str = "html"
 def learn_labeller(
     pages: DataFrame,
     sample_pages: int = 200,
-    layouts: int = 1_200,
+    layouts: int = 1_600,
     seed: int = 0,
     html_col: str = "html",
 ) -> BiLstm:
@@ -76,10 +76,11 @@ def learn_labeller(
         words += " ".join(block.text for block in blocks).split()[:MAX_SAMPLE_PAGE_WORDS]
         if len(blocks) <= MAX_SAMPLE_PAGE_BLOCKS and (page := label_by_landmarks(blocks)):
             labelled.append(page)
-    return fit_labeller(labelled + random_layouts(words, layouts, seed), seed=seed)
+    # The corpus's own pages count twice, so that the many layouts do not outweigh them.
+    return fit_labeller(2 * labelled + random_layouts(words, layouts, seed), seed=seed)
 
 
-def fit_labeller(pages: Sequence[LabelledPage], steps: int = 400, seed: int = 0) -> BiLstm:
+def fit_labeller(pages: Sequence[LabelledPage], steps: int = 600, seed: int = 0) -> BiLstm:
     """Fits a labeller to labelled pages, of which at least one must have a block."""
     examples = [
         (block_features(page.blocks).astype(np.float16), np.array(page.is_content, np.float32))

@@ -54,7 +54,7 @@ _INSERTS = (
     ("dl", "dd", 20),
     ("figure", "figcaption", 12),
 )
-_LINK_ITEMS = ("<li>{}</li>", "<li>{}</li>", "<div>{}</div>", "<p>{}", "{} | ")
+_LINK_ITEMS = ("<li>{}</li>", "<li>{}</li>", "<div>{}</div>", "<p>{}", "{} | ", "{}<br>")
 _CONTENT_MARK = "\ue000"
 _FURNITURE = sum(map(region_bit, REGIONS)) - region_bit("article")
 
@@ -103,8 +103,9 @@ class _Layout:
         self.chance, self.words = chance, words
         self.telling_tags = chance.choice((0, 0, 0.6, 1, 1))
         self.telling_names = chance.choice((0, 0, 0.6, 1, 1))
+        self.item_tags = ("div", "li", "article" if self.telling_tags else "div")
         self.fullness = chance.choice((0, 0.3, 0.3, 0.5, 0.5, 0.5, 0.8, 0.8, 0.8))
-        self.paragraph_words = chance.choice((12, 30, 60, 60, 120, 400))
+        self.paragraph_words = chance.choice((4, 12, 30, 60, 60, 120, 400))
 
     def page(self) -> str:
         top = self.some(self.notice, self.header, self.menu, self.menu, self.advert, self.hidden)
@@ -114,10 +115,12 @@ class _Layout:
             column = self.region("article", lambda _: self.some(self.menu) + column)
         columns = [column, self.some(self.sidebar)]
         self.chance.shuffle(columns)
-        middle = self.plain("".join(columns))
-        if self.maybe(0.1):
-            middle = f"<table><tr><td>{columns[0]}</td><td>{columns[1]}</td></tr></table>"
-        page = self.plain(top + middle + self.some(self.footer, self.footer, self.notice))
+        bottom = self.some(self.footer, self.footer, self.notice)
+        if self.maybe(0.12):
+            small_print = bottom or self.phrase("footer", False) + " " + self.run(8)
+            rows = top, "<td>".join(columns), small_print
+            return "<table>" + "".join(f"<tr><td>{row}</tr>" for row in rows) + "</table>"
+        page = self.plain(top + self.plain("".join(columns)) + bottom)
         return f"<form>{page}</form>" if self.maybe(0.03) else page
 
     def article(self) -> str:
@@ -135,8 +138,13 @@ class _Layout:
             parts.append(self.insert() if self.maybe(0.2) else "")
             parts.append(self.content(tag, self.paragraph_words))
         body = self.plain("".join(parts)) if self.maybe(0.4) else "".join(parts)
+        if self.maybe(0.1):
+            lines = self.several(lambda: f"{self.sentences(self.paragraph_words)}<br>", 6)
+            body = f"<p></p>{_CONTENT_MARK}{lines}<p></p>"
         if self.maybe(0.3):
             body += self.some(self.byline, self.footer, self.comments, self.hidden)
+        if self.maybe(0.05):
+            return opening + body
         if self.maybe(0.15):
             return opening + self.region("article", lambda _: body)
         return self.region("article", lambda _: opening + body)
@@ -172,7 +180,7 @@ class _Layout:
     def sidebar(self) -> str:
         def teaser() -> str:
             title = self.block(self.link(self.run(9)), "h3", "h4", "div")
-            return self.block(title + self.block(self.sentences(20), "p"), "div", "article", "li")
+            return self.block(title + self.block(self.sentences(20), "p"), *self.item_tags)
 
         def inside(told: bool) -> str:
             heading = self.block(self.phrase("sidebar", told), "h2", "h3", "h4", "div")
@@ -209,7 +217,7 @@ class _Layout:
     def comments(self) -> str:
         def inside(told: bool) -> str:
             signed, answerable = not told or self.maybe(0.6), self.maybe(0.5)
-            tag = self.chance.choice(("div", "div", "li", "article"))
+            tag = self.chance.choice(self.item_tags)
 
             def comment() -> str:
                 name = self.block(self.phrase("commenter", told), "div", "p", "b", "h4") * signed
@@ -246,9 +254,9 @@ class _Layout:
         return f"<{tag}>{_CONTENT_MARK}{text}</{tag}>"
 
     def aside(self, told: bool, share: float = 0.4) -> str:
-        """Prose outside the article, which only telling markup can give away."""
-        prose = self.sentences(self.chance.choice((10, 30, 100)))
-        return self.block(prose, "p", "div", "span") * (told and self.maybe(share))
+        """Prose outside the article. Without telling markup it is short; its place must tell."""
+        prose = self.sentences(self.chance.choice((10, 30, 100) if told else (10, 25)))
+        return self.block(prose, "p", "div", "span") * self.maybe(share if told else share / 2)
 
     def links(self, region: str, most_words: int) -> str:
         def item() -> str:
@@ -259,8 +267,8 @@ class _Layout:
         return self.block(item() + self.several(item, 5), "ul" if "<li>" in pattern else "div")
 
     def phrase(self, kind: str, told: bool) -> str:
-        if told and self.maybe(0.5):
-            return self.run(6)
+        if self.maybe(0.5 if told else 0.25):
+            return self.run(6 if told else 3)
         return self.chance.choice(PHRASES[kind].split("|"))
 
     def sentences(self, most_words: int) -> str:
