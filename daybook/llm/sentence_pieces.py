@@ -10,6 +10,7 @@ The model file is read where the job is submitted and broadcast, so executors ne
 
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -44,10 +45,7 @@ def encode(docs: DataFrame, model_path: str | None = None, text_col: str = "text
 
     @F.arrow_udf("ids ARRAY<INT>, offsets ARRAY<INT>")
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model.value)
-        for texts in batches:
-            parts = [encoder.encode(chunk) for chunk in chunks(utf8_values(texts), _CHUNK_BYTES)]
-            yield pa.chunked_array(parts, _ENCODED).combine_chunks()
+        yield from map(Encoder(model.value), batches)
 
     return with_fields(docs, encode_pieces(F.make_valid_utf8(text_col)))
 
@@ -64,16 +62,33 @@ def decode(
     @F.arrow_udf("string")
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model.value)
-        for lists in batches:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            ids = np.where((ids >= 0) & (ids < processor.vocab_size()), ids, processor.unk_id())
-            bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-            texts = (processor.decode(ids[a:b].tolist()) for a, b in zip(bounds, bounds[1:]))
-            yield pa.array([text or "" for text in texts], pa.string())
+        yield from (_decode(processor, lists) for lists in batches)
 
     return rows.withColumn(name, decode_pieces(ids_col))
 
 
+def round_trip(docs: DataFrame, model_path: str | None = None, text_col: str = "text") -> DataFrame:
+    """As :func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    model = _share_model(docs, model_path)
+
+    @F.arrow_udf("ids ARRAY<INT>, offsets ARRAY<INT>, decoded STRING")
+    def encode_and_decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        processor = SentencePieceProcessor(model_proto=model.value)
+        for encoded in map(Encoder(model.value), batches):
+            columns = [*encoded.flatten(), _decode(processor, encoded.field("ids"))]
+            yield pa.StructArray.from_arrays(columns, [*_ENCODED.names, "decoded"])
+
+    return with_fields(docs, encode_and_decode_pieces(F.make_valid_utf8(text_col)))
+
+
+def _decode(processor: SentencePieceProcessor, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    ids = np.where((ids >= 0) & (ids < processor.vocab_size()), ids, processor.unk_id())
+    bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+    texts = (processor.decode(ids[start:stop].tolist()) for start, stop in pairwise(bounds))
+    return pa.array([text or "" for text in texts], pa.string())
+
+
 def _share_model(rows: DataFrame, model_path: str | None) -> Broadcast:
     path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     if path.stat().st_size > MAX_MODEL_BYTES:
@@ -100,6 +115,11 @@ class Encoder:
         bare.normalizer_spec.remove_extra_whitespaces = False
         self.merges = SentencePieceProcessor(model_proto=bare.SerializeToString())
 
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        """Encodes a batch of any size, a few megabytes at a time."""
+        parts = [self.encode(chunk) for chunk in chunks(utf8_values(texts), _CHUNK_BYTES)]
+        return pa.chunked_array(parts, _ENCODED).combine_chunks()
+
     def encode(self, texts: list[bytes]) -> pa.StructArray:
         """The ``ids`` and ``offsets`` of one or more texts."""
         normalized, origins = zip(*map(self.normalize, texts))
