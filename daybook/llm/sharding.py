@@ -25,7 +25,8 @@ def assign_shards(
 
     Row counts of shards are at most one apart. Null is a source, and an id, like any other.
     Every copy of a repeated row or text gets a slot of its own. The result depends on the rows
-    and the seed, never on their partitioning.
+    and the seed, never on their partitioning. ``rows`` is read twice, and must not change
+    in between; if it does, the job fails.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -50,10 +51,14 @@ def assign_shards(
     distinct = keyed.withColumn(place, copy_no).where(F.col(place) == 1).drop(place)
     packed = distinct.select(digest, F.struct("*").dropFields(digest).alias("row"))
     if floods.count:
-        placed = joins.salted_join(places, packed, [digest], loads=floods.rows, spread_by=place)
+        placed = joins.salted_join(
+            places, packed, [digest], loads=floods.rows, spread_by=place, how="left"
+        )
     else:
-        placed = places.join(packed, digest)
-    return with_fields(placed.select("row.*", place), F.col(place)).drop(place)
+        placed = places.join(packed, digest, "left")
+    changed = F.raise_error("the rows changed while they were being sharded")
+    checked = F.when(F.isnull("row"), changed).otherwise(F.col(place)).alias(place)
+    return with_fields(placed.select("row.*", checked), F.col(place)).drop(place)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

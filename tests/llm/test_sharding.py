@@ -58,6 +58,12 @@ def test_odd_and_repeated_rows_each_get_a_slot(spark, as_if_large):
     assert_clashes_survive(result)
 
 
+def test_rows_that_change_between_reads_are_not_lost_silently(spark):
+    docs = frame(spark, [(1, "", "web")], SCHEMA).withColumn("read_at", F.current_timestamp())
+    with pytest.raises(Exception, match="rows changed"):
+        dicts(assign_shards(docs, 2))
+
+
 def test_files_hold_each_shard_in_order(spark, tmp_path):
     assigned = frame(spark, [(n % 2, n // 2) for n in range(40)][::-1], "shard INT, slot BIGINT")
     write_shards(assigned, str(tmp_path / "shards"))
