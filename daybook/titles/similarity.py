@@ -36,8 +36,10 @@ _ROUNDING_ROOM = 1e-6
 # About this many checks of a bound cost as much as shuffling one row.
 _COMPARISONS_PER_ROW = 100
 
-# A term with more profiles than this is crowded. The number changes the work, never a result.
+# A term with more profiles than this is crowded, and a profile in more pairs than that is a hub.
+# Both numbers change the work, never a result.
 CROWD = 16
+HUB_PAIRS = 10_000
 
 
 class Profiles:
@@ -63,9 +65,18 @@ class Profiles:
         self.members, entries = run_together(
             self._titles.sparkSession, self._find_members, self._find_entries
         )
-        self.candidates = self._candidates(*entries)
+        self.candidates = stage(self._candidates(*entries)).rows
+        ends = self.candidates.select(F.explode(F.array("a", "b")).alias("profile"))
+        self._hubs = stage(ends.groupBy("profile").count().where(F.col("count") > HUB_PAIRS))
         self.links = self._find_links()
 
+    def join_at(self, pairs: DataFrame, end: str, other_end: str, side: DataFrame) -> DataFrame:
+        """Joins pairs with rows about the profile at one ``end``, splitting those of a hub."""
+        if not self._hubs.count:
+            return pairs.join(side, end)
+        loads = self._hubs.rows.toDF(end, "load")
+        return salted_join(pairs, side, [end], loads=loads, spread_by=other_end)
+
     def loads(self, power: int = 1) -> DataFrame:
         """Each profile's number of members, or a power of it, as the load of a join."""
         return self._profiles.rows.select("profile", (F.col("members") ** power).alias("load"))
@@ -82,9 +93,9 @@ class Profiles:
         profiles = self._profiles.rows
         vector = F.map_from_arrays(*_SHARED)
         between = self.candidates
-        for end in ("a", "b"):
+        for end, other_end in (("a", "b"), ("b", "a")):
             side = profiles.select(F.col("profile").alias(end), vector.alias(f"vector_{end}"))
-            between = between.join(side, end)
+            between = self.join_at(between, end, other_end, side)
         products = F.map_zip_with("vector_a", "vector_b", lambda _, x, y: F.zeroifnull(x * y))
         cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, x: total + x)
         within = profiles.where(F.col("members") > 1).select("profile", "profile", _shared_square())
@@ -208,11 +219,10 @@ def similar_titles(
         F.col("profile").alias("other"), F.col("title").alias("neighbour")
     )
     ends = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
-    options = (
-        profiles.links.select("cosine", F.explode(ends).alias("ends"))
-        .select("cosine", F.get("ends", 0).alias("profile"), F.get("ends", 1).alias("other"))
-        .join(leaders, "other")
+    both_ways = profiles.links.select("cosine", F.explode(ends).alias("ends")).select(
+        "cosine", F.get("ends", 0).alias("profile"), F.get("ends", 1).alias("other")
     )
+    options = profiles.join_at(both_ways, "other", "profile", leaders)
     option = F.struct(-F.col("cosine"), "neighbour", "cosine")
     short_lists = (
         _first(options, limit + 1, "profile", F.desc("cosine"), F.col("neighbour"))

@@ -61,6 +61,7 @@ def as_if_large(monkeypatch):
     """Lowers the size limits, so that small inputs take the routes meant for large ones."""
     monkeypatch.setattr("daybook.operators.joins.BROADCAST_MAX_ROWS", -1)
     monkeypatch.setattr("daybook.operators.joins.ROWS_PER_LANE", 3)
+    monkeypatch.setattr("daybook.titles.similarity.HUB_PAIRS", 3)
     monkeypatch.setattr("daybook.titles.matrix.MIN_ENTRIES_PER_BLOCK", 20)
     monkeypatch.setattr("daybook.titles.matrix.MAX_SUMMARIES_AT_ONCE", 3)
     monkeypatch.setattr("daybook.titles.pca.MAX_CORPORA_AT_ONCE", 3)
