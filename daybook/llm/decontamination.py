@@ -27,7 +27,8 @@ BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 # Beyond that, hits are shuffled, each window's over this many lanes.
 LANES = 32
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks listed characters up in a table, but tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
