@@ -46,11 +46,13 @@ class UrlClassifier(NamedTuple):
 
     def score(self, spark: SparkSession, url: Column | str) -> Column:
         """Positive where a URL is more like the rejected ones. A null is scored as empty."""
-        models = spark.sparkContext.broadcast((self.accepted, self.rejected, self.smoothing))
+        # As plain tuples, the models can be unpacked where this package is not installed.
+        models = spark.sparkContext.broadcast((tuple(self.accepted), tuple(self.rejected)))
+        smoothing = self.smoothing
 
         @F.arrow_udf("double")
         def url_log_ratio(urls: pa.Array) -> pa.Array:
-            return pa.array(log_ratios(urls, *models.value))
+            return pa.array(log_ratios(urls, *map(MarkovModel._make, models.value), smoothing))
 
         return url_log_ratio(url)
 
