@@ -45,13 +45,14 @@ def with_findings(
     """Adds the columns that ``derive`` makes of each document's findings.
 
     ``search`` returns at most one row per ``doc``, a value of ``key``. ``derive`` gets that row
-    as a struct, which is null for a document without one. The findings are written first: Spark
-    then knows their size, and can split the join where one row is repeated very often.
+    as a struct, which is null for a document without one. The findings are written first, so that
+    Spark can split the join where one row is repeated very often. They grow with the corpus and
+    are therefore never broadcast.
     """
     findings = stage_result(search)
     key_name, found = spare_name(docs, "doc"), spare_name(docs, "found")
     packed = findings.select(F.col("doc").alias(key_name), F.struct("*").alias(found))
-    joined = docs.withColumn(key_name, key).join(packed, key_name, "left")
+    joined = docs.withColumn(key_name, key).join(packed.hint("merge"), key_name, "left")
     return joined.withColumns(dict(derive(F.col(found)))).drop(key_name, found)
 
 

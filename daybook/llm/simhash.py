@@ -83,11 +83,13 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
     firsts = grouped.where(F.col("doc") == F.col("first")).select(F.col("doc").alias(key))
     others = F.xxhash64(F.struct("*").dropFields(text_col).cast("string"))
+    # With exactly the stored key's type, the join reuses the window's shuffle of the texts.
+    own_key = document_key(id_col, text_col).cast(firsts.schema[key].dataType)
     return (
-        docs.withColumns({key: document_key(id_col, text_col), copy_no: others})
+        docs.withColumns({key: own_key, copy_no: others})
         .withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(copy_no)))
         .where(F.col(copy_no) == 1)
-        .join(firsts.distinct(), key)
+        .join(firsts.distinct().hint("merge"), key)
         .drop(key, copy_no)
     )
 

@@ -11,7 +11,14 @@ import xxhash
 from daybook.llm import queries
 from daybook.llm.golay import GolayKeys, bit_patterns, syndromes
 from daybook.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
-from tests.llm.corpus import ODD_DOCS, assert_clashes_survive, documents, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_DOCS,
+    assert_clashes_survive,
+    documents,
+    plan_of,
+    prose,
+    with_clashes,
+)
 from tests.support import assert_same_rows, dicts, frame, table_rows, tuples
 
 
@@ -88,7 +95,9 @@ def test_odd_rows_and_a_large_group_equal_brute_force(spark, as_if_large):
 
 def test_one_row_of_each_group_stays(spark):
     rows = [*ODD_DOCS, (9, prose(1, 900)), (8, prose(1, 900).upper()), (None, prose(1, 900))]
-    kept = dicts(drop_near_duplicates(with_clashes(documents(spark, rows))))
+    result = drop_near_duplicates(with_clashes(documents(spark, rows)))
+    assert plan_of(result).count("Exchange hashpartitioning") == 2, "once the texts, once the keys"
+    kept = dicts(result)
     gone = {(102, ""), (103, " \t\r\n\n"), (None, None), rows[-1], rows[-3]}
     assert_same_rows([(row["doc_id"], row["text"]) for row in kept], set(rows) - gone)
     assert_clashes_survive(kept)
