@@ -6,6 +6,7 @@ needs one writer at a time and a file system that renames folders atomically.
 """
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -34,6 +35,21 @@ class Batch:
     row_count: int
 
 
+@dataclass(frozen=True)
+class FileSizes:
+    """A compacted part gets at most one file per ``target_rows``, and none over ``max_rows``."""
+
+    target_rows: int = 500_000
+    max_rows: int = 1_000_000
+
+    def __post_init__(self):
+        if not 0 < 2 * self.target_rows <= self.max_rows:
+            raise ValueError("files vary in size, so max_rows must be at least twice target_rows")
+
+
+FILE_SIZES = FileSizes()
+
+
 @dataclass
 class StoredTable:
     """A table in ``folder``, created by its first write. ``key`` is needed only to merge.
@@ -140,22 +156,25 @@ class StoredTable:
         totals = both.groupBy(*self.key).agg(F.bool_or("touched").alias("touched"), *combined)
         return self.merge(totals.where("touched"), batch=batch)
 
-    def compact(self, min_batches: int = 2) -> bool:
+    def compact(self, min_batches: int = 2, sizes: FileSizes = FILE_SIZES) -> bool:
         """Adds a snapshot to the latest batch, if reads now take ``min_batches`` or more.
 
         Reads then skip everything older, and those older batches can be expired.
         """
         number = self.next_batch() - 1
-        if len({batch for batch, _ in self._live_partitions(number + 1)}) < max(min_batches, 2):
+        live = self._live_partitions(number + 1)
+        is_compact = all(change == "snapshot" for _, change in live)
+        if is_compact or len({batch for batch, _ in live}) < min_batches:
             return False
         pending = self._pending()
-        self._write(self._conform(self.read(before=number + 1)), pending)
-        pending.move_to(self.folder / f"batch={number}/change=snapshot")
+        self._write_sized(self._conform(self.read(before=number + 1)), pending, sizes)
+        self.publish(pending, number, as_snapshot=True)
         return True
 
-    def publish(self, written: Folder, number: int) -> None:
-        """Makes a completely written batch part of the table."""
-        written.move_to(self.folder / f"batch={number}")
+    def publish(self, written: Folder, number: int, as_snapshot: bool = False) -> None:
+        """Makes a completely written batch, or the snapshot after one, part of the table."""
+        batch = self.folder / f"batch={number}"
+        written.move_to(batch / "change=snapshot" if as_snapshot else batch)
 
     def _commit(
         self, rows: DataFrame, change: str | None, batch: int | None, note: dict | None
@@ -185,6 +204,20 @@ class StoredTable:
         writer.partitionBy(partitioning).parquet(target.path)
         return observation.get["rows"]
 
+    def _write_sized(self, rows: DataFrame, target: Folder, sizes: FileSizes) -> None:
+        """Deals each part's rows to as many tasks as it is to have files."""
+        part = F.col("part") if self.part else F.lit(0)
+        counts = rows.select(part.alias("part")).groupBy("part").count().collect()
+        files = {value: math.ceil(count / sizes.target_rows) for value, count in counts} or {0: 1}
+        files_of_part = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[part]
+        lane = F.pmod(F.xxhash64(*(self.key or rows.columns)), files_of_part)
+        partitioning = ["part"] if self.part else []
+        dealt = rows.repartition(sum(files.values()), part, lane)
+        if self.key:
+            dealt = dealt.sortWithinPartitions(*partitioning, *self.key)
+        writer = dealt.write.option("maxRecordsPerFile", sizes.max_rows)
+        writer.partitionBy(partitioning).parquet(target.path)
+
     def _summary_after(self, written: DataFrame) -> DataFrame:
         """An append adds to the last summary. A merge may take back, so it needs all rows."""
         if "change" in written.columns:
