@@ -29,11 +29,17 @@ class Lookup:
         self.rows, self.count, self.on, self.load = staged.rows, staged.count, on, load
         self.is_small = staged.count <= BROADCAST_MAX_ROWS and staged.size() <= BROADCAST_MAX_BYTES
 
-    def join(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join of ``facts`` with this table."""
+    def join(
+        self, facts: DataFrame, spread_by: str, how: str = "inner", loads: DataFrame | None = None
+    ) -> DataFrame:
+        """An inner, left, semi or anti join of ``facts`` with this table.
+
+        Give the facts' own ``loads`` if they may have hot keys that this table doesn't know.
+        """
         if self.is_small:
             return null_safe_join(facts, F.broadcast(self.rows), self.on, how)
-        loads = self.rows.select(*self.on, F.col(self.load).alias("load"))
+        if loads is None:
+            loads = self.rows.select(*self.on, F.col(self.load).alias("load"))
         return salted_join(facts, self.rows, self.on, loads=loads, spread_by=spread_by, how=how)
 
 

@@ -1,5 +1,6 @@
 """From pages, raw records, old stores and calendar files to stored tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,19 @@ from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.functions.markup import RecordSpec
-from daybook.functions.times import midnight
+from daybook.functions.times import WEEKDAYS, midnight, weekday_number
 from daybook.operators import crawl, records
-from daybook.plans import calendar_load, day_refresh, fetching, ingest, legacy_import, nightly
+from daybook.operators.calendar import with_calendar
+from daybook.plans import (
+    calendar_load,
+    day_refresh,
+    fetching,
+    history_update,
+    ingest,
+    legacy_import,
+    nightly,
+    onboarding,
+)
 from daybook.queries import TODAY, trial_warehouse
 from daybook.sources import calendar_files
 from daybook.sources.database import DatabaseTable, embedded_database
@@ -24,6 +35,13 @@ TOPICS_AND_NOTICES = {
     "item-aviso": ("aviso-texto", "aviso-autor"),
 }
 
+# A site that shows an appointment's topic as its title, and starts its week on Monday.
+TOPICS_AS_TITLES = records.APPOINTMENTS._replace(title="compromisso-pauta")
+MONDAY_FIRST = (*WEEKDAYS[1:], WEEKDAYS[0])
+
+# Jobs that are rehearsed in two runs have the first one on this day.
+FIRST_RUN = date(2020, 3, 11)
+
 _ACTIVITY = ("activity_id", *schemas.CONTENT_COLUMNS)
 
 
@@ -107,6 +125,45 @@ def refresh_changed_days(spark: SparkSession, data_dir: str, today: date = TODAY
     return day_refresh.refresh_changed_days(_fetches(spark, data_dir), target, today)
 
 
+def onboard_site(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = TODAY,
+    first_run: date = FIRST_RUN,
+    spec: records.AppointmentSpec = TOPICS_AS_TITLES,
+    weekdays: Sequence[str] = MONDAY_FIRST,
+) -> DataFrame:
+    """A new site's activities after its first load, a daily run and a refresh, with weekdays."""
+    fetches, calendar = _fetches(spark, data_dir), read_table(spark, data_dir, "work_calendar")
+    first_run, target = min(first_run, today), trial_warehouse(spark, data_dir)
+    seen_at_first = fetches.where(F.col("fetched_at").cast("date") <= first_run)
+    onboarding.onboard_site(
+        read_table(spark, data_dir, "schedules"),
+        calendar,
+        first_load=onboarding.Crawl(FetchLogSource(seen_at_first), first_run),
+        daily_run=onboarding.Crawl(FetchLogSource(fetches), today),
+        later_fetches=fetches,
+        target=target,
+        reports=Editions(spark, scratch_folder(spark, "reports").path),
+        spec=spec,
+        weekdays=weekdays,
+    )
+    dated = target.activities.read().withColumn("activity_date", F.col("begin_ts").cast("date"))
+    weekday_no = weekday_number(F.col("weekday"), weekdays).alias("weekday_no")
+    return with_calendar(dated, calendar).select(*_ACTIVITY, "weekday", weekday_no)
+
+
+def appointment_history(
+    spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN
+) -> DataFrame:
+    """The stored history after an update with the earlier fetches and another with all."""
+    fetches, target = _fetches(spark, data_dir, spread=True), trial_warehouse(spark, data_dir)
+    earlier = fetches.where(F.col("fetched_at") < midnight(F.lit(first_run)))
+    for offered in (earlier, fetches):
+        history_update.update_history(offered, target)
+    return target.appointment_history.read()
+
+
 def type_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data row of the calendar files, typed or with the reason why it is unusable."""
     files = read_table(spark, data_dir, "calendar_files")

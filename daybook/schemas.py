@@ -53,6 +53,13 @@ CONTENT_COLUMNS = ("schedule_id", "begin_ts", "end_ts", "title", "location")
 # A page shows one day of one schedule.
 PAGE_KEY = ("schedule_id", "page_date")
 
+# One fetch of a page, and the appointments that were read from it.
+PAGE_VERSION = "schedule_id BIGINT, page_date DATE, fetched_at TIMESTAMP_NTZ, fetch_id BIGINT"
+PAGE_ACTIVITIES = (
+    "activities ARRAY<STRUCT<pos INT, begin_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ, "
+    "title STRING, location STRING>>"
+)
+
 CALENDAR_COLUMNS = (
     "cal_date",
     "month_start",

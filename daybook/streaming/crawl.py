@@ -19,16 +19,10 @@ from daybook.operators.records import (
     readable_fetches,
     with_page_activities,
 )
-from daybook.schemas import PAGE_KEY
+from daybook.schemas import PAGE_ACTIVITIES, PAGE_KEY, PAGE_VERSION
 from daybook.sources.stored_table import by_month
 from daybook.streaming.job import StreamJob
 
-_FETCH = "schedule_id BIGINT, page_date DATE, fetched_at TIMESTAMP_NTZ, fetch_id BIGINT"
-_PAGE_ACTIVITIES = (
-    "activities ARRAY<STRUCT<pos INT, begin_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ, "
-    "title STRING, location STRING>>"
-)
-
 
 class PageIngest(StreamJob):
     """The current activities of every day: those of its latest usable fetch.
@@ -43,9 +37,11 @@ class PageIngest(StreamJob):
         super().__init__(spark, path)
         self.spec = spec
         self.days = self.table(
-            "days", f"{_FETCH}, {_PAGE_ACTIVITIES}", PAGE_KEY, by_month("page_date")
+            "days", f"{PAGE_VERSION}, {PAGE_ACTIVITIES}", PAGE_KEY, by_month("page_date")
+        )
+        self.bad_pages = self.table(
+            "bad_pages", f"{PAGE_VERSION}, url STRING, html STRING", ["fetch_id"]
         )
-        self.bad_pages = self.table("bad_pages", f"{_FETCH}, url STRING, html STRING", ["fetch_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         readable = readable_fetches(stream).withColumn("body", F.col("html"))

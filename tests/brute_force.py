@@ -94,12 +94,12 @@ def clock(day, text):
     return None
 
 
-def page_activities(fetch):
+def page_activities(fetch, fields=FIELDS):
     """``{pos: content}`` of a fetched page, or None if it has a bad clock."""
     found = {}
-    for pos, record in enumerate(records(fetch["html"])):
+    for pos, record in enumerate(records(fetch["html"], fields=fields)):
         if len(record) == 4:
-            begin, end, title, location = (record[name] for name in FIELDS)
+            begin, end, title, location = (record[name] for name in fields)
             times = clock(fetch["page_date"], begin), clock(fetch["page_date"], end)
             if None in times:
                 return None
@@ -125,7 +125,7 @@ def last_days(stored):
     return {row["schedule_id"]: row["begin_ts"].date() for row in in_order}
 
 
-def load(starts, fetches, today, after):
+def load(starts, fetches, today, after, fields=FIELDS):
     """The rows that a load from each schedule's start date appends."""
     pages, loaded = latest(fetches), {}
     for schedule, start in starts.items():
@@ -134,7 +134,7 @@ def load(starts, fetches, today, after):
             fetch = pages.get((day, schedule))
             if fetch is None or fetch["status"] == 404:
                 continue
-            found = page_activities(fetch) if fetch["status"] == 200 else None
+            found = page_activities(fetch, fields) if fetch["status"] == 200 else None
             if found is None:
                 break
             rows.update({(day, schedule, pos): content for pos, content in found.items()})
@@ -143,13 +143,13 @@ def load(starts, fetches, today, after):
     return [(number, *loaded[key]) for number, key in enumerate(sorted(loaded), after + 1)]
 
 
-def increment(schedules, stored, fetches, today):
+def increment(schedules, stored, fetches, today, fields=FIELDS):
     listed = {row["schedule_id"] for row in schedules}
     starts = {key: day + timedelta(1) for key, day in last_days(stored).items() if key in listed}
-    return load(starts, fetches, today, max(row["activity_id"] for row in stored))
+    return load(starts, fetches, today, max(row["activity_id"] for row in stored), fields)
 
 
-def refresh(stored, fetches):
+def refresh(stored, fetches, fields=FIELDS):
     """The deletions and insertions that bring stored days in line with their pages."""
     by_day = defaultdict(list)
     for row in sorted(stored, key=lambda row: row["activity_id"]):
@@ -158,7 +158,7 @@ def refresh(stored, fetches):
     last, changes = last_days(stored), []
     number = max(row["activity_id"] for row in stored)
     for (day, schedule), fetch in sorted(latest(readable(fetches)).items()):
-        found = page_activities(fetch)
+        found = page_activities(fetch, fields)
         if schedule not in last or day > last[schedule] or found is None:
             continue
         left = by_day[day, schedule]
@@ -172,6 +172,24 @@ def refresh(stored, fetches):
     return changes
 
 
+def history(fetches):
+    """Every appointment with its period, from replaying each page's usable fetches in order."""
+    rows, showing = [], defaultdict(dict)
+    for fetch in in_fetch_order(readable(fetches)):
+        if (found := page_activities(fetch)) is None:
+            continue
+        page, copies, now = (fetch["schedule_id"], fetch["page_date"]), Counter(), {}
+        for pos, content in found.items():
+            copies[content] += 1
+            if (row := showing[page].pop((content, copies[content]), None)) is None:
+                rows.append(row := [fetch["fetch_id"], pos, *content, fetch["fetched_at"], None])
+            now[content, copies[content]] = row
+        for row in showing[page].values():
+            row[-1] = fetch["fetched_at"]
+        showing[page] = now
+    return rows
+
+
 def revisions(fetches):
     before, found = {}, []
     for fetch in in_fetch_order(readable(fetches)):
