@@ -9,7 +9,16 @@ from daybook.functions.times import midnight
 from daybook.queries import HELD_OUT_FROM
 from daybook.sources.scratch import scratch_folder
 from daybook.sources.tables import read_stop_words, read_table
-from daybook.titles import corpus, prediction, projection, similarity, sketches, terms, themes
+from daybook.titles import (
+    contacts,
+    corpus,
+    prediction,
+    projection,
+    similarity,
+    sketches,
+    terms,
+    themes,
+)
 
 
 def title_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +107,11 @@ def discover_activity_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.activity_themes(*_inputs(spark, data_dir))
 
 
+def time_by_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meetings and hours that each person or organisation named in titles gets, by schedule."""
+    return contacts.time_by_contact(read_table(spark, data_dir, "activities"))
+
+
 def predict_location(spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM) -> DataFrame:
     """A suggested location for the activities without one and those from ``split`` on."""
     return prediction.predict_locations(*_inputs(spark, data_dir), split).rows
