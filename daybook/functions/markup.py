@@ -51,7 +51,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""")
 _TAG_NAME = re.compile(r"[^\s/]+", re.ASCII)
-_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
+# Python refuses numbers of thousands of digits, and eight already exceed every code point.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def page_records(page: Column, spec: RecordSpec) -> Column:
@@ -72,6 +73,13 @@ def page_records(page: Column, spec: RecordSpec) -> Column:
     return records_of.asNondeterministic()(page)
 
 
+def decode_entities(text: str) -> str:
+    """Decodes character references of any length. A number beyond Unicode gives U+FFFD."""
+    if "&" not in text:
+        return text
+    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
+
+
 class RecordFinder:
     """Reads single pages, in one pass over their tags."""
 
@@ -146,7 +154,7 @@ class RecordFinder:
         for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(start, len(tag)):
             if name.lower() == "class":
                 classes = double_quoted or single_quoted or bare
-        wanted = sorted(self.wanted.intersection(_decode(classes).split()))
+        wanted = sorted(self.wanted.intersection(decode_entities(classes).split()))
         return tag.lower(), wanted, bool(slash) or tag.lower() in _VOID_TAGS
 
 
@@ -156,16 +164,9 @@ def _only_text(content: list | str) -> str | None:
         if len(content) != 1:
             return None
         content = content[0]
-    return _decode(content)
+    return decode_entities(content)
 
 
 def _verbatim(text: str) -> str:
-    """Protects text in which entities have no meaning from :func:`_decode`."""
+    """Protects text in which entities have no meaning from :func:`decode_entities`."""
     return text.replace("&", "&amp;")
-
-
-def _decode(text: str) -> str:
-    """Decodes entities. A number that is far too long for a character stands for none."""
-    if "&" not in text:
-        return text
-    return html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybook.functions.markup import RecordFinder
+from daybook.functions.markup import RecordFinder, decode_entities
 from tests import brute_force
 
 SPEC = {"r": ("a", "b"), "s": ("a", "r")}
@@ -71,6 +71,12 @@ def test_an_absurd_entity_does_not_end_the_job():
     assert record == {"a": "\N{REPLACEMENT CHARACTER}"}
 
 
+@pytest.mark.parametrize("zeros", [0, 7, 5_000])
+def test_leading_zeros_do_not_change_a_reference(zeros):
+    text = "".join(f"&#{'0' * zeros}{number};" for number in (65, 128_578, 0, 650_000_000))
+    assert decode_entities(text) == "A🙂" + 2 * "\N{REPLACEMENT CHARACTER}"
+
+
 @pytest.mark.parametrize("piece", ["<li class=r>", "<a ", "<!--", "<b></i>", '<a x=">'])
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
