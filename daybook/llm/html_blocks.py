@@ -4,9 +4,10 @@ import re
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass
-from html import unescape
 from typing import NamedTuple
 
+from daybook.functions.markup import decode_entities
+
 # The parts of a page, and the words by which class names, ids and roles commonly hint at them.
 REGION_WORDS = {
     "article": "article content entry main post prose story",
@@ -57,7 +58,8 @@ _CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th tr", "th":
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        (script|style|title|textarea|iframe)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1[^>]*>|\Z)
+        (script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}(?<!/)>
+            .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
       | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+(?:>|\Z)
@@ -132,7 +134,7 @@ class _Page:
         self.unlinked = self.last_depth = self.least_depth = 0
 
     def add_text(self, text: str) -> None:
-        self.leaves.append((unescape(text), *self.elements[-1][1:]))
+        self.leaves.append((decode_entities(text), *self.elements[-1][1:]))
 
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _TAG_NUMBERS
