@@ -17,7 +17,6 @@ from daybook.operators.joins import lookup_join
 from daybook.operators.numbering import number_rows
 from daybook.sources.scratch import stage
 
-MIN_LINES = 2
 # Any line of over 50 words has at least this many characters.
 MIN_CHARS = 100
 
@@ -26,17 +25,19 @@ _WHITE_SPACE = " \t\r\f\v"
 
 def remove_repeated_lines(
     docs: DataFrame,
-    min_lines: int = MIN_LINES,
+    min_lines: int = 1,
     min_chars: int = MIN_CHARS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Deletes each maximal later copy of at least ``min_lines`` lines or ``min_chars`` characters.
+    """Deletes every later copy of a line or of a run of lines, however short or rare.
 
     Every row stays, with the rest of its text. ``removed_runs`` lists the deleted runs, which may
     overlap, as ranges ``[start, stop)`` of the original lines; ``n_removed_lines`` counts the
     lines in them. A whole copy ends up empty. A null stays null, and a text without a deleted
     run stays as it is. Rows that agree in id and text are one document, not copies of each other.
+
+    A greater ``min_lines`` spares the shorter maximal copies of under ``min_chars`` characters.
     """
     key = document_key(id_col, text_col)
 

@@ -81,10 +81,19 @@ def test_deletions_equal_brute_force(spark, as_if_large):
     assert_same_rows(cut.select("doc_id", "text", "n_removed_lines"), expected)
 
 
-def test_first_copies_short_repeats_and_odd_rows_stay(spark):
+def test_later_copies_of_a_single_short_line_go(spark):
+    texts = [f"Start {number}\nShare this page\nEnd {number}" for number in range(5)]
+    kept = [texts[0], *(f"Start {number}\nEnd {number}" for number in range(1, 5))]
+    texts += ["Hello.", "Hello.", "One\nrare", "rare\nTwo"]
+    kept += ["Hello.", "", "One\nrare", "Two"]
+    cut = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(cut.select("doc_id", "text"), enumerate(kept))
+
+
+def test_first_copies_and_odd_rows_stay(spark):
     passage, long_text = prose(1, 51), "\n".join(f"line {number}" for number in range(50_000))
     changed = {
-        2: (f"Intro\n{passage}\nThanks!", "Intro\nThanks!"),
+        2: (f"Intro\n{passage}\nThanks!", "Intro"),
         3: ("Menu\n\nHome\nOwn words", "Own words"),
         4: (f"{passage}\nMenu\nHome\nThanks!", ""),
         5: ("ha\nha\nha\nha", "ha"),
