@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import lower_ascii, spare_name
-from daybook.llm.url_models import ORDER, MarkovModel, learn_models, log_ratios
+from daybook.llm.url_models import ORDER, BroadcastModels, JoinedModels, learn_models
 from daybook.sources.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -38,23 +37,15 @@ class Rule(NamedTuple):
 class UrlClassifier(NamedTuple):
     """Both models, their smoothing, and the line from a score to the log-odds of rejection."""
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    models: BroadcastModels | JoinedModels
     smoothing: float = 1.0
     slope: float = 1.0
     intercept: float = 0.0
 
-    def score(self, spark: SparkSession, url: Column | str) -> Column:
-        """Positive where a URL is more like the rejected ones. A null is scored as empty."""
-        # As plain tuples, the models can be unpacked where this package is not installed.
-        models = spark.sparkContext.broadcast((tuple(self.accepted), tuple(self.rejected)))
-        smoothing = self.smoothing
-
-        @F.arrow_udf("double")
-        def url_log_ratio(urls: pa.Array) -> pa.Array:
-            return pa.array(log_ratios(urls, *map(MarkovModel._make, models.value), smoothing))
-
-        return url_log_ratio(url)
+    def with_score(self, rows: DataFrame, url: Column, name: str) -> DataFrame:
+        """Adds ``name``: positive where a URL is more like the rejected ones. Null is empty."""
+        scored = self.models.with_scores(rows, url, [self.smoothing], name)
+        return scored.withColumn(name, F.col(name)[0])
 
 
 def judge_urls(
@@ -76,7 +67,7 @@ def judge_urls(
         ruled = _with_rule(pages.select(url.alias("url")), F.col("url"), rules)
         classifier = learn_classifier(ruled.withColumn("rejected", F.col("rule.verdict") == BLOCK))
     score = spare_name(pages, "score")
-    scored = pages.withColumn(score, classifier.score(pages.sparkSession, url))
+    scored = classifier.with_score(pages, url, score)
     probability = 1 / (1 + F.exp(-classifier.slope * F.col(score) - classifier.intercept))
     guess = F.when(probability > block_above, BLOCK).otherwise(ALLOW)
     judged = {
@@ -96,18 +87,18 @@ def learn_classifier(labelled: DataFrame, order: int = ORDER) -> UrlClassifier:
     """
     is_held_out, rejected = F.pmod(F.xxhash64("url"), F.lit(5)) == 0, F.col("rejected")
     examples = stage(labelled.select("url", "rejected").dropna().distinct())
-    classifier = UrlClassifier(*learn_models(examples.rows.where(~is_held_out), order))
+    classifier = UrlClassifier(learn_models(examples.rows.where(~is_held_out), order))
     candidates = [classifier._replace(smoothing=smoothing) for smoothing in SMOOTHINGS]
-    scores = F.array(*(each.score(labelled.sparkSession, "url") for each in candidates))
+    held_out = examples.rows.where(is_held_out)
     histogram = (
-        examples.rows.where(is_held_out)
-        .select("rejected", F.posexplode(scores).alias("candidate", "score"))
+        classifier.models.with_scores(held_out, F.col("url"), SMOOTHINGS, "scores")
+        .select("rejected", F.posexplode("scores").alias("candidate", "score"))
         .groupBy("candidate", F.round("score", _SCORE_DIGITS))
         .agg(F.count_if(~rejected), F.count_if(rejected))
         .collect()
     )
     examples.discard()
-    if not len(classifier.accepted.grams) or not len(classifier.rejected.grams):
+    if not classifier.models.has_both_classes:
         return classifier._replace(slope=0.0)
     bins = np.array(sorted(histogram)).reshape(-1, 4)
     if not bins[:, 2:].any(axis=0).all():

@@ -1,10 +1,9 @@
 """Character language models of URLs: variable-order Markov chains with Witten-Bell smoothing.
 
 Every character of every labelled URL is counted after each of its contexts, from none up to
-``order`` characters. As in a probabilistic suffix tree (Ron, Singer and Tishby, 1996), a context
-has a distribution of its own if it precedes at least ``MIN_CONTEXT_SHARE`` of the characters;
-after a rarer one the next shorter decides. That bounds a model, whatever the size of the corpus,
-at 20,000 contexts per order times 50 symbols.
+``order`` characters, and every context is kept, so the models grow with the corpus. They are
+broadcast while they are measured to be small, and joined with the URLs beyond that. Both ways
+give the same scores.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,14 +12,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import chunks, offsets_of, utf8_values
+from daybook.llm.columns import with_findings
+from daybook.operators import joins
 from daybook.sources.scratch import stage
 
 ORDER = 5
-MIN_CONTEXT_SHARE = 5e-5
 
 # Letters of either case are one symbol. Symbol 1 is a URL's edge and 2 is any other byte.
 ALPHABET = b"abcdefghijklmnopqrstuvwxyz0123456789./-_?=&#%:+~"
@@ -29,6 +29,7 @@ _EDGE = b"\x01"
 _SYMBOL_OF_BYTE = bytes(ALPHABET.find(bytes([byte]).lower()) + 3 for byte in range(256))
 _BITS = 6
 _CHUNK_BYTES = 512 * 1024
+_CLASSES = ("accepted", "rejected")
 
 
 class MarkovModel(NamedTuple):
@@ -56,7 +57,106 @@ class MarkovModel(NamedTuple):
         return probability
 
 
-def learn_models(labelled: DataFrame, order: int = ORDER) -> tuple[MarkovModel, MarkovModel]:
+class BroadcastModels(NamedTuple):
+    """The models of both classes, small enough for every task to hold."""
+
+    accepted: MarkovModel
+    rejected: MarkovModel
+
+    @property
+    def has_both_classes(self) -> bool:
+        return all(len(model.grams) for model in self)
+
+    def with_scores(
+        self, rows: DataFrame, url: Column, smoothings: Sequence[float], name: str
+    ) -> DataFrame:
+        """Adds the array ``name``: the URL's :func:`log_ratios` under each smoothing."""
+        # As plain tuples, the models can be unpacked where this package is not installed.
+        models = rows.sparkSession.sparkContext.broadcast(tuple(map(tuple, self)))
+
+        def score(smoothing: float) -> Column:
+            @F.arrow_udf("double")
+            def url_log_ratio(urls: pa.Array) -> pa.Array:
+                return pa.array(log_ratios(urls, *map(MarkovModel._make, models.value), smoothing))
+
+            return url_log_ratio(url)
+
+        return rows.withColumn(name, F.array(*map(score, smoothings)))
+
+
+class JoinedModels(NamedTuple):
+    """The models as a scratch table of each ``gram``'s ``accepted`` and ``rejected`` count."""
+
+    order: int
+    counts: DataFrame
+    has_both_classes: bool
+
+    def with_scores(
+        self, rows: DataFrame, url: Column, smoothings: Sequence[float], name: str
+    ) -> DataFrame:
+        """As :meth:`BroadcastModels.with_scores`, but ``rows`` is read twice."""
+        order, text = self.order, F.coalesce(url, F.lit(""))
+        key = F.unhex(F.sha2(text, 256).substr(1, 32))
+
+        @F.arrow_udf("ARRAY<BIGINT>")
+        def url_windows(urls: pa.Array) -> pa.Array:
+            values = list(utf8_values(urls))
+            offsets = pa.array(offsets_of([len(value) + 1 for value in values]), pa.int32())
+            return pa.ListArray.from_arrays(offsets, symbol_windows(values, order))
+
+        def search() -> DataFrame:
+            urls = stage(rows.select(key.alias("doc"), text.alias("url")).distinct()).rows
+            windows = urls.select("doc", F.explode_outer(url_windows("url")).alias("gram"))
+            ratios = self._ratios(windows.groupBy("gram").count(), smoothings)
+            means = F.array(*(F.avg(F.col("ratios")[at]) for at in range(len(smoothings))))
+            rated = joins.lookup_join(windows, ratios, ["gram"], load="count", spread_by="doc")
+            return rated.groupBy("doc").agg(means.alias("scores"))
+
+        return with_findings(rows, key, search, lambda found: {name: found["scores"]})
+
+    def _ratios(self, windows: DataFrame, smoothings: Sequence[float]) -> DataFrame:
+        """Each window's ``gram`` and ``count``, with its log ``ratios`` under the smoothings.
+
+        Every distinct suffix meets its context and the suffix one symbol shorter. At most
+        ``SYMBOLS`` suffixes share either, so no key of these joins is hot.
+        """
+
+        def suffix(length: int) -> Column:
+            return F.col("gram").bitwiseAND((1 << _BITS * length) - 1)
+
+        def mixed(label: str, at: int) -> Column:
+            shorter, votes = F.col(f"p_{label}")[at], smoothings[at] * F.col(f"kinds_{label}")
+            own, seen = F.coalesce(label, F.lit(0)), F.col(f"seen_{label}")
+            return F.when(seen > 0, (own + votes * shorter) / (seen + votes)).otherwise(shorter)
+
+        lengths, each = range(1, self.order + 2), range(len(smoothings))
+        context = F.shiftright("gram", _BITS).alias("context")
+        contexts = self.counts.groupBy(context).agg(
+            *(F.sum(label).alias(f"seen_{label}") for label in _CLASSES),
+            *(F.count_if(F.col(label) > 0).alias(f"kinds_{label}") for label in _CLASSES),
+        )
+        by_depth = F.posexplode(F.array(*map(suffix, lengths))).alias("depth", "suffix")
+        suffixes = stage(
+            windows.select("count", by_depth)
+            .groupBy("depth", F.col("suffix").alias("gram"))
+            .agg(F.sum("count").alias("count"))
+            .join(self.counts.hint("merge"), "gram", "left")
+            .select("*", context)
+            .join(contexts.hint("merge"), "context", "left")
+        ).rows
+
+        uniform = {f"p_{label}": F.lit([1 / SYMBOLS for _ in each]) for label in _CLASSES}
+        refined = {f"p_{label}": F.array(*(mixed(label, at) for at in each)) for label in _CLASSES}
+        known = suffixes.where(F.col("depth") == 0).withColumns(uniform).withColumns(refined)
+        for depth in range(1, self.order + 1):
+            shorter = known.select(F.col("gram").alias("shorter"), *refined)
+            longer = suffixes.where(F.col("depth") == depth).withColumn("shorter", suffix(depth))
+            known = longer.join(shorter.hint("merge"), "shorter").withColumns(refined)
+        ratios = F.zip_with("p_rejected", "p_accepted", lambda bad, good: F.log(bad / good))
+        return known.select("gram", "count", ratios.alias("ratios"))
+
+
+def learn_models(labelled: DataFrame, order: int = ORDER) -> BroadcastModels | JoinedModels:
     """The models of the accepted and of the ``rejected`` among all rows' ``url``.
 
     A class without URLs gets a model in which all symbols are equally likely.
@@ -74,37 +174,30 @@ def learn_models(labelled: DataFrame, order: int = ORDER) -> tuple[MarkovModel,
                         columns = [pa.repeat(label, len(grams)), grams, counts]
                         yield pa.record_batch(columns, ["rejected", "gram", "n"])
 
+    is_rejected = F.col("rejected")
     counts = stage(
         labelled.select("rejected", "url")
         .mapInArrow(count_grams, "rejected BOOLEAN, gram BIGINT, n BIGINT")
-        .groupBy("rejected", "gram")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("context", F.shiftright("gram", _BITS)),
-        accepted_symbols=F.sum(F.when((F.col("context") == 0) & ~F.col("rejected"), F.col("n"))),
-        rejected_symbols=F.sum(F.when((F.col("context") == 0) & F.col("rejected"), F.col("n"))),
-    )
-    accepted_symbols, rejected_symbols = (
-        counts.measures[name] or 0 for name in ("accepted_symbols", "rejected_symbols")
-    )
-    symbols = F.when(F.col("rejected"), rejected_symbols).otherwise(accepted_symbols)
-    context = Window.partitionBy("rejected", "context")
-    table = (
-        counts.rows.withColumn("seen", F.sum("n").over(context))
-        .withColumn("kinds", F.count("*").over(context))
-        .where(F.col("seen") >= MIN_CONTEXT_SHARE * symbols)
-        .select("rejected", "gram", "n", "context", "seen", "kinds")
-        .toArrow()
-        .sort_by("gram")
+        .groupBy("gram")
+        .agg(
+            F.sum(F.when(~is_rejected, F.col("n")).otherwise(0)).alias("accepted"),
+            F.sum(F.when(is_rejected, F.col("n")).otherwise(0)).alias("rejected"),
+        ),
+        compress=False,
+        has_both_classes=(F.max("accepted") > 0) & (F.max("rejected") > 0),
     )
+    if counts.count > joins.BROADCAST_MAX_ROWS or counts.size() > joins.BROADCAST_MAX_BYTES:
+        return JoinedModels(order, counts.rows, bool(counts.measures["has_both_classes"]))
+    table = counts.rows.toArrow().sort_by("gram")
     counts.discard()
 
-    def model(rejected: bool) -> MarkovModel:
-        own = table.filter(pc.equal(table["rejected"], rejected))
-        grams, n, contexts, seen, kinds = (column.to_numpy() for column in own.columns[1:])
-        contexts, firsts = np.unique(contexts, return_index=True)
-        return MarkovModel(order, grams, n, contexts, seen[firsts], kinds[firsts])
+    def model(label: str) -> MarkovModel:
+        own = table.filter(pc.greater(table[label], 0))
+        grams, n = own["gram"].to_numpy(), own[label].to_numpy()
+        contexts, firsts, kinds = np.unique(grams >> _BITS, return_index=True, return_counts=True)
+        return MarkovModel(order, grams, n, contexts, np.add.reduceat(n, firsts), kinds)
 
-    return model(False), model(True)
+    return BroadcastModels(*map(model, _CLASSES))
 
 
 def log_ratios(

@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm import queries
 from daybook.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_classifier
-from daybook.llm.url_models import SYMBOLS, learn_models, log_ratios
+from daybook.llm.url_models import SYMBOLS, JoinedModels, learn_models, log_ratios
 from tests.llm.corpus import assert_clashes_survive, prose, with_clashes
 from tests.support import assert_same_rows, dicts, frame, table_rows
 
@@ -25,7 +26,7 @@ def made_up_urls(seed, count):
         yield f"https://{site}{prose(chance.random(), 1)}.example/{page}/{number}", rejected
 
 
-def plain_log_likelihood(url, training, order, min_share):
+def plain_log_likelihood(url, training, order):
     def steps(text):
         padded = "$" * order + text + "$"
         return [(padded[at - order : at], padded[at]) for at in range(order, len(padded))]
@@ -39,23 +40,46 @@ def plain_log_likelihood(url, training, order, min_share):
         probability = 1 / SYMBOLS
         for length in range(order + 1):
             seen = following[before[order - length :]]
-            if seen and seen.total() >= min_share * following[""].total():
+            if seen:
                 escapes = 2 * len(seen)
                 probability = (seen[symbol] + escapes * probability) / (seen.total() + escapes)
         total += math.log(probability)
     return total / (len(url) + 1)
 
 
-def test_scores_equal_a_plain_model(spark, monkeypatch):
-    monkeypatch.setattr("daybook.llm.url_models.MIN_CONTEXT_SHARE", 0.004)
+def test_scores_equal_a_plain_model(spark):
     training, urls = list(made_up_urls(0, 60)), ["", *(url for url, _ in made_up_urls(1, 8))]
     models = learn_models(frame(spark, training, LABELLED), order=3)
     by_class = [[url for url, rejected in training if rejected == label] for label in (False, True)]
-    likelihoods = [[plain_log_likelihood(url, own, 3, 0.004) for own in by_class] for url in urls]
+    likelihoods = [[plain_log_likelihood(url, own, 3) for own in by_class] for url in urls]
     expected = [rejected - accepted for accepted, rejected in likelihoods]
     assert log_ratios(pa.array(urls), *models, smoothing=2).tolist() == pytest.approx(expected)
 
 
+def test_a_rare_context_counts_however_large_the_corpus(spark):
+    rare = "https://zqxj.example/"
+    good, bad = ["https://news.example/"], ["https://casino.example/"] * 2_000 + [rare]
+    training = [(url, False) for url in good] + [(url, True) for url in bad]
+    models = learn_models(frame(spark, training, LABELLED), order=3)
+    expected = plain_log_likelihood(rare, bad, 3) - plain_log_likelihood(rare, good, 3)
+    assert log_ratios(pa.array([rare]), *models, smoothing=2).tolist() == pytest.approx([expected])
+
+
+def test_models_too_large_to_broadcast_give_the_same_scores(spark, request):
+    training = frame(spark, made_up_urls(0, 60), LABELLED)
+    urls = [None, "", "", "HTTP://É.example/" + "a" * 300, *(url for url, _ in made_up_urls(1, 8))]
+    small = learn_models(training)
+    request.getfixturevalue("as_if_large")
+    large = learn_models(training)
+    assert isinstance(large, JoinedModels) and large.has_both_classes
+    pages = with_clashes(frame(spark, enumerate(urls), "number INT, url STRING"))
+    scored = dicts(large.with_scores(pages, F.col("url"), [1, 8], "scores").orderBy("number"))
+    for at, smoothing in enumerate([1, 8]):
+        expected = log_ratios(pa.array(urls), *small, smoothing).tolist()
+        assert [row["scores"][at] for row in scored] == pytest.approx(expected, abs=1e-12)
+    assert_clashes_survive(scored)
+
+
 def test_new_urls_are_judged_rightly_and_the_probability_knows_its_noise(spark):
     chance = random.Random(0)
     even = [row for number, row in enumerate(made_up_urls(0, 12_000)) if number % 4 < 2]
