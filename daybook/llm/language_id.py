@@ -22,14 +22,20 @@ from daybook.llm.columns import with_fields
 UNDETERMINED = "und"
 LANGUAGE_GRAMS = 2_000
 DOCUMENT_GRAMS = 300
-# Text in a script that no profile knows scores 0, and random letters stay well below a half.
+# Text in a script that no profile knows scores 0. Only calibration parts languages of one script.
 MIN_SCORE = 0.2
+# Random letters and unrelated languages reach up to about half of a language's typical score.
+SHARE_OF_TYPICAL_SCORE = 0.6
+# A handful of texts does not show what is typical.
+MIN_CALIBRATION_ROWS = 10
 # Profiles are collected and broadcast, so their number is checked.
 MAX_LANGUAGES = 1_000
 
 _LANES = 16
 _CHUNK_LENGTH = 256 * 1024
 _CHARACTER_BITS = 21
+# A median keeps one count per distinct score, so rounding bounds its memory.
+_SCORE_DIGITS = 3
 _SPACE = ord(" ")
 
 # Each language's n-grams, the most frequent first.
@@ -78,20 +84,48 @@ def identify_language(
     return with_fields(docs, _prediction(docs, profiles, size, text_col))
 
 
+def calibrate_min_scores(
+    held_out: DataFrame, profiles: Profiles, text_col: str = "text", lang_col: str = "lang"
+) -> dict[str, float]:
+    """The score that a text needs per language, from labelled rows that taught no profile.
+
+    It is ``SHARE_OF_TYPICAL_SCORE`` of the median over the language's rightly recognised rows, and
+    at least ``MIN_SCORE``. So neither stray labels nor the size of the corpus move it, and a
+    language that scores low throughout is not lost. A language with fewer than
+    ``MIN_CALIBRATION_ROWS`` such rows is left out.
+    """
+    labelled = held_out.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
+    score = F.when(F.col("lang_pred") == F.col("lang"), F.round("score", _SCORE_DIGITS))
+    medians = (
+        identify_language(labelled.where(F.col("lang").isin(list(profiles))), profiles)
+        .groupBy("lang")
+        .agg(F.median(score).alias("median"), F.count(score).alias("rows"))
+        .where(F.col("rows") >= MIN_CALIBRATION_ROWS)
+        .select("lang", "median")
+        .collect()
+    )
+    return {lang: max(MIN_SCORE, SHARE_OF_TYPICAL_SCORE * median) for lang, median in medians}
+
+
 def keep_languages(
     docs: DataFrame,
     profiles: Profiles,
     languages: Sequence[str] | None = None,
-    min_score: float = MIN_SCORE,
+    min_score: float | Mapping[str, float] = MIN_SCORE,
     text_col: str = "text",
 ) -> DataFrame:
     """The unchanged rows whose text reaches ``min_score`` in one of the ``languages``.
 
     By default all languages of the profiles are wanted. ``und`` is always rejected.
+    ``min_score`` may be given per language, as by :func:`calibrate_min_scores`; a language that
+    it leaves out needs ``MIN_SCORE``.
     """
     wanted = sorted(set(profiles if languages is None else languages) - {UNDETERMINED})
     found = _prediction(docs, profiles, DOCUMENT_GRAMS, text_col)
-    return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
+    given = min_score if isinstance(min_score, Mapping) else dict.fromkeys(wanted, min_score)
+    scores = F.lit([float(given.get(lang, MIN_SCORE)) for lang in wanted])
+    needed = F.map_from_arrays(F.lit(wanted).cast("ARRAY<STRING>"), scores.cast("ARRAY<DOUBLE>"))
+    return docs.where(found["score"] >= F.try_element_at(needed, found["lang_pred"]))
 
 
 def _prediction(docs: DataFrame, profiles: Profiles, size: int, text_col: str) -> Column:
