@@ -5,7 +5,11 @@ its first or its last. That depends on the k-mer alone, so a passage has the sam
 it stands, and any ``k - s`` consecutive k-mers include one.
 
 A fingerprint is ``k:s:`` followed, in Base64, by each anchor's distance from the previous one
-and 32-bit hash. All functions here work row by row and shuffle nothing.
+and 32-bit hash. A text of under ``4 * k`` bytes has too few k-mers for one to outlast an edit, so
+after a ``;`` it gets another such level with ``k`` and ``s`` halved, and so on down to 2-mers. Two
+texts are compared at the finest level that both have.
+
+All functions here work row by row and shuffle nothing.
 """
 
 import base64
@@ -21,6 +25,8 @@ from daybook.llm.batches import eight_bytes_at, scramble, utf8_values
 
 _ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
 _PASSAGE_FIELDS = ("start", "other_start", "length", "anchors")
+# Half of a text of this many times k bytes is sure to hold a whole syncmer.
+_AMPLE_LENGTH = 4
 
 
 class Anchors(NamedTuple):
@@ -35,14 +41,15 @@ class Anchors(NamedTuple):
 def fingerprint(text: Column | str, k: int = 32, s: int = 8) -> Column:
     """The fingerprint of a whole text, with about ``2 / (k - s + 1)`` anchors per byte.
 
-    Null counts as empty. A text of under ``k`` bytes is its own single anchor.
+    Null counts as empty. A short text also has the anchors of shorter k-mers. At a level whose
+    k-mers it cannot fill, it is its own single anchor.
     """
     if not (1 <= s <= 8 and s < k <= 255):
         raise ValueError("s must be from 1 to 8, and k greater than s and at most 255")
 
     @F.arrow_udf("string")
     def syncmer_fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array((_write(data, k, s) for data in utf8_values(texts)), pa.string())
+        return pa.array((_write_levels(data, k, s) for data in utf8_values(texts)), pa.string())
 
     return syncmer_fingerprint(text)
 
@@ -76,9 +83,9 @@ def shared_passages(one: Column | str, other: Column | str) -> Column:
     return syncmer_passages(one, other)
 
 
-def read_anchors(written: bytes) -> Anchors:
-    """Unpacks a fingerprint."""
-    k, s, body = written.split(b":")
+def read_anchors(written: bytes, level: int = 0) -> Anchors:
+    """Unpacks one level of a fingerprint; by default the coarsest, which every text has."""
+    k, s, body = written.split(b";")[level].split(b":")
     anchors = np.frombuffer(base64.b64decode(body), _ANCHOR)
     return Anchors(int(k), int(s), anchors["gap"].cumsum(dtype=np.int64), anchors["hash"])
 
@@ -99,6 +106,14 @@ def _closed_syncmers(data: bytes, k: int, s: int) -> np.ndarray:
     return np.flatnonzero(smallest == np.minimum(order[: len(smallest)], order[width - 1 :]))
 
 
+def _write_levels(data: bytes, k: int, s: int) -> bytes:
+    levels = [_write(data, k, s)]
+    while k > 2 and len(data) < _AMPLE_LENGTH * k:
+        k, s = (k + 1) // 2, max(s // 2, 1)
+        levels.append(_write(data, k, s))
+    return b";".join(levels)
+
+
 def _write(data: bytes, k: int, s: int) -> bytes:
     if len(data) < k:
         anchors = np.array([(0, xxhash.xxh32_intdigest(data))], _ANCHOR)
@@ -118,10 +133,10 @@ def _write(data: bytes, k: int, s: int) -> bytes:
 
 def _compare(ones: pa.Array, others: pa.Array, measure, kind: pa.DataType) -> pa.Array:
     def measured(one: bytes, other: bytes):
-        if not one or not other:
+        if not one or not other or one.split(b":", 2)[:2] != other.split(b":", 2)[:2]:
             return None
-        a, b = read_anchors(one), read_anchors(other)
-        return measure(a, b) if (a.k, a.s) == (b.k, b.s) else None
+        finest = min(one.count(b";"), other.count(b";"))
+        return measure(read_anchors(one, finest), read_anchors(other, finest))
 
     return pa.array(list(map(measured, utf8_values(ones), utf8_values(others))), kind)
 

@@ -33,6 +33,20 @@ def test_likeness_follows_the_shared_part(spark):
     assert compared(spark, pairs, likeness) == pytest.approx([1, 2 / 3, 1, 0, 0], abs=0.04)
 
 
+def test_a_short_text_is_nearer_to_its_edit_than_to_another_text(spark):
+    pairs = [(prose(n, 60)[:n], prose(n + 500, 60).upper()[:n]) for n in range(1, 140)]
+    edits = [(a, a[: len(a) - len(a) // 3] + b[: len(a) // 3]) for a, b in pairs]
+    near, far = compared(spark, edits, likeness), compared(spark, pairs, likeness)
+    assert min(near) > max(far) == 0
+    assert np.median(near) == pytest.approx(2 / 3, abs=0.1)
+
+
+def test_short_texts_with_different_numbers_of_levels_are_compared(spark):
+    text = prose(1, 60)
+    pairs = [(text[: length - 1], text[:length]) for length in (16, 32, 64, 128)]
+    assert min(compared(spark, pairs, likeness)) > 0.8
+
+
 def test_a_moved_passage_is_located_in_both_texts(spark):
     passage = prose(1, 60)
     one, other = prose(2, 50) + passage + prose(3, 9), "¡" + prose(4, 200) + passage
