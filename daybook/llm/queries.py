@@ -97,16 +97,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards with equal row counts and mixtures of sources."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_corpus(spark, data_dir, "documents").select(
+    return assign_shards(read_corpus(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
-        "source",
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
-    )
-    return assign_shards(docs, SHARDS).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

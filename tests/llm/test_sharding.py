@@ -36,6 +36,17 @@ def test_every_shard_has_the_mixture(spark, sample_dir):
         assert all(abs(mixed[shard, source] - total / 8) < 2 for shard in range(8))
 
 
+def test_sizes_and_checksums_are_those_of_the_sharded_texts(spark, small_dir, monkeypatch):
+    def damaging(rows, shards):
+        # The damage is made up for the test.
+        return assign_shards(rows, shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", damaging)
+    rows = queries.document_shards(spark, small_dir).select("size", "text_crc32")
+    texts = [f"{doc['text']}!".encode() for doc in table_rows(small_dir, "documents")]
+    assert_same_rows(rows, [(len(text) + 1, zlib.crc32(text)) for text in texts])
+
+
 def test_tiny_sources_are_spread_and_only_the_seed_changes_the_order(spark):
     docs = frame(spark, [(n, "", "hot" if n % 2 else f"own {n}") for n in range(803)], SCHEMA)
     rows = dicts(assign_shards(docs, 4))
