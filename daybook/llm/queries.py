@@ -4,20 +4,32 @@ They apply one operator, with its defaults, to a whole table. Where its output i
 corpus, they report digests that are easy to compare between runs.
 """
 
+import zlib
+from itertools import pairwise
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import sentence_pieces
+from daybook.llm.batches import offsets_of
+from daybook.llm.clustering import assign_clusters, fit_clusters
 from daybook.llm.decontamination import mark_contamination
+from daybook.llm.filter_audit import Repeats, audit_filters
 from daybook.llm.html_extraction import extract_main_text, learn_labeller
 from daybook.llm.language_id import identify_language, learn_profiles
 from daybook.llm.line_dedup import remove_repeated_lines
+from daybook.llm.packing import pack_sequences
 from daybook.llm.sharding import assign_shards
 from daybook.llm.simhash import near_duplicate_groups
 from daybook.llm.tables import read_corpus
+from daybook.llm.token_ids import Vocabulary
 from daybook.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 SHARDS = 8
+EMBEDDING_DIMENSIONS = 64
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -26,6 +38,10 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+# DuckDB statements, over views named like the tables, that the tests compare the queries with.
+EMBEDDING_CLUSTERS_SQL = Path(__file__).with_name("embedding_clusters.sql").read_text("utf-8")
+FILTER_INTERACTIONS_SQL = Path(__file__).with_name("filter_interactions.sql").read_text("utf-8")
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the later copies of repeated runs of lines."""
@@ -109,6 +125,67 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces of up to 2,048 tokens, each with a checksum of its ids.
+
+    A piece is a whole sequence, so its ``offset`` there is 0 and nothing is padded.
+    """
+    docs, vocabulary = read_corpus(spark, data_dir, "documents", spread=True), Vocabulary(spark)
+    tokenized = docs.select("doc_id", vocabulary.ids("text").alias("ids"))
+    return pack_sequences(tokenized, vocabulary.size).select(
+        "doc_id",
+        "start",
+        "length",
+        _ids_crc32(F.col("ids")).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        F.lit(0).cast("long").alias("offset"),
+        "slot",
+        "batch",
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's cluster among sixteen, with the inertias and a centroid digest."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return assign_clusters(vectors, fit_clusters(vectors, EMBEDDING_DIMENSIONS)).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        _digest(F.col("centroid").cast("array<string>")).alias("centroid_sha256"),
+        "cluster_size",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what the :func:`quality_filters` remove in each of their 120 orders."""
+    docs = read_corpus(spark, data_dir, "documents", spread=True)
+    labels = read_corpus(spark, data_dir, "labels")
+    labelled = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    report = audit_filters(docs, quality_filters(), F.coalesce("lang", F.lit("")), labelled)
+    return report.select(*report.drop("filter").columns, "filter")
+
+
+def quality_filters() -> dict[str, Column | Repeats]:
+    """Five common reasons to drop a ``text``, a null one being empty.
+
+    A: under 200 words. B: under half of its words are distinct. C: over 3% of its characters are
+    capitals. D: it has a symbol of code or markup. E: a smaller id has the same text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("long")
+    return {
+        "A": F.size(words) < 200,
+        "B": 2 * F.size(F.array_distinct(words)).cast("long") < F.size(words),
+        "C": 100 * capitals > 3 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": Repeats(text),
+    }
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the fifth that no model learns from. A null id is."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 5 == 0
@@ -116,3 +193,15 @@ def is_held_out() -> Column:
 
 def _digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
+
+
+def _ids_crc32(ids: Column) -> Column:
+    """The checksum of some ids as little-endian 32-bit numbers."""
+
+    @F.arrow_udf("long")
+    def ids_crc32(lists: pa.Array) -> pa.Array:
+        data = memoryview(lists.flatten().to_numpy().astype("<u4"))
+        bounds = offsets_of(pc.list_value_length(lists).to_numpy()).tolist()
+        return pa.array([zlib.crc32(data[a:b]) for a, b in pairwise(bounds)], pa.int64())
+
+    return ids_crc32(ids)

@@ -10,6 +10,8 @@ SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
     "benchmark": "item_id BIGINT, text STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<DOUBLE>",
+    "labels": "doc_id BIGINT, quality INT, toxic INT",
 }
 
 

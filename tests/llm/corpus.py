@@ -1,10 +1,13 @@
 """Small made-up corpora with the rows that operators tend to stumble over."""
 
 import random
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from daybook.llm.tables import SCHEMAS
+from tests.support import assert_same_rows, frame
 
 DOCS = "doc_id BIGINT, text STRING"
 
@@ -54,3 +57,23 @@ def plan_of(rows):
 
 def assert_runs_no_python(rows):
     assert not any(node in plan_of(rows) for node in ("EvalPython", "InPandas", "InArrow"))
+
+
+def write_corpus(spark, folder, **tables):
+    for name, rows in tables.items():
+        frame(spark, rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def assert_matches_sql(result, statement, folder):
+    """Compares names, types and rows with those of a DuckDB statement over a corpus folder."""
+    with duckdb.connect() as database:
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
+        expected = database.sql(statement).to_arrow_table()
+    actual = result.toArrow()
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert expected.num_rows > 0
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
