@@ -3,10 +3,17 @@
 import logging
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from daybook.sources.stored_table import FILE_SIZES, FileSizes, StoredTable
+from daybook.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
+_STATUS = (
+    "table STRING, part INT, rows BIGINT, batches INT, files BIGINT, bytes BIGINT, is_tidy BOOLEAN"
+)
+
 
 class Compaction(NamedTuple):
     """What a full read of the table took before and after."""
@@ -18,18 +25,40 @@ class Compaction(NamedTuple):
 
 
 def compact_table(table: StoredTable, sizes: FileSizes = FILE_SIZES) -> Compaction:
-    """Rewrites each part of ``table``, such as a month of activities, as files of ``sizes``.
+    """Rewrites each untidy part of ``table``, such as a month of activities, as files of ``sizes``.
 
     The new files replace the old ones by one rename, so a stopped compaction changes nothing and
-    can be started again. A table without a change since its last compaction is left alone.
+    can be started again. Tidy parts are not even opened: their figures are in their manifests.
     """
-    before = _extent(table)
-    table.compact(min_batches=1, sizes=sizes)
-    report = Compaction(*before, *_extent(table))
-    _log.info("compacted %d rows in %d files to %d rows in %d files", *report)
+    before = table.manifests()
+    rewritten = table.compact(min_batches=1, sizes=sizes)
+    after = table.manifests()
+    report = Compaction(
+        rows_before=sum(rewritten.get(part, each.rows) for part, each in before.items()),
+        files_before=sum(each.files for each in before.values()),
+        rows_after=sum(each.rows for each in after.values()),
+        files_after=sum(each.files for each in after.values()),
+    )
+    _log.info("rewrote %d rows of the parts %s: %s", sum(rewritten.values()), [*rewritten], report)
     return report
 
 
-def _extent(table: StoredTable) -> tuple[int, int]:
-    rows = table.read()
-    return rows.count(), len(rows.inputFiles())
+def storage_status(warehouse: Warehouse, sizes: FileSizes = FILE_SIZES) -> DataFrame:
+    """A row per part of each stored table, from the manifests alone.
+
+    ``rows`` is null from a merge until the next compaction, which skips a part that ``is_tidy``.
+    """
+    parts = [
+        (
+            name,
+            part,
+            manifest.rows,
+            manifest.batches,
+            manifest.files,
+            sum(each.size for each in manifest.file_sets),
+            sizes.are_met_by(manifest),
+        )
+        for name, table in warehouse.tables().items()
+        for part, manifest in table.manifests().items()
+    ]
+    return warehouse.folder.spark.createDataFrame(parts, _STATUS)

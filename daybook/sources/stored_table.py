@@ -1,25 +1,31 @@
 """Parquet tables that change by whole batches, so that a stopped job leaves no trace.
 
 A batch is written to a hidden folder and renamed to ``batch=<number>`` once it is complete.
-Its rows are partitioned by the kind of change, and no stored file is ever rewritten. This
-needs one writer at a time and a file system that renames folders atomically.
+Its rows are partitioned by the kind of change and by part, and no stored file is ever changed.
+Each part has a manifest of its live files and a summary of its own, so an append, a merge or a
+compaction costs what the touched parts cost, however large the others are. All this needs one
+writer at a time and a file system that renames folders atomically.
 """
 
 import json
 import math
-import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.concurrency import run_together
 from daybook.sources.files import Folder
+from daybook.sources.manifests import FileSet, Manifest, Version
 
-_PARTITION = re.compile(r"/batch=(\d+)/change=(\w+)\Z")
 _NOTE, _SUMMARY = "_note.json", "_summary/rows"
+_LAYOUT = ("batch", "change", "part")
+
+Manifests = Mapping[int, Manifest]
 
 
 def by_month(column: str) -> str:
@@ -46,29 +52,55 @@ class FileSizes:
         if not 0 < 2 * self.target_rows <= self.max_rows:
             raise ValueError("files vary in size, so max_rows must be at least twice target_rows")
 
+    def files_for(self, rows: int) -> int:
+        """The most files that so many rows should take."""
+        return math.ceil(rows / self.target_rows)
+
+    def are_met_by(self, manifest: Manifest) -> bool:
+        """Whether a part is already as a compaction would leave it."""
+        if manifest.has_merges or manifest.files > self.files_for(manifest.rows):
+            return False
+        return all(each.most_rows_in_a_file <= self.max_rows for each in manifest.file_sets)
+
 
 FILE_SIZES = FileSizes()
 
 
+@dataclass(frozen=True)
+class Summary:
+    """Per value of the columns ``by``, an aggregate of each column in ``combine``.
+
+    An aggregate must also accept its own results, as a maximum or a sum does.
+    """
+
+    by: Sequence[str]
+    combine: Mapping[str, Callable[[str], Column]]
+
+    def of(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """Summarises rows, or summaries of rows."""
+        combined = (aggregate(name).alias(name) for name, aggregate in self.combine.items())
+        return rows.groupBy(*also_by, *self.by).agg(*combined)
+
+
 @dataclass
 class StoredTable:
     """A table in ``folder``, created by its first write. ``key`` is needed only to merge.
 
     ``part`` is an SQL expression with few integer values by which batches are partitioned, so
     that a job reads only the parts that it touches. A key must never move to another part.
+    Without it, all rows are in part 0.
 
-    ``summarize`` aggregates rows into some of their own columns, and must also accept its own
-    results. Its result for the whole table is committed inside every batch.
+    With ``summarize``, every batch commits a new summary of each part that it touches.
 
-    Writing a batch number that is taken raises ``FileExistsError``. With ``skip_repeats`` it
-    counts as the same batch offered again, and changes nothing.
+    Batch numbers must rise, and one that is taken raises ``FileExistsError``. With
+    ``skip_repeats`` it counts as the same batch offered again, and changes nothing.
     """
 
     folder: Folder
     schema: str
     key: Sequence[str] = ()
     part: str | None = None
-    summarize: Callable[[DataFrame], DataFrame] | None = None
+    summarize: Summary | None = None
     skip_repeats: bool = False
 
     def has_batch(self, number: int) -> bool:
@@ -81,46 +113,49 @@ class StoredTable:
         A job takes it before it reads the table. Should another run take that number first, its
         write then fails instead of adding rows that rest on an outdated view.
         """
-        numbers = (int(path.rpartition("=")[2]) for path in self.folder.glob("batch=*"))
-        return max(numbers, default=-1) + 1
+        return max(self._batch_numbers(), default=-1) + 1
+
+    def manifests(self) -> dict[int, Manifest]:
+        """What each part consists of now. No row is read."""
+        return self._version().manifests()
 
     def read(self, near: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The rows as they are now, or were ``before`` a batch; later writes don't change them.
 
         With ``near``, only the parts are read to which those rows would belong.
         """
-        partitions = self._live_partitions(before)
-        log = self._scan(partitions)
-        if near is not None and self.part and partitions:
-            touched = [part for (part,) in near.selectExpr(self.part).distinct().collect()]
-            log = log.where(F.col("part").isin(touched))
-        rows = log.where(F.col("change") != "delete")
-        if any(change in ("update", "delete") for _, change in partitions):
-            changes = log.where(F.col("change").isin("update", "delete"))
-            rows = self._unchanged(rows, changes, F.col("stored.batch") < F.col("changes.batch"))
-        return rows.drop("batch", "change", "part")
+        version, parts = self._version(before), None
+        if near is not None and self.part and not version.is_empty():
+            parts = [part for (part,) in near.select(self._part()).distinct().collect()]
+        return self._live_rows(version.manifests(parts)).drop(*_LAYOUT)
 
     def read_batch(self, *numbers: int) -> DataFrame:
         """The rows that one or more appends added."""
-        stored = [(number, "insert") for number in numbers if self.has_batch(number)]
-        return self._scan(stored).drop("batch", "change", "part")
+        stored = [f"batch={number}/change=insert" for number in numbers if self.has_batch(number)]
+        return self._scan(stored).drop(*_LAYOUT)
 
     def summary(self) -> DataFrame:
         """What ``summarize`` gives for all rows, without reading any of them."""
-        empty, number = self.summarize(self._scan([])), self.next_batch() - 1
-        if number < 0:
-            return empty
-        path = f"{self.folder.path}/batch={number}/{_SUMMARY}"
-        return self.folder.spark.read.schema(empty.schema).parquet(path)
+        return self.summarize.of(self._part_summaries(self.manifests()))
 
     def note(self) -> dict:
         """The note that was committed with the latest batch; empty if there is none."""
         latest = self.folder / f"batch={self.next_batch() - 1}"
         return json.loads(latest.read_text(_NOTE)) if (latest / _NOTE).exists() else {}
 
+    def superseded(self) -> list[str]:
+        """The folders of rows that compactions have replaced, for their owner to expire.
+
+        Only :meth:`read_batch`, reads of the past and reads that are under way still use them.
+        """
+        stored = self.folder.glob("batch=*/change=*/part=*")
+        # The manifests are read second, so a commit in between cannot pass for a replaced one.
+        live = {each.path for manifest in self.manifests().values() for each in manifest.file_sets}
+        return [path for path in stored if "/".join(path.split("/")[-3:]) not in live]
+
     def append(self, rows: DataFrame, batch: int | None = None, note: dict | None = None) -> Batch:
         """Adds ``rows`` and leaves the stored ones as they are."""
-        return self._commit(self._conform(rows), "insert", batch, note)
+        return self._commit(self._conform(rows), batch, note)
 
     def merge(
         self,
@@ -133,14 +168,13 @@ class StoredTable:
 
         Besides the key, ``deleted`` needs the columns that ``part`` is made from.
         """
-        rows = self._conform(rows)
-        if not self._live_partitions():
-            return self._commit(rows, "insert", batch, note)
-        changes = rows.withColumn("change", F.lit("update"))
+        if not self.next_batch():
+            return self.append(rows, batch, note)
+        changes = self._conform(rows).withColumn("change", F.lit("update"))
         if deleted is not None:
-            removals = deleted.select(*self.key, *self._part(), F.lit("delete").alias("change"))
+            removals = deleted.select(*self.key, self._part(), F.lit("delete").alias("change"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        return self._commit(changes, None, batch, note)
+        return self._commit(changes, batch, note)
 
     def accumulate(
         self, partial: DataFrame, combine: Mapping[str, Callable[[str], Column]], batch: int
@@ -152,107 +186,193 @@ class StoredTable:
         both = partial.withColumn("touched", F.lit(True)).unionByName(
             self.read(near=partial), allowMissingColumns=True
         )
-        combined = (aggregate(name).alias(name) for name, aggregate in combine.items())
-        totals = both.groupBy(*self.key).agg(F.bool_or("touched").alias("touched"), *combined)
+        totals = Summary(self.key, {"touched": F.bool_or, **combine}).of(both)
         return self.merge(totals.where("touched"), batch=batch)
 
-    def compact(self, min_batches: int = 2, sizes: FileSizes = FILE_SIZES) -> bool:
-        """Adds a snapshot to the latest batch, if reads now take ``min_batches`` or more.
+    def compact(self, min_batches: int = 2, sizes: FileSizes = FILE_SIZES) -> dict[int, int]:
+        """Rewrites the untidy parts whose reads take ``min_batches`` or more; returns their rows.
 
-        Reads then skip everything older, and those older batches can be expired.
+        Their new files become a snapshot inside the latest batch. No other part is opened.
         """
         number = self.next_batch() - 1
-        live = self._live_partitions(number + 1)
-        is_compact = all(change == "snapshot" for _, change in live)
-        if is_compact or len({batch for batch, _ in live}) < min_batches:
-            return False
-        pending = self._pending()
-        self._write_sized(self._conform(self.read(before=number + 1)), pending, sizes)
-        self.publish(pending, number, as_snapshot=True)
-        return True
-
-    def publish(self, written: Folder, number: int, as_snapshot: bool = False) -> None:
-        """Makes a completely written batch, or the snapshot after one, part of the table."""
+        version = self._version(number + 1)
+        due = {
+            part: manifest
+            for part, manifest in version.manifests().items()
+            if manifest.batches >= min_batches and not sizes.are_met_by(manifest)
+        }
+        if not due:
+            return {}
+        rows = self._live_rows(due).drop("batch", "change")
+        counts, pending = dict(rows.groupBy("part").count().collect()), self._pending()
+        self._write_sized(rows, counts, pending, sizes)
+
+        change = _snapshot_name(self._snapshot_count(number) + 1)
+        written = self._written(pending).withColumn("change", F.lit(change))
+        new = _file_sets(written, number)
+        changed = {part: Manifest(new[part], old.summary_batch) for part, old in due.items()}
+        if any(manifest.rows != counts.get(part, 0) for part, manifest in changed.items()):
+            raise RuntimeError(f"the files in {pending.path} do not hold the rows that were read")
+        version.write_successor(pending, f"batch={number}/change={change}", changed)
+        self.publish(pending, number, snapshot=change)
+        return {part: manifest.rows for part, manifest in changed.items()}
+
+    def publish(self, written: Folder, number: int, snapshot: str | None = None) -> None:
+        """Makes a completely written batch, or a snapshot after one, part of the table."""
         batch = self.folder / f"batch={number}"
-        written.move_to(batch / "change=snapshot" if as_snapshot else batch)
-
-    def _commit(
-        self, rows: DataFrame, change: str | None, batch: int | None, note: dict | None
-    ) -> Batch:
-        if batch is None:
-            batch = self.next_batch()
-        elif self.skip_repeats and self.has_batch(batch):
-            return Batch(batch, 0)
-        pending = self._pending()
-        files = pending / f"change={change}" if change else pending
-        row_count = self._write(rows, files)
-        if self.summarize:
-            written = self.folder.spark.read.schema(rows.schema).parquet(files.path)
-            self._summary_after(written).write.parquet((pending / _SUMMARY).path)
+        written.move_to(batch / f"change={snapshot}" if snapshot else batch)
+
+    def _commit(self, rows: DataFrame, batch: int | None, note: dict | None) -> Batch:
+        """Stores rows that name their ``change``, or else are insertions."""
+        expected = self.next_batch()
+        number = expected if batch is None else batch
+        if number < expected:
+            if not self.has_batch(number):
+                raise ValueError(f"batch {number} comes after one with a higher number")
+            if not self.skip_repeats:
+                raise FileExistsError(f"{self.folder.path}/batch={number} already exists")
+            return Batch(number, 0)
+
+        version, pending = self._version(number), self._pending()
+        self._write(rows, pending)
+        parts = {int(path.rpartition("=")[2]) for path in pending.glob("change=*/part=*")}
+        old, new = version.manifests(parts), {}
+        if parts:
+            written, is_merge = self._written(pending), "change" in rows.columns
+            new, _ = run_together(
+                self.folder.spark,
+                lambda: _file_sets(written, number),
+                lambda: self._write_summaries(old, written, is_merge, pending, number),
+            )
+        changed = {
+            part: Manifest((old[part].file_sets if part in old else ()) + added, number)
+            for part, added in new.items()
+        }
+        version.write_successor(pending, f"batch={number}", changed)
         if note:
             pending.write_text(_NOTE, json.dumps(note))
-        self.publish(pending, batch)
-        return Batch(batch, row_count)
-
-    def _write(self, rows: DataFrame, target: Folder) -> int:
-        partitioning = [name for name in ("change", "part") if name in rows.columns]
+        self.publish(pending, number)
+        return Batch(number, sum(each.rows for added in new.values() for each in added))
+
+    def _write(self, rows: DataFrame, target: Folder) -> None:
+        partitioning = ["change", "part"]
+        if "change" not in rows.columns:
+            target, partitioning = target / "change=insert", ["part"]
+            if not self.part:
+                target, partitioning, rows = target / "part=0", [], rows.drop("part")
         if self.part:
             # A small part gets one file, and a large one is still split over many tasks.
             rows = rows.hint("rebalance", *partitioning)
-        observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write
+        writer = rows.write.option("maxRecordsPerFile", FILE_SIZES.max_rows)
         writer.partitionBy(partitioning).parquet(target.path)
-        return observation.get["rows"]
 
-    def _write_sized(self, rows: DataFrame, target: Folder, sizes: FileSizes) -> None:
+    def _write_sized(
+        self, rows: DataFrame, counts: Mapping[int, int], target: Folder, sizes: FileSizes
+    ) -> None:
         """Deals each part's rows to as many tasks as it is to have files."""
-        part = F.col("part") if self.part else F.lit(0)
-        counts = rows.select(part.alias("part")).groupBy("part").count().collect()
-        files = {value: math.ceil(count / sizes.target_rows) for value, count in counts} or {0: 1}
-        files_of_part = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[part]
-        lane = F.pmod(F.xxhash64(*(self.key or rows.columns)), files_of_part)
-        partitioning = ["part"] if self.part else []
-        dealt = rows.repartition(sum(files.values()), part, lane)
-        if self.key:
-            dealt = dealt.sortWithinPartitions(*partitioning, *self.key)
-        writer = dealt.write.option("maxRecordsPerFile", sizes.max_rows)
-        writer.partitionBy(partitioning).parquet(target.path)
-
-    def _summary_after(self, written: DataFrame) -> DataFrame:
-        """An append adds to the last summary. A merge may take back, so it needs all rows."""
-        if "change" in written.columns:
-            kept, new = self._unchanged(self.read(), written), written.where("change != 'delete'")
+        files = {part: sizes.files_for(count) for part, count in counts.items()} or {0: 1}
+        files_by_part = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
+        lane = F.pmod(F.xxhash64(*(self.key or rows.columns)), files_by_part[F.col("part")])
+        dealt = rows.repartition(sum(files.values()), "part", lane)
+        writer = dealt.sortWithinPartitions("part", *self.key).write
+        writer.option("maxRecordsPerFile", sizes.max_rows).partitionBy("part").parquet(target.path)
+
+    def _write_summaries(
+        self, old: Manifests, written: DataFrame, is_merge: bool, pending: Folder, number: int
+    ) -> None:
+        """An append adds to its parts' summaries. A merge may take back, so it reads their rows."""
+        if not self.summarize:
+            return
+        if is_merge:
+            kept = self._unchanged(self._live_rows(old), written)
         else:
-            kept, new = self.summary(), written
-        return self.summarize(kept.unionByName(new.select(*kept.columns)))
-
-    def _pending(self) -> Folder:
-        return self.folder / f"_pending/{uuid.uuid4().hex}"
+            kept = self._part_summaries(old)
+        columns = ["part", *self.summarize.by, *self.summarize.combine]
+        rows = kept.select(columns).union(written.where("change != 'delete'").select(columns))
+        summaries = self.summarize.of(rows, "part").withColumn("batch", F.lit(number).cast("long"))
+        summaries.write.parquet((pending / _SUMMARY).path)
+
+    def _part_summaries(self, manifests: Manifests) -> DataFrame:
+        parts_of = defaultdict(list)
+        for part, manifest in manifests.items():
+            parts_of[manifest.summary_batch].append(str(part))
+        if not parts_of:
+            return self._scan([])
+        paths = (f"{self.folder.path}/batch={number}/{_SUMMARY}" for number in parts_of)
+        live = (f"batch = {n} AND part IN ({', '.join(parts)})" for n, parts in parts_of.items())
+        return self._reader().parquet(*paths).where(" OR ".join(live))
+
+    def _live_rows(self, manifests: Manifests) -> DataFrame:
+        """Only the parts with a merge since their last compaction pass through a join."""
+        plain, merged = [], []
+        for manifest in manifests.values():
+            (merged if manifest.has_merges else plain).extend(manifest.file_sets)
+        rows = self._scan(each.path for each in plain)
+        if not merged:
+            return rows
+        stored = self._scan(each.path for each in merged if each.change != "delete")
+        changes = self._scan(each.path for each in merged if each.replaces_rows)
+        is_later = F.col("stored.batch") < F.col("changes.batch")
+        return rows.union(self._unchanged(stored, changes, is_later))
 
     def _unchanged(self, stored: DataFrame, changes: DataFrame, *also: Column) -> DataFrame:
         same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in self.key]
         return stored.alias("stored").join(changes.alias("changes"), [*same, *also], "left_anti")
 
-    def _part(self) -> list[Column]:
-        return [F.expr(self.part).alias("part")] if self.part else []
+    def _version(self, before: int | None = None) -> Version:
+        numbers = [number for number in self._batch_numbers() if before is None or number < before]
+        if not numbers:
+            return Version(self.folder, None)
+        place = f"batch={max(numbers)}"
+        if snapshots := self._snapshot_count(max(numbers)):
+            place += f"/change={_snapshot_name(snapshots)}"
+        return Version(self.folder, place)
+
+    def _batch_numbers(self) -> list[int]:
+        return [int(path.rpartition("=")[2]) for path in self.folder.glob("batch=*")]
+
+    def _snapshot_count(self, number: int) -> int:
+        return len(self.folder.glob(f"batch={number}/change=snapshot*"))
+
+    def _pending(self) -> Folder:
+        return self.folder / f"_pending/{uuid.uuid4().hex}"
+
+    def _part(self) -> Column:
+        return F.expr(f"coalesce(int({self.part or 0}), 0)").alias("part")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Casts to the declared schema; a declared column that ``rows`` lacks is null."""
-        return rows.to(StructType.fromDDL(self.schema)).select("*", *self._part())
-
-    def _live_partitions(self, before: int | None = None) -> list[tuple[int, str]]:
-        found = (_PARTITION.search(path) for path in self.folder.glob("batch=*/change=*"))
-        partitions = [(int(match[1]), match[2]) for match in found]
-        partitions = [each for each in partitions if before is None or each[0] < before]
-        snapshot = max((each for each in partitions if each[1] == "snapshot"), default=None)
-        if snapshot is None:
-            return partitions
-        return [snapshot, *(each for each in partitions if each[0] > snapshot[0])]
-
-    def _scan(self, partitions: list[tuple[int, str]]) -> DataFrame:
-        spark, root = self.folder.spark, self.folder.path
-        schema = f"{self.schema}, batch BIGINT, change STRING" + (", part INT" if self.part else "")
-        if not partitions:
-            return spark.createDataFrame([], schema).limit(0)
-        paths = [f"{root}/batch={number}/change={change}" for number, change in partitions]
-        return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        return rows.to(StructType.fromDDL(self.schema)).select("*", self._part())
+
+    def _reader(self) -> DataFrameReader:
+        layout = "batch BIGINT, change STRING, part INT"
+        return self.folder.spark.read.schema(f"{self.schema}, {layout}")
+
+    def _written(self, pending: Folder) -> DataFrame:
+        return self._reader().parquet(pending.path)
+
+    def _scan(self, places: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder.path}/{place}" for place in places]
+        if not paths:
+            return self._reader().parquet().limit(0)
+        return self._reader().option("basePath", self.folder.path).parquet(*paths)
+
+
+def _snapshot_name(ordinal: int) -> str:
+    """Several compactions may follow one batch."""
+    return "snapshot" if ordinal == 1 else f"snapshot{ordinal}"
+
+
+def _file_sets(written: DataFrame, batch: int) -> defaultdict[int, tuple[FileSet, ...]]:
+    """Measures new files, by part, from their footers alone."""
+    position = F.col("_metadata.row_index")
+    measured = written.groupBy("change", "part").agg(
+        F.count("*"),
+        F.count_if(position == 0),
+        F.sum(F.when(position == 0, F.col("_metadata.file_size"))),
+        F.max(position) + 1,
+    )
+    found = defaultdict(tuple)
+    for row in sorted(measured.collect()):
+        found[row.part] += (FileSet(batch, *row),)
+    return found

@@ -22,7 +22,7 @@ from daybook.sources.editions import Editions
 from daybook.sources.files import Folder
 from daybook.sources.scratch import scratch_folder, scratch_scope, stage
 from daybook.sources.sqlite_stores import read_sqlite_stores
-from daybook.sources.stored_table import StoredTable
+from daybook.sources.stored_table import StoredTable, Summary
 from tests.support import (
     activities,
     activity,
@@ -34,19 +34,16 @@ from tests.support import (
 )
 
 PAIRS = "k BIGINT, v STRING"
+LARGEST_KEY = Summary([], {"k": F.max})
 
 
 def pairs(spark, mapping):
     return frame(spark, mapping.items(), PAIRS)
 
 
-def largest_key(rows):
-    return rows.agg(F.max("k").alias("k"))
-
-
 @pytest.mark.parametrize(("compact_after", "part"), [(2, "int(k % 2)"), (100, None)])
 def test_merges_replace_delete_and_revive_keys(spark, tmp_path, compact_after, part):
-    table = StoredTable(Folder(spark, tmp_path / "t"), PAIRS, ["k"], part, largest_key)
+    table = StoredTable(Folder(spark, tmp_path / "t"), PAIRS, ["k"], part, LARGEST_KEY)
     assert tuples(table.read()) == []
     expected = {}
     steps = [({1: "a", 2: "b"}, []), ({2: "c"}, [1]), ({}, []), ({1: "d"}, []), ({}, [1, 2])]
