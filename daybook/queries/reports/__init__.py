@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import activities, agencies, calendar, capacity, headline, occupancy
 from daybook.operators import quality, timeline
-from daybook.plans import dashboard, reports
+from daybook.plans import cleaning, dashboard, reports
 from daybook.queries import TODAY
 from daybook.sources.csv_reports import read_report
 from daybook.sources.editions import Editions
@@ -164,6 +164,11 @@ def activity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.activity_audit(_activities(spark, data_dir), _calendar(spark, data_dir))
 
 
+def clean_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activities as republished: places respelled, repeats merged, nights cut at midnight."""
+    return cleaning.clean_activities(_activities(spark, data_dir), _editions(spark)).activities
+
+
 def reconcile_reports(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The totals of the reports side by side, and whether they agree."""
     return quality.reconcile_reports(_time_reports(spark, data_dir, today))
