@@ -4,6 +4,7 @@ The calendar has one row per date and does not grow with the activities, so it i
 """
 
 from datetime import date
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,20 +16,30 @@ from daybook.schemas import CALENDAR_COLUMNS
 # The days of a thousand years.
 MAX_CALENDAR_ROWS = 366_000
 
+# The frames known to be within that limit, so that a job counts its calendar only once.
+_checked: WeakSet[DataFrame] = WeakSet()
+
 
 def broadcast_calendar(calendar: DataFrame) -> DataFrame:
     """Counts a calendar, from whatever source, and marks it for broadcast.
 
     A longer one is refused: shuffling by date or month would crowd all facts onto a few keys.
     """
-    if calendar.count() > MAX_CALENDAR_ROWS:
+    return drawn_from(calendar, F.broadcast(calendar))
+
+
+def drawn_from(calendar: DataFrame, rows: DataFrame) -> DataFrame:
+    """Checks ``calendar`` on behalf of ``rows`` that only select from it or aggregate it."""
+    if calendar not in _checked and calendar.count() > MAX_CALENDAR_ROWS:
         raise ValueError(f"a calendar has a row per date, and at most {MAX_CALENDAR_ROWS} of them")
-    return F.broadcast(calendar)
+    _checked.update((calendar, rows))
+    return rows
 
 
 def up_to(calendar: DataFrame, today: date) -> DataFrame:
     """The calendar through ``today``."""
-    return calendar.where(F.col("cal_date") <= today).select(*CALENDAR_COLUMNS)
+    elapsed = calendar.where(F.col("cal_date") <= today)
+    return drawn_from(calendar, elapsed.select(*CALENDAR_COLUMNS))
 
 
 def business_day_flag() -> Column:
@@ -39,7 +50,7 @@ def business_day_flag() -> Column:
 def with_calendar(timed: DataFrame, calendar: DataFrame, how: str = "left") -> DataFrame:
     """Adds the calendar row of each ``activity_date``; ``inner`` drops dates without one."""
     same_day = F.col("activity_date") == F.col("cal_date")
-    return timed.join(broadcast_calendar(calendar.select(*CALENDAR_COLUMNS)), same_day, how)
+    return timed.join(broadcast_calendar(calendar).select(*CALENDAR_COLUMNS), same_day, how)
 
 
 def activities_with_calendar(activities: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """The shapes of plan that the reports depend on at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from daybook import schemas
 from daybook.operators.activities import daily_totals
 from daybook.operators.timeline import calendar_days
+from daybook.plans.reports import time_reports
 from daybook.queries import TODAY
 from daybook.queries.catalog import all_queries
 from daybook.session import changed_settings
@@ -76,6 +78,14 @@ def test_a_table_too_long_for_a_calendar_is_never_broadcast(spark, small_dir, mo
         QUERIES["monthly_vs_capacity"](spark, small_dir)
 
 
+def test_all_reports_together_count_the_calendar_once(spark, small_dir):
+    stored, calendar = (read_table(spark, small_dir, n) for n in ("activities", "work_calendar"))
+    frame_type = type(calendar)
+    with mock.patch.object(frame_type, "count", autospec=True, side_effect=frame_type.count) as spy:
+        time_reports(stored, calendar, TODAY)
+    spy.assert_called_once_with(calendar)
+
+
 def test_running_totals_read_no_text_and_push_today_into_the_calendar(spark, small_dir, capsys):
     plan = plan_of(spark, "cumulative_hours", small_dir, capsys)
     assert plan.count("activities.parquet") == 1
