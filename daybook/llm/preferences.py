@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import RANGES, spare_name
-from daybook.operators.joins import Lookup, lookup_join
-from daybook.operators.numbering import number_rows
-from daybook.sources.scratch import stage
 
 UNKNOWN_ROLE = "unknown"
-TURNS_PER_PART = 1_000
+
+# Appending to an array copies it, so a mask grows by this many turns at a time.
+_TURNS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -43,8 +42,19 @@ class ChatTemplate:
             mask = F.when(turn["role"].isin(*self.trained_roles), more).otherwise(state["mask"])
             return F.struct(stop.alias("at"), mask.alias("mask"))
 
-        empty = F.struct(F.lit(0).alias("at"), F.array().cast(RANGES).alias("mask"))
-        return F.aggregate(turns, empty, advance)["mask"]
+        def empty(at: Column) -> Column:
+            return F.struct(at.alias("at"), F.array().cast(RANGES).alias("mask"))
+
+        def advance_many(state: Column, first: Column) -> Column:
+            return F.aggregate(
+                F.slice(turns, first, _TURNS_AT_ONCE),
+                empty(state["at"]),
+                advance,
+                lambda added: added.withField("mask", F.concat(state["mask"], added["mask"])),
+            )
+
+        firsts = F.sequence(F.lit(1), F.size(turns) + 1, F.lit(_TURNS_AT_ONCE))
+        return F.aggregate(firsts, empty(F.lit(0)), advance_many)["mask"]
 
     def _head(self, turn: Column) -> Column:
         return F.concat(F.lit(self.before_role), turn["role"], F.lit(self.after_role))
@@ -67,46 +77,14 @@ def format_preferences(
     Adds ``prompt_turns``, ``prompt``, ``chosen_text``, ``chosen_mask``, ``rejected_text``,
     ``rejected_mask`` and ``is_trainable``, which is false unless both masks have a range. So it is
     false for equal conversations and where one only continues the other. A null list or text is
-    empty and a null role is ``unknown``.
-    """
-    return _format(pairs, template, F.col(chosen_col), F.col(rejected_col), F.lit(True))
-
-
-def format_preference_turns(
-    turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """As :func:`format_preferences`, from one row per turn, giving rows by ``pair_id``.
-
-    The input has ``pair_id``, ``is_chosen``, ``turn``, ``role`` and ``text``. Turns go by number,
-    role and text, nulls first, and a repeated row counts once. Null is a pair id like any other,
-    and a turn with a null ``is_chosen`` belongs to both sides.
-
-    A conversation of more than ``turns_per_part`` turns is never gathered in one place. Its pair
-    gets several rows, whose prompts, and whose completions, join in the order of ``part``. Masks
-    count from the start of their own part. Every other pair has the one part 0.
+    empty and a null role is ``unknown``. Every row stays one row, however many turns it has and
+    however long they are, and an empty table stays empty.
     """
-    sides = F.when(F.isnull("is_chosen"), F.lit([True, False])).otherwise(F.array("is_chosen"))
-    turns = turns.select("pair_id", F.explode(sides).alias("is_chosen"), "turn", "role", "text")
-    sizes = turns.groupBy("pair_id").count().where(F.col("count") > turns_per_part)
-    long_pairs = Lookup(sizes, ["pair_id"], "count")
-    turns = turns.withColumn("lane", F.xxhash64("turn", "text"))
-
-    short = long_pairs.join(turns, "lane", "anti").withColumn("part", F.lit(0).cast("long"))
-    parts = _gather(short).withColumn("in_prompt", F.lit(True))
-    if long_pairs.count:
-        parts = parts.unionByName(_cut(long_pairs.join(turns, "lane", "semi"), turns_per_part))
-    formatted = _format(parts, template, F.col("chosen"), F.col("rejected"), F.col("in_prompt"))
-    return formatted.drop("chosen", "rejected", "in_prompt")
-
-
-def _format(
-    pairs: DataFrame, template: ChatTemplate, chosen: Column, rejected: Column, in_prompt: Column
-) -> DataFrame:
     sides = {side: spare_name(pairs, side) for side in ("chosen", "rejected")}
-    pairs = pairs.withColumns(dict(zip(sides.values(), (_filled(chosen), _filled(rejected)))))
+    filled = _filled(F.col(chosen_col)), _filled(F.col(rejected_col))
+    pairs = pairs.withColumns(dict(zip(sides.values(), filled)))
     agreements = F.array_append(F.zip_with(*sides.values(), lambda a, b: a.eqNullSafe(b)), False)
-    shared = F.when(in_prompt, F.array_position(agreements, False) - 1).otherwise(0).cast("int")
-    pairs = pairs.withColumn("prompt_turns", shared)
+    pairs = pairs.withColumn("prompt_turns", (F.array_position(agreements, False) - 1).cast("int"))
 
     rendered = {"prompt": template.render(F.slice(sides["chosen"], 1, "prompt_turns"))}
     for side, turns in sides.items():
@@ -116,36 +94,28 @@ def _format(
     return pairs.withColumns(rendered).withColumn("is_trainable", trainable).drop(*sides.values())
 
 
+def format_preference_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
+    """As :func:`format_preferences`, from one row per turn to one row per ``pair_id``.
+
+    The input has ``pair_id``, ``is_chosen``, ``turn``, ``role`` and ``text``. Turns go by number,
+    role and text, nulls first, and a repeated row counts once. Null is a pair id like any other,
+    and a turn with a null ``is_chosen`` belongs to both sides.
+
+    The turns are shuffled once, after each task has dropped its repeats. All that ever meets in
+    one place is what the result has in one row: a single training example.
+    """
+
+    def side(is_chosen: bool) -> Column:
+        is_own = ~F.col("is_chosen").eqNullSafe(not is_chosen)
+        return F.sort_array(F.collect_set(F.when(is_own, F.struct("turn", "role", "text"))))
+
+    pairs = turns.groupBy("pair_id").agg(side(True).alias("chosen"), side(False).alias("rejected"))
+    return format_preferences(pairs, template).drop("chosen", "rejected")
+
+
 def _filled(turns: Column) -> Column:
     def filled(turn: Column) -> Column:
         role = F.coalesce(turn["role"], F.lit(UNKNOWN_ROLE))
         return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
 
     return F.coalesce(F.transform(turns, filled), F.array())
-
-
-def _gather(turns: DataFrame) -> DataFrame:
-    def side(is_chosen: bool) -> Column:
-        own = F.when(F.col("is_chosen") == is_chosen, F.struct("turn", "role", "text"))
-        return _filled(F.sort_array(F.collect_set(own)))
-
-    gathered = side(True).alias("chosen"), side(False).alias("rejected")
-    return turns.groupBy("pair_id", "part").agg(*gathered)
-
-
-def _cut(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Gathers long pairs in parts; ``in_prompt`` tells whether all earlier parts agreed."""
-    side = ["pair_id", "is_chosen"]
-    numbered = number_rows(turns.distinct(), [*side, "turn", "role", "text"], "number")
-    firsts = numbered.groupBy(side).agg(F.min("number").alias("first"), F.count("*").alias("n"))
-    part = F.call_function("div", F.col("number") - F.col("first"), F.lit(turns_per_part))
-    placed = lookup_join(numbered, firsts, side, load="n", spread_by="number")
-    parts = stage(_gather(placed.withColumn("part", part))).rows
-
-    fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("part")))
-    forks = parts.groupBy("pair_id").agg(fork.alias("fork"), F.count("*").alias("n"))
-    return (
-        lookup_join(parts, forks, ["pair_id"], load="n", spread_by="part")
-        .withColumn("in_prompt", F.isnull("fork") | (F.col("part") <= F.col("fork")))
-        .drop("fork", "n")
-    )

@@ -20,20 +20,20 @@ def masked(row, side):
     return [row[f"{side}_text"][span["start"] : span["stop"]] for span in row[f"{side}_mask"]]
 
 
-def assert_formats(parts, chosen, rejected):
-    """The rows of one pair, in order, hold its prompt, completions and trained texts."""
+def assert_formats(rows, chosen, rejected):
+    """A pair has one row, which holds its prompt, completions and trained texts."""
+    [row] = rows
     sides = {
         side: [("unknown" if role is None else role, text or "") for role, text in turns or []]
         for side, turns in (("chosen", chosen), ("rejected", rejected))
     }
     shared = commonprefix(list(sides.values()))
-    assert sum(row["prompt_turns"] for row in parts) == len(shared)
-    assert "".join(row["prompt"] for row in parts) == rendered(shared)
+    assert (row["prompt_turns"], row["prompt"]) == (len(shared), rendered(shared))
     for side, turns in sides.items():
         rest = turns[len(shared) :]
-        assert "".join(row[f"{side}_text"] for row in parts) == rendered(rest)
+        assert row[f"{side}_text"] == rendered(rest)
         trained = [f"{text}<|im_end|>\n" for role, text in rest if role == "assistant"]
-        assert [text for row in parts for text in masked(row, side)] == trained
+        assert masked(row, side) == trained
 
 
 def test_a_pair_worked_by_hand(spark):
@@ -67,7 +67,7 @@ def test_random_and_odd_pairs_equal_the_plain_version(spark):
     assert_runs_no_python(formatted)
 
 
-def test_long_conversations_come_in_parts_that_join_up(spark, as_if_large):
+def test_conversations_of_any_length_give_one_row(spark):
     def conversation(length, spoiled=None):
         return [(["user", "assistant"][n % 2], f"{n} {n == spoiled}") for n in range(length)]
 
@@ -75,6 +75,9 @@ def test_long_conversations_come_in_parts_that_join_up(spark, as_if_large):
         1: (conversation(23), conversation(21, spoiled=7)),
         2: (conversation(12), conversation(12)),
         3: (conversation(2), conversation(2, spoiled=1)),
+        4: (conversation(1_002), conversation(1_002, spoiled=1)),
+        5: (conversation(1_002), conversation(1_002, spoiled=1_001)),
+        6: (conversation(20_000), conversation(513, spoiled=257)),
         None: (conversation(10), conversation(16)),
     }
     turns = [
@@ -83,11 +86,11 @@ def test_long_conversations_come_in_parts_that_join_up(spark, as_if_large):
         for is_chosen, side in zip((True, False), sides)
         for number, turn in enumerate(side)
     ]
-    formatted = format_preference_turns(frame(spark, turns * 2, TURNS), turns_per_part=5)
-    rows = sorted(dicts(formatted), key=lambda row: row["part"])
+    formatted = format_preference_turns(frame(spark, turns * 2, TURNS))
+    rows = dicts(formatted)
     for pair_id, sides in pairs.items():
         assert_formats([row for row in rows if row["pair_id"] == pair_id], *sides)
-    assert len(rows) == 5 + 3 + 1 + 4
+    assert {row["pair_id"] for row in rows if row["is_trainable"]} == {1, 3, 4, 5, 6}
     assert_runs_no_python(formatted)
 
 
