@@ -6,7 +6,8 @@ The windows' hashes are broadcast and every position of every document is probed
 A hit is verified word by word, so a hash collision marks nothing, and only hits are shuffled.
 
 A null text has no words. Items that share an id count as one; an item with a null id marks
-words but is not listed. With an empty benchmark every document is clean.
+words but is not listed. With an empty benchmark every document is clean. A text of any length
+is scanned whole, the copies of a repeated row fare alike, and an empty table stays empty.
 """
 
 from functools import partial
@@ -116,29 +117,38 @@ def _hits(
 ) -> DataFrame:
     """Per ``doc`` with any hit: ``n_words``, ``n_hit``, merged ``spans`` and ``item_ids``."""
     words = docs.select(document_key(id_col, text_col), _words(text_col)).toDF("doc", "words")
-    in_order = Window.partitionBy("doc").orderBy("start")
+    in_order = Window.partitionBy("doc", "n_words").orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         _occurrences(words, benchmark, window_words)
+        .groupBy("doc", "n_words")
+        .agg(
+            F.collect_set(F.struct("start", "stop")).alias("hits"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        )
+        .select("doc", "n_words", "item_ids", F.posexplode("hits").alias("hit_no", "hit"))
+        # The document's items travel with just one of its hits.
+        .withColumn("item_ids", F.when(F.col("hit_no") == 0, F.col("item_ids")))
+        .select("doc", "n_words", "item_ids", "hit.*")
         .withColumn("opens_span", F.col("start") > reached)
         .withColumn("span", F.count_if("opens_span").over(in_order))
         .groupBy("doc", "n_words", "span")
         .agg(
             F.min("start").alias("start"),
             F.max("stop").alias("stop"),
-            F.collect_set("item_id").alias("item_ids"),
+            F.max("item_ids").alias("item_ids"),
         )
         .groupBy("doc", "n_words")
         .agg(
             F.sum(F.col("stop") - F.col("start")).alias("n_hit"),
             F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            F.max("item_ids").alias("item_ids"),
         )
     )
 
 
 def _occurrences(words: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Every range ``[start, stop)`` of a document's words that is a window of an ``item_id``."""
+    """One row per range ``[start, stop)`` of a document that is a window of some ``item_ids``."""
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     windows = stage(
@@ -146,7 +156,8 @@ def _occurrences(words: DataFrame, benchmark: DataFrame, window_words: int) -> D
         .withColumn("start", _starts(window_words))
         .select("item_id", _run(window_words).alias("run"))
         .where(F.array_size("run") > 0)
-        .distinct(),
+        .groupBy("run")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")),
         compress=False,
         lengths=F.collect_set(F.size("run")),
     )

@@ -8,6 +8,7 @@ import pytest
 
 from daybook.llm import queries
 from daybook.llm.decontamination import (
+    _occurrences,
     drop_contaminated,
     mark_contamination,
     remove_benchmark_spans,
@@ -109,6 +110,16 @@ def test_spans_are_cut_from_the_original_text(spark):
     assert_same_rows(cut, [(1, "Before. after."), (5, "- short item é "), *ODD_DOCS])
 
 
+def test_a_window_of_many_items_gives_one_row_per_hit(spark):
+    items = [(number, f"{THIRTEEN} {number}") for number in range(2_000)]
+    docs = [(1, f"{THIRTEEN} " * 500)]
+    words = documents(spark, docs).selectExpr("doc_id AS doc", "split(text, ' ') AS words")
+    assert _occurrences(words, benchmark(spark, items), 13).count() == 500
+    marked = mark_contamination(documents(spark, docs), benchmark(spark, items))
+    columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
+    assert_same_rows(marked.select(*columns), by_brute_force(docs, items))
+
+
 def test_empty_tables(spark):
     assert not dicts(mark_contamination(documents(spark, []), benchmark(spark)))
     assert_same_rows(drop_contaminated(documents(spark, ODD_DOCS), benchmark(spark, [])), ODD_DOCS)
