@@ -5,6 +5,7 @@ their bit distance and grouped into connected components. No link is ever missed
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -13,11 +14,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.concurrency import run_together
 from daybook.llm.batches import utf8_values
 from daybook.llm.columns import document_key, spare_name
 from daybook.llm.golay import GolayKeys, bit_patterns
 from daybook.operators.components import connected_components
-from daybook.operators.joins import Lookup, lookup_join
+from daybook.operators.joins import Lookup, lookup_join, salted_join
 from daybook.sources.scratch import stage
 
 SHINGLE_WORDS = 3
@@ -58,7 +60,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, from 0 to 4.
     ``component_id`` is the smallest id that links lead to, and null only if all of them are null.
-    Texts without words all have the fingerprint 0 and so form a group like any other.
+    Texts without words all have the fingerprint 0 and so form a group like any other. A text of
+    any length counts whole, every copy of a repeated row stays, and an empty table gives no row.
     """
     return _grouped(docs, shingle_words, max_distance, id_col, text_col).select(
         F.col("doc.id").alias(id_col),
@@ -74,14 +77,25 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     id_col: str = "doc_id",
     text_col: str = "text",
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
     """Keeps exactly one row of each of the :func:`near_duplicate_groups`, unchanged.
 
     It has the smallest id; a hash of the text, and then of the other columns, breaks ties.
+
+    Deleting repeated lines leaves of a near copy a remnant that resembles nothing. Give the table
+    from before as ``uncut``, and of the rows that come from one of its groups only the first
+    competes. A row comes from the ``uncut`` one that has its id and all of its lines.
     """
     key, copy_no = spare_name(docs, "doc"), spare_name(docs, "copy_no")
-    grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
-    firsts = grouped.where(F.col("doc") == F.col("first")).select(F.col("doc").alias(key))
+    settings = shingle_words, max_distance, id_col, text_col
+    if uncut is None:
+        firsts = _grouped(docs, *settings).where(F.col("doc") == F.col("first"))
+    else:
+        lines = F.transform(F.split(text_col, "\n"), lambda line: F.hash(line)).alias("lines")
+        both = (partial(_grouped, rows, *settings, lines) for rows in (docs, uncut))
+        firsts = _firsts_of_both(*run_together(docs.sparkSession, *both))
+    firsts = firsts.select(F.col("doc").alias(key))
     others = F.xxhash64(F.struct("*").dropFields(text_col).cast("string"))
     # With exactly the stored key's type, the join reuses the window's shuffle of the texts.
     own_key = document_key(id_col, text_col).cast(firsts.schema[key].dataType)
@@ -133,12 +147,33 @@ def _links_in_crowds(members: DataFrame, max_distance: int) -> DataFrame:
     return visits.select("a", host.alias("b"))
 
 
+def _firsts_of_both(cut: DataFrame, uncut: DataFrame) -> DataFrame:
+    """Of each group of ``cut``, the first ``doc`` that is also the first left of its uncut group.
+
+    Of several uncut near copies with one id, that of the earliest group is tried.
+    """
+    copies = uncut.where(F.col("group_size") > 1).groupBy(F.col("doc.id").alias("id"))
+    copies = copies.agg(F.min(F.struct("first", "lines")).alias("uncut"))
+    rows = cut.withColumn("id", F.col("doc.id"))
+    loads = rows.groupBy("id").agg(F.count("*").alias("load"))
+    traced = salted_join(rows, copies, ["id"], loads=loads, spread_by="doc", how="left")
+    is_remnant = F.array_size(F.array_except("lines", "uncut.lines")) == 0
+    origin = F.when(is_remnant, F.col("uncut.first")).otherwise(F.col("doc"))
+    eldest = traced.groupBy(origin).agg(F.min(F.struct("doc", "first")).alias("row"))
+    return stage(eldest.groupBy("row.first").agg(F.min("row.doc").alias("doc"))).rows
+
+
 def _grouped(
-    docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
+    docs: DataFrame,
+    shingle_words: int,
+    max_distance: int,
+    id_col: str,
+    text_col: str,
+    *carried: Column,
 ) -> DataFrame:
     """Each row's key ``doc`` and ``fingerprint``, with its group's ``first`` key and size."""
     key, fingerprint = document_key(id_col, text_col), simhash(text_col, shingle_words)
-    rows = stage(docs.select(key.alias("doc"), fingerprint.alias("fingerprint"))).rows
+    rows = stage(docs.select(key.alias("doc"), fingerprint.alias("fingerprint"), *carried)).rows
     distinct = stage(
         rows.groupBy("fingerprint").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
     )
