@@ -6,6 +6,7 @@ They share these rules:
   column of the same name; no other name is reserved.
 - Ids need not be unique or present. Where findings are joined back to documents, rows that agree
   in id and text are one document and get the same findings. Null ids come after all others.
+- A text of any length is processed whole, and an empty table gives an empty result.
 - Whatever is read twice is first written to the shared checkpoint folder, so no result depends
   on an executor staying alive.
 """

@@ -79,7 +79,8 @@ def identify_language(
 
     The score is 1 minus the out-of-place distance as a share of its maximum. Of equally near
     languages the first by name wins. A null, a text without a letter, and any text when there
-    are no profiles, is ``und`` with a score of 0.
+    are no profiles, is ``und`` with a score of 0. A text of any length is counted whole, repeated
+    rows all stay, and an empty table stays empty.
     """
     return with_fields(docs, _prediction(docs, profiles, size, text_col))
 

@@ -36,6 +36,7 @@ def remove_repeated_lines(
     overlap, as ranges ``[start, stop)`` of the original lines; ``n_removed_lines`` counts the
     lines in them. A whole copy ends up empty. A null stays null, and a text without a deleted
     run stays as it is. Rows that agree in id and text are one document, not copies of each other.
+    A text or line of any length is searched whole, and an empty table stays empty.
 
     A greater ``min_lines`` spares the shorter maximal copies of under ``min_chars`` characters.
     """

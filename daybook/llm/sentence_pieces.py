@@ -37,7 +37,8 @@ def encode(docs: DataFrame, model_path: str | None = None, text_col: str = "text
 
     Piece i stands for the UTF-8 bytes from ``offsets[i]`` up to ``offsets[i + 1]``. Where one
     character gives several pieces, the last has its bytes and the others are empty. A null or
-    empty text has no ids. Bytes that are not UTF-8 are replaced by U+FFFD first.
+    empty text has no ids. Bytes that are not UTF-8 are replaced by U+FFFD first. A text of any
+    length is encoded whole, repeated rows all stay, and an empty table stays empty.
 
     The default model is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """

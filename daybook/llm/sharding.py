@@ -26,7 +26,8 @@ def assign_shards(
     Row counts of shards are at most one apart. Null is a source, and an id, like any other.
     Every copy of a repeated row or text gets a slot of its own. The result depends on the rows
     and the seed, never on their partitioning. ``rows`` is read twice, and must not change
-    in between; if it does, the job fails.
+    in between; if it does, the job fails. A row counts as one however long or empty its text is,
+    and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

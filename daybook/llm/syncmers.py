@@ -9,7 +9,8 @@ and 32-bit hash. A text of under ``4 * k`` bytes has too few k-mers for one to o
 after a ``;`` it gets another such level with ``k`` and ``s`` halved, and so on down to 2-mers. Two
 texts are compared at the finest level that both have.
 
-All functions here work row by row and shuffle nothing.
+All functions here work row by row, on texts of any length, and shuffle nothing. So repeated rows
+get equal results and an empty table stays empty.
 """
 
 import base64
@@ -71,7 +72,9 @@ def shared_passages(one: Column | str, other: Column | str) -> Column:
     """Where two fingerprinted texts agree: ``start``, ``other_start`` and ``length`` in bytes.
 
     A passage is a run of two or more equal ``anchors`` that are all shifted by the same amount,
-    or a single one that is not shifted. Moved passages are found; chance hits are not.
+    or a single one that is not shifted. Moved passages are found; chance hits are not. The
+    n-th copy of a passage meets only its n-th copy, so one that ``other`` holds twice and ``one``
+    holds once is reported at its first place alone.
     """
     fields = ", ".join(f"{name}: BIGINT" for name in _PASSAGE_FIELDS)
     kind = pa.list_(pa.struct([(name, pa.int64()) for name in _PASSAGE_FIELDS]))

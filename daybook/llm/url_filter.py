@@ -60,7 +60,8 @@ def judge_urls(
     The longest fitting rule decides, and of equally long ones the first. Any other URL is blocked
     if its probability exceeds ``block_above``. Without a ``classifier``, one is learned from the
     URLs of ``pages`` that the rules decide. A null URL, or one without ``://``, has an empty host
-    and path and is left to the classifier.
+    and path and is left to the classifier. A URL of any length is scored whole, repeated rows all
+    stay, and an empty table stays empty.
     """
     url = F.col(url_col)
     if classifier is None:

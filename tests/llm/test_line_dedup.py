@@ -6,11 +6,12 @@ from os.path import commonprefix
 import pytest
 
 from daybook.llm.line_dedup import remove_repeated_lines
+from daybook.llm.queries import deduplicated_lines
 from daybook.llm.suffix_array import earlier_matches, suffix_array
 from daybook.session import changed_settings
 from daybook.sources.scratch import stage
 from tests.llm.corpus import ODD_DOCS, assert_clashes_survive, documents, prose, with_clashes
-from tests.support import assert_same_rows, dicts, frame
+from tests.support import assert_same_rows, dicts, frame, table_rows
 
 
 @pytest.fixture
@@ -81,6 +82,14 @@ def test_deletions_equal_brute_force(spark, as_if_large):
     assert_same_rows(cut.select("doc_id", "text", "n_removed_lines"), expected)
 
 
+def test_the_query_equals_brute_force_at_its_defaults(spark, small_dir):
+    docs = sorted((row["doc_id"], row["text"]) for row in table_rows(small_dir, "documents"))
+    kept = kept_by_brute_force([text for _, text in docs], min_lines=1, min_chars=100)
+    assert any(removed for _, removed in kept)
+    cut = deduplicated_lines(spark, small_dir).select("doc_id", "text", "n_removed_lines")
+    assert_same_rows(cut, [(doc[0], *rest) for doc, rest in zip(docs, kept)])
+
+
 def test_later_copies_of_a_single_short_line_go(spark):
     texts = [f"Start {number}\nShare this page\nEnd {number}" for number in range(5)]
     kept = [texts[0], *(f"Start {number}\nEnd {number}" for number in range(1, 5))]

@@ -3,8 +3,10 @@
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from daybook.llm import queries
@@ -36,6 +38,23 @@ def test_every_shard_has_the_mixture(spark, sample_dir):
         assert all(abs(mixed[shard, source] - total / 8) < 2 for shard in range(8))
 
 
+def test_places_equal_a_plain_interleaving(spark, sample_dir):
+    def seeded_hash(data):
+        unsigned = xxhash.xxh64_intdigest(data, xxhash.xxh64_intdigest(bytes(4), 42))
+        return unsigned - (unsigned >> 63 << 64)
+
+    docs, ranked = table_rows(sample_dir, "documents"), []
+    for source in {doc["source"] for doc in docs}:
+        ids = [doc["doc_id"] for doc in docs if doc["source"] == source]
+        ids.sort(key=lambda doc_id: seeded_hash(doc_id.to_bytes(8, "little", signed=True)))
+        phase = seeded_hash(source.encode()) % 2**20 / 2**20
+        ranked += [((rank + phase) / len(ids), source, doc_id) for rank, doc_id in enumerate(ids)]
+    shards = np.array_split([doc_id for *_, doc_id in sorted(ranked)], 8)
+    expected = [(n, *row) for n, ids in enumerate(shards) for row in enumerate(ids.tolist())]
+    placed = queries.document_shards(spark, sample_dir)
+    assert_same_rows(placed.select("shard", "slot", "doc_id"), expected)
+
+
 def test_sizes_and_checksums_are_those_of_the_sharded_texts(spark, small_dir, monkeypatch):
     def damaging(rows, shards):
         # The damage is made up for the test.

@@ -1,5 +1,9 @@
 """Closed-syncmer fingerprints."""
 
+import random
+from collections import defaultdict
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -27,6 +31,34 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
         assert len(set(zip(kmers, anchors.hashes))) == len(set(kmers)) == len(set(anchors.hashes))
 
 
+def plain_likeness(one, other, k=32, s=8):
+    """Pairs the n-th copies of each syncmer's bytes, and counts the runs with one shift."""
+
+    def syncmers(text):
+        data, places = text.encode(), defaultdict(list)
+        for at in range(len(data) - k + 1):
+            order = smer_order(data[at : at + k], s)
+            if order.min() in (order[0], order[-1]):
+                places[data[at : at + k]].append(at)
+        return places
+
+    a, b, runs = syncmers(one), syncmers(other), []
+    for at, shift in sorted((x, y - x) for kmer in a for x, y in zip(a[kmer], b[kmer])):
+        if not runs or runs[-1][0] != shift or at - runs[-1][1][-1] > k:
+            runs.append((shift, []))
+        runs[-1][1].append(at)
+    shared = sum(len(run) for shift, run in runs if len(run) > 1 or shift == 0)
+    return 2 * shared / sum(map(len, [*a.values(), *b.values()]))
+
+
+def test_likeness_equals_the_plain_version(spark):
+    chance, passages = random.Random(0), [prose(n, 5 + 4 * n) for n in range(8)] + ["é🙂" * 20]
+    texts = [prose(n, 30) + " ".join(chance.choices(passages, k=4)) for n in range(10, 40)]
+    pairs = list(pairwise(texts))
+    pairs += [(a, a[: len(a) - len(a) // 3] + b[: len(a) // 3]) for a, b in pairs]
+    assert compared(spark, pairs, likeness) == [plain_likeness(*pair) for pair in pairs]
+
+
 def test_likeness_follows_the_shared_part(spark):
     a, b, c, d = (prose(seed, 400) for seed in range(4))
     pairs = [(a + b + c, a + b + c), (a + b + c, a + b + d), (a + b, b + a), (a, b), (a, None)]

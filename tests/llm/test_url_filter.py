@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm import queries
-from daybook.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_classifier
+from daybook.llm.url_filter import ALLOW, BLOCK, Rule, _calibrate, judge_urls, learn_classifier
 from daybook.llm.url_models import SYMBOLS, JoinedModels, learn_models, log_ratios
 from tests.llm.corpus import assert_clashes_survive, prose, with_clashes
 from tests.support import assert_same_rows, dicts, frame, table_rows
@@ -113,6 +114,32 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_clashes_survive(judged)
 
 
+def test_the_first_of_equally_long_rules_decides(spark):
+    pages = frame(spark, [("https://ab.example/x/y/z",)], "url STRING")
+    rules = [Rule(ALLOW, "ab.example", "/"), Rule(BLOCK, "example", "/x/y")]
+    classifier = learn_classifier(frame(spark, [], LABELLED))
+    for given in (rules, rules[::-1]):
+        assert dicts(judge_urls(pages, given, classifier))[0]["verdict"] == given[0].verdict
+
+
+def test_calibration_finds_the_best_line_of_a_grid():
+    scores, accepted, rejected = [-1.0, -0.2, 0.1, 0.9], [40, 25, 10, 1], [1, 3, 6, 10]
+    doubt = 1 / (sum(rejected) + 2)
+
+    def loss(slope, intercept):
+        total = 0
+        for counts, target in ((accepted, doubt), (rejected, 1 - doubt)):
+            for score, count in zip(scores, counts):
+                p = 1 / (1 + math.exp(-slope * score - intercept))
+                surprise = -target * math.log(p) - (1 - target) * math.log(1 - p)
+                total += surprise * count / sum(counts)
+        return total, slope, intercept
+
+    best = min(loss(a / 20, b / 20) for a in range(120) for b in range(-40, 40))
+    fitted = _calibrate(*map(np.array, (scores, accepted, rejected)))
+    assert fitted[0] <= best[0] and fitted == pytest.approx(best, abs=0.05)
+
+
 def test_with_one_class_or_none_only_rules_block(spark):
     pages = frame(spark, made_up_urls(0, 20), LABELLED)
     judged = dicts(judge_urls(pages, [Rule(BLOCK, "example", "/news/")]))
