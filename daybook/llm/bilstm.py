@@ -68,10 +68,13 @@ class BiLstm:
                 self.weights[name] -= size * change
 
     def gradients(self, features: np.ndarray, lengths: Sequence[int], labels: np.ndarray) -> dict:
-        """The gradient of the mean cross-entropy, by backpropagation through time."""
+        """The gradient of the mean cross-entropy, by backpropagation through time.
+
+        An item labelled NaN gives its neighbours context and adds no loss of its own.
+        """
         weights, embedded = self.weights, self.embed(features)
         read = self._read(embedded, lengths)
-        d_logits = (_sigmoid(self._logits(embedded, read)) - labels) / len(labels)
+        d_logits = np.nan_to_num(_sigmoid(self._logits(embedded, read)) - labels) / len(labels)
         d_read = d_logits[read.order][..., None]
         d_states = d_read * weights["from_state"].mT
         d_cells, d_gates = np.zeros_like(read.cells), np.empty_like(read.gates)

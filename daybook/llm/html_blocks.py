@@ -1,95 +1,58 @@
-"""Cuts untidy HTML into its leaf blocks: the runs of text between block-level tags."""
+"""Cuts untidy HTML into its leaf blocks: the runs of text between block-level tags.
+
+An inline element whose name speaks of page furniture, such as an advert in the middle of a
+paragraph, is a block of its own, so that it can be judged apart from the text around it.
+"""
 
 import re
-import zlib
+from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from daybook.functions.markup import decode_entities
+from daybook.llm.html_names import LINK, NO_REGION, REGIONS, TAG_NUMBERS, describe
 
-# The parts of a page, and the words by which class names, ids and roles commonly hint at them.
-REGION_WORDS = {
-    "article": "article content entry main post prose story",
-    "header": "banner brand header logo masthead tagline topbar",
-    "byline": "author byline dateline meta share sharing social tags",
-    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toc",
-    "footer": "colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
-    "advert": "ad ads adsense advert advertisement advertising promo sponsor sponsored",
-    "form": "form login newsletter search signup subscribe",
-    "comments": "comment commentlist comments discussion replies reply respond responses",
-    "hidden": "hidden",
-}
-# The tags that name such a part themselves.
-REGION_TAGS = {
-    "article": "article main",
-    "header": "header",
-    "menu": "nav menu",
-    "footer": "footer",
-    "sidebar": "aside",
-    "notice": "dialog",
-    "form": "form fieldset",
-    "hidden": "button label noscript select svg template",
-}
-BLOCK_TAGS = """
-    body div section p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th caption blockquote pre
-    figure figcaption address center details summary hgroup article main header nav menu footer
-    aside dialog form fieldset button label noscript select svg template
-""".split()
-REGIONS = list(REGION_WORDS)
-
-# A tag path is a set of bits: block tags, regions, links, and hashes of all other class words.
-_NAME_BITS = 32
-_LINK = 1 << len(BLOCK_TAGS) + len(REGIONS)
-PATH_BITS = _LINK.bit_length() + _NAME_BITS
-
-_TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
-_REGION_OF_WORD, _REGION_OF_TAG = (
-    {word: REGIONS.index(region) for region, words in table.items() for word in words.split()}
-    for table in (REGION_WORDS, REGION_TAGS)
-)
+_ARTICLE = REGIONS.index("article")
 _IGNORED = frozenset(
     "html head body area base br col embed hr img input link meta param source track wbr".split()
 )
 _CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th tr", "th": "td th tr"}
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
+# Only a script ignores a closing slash; the others occur that way in SVG and XHTML.
 _MARKUP = re.compile(
     rf"""<(?:
-        (script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}(?<!/)>
-            .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+        (script|(?:style|title|textarea|iframe|noembed|noframes)
+            (?!/>|{_ATTRIBUTES}(?<=["'\s]/)>))
+            (?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
       | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+(?:>|\Z)
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_INVISIBLE = re.compile(r"\shidden(?![\w-])|display\s*:\s*none", re.IGNORECASE)
-# A name such as "has-sidebar" or "tag-ads" says nothing about its own element.
-_ASIDE_NAMES = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)-\S*")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """A leaf block and its place in the page."""
+    """A leaf block and its place in the page. Shares are of the page's text outside links."""
 
     text: str
     path: int  # the bits of all elements around its whole text
     tag: int  # its own entry in BLOCK_TAGS
-    region: int  # the innermost entry in REGIONS, or -1
+    region: int  # the entry in REGIONS that the innermost element tells
+    hint: int  # and that an element inside of that one hints at
     link_share: float
     closed: int  # block elements that ended since the previous block
     opened: int  # and that began
-    parent_share: float  # of the page's text outside links
+    is_inline: bool  # whether it is a named element within a run of text
+    continues: bool  # whether the previous block is part of the same run
+    is_glued: bool  # and no white space lies between them
+    parent_share: float
     grandparent_share: float
-
-
-def region_bit(region: str) -> int:
-    """The bit of a tag path that tells whether it leads through ``region``."""
-    return 1 << len(BLOCK_TAGS) + REGIONS.index(region)
+    named_share: float  # of the innermost element that tells or hints at a region
+    named_has_headline: bool
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -111,15 +74,31 @@ def leaf_blocks(html: str) -> list[Block]:
     return page.finish()
 
 
+def join_blocks(blocks: Iterable[Block], is_kept: Iterable[bool]) -> str:
+    """The kept blocks, with one space between them unless the page had none within their run."""
+    parts, is_glued = [], True
+    for block, keep in zip(blocks, is_kept):
+        is_glued &= block.is_glued
+        if keep:
+            parts.append(block.text if is_glued or not parts else f" {block.text}")
+            is_glued = True
+    return "".join(parts)
+
+
 @dataclass(slots=True)
-class _Box:
-    """A block element, and the page's count of unlinked characters at its start and end."""
+class _Element:
+    """An element with what it inherits, and the page's unlinked characters at its start and end."""
 
     tag: str
-    level: int
-    depth: int
-    start: int
-    parent: "_Box | None" = None
+    level: int = 0  # among all open elements
+    depth: int = 0  # among the block elements
+    start: int = 0
+    path: int = 0
+    region: int = NO_REGION
+    hint: int = NO_REGION
+    parent: "_Element | None" = None  # the block element around it
+    named_level: int = 0
+    is_apart: bool = False  # whether it is inline and yet has blocks of its own
     stop: int = 0
 
 
@@ -127,91 +106,111 @@ class _Page:
     """The open elements of a page, and the blocks that it had so far."""
 
     def __init__(self):
-        self.box = _Box("body", level=0, depth=0, start=0)
-        self.elements = [("body", 0, -1)]
+        self.box = _Element("body")
+        self.elements = [self.box]
         self.levels_of = defaultdict(list)
-        self.leaves, self.blocks = [], []
+        self.leaves, self.blocks, self.headlines = [], [], []
         self.unlinked = self.last_depth = self.least_depth = 0
+        self.continues = self.is_glued = False
 
     def add_text(self, text: str) -> None:
-        self.leaves.append((decode_entities(text), *self.elements[-1][1:]))
+        self.leaves.append((decode_entities(text), self.elements[-1]))
 
     def open(self, tag: str, attributes: str) -> None:
-        is_block = tag in _TAG_NUMBERS
+        is_block = tag in TAG_NUMBERS
         if tag in ("br", "hr"):
             self.add_text(" ")
         elif is_block:
-            self._end_block()
+            self._end_run()
             while self.box.tag == "p" or tag in _CLOSED_BY.get(self.box.tag, "").split():
                 self._close_from(self.box.level)
         if tag in _IGNORED or attributes.endswith(("'/", '"/', " /")) or attributes == "/":
             return
-        _, path, region = self.elements[-1]
-        bits, own_region = _describe(tag, attributes)
-        self.levels_of[tag].append(len(self.elements))
+        # In a listing, names such as "comment" are about the code and not about the page.
+        in_listing = not is_block and (self.levels_of.get("pre") or self.levels_of.get("code"))
+        bits, region, hint = describe(tag, "" if in_listing else attributes)
+        outer, level = self.elements[-1], len(self.elements)
+        element = _Element(
+            tag,
+            level,
+            depth=self.box.depth + is_block,
+            start=self.unlinked,
+            path=outer.path | bits,
+            region=outer.region,
+            hint=outer.hint,
+            parent=self.box,
+            named_level=outer.named_level,
+            is_apart=not is_block and max(region, hint) > _ARTICLE,
+        )
+        if element.is_apart:
+            self._end_block()
+            element.start = self.unlinked
+        if is_block or element.is_apart:
+            if region != NO_REGION:
+                element.region, element.hint, element.named_level = region, NO_REGION, level
+            elif hint != NO_REGION:
+                element.hint, element.named_level = hint, level
         if is_block:
-            self.box = _Box(tag, len(self.elements), self.box.depth + 1, self.unlinked, self.box)
-        self.elements.append((tag, path | bits, region if own_region < 0 else own_region))
+            self.box = element
+        if tag == "h1":
+            self.headlines.append(self.unlinked)
+        self.levels_of[tag].append(level)
+        self.elements.append(element)
 
     def close(self, tag: str) -> None:
-        is_block, levels = tag in _TAG_NUMBERS, self.levels_of.get(tag)
+        is_block, levels = tag in TAG_NUMBERS, self.levels_of.get(tag)
         if is_block:
-            self._end_block()
+            self._end_run()
         if levels and (is_block or levels[-1] > self.box.level):
             self._close_from(levels[-1])
 
     def finish(self) -> list[Block]:
-        self._end_block()
+        self._end_run()
         self._close_from(1)
         self.box.stop, total = self.unlinked, max(self.unlinked, 1)
-        blocks = []
-        for *known, box in self.blocks:
+        blocks, headlines = [], self.headlines
+        for *known, box, named in self.blocks:
             parent = box.parent or box
-            around = parent, parent.parent or parent
-            blocks.append(Block(*known, *((outer.stop - outer.start) / total for outer in around)))
+            around = parent, parent.parent or parent, named
+            shares = ((outer.stop - outer.start) / total for outer in around)
+            has_headline = bisect_left(headlines, named.start) < bisect_left(headlines, named.stop)
+            blocks.append(Block(*known, *shares, has_headline))
         return blocks
 
     def _close_from(self, level: int) -> None:
         while len(self.elements) > level:
-            self.levels_of[self.elements.pop()[0]].pop()
-        while self.box.level >= level:
-            self.box.stop, self.box = self.unlinked, self.box.parent
+            if self.elements[-1].is_apart:
+                self._end_block()
+            element = self.elements.pop()
+            element.stop = self.unlinked
+            self.levels_of[element.tag].pop()
+            if element is self.box:
+                self.box = element.parent
         self.least_depth = min(self.least_depth, self.box.depth)
 
+    def _end_run(self) -> None:
+        self._end_block()
+        self.continues = self.is_glued = False
+
     def _end_block(self) -> None:
         if not self.leaves:
             return
         leaves, self.leaves = self.leaves, []
-        text = " ".join("".join([leaf[0] for leaf in leaves]).split())
+        raw = "".join([leaf for leaf, _ in leaves])
+        is_glued, self.is_glued = self.is_glued and not raw[:1].isspace(), not raw[-1:].isspace()
+        text = " ".join(raw.split())
         if not text:
+            self.is_glued = is_glued
             return
-        path, length, linked, longest = -1, 0, 0, (0, -1)
-        for leaf, leaf_path, leaf_region in leaves:
+        path, length, linked = -1, 0, 0
+        for leaf, element in leaves:
             if size := len(leaf.strip()):
-                path, length = path & leaf_path, length + size
-                linked += size if leaf_path & _LINK else 0
-                longest = max(longest, (size, leaf_region))
-        box, turn = self.box, self.least_depth
-        place = _TAG_NUMBERS[box.tag], longest[1], linked / length
-        self.blocks.append((text, path, *place, self.last_depth - turn, box.depth - turn, box))
+                path, length = path & element.path, length + size
+                linked += size if element.path & LINK else 0
+        box, named, turn = self.box, self.elements[self.elements[-1].named_level], self.least_depth
+        place = TAG_NUMBERS[box.tag], named.region, named.hint, linked / length
+        steps = self.last_depth - turn, box.depth - turn, named.is_apart, self.continues, is_glued
+        self.blocks.append((text, path, *place, *steps, box, named))
         self.unlinked += length - linked
         self.last_depth = self.least_depth = box.depth
-
-
-def _describe(tag: str, attributes: str) -> tuple[int, int]:
-    """An element's own path bits, and its region: of several, the last in ``REGIONS``."""
-    bits = 1 << _TAG_NUMBERS[tag] if tag in _TAG_NUMBERS else 0
-    regions = [_REGION_OF_TAG[tag]] if tag in _REGION_OF_TAG else []
-    if attributes:
-        bits |= _LINK if tag == "a" and "href" in attributes.lower() else 0
-        if _INVISIBLE.search(attributes):
-            regions.append(REGIONS.index("hidden"))
-        for names in _NAMES.findall(attributes):
-            for word in map(str.lower, _NAME_WORDS.findall(_ASIDE_NAMES.sub("", names))):
-                if word in _REGION_OF_WORD:
-                    regions.append(_REGION_OF_WORD[word])
-                else:
-                    bits |= _LINK << 1 + zlib.crc32(word.encode()) % _NAME_BITS
-    for region in regions:
-        bits |= 1 << len(BLOCK_TAGS) + region
-    return bits, max(regions, default=-1)
+        self.continues = True

@@ -2,12 +2,13 @@
 
 A page is a sequence of leaf blocks. Each becomes a vector of its tag path, its hashed words and a
 few measures, and a bidirectional LSTM decides for every block, in view of the whole page, whether
-it belongs to the article. The network has a fixed size of about 130 kB. It is fitted on a bounded
+it belongs to the article. The network has a fixed size of about 140 kB. It is fitted on a bounded
 sample where the job is submitted, and applied to all pages without a shuffle.
 """
 
 from collections.abc import Sequence
-from itertools import chain, compress, count, pairwise
+from functools import lru_cache
+from itertools import chain, cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +17,26 @@ from pyspark.sql import functions as F
 
 from daybook.llm.batches import chunks, eight_bytes_at, offsets_of, scramble, text_values
 from daybook.llm.bilstm import BiLstm
-from daybook.llm.html_blocks import BLOCK_TAGS, PATH_BITS, REGIONS, Block, leaf_blocks
+from daybook.llm.html_blocks import Block, join_blocks, leaf_blocks
 from daybook.llm.html_layouts import LabelledPage, label_by_landmarks, random_layouts
+from daybook.llm.html_names import BLOCK_TAGS, PATH_BITS, REGIONS
 
-WORD_BUCKETS = 256
-_MEASURES = 7
-FEATURES = WORD_BUCKETS + PATH_BITS + len(BLOCK_TAGS) + len(REGIONS) + 1 + _MEASURES
-
-# Bounds on what a sampled page may bring to the training set.
-MAX_SAMPLE_PAGE_BYTES = 200_000
-MAX_SAMPLE_PAGE_BLOCKS = 200
-MAX_SAMPLE_PAGE_WORDS = 1_000
+SAMPLE_PAGES = 200
+SAMPLE_BYTES = 8 * 1024 * 1024
+LAYOUTS = 2_000
+STEPS = 700
 
-_PAGES_PER_STEP = 24
+WORD_BUCKETS = 256
+_MEASURES = 11
+_INNERMOST = WORD_BUCKETS + PATH_BITS + len(BLOCK_TAGS)
+FEATURES = _INNERMOST + 2 * len(REGIONS) + _MEASURES
+_PATH_REGIONS = WORD_BUCKETS + len(BLOCK_TAGS)
+_REGION_FEATURES = (np.array([[_PATH_REGIONS], [_INNERMOST]]) + np.arange(2 * len(REGIONS))).ravel()
+
+_STRETCHES_PER_STEP = 24
+_STRETCH_BLOCKS = 96
+_STRETCHES_IN_MEMORY = 4_096
+_LENGTH_CLASSES = 4
 _CHUNK_LENGTH = 1024 * 1024
 _BLOCKS_AT_ONCE = 1_024
 
@@ -36,8 +44,8 @@ _BLOCKS_AT_ONCE = 1_024
 def extract_main_text(pages: DataFrame, labeller: BiLstm, html_col: str = "html") -> DataFrame:
     """Adds each page's article as ``text``: its content blocks in order, joined by one space.
 
-    Every block of the whole page is judged. A null, an empty page and a page without content
-    give an empty text.
+    Every block of a page of any length is judged. A null, an empty page and a page without
+    content give an empty text. Repeated rows stay, and an empty table stays empty.
     """
 
     @F.arrow_udf("string")
@@ -50,67 +58,87 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm, html_col: str = "html"
 
 def learn_labeller(
     pages: DataFrame,
-    sample_pages: int = 200,
-    layouts: int = 1_600,
+    sample_pages: int = SAMPLE_PAGES,
+    sample_bytes: int = SAMPLE_BYTES,
+    layouts: int = LAYOUTS,
     seed: int = 0,
     html_col: str = "html",
 ) -> BiLstm:
-    """Fits a labeller to a corpus that has no labels, from at most ``sample_pages`` of its pages.
+    """Fits a labeller to a corpus that has no labels, from the pages of :func:`draw_pages`.
 
     Sampled pages that mark their article label themselves, and their words also fill ``layouts``
-    random pages. The sample is drawn by hash, so the result does not depend on partitioning.
-    An empty corpus gives a labeller that knows the random layouts alone.
+    random pages. An empty corpus gives a labeller that knows the random layouts alone.
     """
-    html, draw = F.col("html"), F.xxhash64(F.lit(seed), "html")
-    is_drawn = F.pmod(draw, F.lit(max(pages.count(), 1))) < 4 * sample_pages
-    sample = (
-        pages.select(F.make_valid_utf8(html_col).alias("html"))
-        .where(is_drawn & (F.octet_length(html) <= MAX_SAMPLE_PAGE_BYTES))
-        .distinct()
-        .orderBy(draw)
-        .take(sample_pages)
-    )
-    labelled, words = [], []
-    for row in sample:
-        blocks = leaf_blocks(row.html)
-        words += " ".join(block.text for block in blocks).split()[:MAX_SAMPLE_PAGE_WORDS]
-        if len(blocks) <= MAX_SAMPLE_PAGE_BLOCKS and (page := label_by_landmarks(blocks)):
-            labelled.append(page)
-    # The corpus's own pages count twice, so that the many layouts do not outweigh them.
-    return fit_labeller(2 * labelled + random_layouts(words, layouts, seed), seed=seed)
-
-
-def fit_labeller(pages: Sequence[LabelledPage], steps: int = 600, seed: int = 0) -> BiLstm:
-    """Fits a labeller to labelled pages, of which at least one must have a block."""
-    examples = [
-        (block_features(page.blocks).astype(np.float16), np.array(page.is_content, np.float32))
+    sample = draw_pages(pages, sample_pages, sample_bytes, seed, html_col)
+    return fit_labeller(training_pages(sample, layouts, seed), seed=seed)
+
+
+def draw_pages(
+    pages: DataFrame, sample_pages: int, sample_bytes: int, seed: int = 0, html_col: str = "html"
+) -> list[str]:
+    """Draws distinct, whole pages until there are ``sample_pages`` or they reach ``sample_bytes``.
+
+    A page's hash decides, so neither its length nor the partitioning bears on its chance.
+    """
+    size, draw = F.octet_length("html"), F.xxhash64(F.lit(seed), "html")
+    htmls = pages.select(F.make_valid_utf8(html_col).alias("html")).dropna()
+    sizes = htmls.select(draw.alias("draw"), size.alias("size")).distinct()
+    firsts = sizes.orderBy("draw").take(sample_pages)
+    earlier = offsets_of([row.size for row in firsts])
+    draws = [row.draw for row, filled in zip(firsts, earlier) if filled < sample_bytes]
+    return sorted(row.html for row in htmls.where(draw.isin(draws)).distinct().collect())
+
+
+def training_pages(htmls: Sequence[str], layouts: int, seed: int) -> list[LabelledPage]:
+    """The pages that label themselves, and random layouts filled with the words of all."""
+    pages = [leaf_blocks(html) for html in htmls]
+    words = [word for blocks in pages for block in blocks for word in block.text.split()]
+    labelled = [page for page in map(label_by_landmarks, pages) if page]
+    # The corpus's own pages count thrice, so that the many layouts do not outweigh them.
+    return 3 * labelled + random_layouts(words, layouts, seed)
+
+
+def fit_labeller(pages: Sequence[LabelledPage], steps: int = STEPS, seed: int = 0) -> BiLstm:
+    """Fits a labeller to labelled pages, of which at least one must have a block.
+
+    Gradients flow back within stretches of a long page, all of which are drawn alike.
+    """
+    stretches = [
+        (page, slice(start, start + _STRETCH_BLOCKS))
         for page in pages
-        if page.blocks
+        for start in range(0, len(page.blocks), _STRETCH_BLOCKS)
     ]
-    if not examples:
+    if not stretches:
         raise ValueError("there is no labelled block to learn from")
     chance = np.random.default_rng(seed)
-
-    def batch(_) -> tuple:
-        chosen = chance.integers(len(examples), size=_PAGES_PER_STEP)
-        features, labels = zip(*(examples[index] for index in chosen))
-        rows = np.concatenate(features, dtype=np.float32)
-        # Hiding some blocks' words keeps the labeller useful for vocabulary it never saw.
+    # A step takes as long as its longest stretch, so each draws from stretches of similar length.
+    by_length = np.argsort([len(page.blocks[part]) for page, part in stretches], kind="stable")
+    classes = np.array_split(by_length, min(_LENGTH_CLASSES, len(stretches)))
+
+    @lru_cache(_STRETCHES_IN_MEMORY)
+    def example(index: int) -> tuple[np.ndarray, np.ndarray]:
+        page, stretch = stretches[index]
+        return block_features(page.blocks[stretch]), np.array(page.is_content[stretch], np.float32)
+
+    def batch(similar: np.ndarray) -> tuple:
+        chosen = chance.choice(similar, size=_STRETCHES_PER_STEP)
+        features, labels = zip(*map(example, chosen.tolist()))
+        rows, lengths = np.concatenate(features), [len(stretch) for stretch in labels]
+        # Hiding some blocks' words keeps the labeller useful for vocabulary it never saw, and
+        # hiding some pages' regions keeps it from obeying their names.
         rows[chance.random(len(rows)) < 0.3, :WORD_BUCKETS] = 0
-        return rows, [len(page) for page in labels], np.concatenate(labels)
+        rows[np.ix_(np.repeat(chance.random(len(lengths)) < 0.05, lengths), _REGION_FEATURES)] = 0
+        return rows, lengths, np.concatenate(labels)
 
     labeller = BiLstm(FEATURES, seed=seed)
-    labeller.fit(map(batch, count()), steps)
+    labeller.fit(map(batch, cycle(classes)), steps)
     return labeller
 
 
 def main_texts(htmls: Sequence[str], labeller: BiLstm) -> list[str]:
     """The article of each of some pages."""
     pages = [leaf_blocks(html) for html in htmls]
-    return [
-        " ".join(block.text for block in compress(blocks, is_content))
-        for blocks, is_content in zip(pages, label_blocks(pages, labeller))
-    ]
+    return list(map(join_blocks, pages, label_blocks(pages, labeller)))
 
 
 def label_blocks(pages: Sequence[Sequence[Block]], labeller: BiLstm) -> list[list[bool]]:
@@ -127,7 +155,7 @@ def label_blocks(pages: Sequence[Sequence[Block]], labeller: BiLstm) -> list[lis
 
 
 def block_features(blocks: Sequence[Block]) -> np.ndarray:
-    """One row per block: hashed words, tag path, own tag, innermost region and measures."""
+    """One row per block: hashed words, tag path, own tag, innermost regions and measures."""
     columns = Block(*zip(*blocks))
     words = _hashed_words(columns.text)
     n_words = words.sum(axis=1)
@@ -139,27 +167,38 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
         columns.link_share,
         np.minimum(columns.closed, 4) / 2,
         np.minimum(columns.opened, 4) / 2,
+        columns.is_inline,
+        columns.continues,
         columns.parent_share,
         columns.grandparent_share,
+        columns.named_share,
+        columns.named_has_headline,
     )
     parts = (
         np.sqrt(words / np.maximum(n_words, 1)[:, None]),
         np.unpackbits(paths, axis=1, count=PATH_BITS, bitorder="little"),
         np.eye(len(BLOCK_TAGS), dtype=bool)[list(columns.tag)],
-        np.eye(len(REGIONS) + 1, dtype=bool)[list(columns.region)],
+        np.array(columns.region)[:, None] == np.arange(len(REGIONS)),
+        np.array(columns.hint)[:, None] == np.arange(len(REGIONS)),
         np.column_stack(measures),
     )
     return np.concatenate(parts, axis=1, dtype=np.float32)
 
 
 def _hashed_words(texts: Sequence[str]) -> np.ndarray:
-    """Per text, how many words fall in each bucket. A word counts by its first eight bytes."""
+    """Per text, how many words fall in each bucket. Words are hashed whole."""
     encoded = [text.encode() for text in texts]
     joined = b" ".join(encoded).lower() + b" "
     stops = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
     starts = np.append(0, stops[:-1] + 1)
-    spare_bits = (64 - 8 * np.clip(stops - starts, 1, 8)).astype(np.uint64)
-    buckets = (scramble(eight_bytes_at(joined)[starts] << spare_bits) >> 40) % WORD_BUCKETS
+    # A word's hash sums those of its slices of eight bytes, each mixed with its place.
+    firsts = offsets_of((stops - starts + 7) // 8)
+    word = np.repeat(np.arange(len(starts)), np.diff(firsts))
+    place = 8 * (np.arange(len(word)) - firsts[word])
+    spare_bits = (64 - 8 * np.minimum((stops - starts)[word] - place, 8)).astype(np.uint64)
+    slices = eight_bytes_at(joined)[starts[word] + place] << spare_bits
+    hashes = np.add.reduceat(scramble(slices + place.astype(np.uint64)), firsts[:-1])
+    buckets = (hashes >> 40) % WORD_BUCKETS
     words_per_text = np.diff(starts.searchsorted(offsets_of([len(text) + 1 for text in encoded])))
     cells = np.repeat(np.arange(len(texts)) * WORD_BUCKETS, words_per_text) + buckets.astype(int)
     counts = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS)

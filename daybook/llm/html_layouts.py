@@ -2,7 +2,8 @@
 
 A page that marks its article says itself which blocks are content. Such pages teach little about
 those that do not, so their prose is also set into many random layouts whose parts are known:
-with telling tags, with telling class names, or with neither.
+with telling tags, with telling class names, or with neither. In many of them the content bears
+misleading names, and furniture stands in the middle of paragraphs.
 """
 
 import random
@@ -11,13 +12,13 @@ from collections.abc import Callable, Sequence
 from html import escape
 from typing import NamedTuple
 
-from daybook.llm.html_blocks import (
+from daybook.llm.html_blocks import Block, leaf_blocks
+from daybook.llm.html_names import (
     BLOCK_TAGS,
+    LAYOUT_WORDS,
     REGION_TAGS,
     REGION_WORDS,
     REGIONS,
-    Block,
-    leaf_blocks,
     region_bit,
 )
 
@@ -55,24 +56,31 @@ _INSERTS = (
     ("figure", "figcaption", 12),
 )
 _LINK_ITEMS = ("<li>{}</li>", "<li>{}</li>", "<div>{}</div>", "<p>{}", "{} | ", "{}<br>")
+_INLINE_TAGS = ("span", "span", "ins", "small", 'a href="/"')
+_INLINE_REGIONS = ("advert", "advert", "advert", "notice", "form", "hidden", "comments", "sidebar")
 _CONTENT_MARK = "\ue000"
 _FURNITURE = sum(map(region_bit, REGIONS)) - region_bit("article")
 
 
 class LabelledPage(NamedTuple):
-    """A page's blocks, and for each whether it belongs to the article."""
+    """A page's blocks, and for each whether it belongs to the article, or None if that is open."""
 
     blocks: Sequence[Block]
-    is_content: Sequence[bool]
+    is_content: Sequence[bool | None]
 
 
 def label_by_landmarks(blocks: Sequence[Block]) -> LabelledPage | None:
-    """Labels a page by its own markup, unless that puts under a third of it in an article."""
+    """Labels a page by its own markup, unless that puts under a third of it in an article.
 
-    def is_content(block: Block) -> bool:
+    A block of the article that is only hinted to be something else stays open.
+    """
+
+    def is_content(block: Block) -> bool | None:
         tolerated = region_bit("header") if BLOCK_TAGS[block.tag] == "h1" else 0
         in_article = block.path >> BLOCK_TAGS.index("article") & 1
-        return bool(in_article) and not block.path & _FURNITURE & ~tolerated
+        if not in_article or block.path & _FURNITURE & ~tolerated:
+            return False
+        return None if block.hint > REGIONS.index("article") else True
 
     labels = [is_content(block) for block in blocks]
     content = sum(len(block.text) for block, label in zip(blocks, labels) if label)
@@ -103,9 +111,12 @@ class _Layout:
         self.chance, self.words = chance, words
         self.telling_tags = chance.choice((0, 0, 0.6, 1, 1))
         self.telling_names = chance.choice((0, 0, 0.6, 1, 1))
+        self.misleading = chance.choice((0, 0.1, 0.25, 0.5))
+        self.interrupted = chance.choice((0, 0, 0.1, 0.4))
         self.item_tags = ("div", "li", "article" if self.telling_tags else "div")
         self.fullness = chance.choice((0, 0.3, 0.3, 0.5, 0.5, 0.5, 0.8, 0.8, 0.8))
         self.paragraph_words = chance.choice((4, 12, 30, 60, 60, 120, 400))
+        self.in_article = False
 
     def page(self) -> str:
         top = self.some(self.notice, self.header, self.menu, self.menu, self.advert, self.hidden)
@@ -130,32 +141,42 @@ class _Layout:
         if self.maybe(0.2):
             opening = f"<header>{opening}</header>"
         tag = self.chance.choice(("p", "p", "p", "p", "div"))
-        parts = [self.content(tag, self.paragraph_words)]
-        for _ in range(self.chance.choice((0, 1, 2, 3, 4, 6, 9, 20))):
-            if self.maybe(0.15 * self.fullness):
+        parts, self.in_article = [self.passage(tag)], True
+        for _ in range(self.chance.choice((0, 1, 1, 2, 3, 4, 6, 9, 15))):
+            if self.maybe(0.2 * self.fullness):
                 inserts = (self.advert, self.advert, self.sidebar, self.form, self.notice)
-                parts.append(self.chance.choice(inserts)())
+                parts.append(self.chance.choice((*inserts, self.hidden, self.named_line))())
             parts.append(self.insert() if self.maybe(0.2) else "")
-            parts.append(self.content(tag, self.paragraph_words))
+            parts.append(self.passage(tag))
         body = self.plain("".join(parts)) if self.maybe(0.4) else "".join(parts)
         if self.maybe(0.1):
             lines = self.several(lambda: f"{self.sentences(self.paragraph_words)}<br>", 6)
             body = f"<p></p>{_CONTENT_MARK}{lines}<p></p>"
         if self.maybe(0.3):
             body += self.some(self.byline, self.footer, self.comments, self.hidden)
+        self.in_article = False
         if self.maybe(0.05):
             return opening + body
         if self.maybe(0.15):
             return opening + self.region("article", lambda _: body)
         return self.region("article", lambda _: opening + body)
 
+    def passage(self, tag: str) -> str:
+        """A paragraph, or a section of some whose name is about its topic."""
+        if not self.maybe(self.misleading / 2):
+            return self.content(tag, self.paragraph_words)
+        heading = self.content("h2", 6) * self.maybe(0.5)
+        inside = heading + self.several(lambda: self.content(tag, self.paragraph_words), 2)
+        outer = self.chance.choice(("section", "section", "div"))
+        return f'<{outer} id="{self.hinting_name(self.any_furniture())}">{inside}</{outer}>'
+
     def insert(self) -> str:
         """Content other than a paragraph."""
         outer, inner, most = self.chance.choice(_INSERTS)
         if not outer:
             return self.content(inner, most)
         cells = self.several(lambda: self.content(inner, most), 4)
-        return f"<{outer}>{'<tr>' if outer == 'table' else ''}{cells}</{outer}>"
+        return f"<{outer}{self.false_name()}>{'<tr>' if outer == 'table' else ''}{cells}</{outer}>"
 
     def header(self) -> str:
         def inside(told: bool) -> str:
@@ -230,28 +251,83 @@ class _Layout:
         return self.region("comments", inside)
 
     def hidden(self) -> str:
-        return f"<div hidden>{self.aside(True) or self.phrase('hidden', True)}</div>"
+        tag, how = self.chance.choice(("div", "p")), self.chance.choice(("hidden", "class=hidden"))
+        prose = self.aside(True) if tag == "div" else self.sentences(self.paragraph_words)
+        return f"<{tag} {how}>{prose or self.phrase('hidden', True)}</{tag}>"
+
+    def named_line(self) -> str:
+        name = self.telling_name(self.chance.choice((*_INLINE_REGIONS, "byline", "footer")))
+        return f'<p class="{name}">{self.sentences(self.paragraph_words)}</p>'
 
     def region(self, name: str, inside: Callable[[bool], str]) -> str:
         """Wraps a part, which learns whether its markup tells what it is."""
         by_tag = name in REGION_TAGS and self.maybe(self.telling_tags)
-        by_name = self.maybe(self.telling_names)
         tags = REGION_TAGS[name].split() if by_tag else ("div", "div", "div", "section")
-        names = [self.chance.choice(REGION_WORDS[name].split())] * by_name
-        names += [_nonsense(self.chance)] * self.maybe(0.5)
-        tag = self.chance.choice((tags[0], *tags))
-        return f'<{tag} class="{"-".join(names)}">{inside(by_tag or by_name)}</{tag}>'
+        tag, is_told = self.chance.choice((tags[0], *tags)), by_tag
+        names = [_nonsense(self.chance)] * self.maybe(0.4)
+        if self.maybe(self.telling_names):
+            is_hint = self.maybe(0.3)
+            names.append(self.hinting_name(name) if is_hint else self.telling_name(name))
+            # On a section or amid the content, a hint must be borne out by words or links.
+            is_doubtful = tag == "section" or (self.in_article and name != "advert")
+            is_told |= not (is_hint and is_doubtful)
+        if name == "article":
+            names.append(self.wrapper_name())
+        return f'<{tag} class="{" ".join(names)}">{inside(is_told)}</{tag}>'
 
     def plain(self, inside: str) -> str:
         for _ in range(self.chance.choice((0, 0, 1, 1, 2))):
-            inside = f'<div class="{_nonsense(self.chance) * self.maybe(0.7)}">{inside}</div>'
+            names = f"{_nonsense(self.chance) * self.maybe(0.7)} {self.wrapper_name()}"
+            inside = f'<div class="{names}">{inside}</div>'
         return inside
 
     def content(self, tag: str, most_words: int) -> str:
         text = self.run(most_words) if tag[0] in "ht" else self.sentences(most_words)
         if most_words > 12 and self.maybe(0.2):
             text += f" {self.link(self.run(5))} {self.sentences(most_words // 2)}"
-        return f"<{tag}>{_CONTENT_MARK}{text}</{tag}>"
+        text = _CONTENT_MARK + text
+        if self.maybe(self.interrupted):
+            rest = _CONTENT_MARK + self.chance.choice((".", self.sentences(most_words)))
+            unfinished = _CONTENT_MARK + self.run(most_words)
+            before, after = self.chance.choice(((text, ""), ("", text), *[(unfinished, rest)] * 2))
+            text = f"{before} {self.interruption()} {after}"
+        return f"<{tag}{self.false_name()}>{text}</{tag}>"
+
+    def interruption(self) -> str:
+        """An inline element with a name: furniture, or words of the sentence around it."""
+        tag = self.chance.choice(_INLINE_TAGS)
+        if self.maybe(0.5):
+            region = self.chance.choice(_INLINE_REGIONS)
+            text = self.sentences(20) if self.maybe(0.4) else self.phrase(region, True)
+            is_undisplayed = region == "hidden" and self.maybe(0.6)
+            naming = "hidden" if is_undisplayed else f"class={self.telling_name(region)}"
+        else:
+            name = self.hinting_name(self.any_furniture()) if self.maybe(0.8) else "author"
+            text, naming = _CONTENT_MARK + self.run(8), f"class={name}"
+        return f"<{tag} {naming}>{text}</{tag.split()[0]}>"
+
+    def telling_name(self, region: str) -> str:
+        shape = f"-{self.chance.choice(LAYOUT_WORDS)}" * self.maybe(0.3)
+        return self.chance.choice(REGION_WORDS[region].split()) + shape
+
+    def hinting_name(self, region: str) -> str:
+        return self.telling_name(region) + self.several(lambda: f"-{_nonsense(self.chance)}", 2)
+
+    def false_name(self) -> str:
+        """At times, an attribute that makes a piece of content sound like furniture."""
+        if not self.maybe(self.misleading / 2):
+            return ""
+        return f' class="{self.hinting_name(self.any_furniture())}"'
+
+    def wrapper_name(self) -> str:
+        """At times, a name of furniture for an element that holds most of the article."""
+        if not self.maybe(self.misleading):
+            return ""
+        name = self.telling_name if self.maybe(0.4) else self.hinting_name
+        return name(self.any_furniture())
+
+    def any_furniture(self) -> str:
+        return self.chance.choice((*REGIONS[1:], *_INLINE_REGIONS))
 
     def aside(self, told: bool, share: float = 0.4) -> str:
         """Prose outside the article. Without telling markup it is short; its place must tell."""
