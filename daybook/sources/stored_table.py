@@ -77,8 +77,11 @@ class Summary:
     combine: Mapping[str, Callable[[str], Column]]
 
     def of(self, rows: DataFrame, *also_by: str) -> DataFrame:
-        """Summarises rows, or summaries of rows."""
-        combined = (aggregate(name).alias(name) for name, aggregate in self.combine.items())
+        """Summarises rows, or summaries of rows. Every column keeps its type."""
+        combined = (
+            aggregate(name).cast(rows.schema[name].dataType).alias(name)
+            for name, aggregate in self.combine.items()
+        )
         return rows.groupBy(*also_by, *self.by).agg(*combined)
 
 
