@@ -92,6 +92,11 @@ def similar_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_title_pairs(*_inputs(spark, data_dir))
 
 
+def approx_similar_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly all pairs of closely similar titles, without comparing large crowds pair by pair."""
+    return similarity.approx_similar_title_pairs(*_inputs(spark, data_dir))
+
+
 def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles linked by chains of close similarity, with each family's time."""
     return similarity.title_families(*_inputs(spark, data_dir))

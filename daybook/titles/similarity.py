@@ -1,4 +1,4 @@
-"""Similar titles: nearest neighbours, close pairs and families. All results are exact.
+"""Similar titles: nearest neighbours, close pairs and families.
 
 Three things keep the search far from comparing all pairs:
 
@@ -12,9 +12,12 @@ Three things keep the search far from comparing all pairs:
 * Under a crowded term, profiles count only with the terms that others in the crowd hold too.
   The fillings of a template with several slots then look alike, and a search for a few
   neighbours, or for one link, needs to meet only the best of them.
+
+Where crowds remain, the search for neighbours goes from high cosines down and retires every
+title whose places are full. All that is exact. Only the approximate search for pairs may miss
+some: it lets a large crowd meet in hash bands.
 """
 
-import math
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,24 +25,36 @@ from pyspark.sql import functions as F
 
 from daybook.concurrency import run_together
 from daybook.functions.times import to_hours
+from daybook.operators import joins
 from daybook.operators.activities import with_duration
 from daybook.operators.components import connected_components
 from daybook.operators.joins import Lookup, lookup_join, salted_join
-from daybook.sources.scratch import stage
+from daybook.session import task_count
+from daybook.sources.scratch import Staged, stage
+from daybook.titles.bands import band_keys, band_shape
 from daybook.titles.corpus import Corpus, partition_by_words, six_decimals
+from daybook.titles.meetings import ENTRY, close_candidates, count_checks
 
 _SHARED = ["shared_ids", "shared_weights"]
+_SIDES = ("one", "other")
 
 # Cosines are compared at six decimals, so the bounds leave a little room.
 _ROUNDING_ROOM = 1e-6
 
-# About this many checks of a bound cost as much as shuffling one row.
-_COMPARISONS_PER_ROW = 100
-
 # A term with more profiles than this is crowded, and a profile in more pairs than that is a hub.
 # Both numbers change the work, never a result.
 CROWD = 16
 HUB_PAIRS = 10_000
+# The search for neighbours descends through these cosines if crowds would otherwise take more
+# checks per profile than this. That too changes no result.
+LEVELS = (0.9, 0.8, 0.7, 0.6)
+CHECKS_PER_PROFILE = 16
+
+# In the approximate search, a crowd may meet in hash bands if it takes more checks than this and
+# its mean cosine is below that share of the threshold.
+BANDED_CHECKS = 100_000
+LOOSE_SHARE = 0.6
+_BANDS_PER_TASK = (20_000, 5_000_000)
 
 
 class Profiles:
@@ -61,25 +76,42 @@ class Profiles:
                 F.min("title_id").alias("profile"), F.count("*").alias("members")
             ),
             words=F.sum(F.array_size("shared_ids")),
+            most_members=F.zeroifnull(F.max("members")),
         )
         self.members, entries = run_together(
             self._titles.sparkSession, self._find_members, self._find_entries
         )
-        self.candidates = stage(self._candidates(*entries)).rows
-        ends = self.candidates.select(F.explode(F.array("a", "b")).alias("profile"))
-        self._hubs = stage(ends.groupBy("profile").count().where(F.col("count") > HUB_PAIRS))
-        self.links = self._find_links()
+        self._hubs: DataFrame | None = None
+        self.candidates, verified = self._search(*entries)
+        self.links = verified.union(self._within()).where(F.col("cosine") >= threshold)
 
     def join_at(self, pairs: DataFrame, end: str, other_end: str, side: DataFrame) -> DataFrame:
         """Joins pairs with rows about the profile at one ``end``, splitting those of a hub."""
-        if not self._hubs.count:
+        if self._hubs is None:
             return pairs.join(side, end)
-        loads = self._hubs.rows.toDF(end, "load")
+        loads = self._hubs.toDF(end, "load")
         return salted_join(pairs, side, [end], loads=loads, spread_by=other_end)
 
-    def loads(self, power: int = 1) -> DataFrame:
-        """Each profile's number of members, or a power of it, as the load of a join."""
-        return self._profiles.rows.select("profile", (F.col("members") ** power).alias("load"))
+    def join_members(
+        self, rows: DataFrame, side: DataFrame, spread_by: str, power: int = 1
+    ) -> DataFrame:
+        """Joins by ``profile``, splitting those whose members, to that power, are many."""
+        if self._profiles.measures["most_members"] ** power <= joins.ROWS_PER_LANE:
+            return rows.join(side.hint("merge"), "profile")
+        loads = self._profiles.rows.select("profile", F.pow("members", power).alias("load"))
+        return salted_join(rows, side, ["profile"], loads=loads, spread_by=spread_by)
+
+    def _search(self, roomy: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The candidates, and the same with their ``cosine``."""
+        if crowded is None:
+            return self._verify(close_candidates(roomy, roomy, self.bound, None))
+        return self._search_crowds(roomy, crowded, count_checks(crowded, crowded, self.bound))
+
+    def _search_crowds(
+        self, roomy: DataFrame, crowded: DataFrame, checks: Staged
+    ) -> tuple[DataFrame, DataFrame]:
+        partners = _both(roomy, self._leaders(crowded) if self.wanted else crowded)
+        return self._verify(close_candidates(_both(roomy, crowded), partners, self.bound, checks))
 
     def _find_members(self) -> DataFrame:
         """Every ``title`` with its ``title_id`` and ``profile``."""
@@ -88,56 +120,26 @@ class Profiles:
         titles = self._titles.join(grouped.select("title_id", "profile"), "title_id", "left")
         return stage(titles.withColumn("profile", F.coalesce("profile", "title_id"))).rows
 
-    def _find_links(self) -> DataFrame:
-        """Close profiles ``a`` and ``b``, once per pair; equal if the members are close."""
-        profiles = self._profiles.rows
-        vector = F.map_from_arrays(*_SHARED)
-        between = self.candidates
+    def _verify(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Pairs of profiles as written, and the same with their ``cosine``."""
+        staged = stage(pairs)
+        if staged.count > HUB_PAIRS:
+            ends = staged.rows.select(F.explode(F.array("a", "b")).alias("profile"))
+            hubs = stage(ends.groupBy("profile").count().where(F.col("count") > HUB_PAIRS))
+            if hubs.count:
+                self._hubs = hubs.rows if self._hubs is None else self._hubs.union(hubs.rows)
+        between, vector = staged.rows, F.map_from_arrays(*_SHARED)
         for end, other_end in (("a", "b"), ("b", "a")):
-            side = profiles.select(F.col("profile").alias(end), vector.alias(f"vector_{end}"))
+            side = self._profiles.rows.select("profile", vector).toDF(end, f"vector_{end}")
             between = self.join_at(between, end, other_end, side)
         products = F.map_zip_with("vector_a", "vector_b", lambda _, x, y: F.zeroifnull(x * y))
         cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, x: total + x)
-        within = profiles.where(F.col("members") > 1).select("profile", "profile", _shared_square())
-        return (
-            between.select("a", "b", cosine.alias("cosine"))
-            .union(within)
-            .withColumn("cosine", six_decimals(F.col("cosine")))
-            .where(F.col("cosine") >= self.threshold)
-        )
+        return staged.rows, between.select("a", "b", six_decimals(cosine).alias("cosine"))
 
-    def _candidates(self, roomy: DataFrame, crowded: DataFrame | None) -> DataFrame:
-        """Pairs that could be close if the term under which they meet is their first shared one.
-
-        Of two such profiles, one is *long*: its length left is at least the root of the
-        threshold. Short partners meet only long profiles. A busy term is split into lanes.
-        """
-        seekers = partners = roomy.select("term_id", "profile", "weight", "left")
-        if crowded is not None:
-            leaders = self._leaders(crowded) if self.wanted else crowded
-            seekers = seekers.union(crowded.select(*seekers.columns))
-            partners = partners.union(leaders.select(*partners.columns))
-        is_long = F.col("left") >= math.sqrt(self.bound)
-        rest = F.sqrt(F.greatest(F.col("left") ** 2 - F.col("weight") ** 2, F.lit(0.0)))
-        entry = F.struct("profile", "weight", rest.alias("rest"))
-        sought = F.explode(F.when(is_long, F.lit([True, False])).otherwise(F.lit([True])))
-        load = F.count("*") * F.count_if(is_long) / _COMPARISONS_PER_ROW
-        loads = seekers.groupBy("term_id").agg(load.alias("load"))
-        meetings = salted_join(
-            seekers.select("term_id", "left", entry.alias("x")).withColumn("is_long", sought),
-            partners.select("term_id", is_long.alias("is_long"), entry.alias("y")),
-            ["term_id", "is_long"],
-            loads=loads.withColumn("is_long", F.explode(F.lit([True, False]))),
-            spread_by="x",
-        )
-        x, y = F.col("x"), F.col("y")
-        best_case = x["weight"] * y["weight"] + x["rest"] * y["rest"]
-        ends = x["profile"], y["profile"]
-        return (
-            meetings.where((best_case >= self.bound) & (ends[0] != ends[1]))
-            .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-            .distinct()
-        )
+    def _within(self) -> DataFrame:
+        """Each profile with several members as a pair with itself."""
+        several = self._profiles.rows.where(F.col("members") > 1)
+        return several.select("profile", "profile", six_decimals(_shared_square()))
 
     def _find_entries(self) -> tuple[DataFrame, DataFrame | None]:
         """Each ``profile`` under its rare terms: the roomy ones, and the crowded if there are any.
@@ -205,6 +207,97 @@ class Profiles:
         )
 
 
+class NearestProfiles(Profiles):
+    """Profiles whose ``links`` need only include the ``wanted`` closest of each.
+
+    In a dense corpus most find that many at a high cosine, where few pairs meet, and then retire.
+    The others go on to the next level, but never look below the worst of their best so far.
+    """
+
+    def _search_crowds(
+        self, roomy: DataFrame, crowded: DataFrame, checks: Staged
+    ) -> tuple[DataFrame, DataFrame]:
+        seekers = entries = _both(roomy, crowded)
+        if checks.measures["total"] <= CHECKS_PER_PROFILE * self._profiles.count:
+            return self._verify(close_candidates(entries, entries, self.bound, checks))
+
+        partners, known = _both(roomy, stage(self._leaders(crowded)).rows), None
+        for level in (*(each for each in LEVELS if each > self.threshold), self.threshold):
+            bound = level - _ROUNDING_ROOM
+            checks = count_checks(seekers, partners, bound)
+            pairs = close_candidates(seekers, partners, bound, checks)
+            unknown = pairs if known is None else pairs.join(known, ["a", "b"], "anti")
+            verified = stage(self._verify(unknown)[1]).rows
+            known = verified if known is None else known.union(verified)
+            if level > self.threshold:
+                unfilled = stage(self._unfilled(seekers, known, level))
+                if not unfilled.count:
+                    break
+                seekers = unfilled.rows
+        return known.select("a", "b"), known
+
+    def _unfilled(self, seekers: DataFrame, known: DataFrame, level: float) -> DataFrame:
+        """The seekers with fewer than ``wanted`` pairs at ``level``, each with its ``floor``."""
+        ends = known.select(F.explode(F.array("a", "b")).alias("profile"), "cosine")
+        worst = (
+            _first(ends, self.wanted, "profile", F.desc("cosine"))
+            .groupBy("profile")
+            .agg(F.when(F.count("*") == self.wanted, F.min("cosine")).alias("worst"))
+        )
+        unfilled = seekers.join(worst, "profile", "left").where(F.zeroifnull("worst") < level)
+        return unfilled.select(*ENTRY, (F.col("worst") - _ROUNDING_ROOM).alias("floor"))
+
+
+class BandedProfiles(Profiles):
+    """Profiles whose ``links`` may lack a few of the close pairs within large crowds.
+
+    The members of all large crowds of mostly strangers meet in one set of hash bands instead,
+    provided that takes fewer checks. A crowd of close titles would meet again in every band, so it
+    is searched exactly.
+    """
+
+    def __init__(self, corpus: Corpus, threshold: float, seed: int):
+        self.seed = seed
+        super().__init__(corpus, threshold)
+
+    def _search_crowds(
+        self, roomy: DataFrame, crowded: DataFrame, checks: Staged
+    ) -> tuple[DataFrame, DataFrame]:
+        loose = checks.measures["most"] > BANDED_CHECKS and self._loose(crowded, checks)
+        if loose and loose.count:
+            banded = self._banded(loose.join(crowded, "profile", "semi", _sizes(crowded)))
+            unbanded = loose.join(crowded, "profile", "anti", _sizes(crowded))
+            mixed = _both(banded, unbanded)
+            mixed_checks = count_checks(mixed, mixed, self.bound)
+            if mixed_checks.measures["total"] < checks.measures["total"]:
+                crowded, checks = mixed, mixed_checks
+        return super()._search_crowds(roomy, crowded, checks)
+
+    def _loose(self, crowded: DataFrame, checks: Staged) -> Lookup:
+        """The large crowds with a low mean cosine, which is the squared length of their mean."""
+        large = Lookup(checks.rows.where(F.col("checks") > BANDED_CHECKS), ["term_id"], "checks")
+        members = large.join(crowded, "profile", "semi", _sizes(crowded))
+        squares = (
+            members.join(self._profiles.rows, "profile")
+            .select("term_id", F.inline(F.arrays_zip(*_SHARED)).alias("id", "value"))
+            .groupBy("term_id", "id")
+            .agg(F.sum("value").alias("total"))
+            .groupBy("term_id")
+            .agg(F.sum(F.col("total") ** 2).alias("square"))
+        )
+        is_loose = F.col("square") / F.col("load") ** 2 < LOOSE_SHARE * self.threshold
+        return Lookup(squares.join(_sizes(crowded), "term_id").where(is_loose), ["term_id"], "load")
+
+    def _banded(self, entries: DataFrame) -> DataFrame:
+        """The profiles of some entries under their band keys, where no bound keeps any apart."""
+        members = stage(self._profiles.rows.join(entries, "profile", "semi"))
+        shape = band_shape(members.count, self.threshold)
+        tasks = task_count(entries.sparkSession, members.count * shape[1], *_BANDS_PER_TASK)
+        keys = F.explode(band_keys("profile", *_SHARED, shape, self.seed))
+        banded = members.rows.repartition(tasks).select(keys, "profile", F.lit(1.0), F.lit(1.0))
+        return stage(banded.toDF(*ENTRY)).rows
+
+
 def similar_titles(
     activities: DataFrame, stop_words: Collection[str], threshold: float = 0.5, limit: int = 5
 ) -> DataFrame:
@@ -213,7 +306,7 @@ def similar_titles(
     A profile's members share one short list. It has one entry to spare, in case a member
     finds itself on it.
     """
-    profiles = Profiles(Corpus(activities, stop_words), threshold, wanted=limit + 1)
+    profiles = NearestProfiles(Corpus(activities, stop_words), threshold, wanted=limit + 1)
     members = profiles.members
     leaders = _first(members, limit + 1, "profile", F.col("title")).select(
         F.col("profile").alias("other"), F.col("title").alias("neighbour")
@@ -231,7 +324,7 @@ def similar_titles(
     )
     others = F.slice(F.filter("options", lambda o: o["neighbour"] != F.col("title")), 1, limit)
     return (
-        salted_join(members, short_lists, ["profile"], loads=profiles.loads(), spread_by="title_id")
+        profiles.join_members(members, short_lists, "title_id")
         .select("title", F.posexplode(others).alias("position", "option"))
         .select(
             "title",
@@ -246,28 +339,19 @@ def similar_title_pairs(
     activities: DataFrame, stop_words: Collection[str], threshold: float = 0.7
 ) -> DataFrame:
     """Every pair of distinct titles whose cosine reaches the threshold, in text order."""
-    profiles = Profiles(Corpus(activities, stop_words), threshold)
-    members = profiles.members
-    loads = profiles.loads(power=2)
-    one_side = salted_join(
-        members.select("profile", F.col("title").alias("one")),
-        profiles.links.withColumn("profile", F.col("a")),
-        ["profile"],
-        loads=loads,
-        spread_by="one",
-    )
-    both_sides = salted_join(
-        one_side.withColumn("profile", F.col("b")),
-        members.select("profile", F.col("title").alias("other")),
-        ["profile"],
-        loads=loads,
-        spread_by="one",
-    )
-    return both_sides.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
-        F.least("one", "other").alias("title_a"),
-        F.greatest("one", "other").alias("title_b"),
-        "cosine",
-    )
+    return _title_pairs(Profiles(Corpus(activities, stop_words), threshold))
+
+
+def approx_similar_title_pairs(
+    activities: DataFrame, stop_words: Collection[str], threshold: float = 0.7, seed: int = 0
+) -> DataFrame:
+    """Nearly all of :func:`similar_title_pairs`, each with its exact cosine, and no other pair.
+
+    Only a pair whose rarest shared term has a large crowd can be missed, with a chance of about
+    2% at the threshold and far less above. Titles with equal terms are never missed. The same
+    input and seed give the same rows.
+    """
+    return _title_pairs(BandedProfiles(Corpus(activities, stop_words), threshold, seed))
 
 
 def title_families(
@@ -275,13 +359,8 @@ def title_families(
 ) -> DataFrame:
     """Groups titles that are linked by chains of close pairs, and totals each family's time."""
     profiles = Profiles(Corpus(activities, stop_words), threshold, wanted=1)
-    linked = salted_join(
-        profiles.members.drop("title"),
-        connected_components(profiles.links).withColumnRenamed("node", "profile"),
-        ["profile"],
-        loads=profiles.loads(),
-        spread_by="title_id",
-    )
+    components = connected_components(profiles.links).withColumnRenamed("node", "profile")
+    linked = profiles.join_members(profiles.members.drop("title"), components, "title_id")
     titles = stage(
         with_duration(activities)
         .where(F.col("title").isNotNull())
@@ -304,6 +383,25 @@ def title_families(
     return joined.drop("copies", "seconds", "family")
 
 
+def _title_pairs(profiles: Profiles) -> DataFrame:
+    """Expands the links between profiles into those between their titles."""
+    ones, others = (profiles.members.select("profile", F.col("title").alias(n)) for n in _SIDES)
+    links = profiles.links.withColumn("profile", F.col("a"))
+    one_side = profiles.join_members(ones, links, "one", power=2).withColumn("profile", F.col("b"))
+    both_sides = profiles.join_members(one_side, others, "one", power=2)
+    return both_sides.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
+        F.least(*_SIDES).alias("title_a"), F.greatest(*_SIDES).alias("title_b"), "cosine"
+    )
+
+
+def _both(entries: DataFrame, more: DataFrame) -> DataFrame:
+    return entries.select(*ENTRY).union(more.select(*ENTRY))
+
+
+def _sizes(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("term_id").agg(F.count("*").alias("load"))
+
+
 def _shared_square() -> Column:
     """The cosine between two different titles of one profile."""
     return F.aggregate("shared_weights", F.lit(0.0), lambda total, x: total + x * x)
