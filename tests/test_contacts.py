@@ -1,9 +1,13 @@
 """Finding contacts in titles. All names are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
+from daybook.sources.tables import read_table
 from daybook.titles.contacts import time_by_contact
-from tests.support import assert_same_rows, titled
+from tests.support import assert_same_rows, titled, tuples
 
 TITLES = [
     "Reunião com Zélia Brandão, Diretora da ORBEX",
@@ -42,6 +46,17 @@ def test_spellings_are_united_and_places_and_topics_are_no_contacts(spark, reque
     )
 
 
+def test_precision_and_recall_on_labelled_titles(spark, sample_dir):
+    lines = Path(__file__).with_name("contact_labels.txt").read_text("utf-8").splitlines()
+    labels = dict(line.split(":") for line in lines if not line.startswith("#"))
+    named = {(int(n), who.strip().lower()) for n in labels for who in labels[n].split(";") if who}
+    stored = read_table(spark, sample_dir, "activities")
+    found = time_by_contact(stored.withColumn("schedule_id", F.col("activity_id")))
+    found = found.where(F.col("schedule_id").isin([int(number) for number in labels]))
+    found = set(tuples(found.select("schedule_id", F.lower("contact"))))
+    assert len(found & named) >= 0.95 * max(len(found), len(named))
+
+
 def test_another_language_brings_its_own_cues(spark):
     meetings = titled(spark, ["Call with Ida Moss", "ida moss: lunch"])
     found = time_by_contact(meetings, {"person": [r"with (\p{Lu}\w+ \p{Lu}\w+)"]})
