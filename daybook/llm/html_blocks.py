@@ -53,6 +53,7 @@ class Block(NamedTuple):
     grandparent_share: float
     named_share: float  # of the innermost element that tells or hints at a region
     named_has_headline: bool
+    furniture_has_headline: bool  # the innermost element that tells furniture, if there is one
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -98,6 +99,7 @@ class _Element:
     hint: int = NO_REGION
     parent: "_Element | None" = None  # the block element around it
     named_level: int = 0
+    furniture_level: int = 0
     is_apart: bool = False  # whether it is inline and yet has blocks of its own
     stop: int = 0
 
@@ -140,6 +142,7 @@ class _Page:
             hint=outer.hint,
             parent=self.box,
             named_level=outer.named_level,
+            furniture_level=level if region > _ARTICLE else outer.furniture_level,
             is_apart=not is_block and max(region, hint) > _ARTICLE,
         )
         if element.is_apart:
@@ -168,15 +171,19 @@ class _Page:
         self._end_run()
         self._close_from(1)
         self.box.stop, total = self.unlinked, max(self.unlinked, 1)
-        blocks, headlines = [], self.headlines
-        for *known, box, named in self.blocks:
+        blocks = []
+        for *known, box, named, furniture in self.blocks:
             parent = box.parent or box
             around = parent, parent.parent or parent, named
             shares = ((outer.stop - outer.start) / total for outer in around)
-            has_headline = bisect_left(headlines, named.start) < bisect_left(headlines, named.stop)
-            blocks.append(Block(*known, *shares, has_headline))
+            headed = self._has_headline(named), not furniture.level or self._has_headline(furniture)
+            blocks.append(Block(*known, *shares, *headed))
         return blocks
 
+    def _has_headline(self, element: _Element) -> bool:
+        first = bisect_left(self.headlines, element.start)
+        return first < len(self.headlines) and self.headlines[first] < element.stop
+
     def _close_from(self, level: int) -> None:
         while len(self.elements) > level:
             if self.elements[-1].is_apart:
@@ -207,10 +214,11 @@ class _Page:
             if size := len(leaf.strip()):
                 path, length = path & element.path, length + size
                 linked += size if element.path & LINK else 0
-        box, named, turn = self.box, self.elements[self.elements[-1].named_level], self.least_depth
+        box, inner, turn = self.box, self.elements[-1], self.least_depth
+        named, furniture = self.elements[inner.named_level], self.elements[inner.furniture_level]
         place = TAG_NUMBERS[box.tag], named.region, named.hint, linked / length
         steps = self.last_depth - turn, box.depth - turn, named.is_apart, self.continues, is_glued
-        self.blocks.append((text, path, *place, *steps, box, named))
+        self.blocks.append((text, path, *place, *steps, box, named, furniture))
         self.unlinked += length - linked
         self.last_depth = self.least_depth = box.depth
         self.continues = True

@@ -27,7 +27,7 @@ LAYOUTS = 2_000
 STEPS = 700
 
 WORD_BUCKETS = 256
-_MEASURES = 11
+_MEASURES = 12
 _INNERMOST = WORD_BUCKETS + PATH_BITS + len(BLOCK_TAGS)
 FEATURES = _INNERMOST + 2 * len(REGIONS) + _MEASURES
 _PATH_REGIONS = WORD_BUCKETS + len(BLOCK_TAGS)
@@ -173,9 +173,11 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
         columns.grandparent_share,
         columns.named_share,
         columns.named_has_headline,
+        np.logical_not(columns.furniture_has_headline),
     )
     parts = (
-        np.sqrt(words / np.maximum(n_words, 1)[:, None]),
+        # A lone word counts for little, since it may share its bucket with a telling one.
+        np.sqrt(words / (n_words + 3)[:, None]),
         np.unpackbits(paths, axis=1, count=PATH_BITS, bitorder="little"),
         np.eye(len(BLOCK_TAGS), dtype=bool)[list(columns.tag)],
         np.array(columns.region)[:, None] == np.arange(len(REGIONS)),

@@ -7,6 +7,7 @@ misleading names, and furniture stands in the middle of paragraphs.
 """
 
 import random
+import re
 import string
 from collections.abc import Callable, Sequence
 from html import escape
@@ -47,7 +48,9 @@ _INSERTS = (
     ("", "pre", 30),
     ("", "blockquote", 40),
     ("ul", "li", 20),
+    ("ul", "li", 3),
     ("ol", "li", 20),
+    ("ol", "li", 3),
     ("blockquote", "p", 40),
     ("section", "p", 60),
     ("table", "td", 4),
@@ -57,8 +60,9 @@ _INSERTS = (
 )
 _LINK_ITEMS = ("<li>{}</li>", "<li>{}</li>", "<div>{}</div>", "<p>{}", "{} | ", "{}<br>")
 _INLINE_TAGS = ("span", "span", "ins", "small", 'a href="/"')
-_INLINE_REGIONS = ("advert", "advert", "advert", "notice", "form", "hidden", "comments", "sidebar")
+_INLINE_REGIONS = "advert advert advert comments form hidden menu notice sidebar".split()
 _CONTENT_MARK = "\ue000"
+_HEADLINE = re.compile(f"<h1[^>]*>{_CONTENT_MARK}")
 _FURNITURE = sum(map(region_bit, REGIONS)) - region_bit("article")
 
 
@@ -115,13 +119,13 @@ class _Layout:
         self.interrupted = chance.choice((0, 0, 0.1, 0.4))
         self.item_tags = ("div", "li", "article" if self.telling_tags else "div")
         self.fullness = chance.choice((0, 0.3, 0.3, 0.5, 0.5, 0.5, 0.8, 0.8, 0.8))
-        self.paragraph_words = chance.choice((4, 12, 30, 60, 60, 120, 400))
+        self.paragraph_words = chance.choice((2, 4, 12, 30, 30, 60, 60, 120, 400))
         self.in_article = False
 
     def page(self) -> str:
         top = self.some(self.notice, self.header, self.menu, self.menu, self.advert, self.hidden)
         after = self.some(self.comments, self.form, self.sidebar, self.advert)
-        column = self.plain(self.article() + after)
+        column = self.plain((self.article() if self.maybe(0.97) else self.withheld()) + after)
         if self.maybe(0.4):
             column = self.region("article", lambda _: self.some(self.menu) + column)
         columns = [column, self.some(self.sidebar)]
@@ -135,19 +139,21 @@ class _Layout:
         return f"<form>{page}</form>" if self.maybe(0.03) else page
 
     def article(self) -> str:
+        self.in_article = True
         headline = self.content(self.chance.choice(("h1", "h1", "h1", "h2")), 12)
         byline = self.some(self.byline)
-        opening = headline + byline if self.maybe(0.9) else ""
+        opening = headline + byline if self.maybe(0.85) else ""
         if self.maybe(0.2):
             opening = f"<header>{opening}</header>"
         tag = self.chance.choice(("p", "p", "p", "p", "div"))
-        parts, self.in_article = [self.passage(tag)], True
-        for _ in range(self.chance.choice((0, 1, 1, 2, 3, 4, 6, 9, 15))):
+        parts = [self.passage(tag)]
+        for _ in range(self.chance.choice((0, 0, 1, 1, 2, 3, 4, 6, 9, 15))):
             if self.maybe(0.2 * self.fullness):
                 inserts = (self.advert, self.advert, self.sidebar, self.form, self.notice)
                 parts.append(self.chance.choice((*inserts, self.hidden, self.named_line))())
             parts.append(self.insert() if self.maybe(0.2) else "")
             parts.append(self.passage(tag))
+        parts.append(self.insert() if self.maybe(0.2) else "")
         body = self.plain("".join(parts)) if self.maybe(0.4) else "".join(parts)
         if self.maybe(0.1):
             lines = self.several(lambda: f"{self.sentences(self.paragraph_words)}<br>", 6)
@@ -168,7 +174,7 @@ class _Layout:
         heading = self.content("h2", 6) * self.maybe(0.5)
         inside = heading + self.several(lambda: self.content(tag, self.paragraph_words), 2)
         outer = self.chance.choice(("section", "section", "div"))
-        return f'<{outer} id="{self.hinting_name(self.any_furniture())}">{inside}</{outer}>'
+        return f'<{outer} id="{self.false_hint(outer)}">{inside}</{outer}>'
 
     def insert(self) -> str:
         """Content other than a paragraph."""
@@ -176,7 +182,7 @@ class _Layout:
         if not outer:
             return self.content(inner, most)
         cells = self.several(lambda: self.content(inner, most), 4)
-        return f"<{outer}{self.false_name()}>{'<tr>' if outer == 'table' else ''}{cells}</{outer}>"
+        return f"<{outer}{self.false_name(outer)}>{'<tr>' * (outer == 'table')}{cells}</{outer}>"
 
     def header(self) -> str:
         def inside(told: bool) -> str:
@@ -206,7 +212,7 @@ class _Layout:
         def inside(told: bool) -> str:
             heading = self.block(self.phrase("sidebar", told), "h2", "h3", "h4", "div")
             if told and self.maybe(0.4):
-                return self.some(lambda: heading) + self.several(lambda: self.aside(told, 1), 3)
+                return self.some(lambda: heading) + self.paragraphs()
             items = self.several(teaser, 3) if self.maybe(0.3) else self.links("sidebar", 9)
             return heading + items + self.aside(told)
 
@@ -246,15 +252,24 @@ class _Layout:
                 return self.block(name + text + self.link("Reply") * answerable, tag)
 
             heading = self.block(self.phrase("comments", told), "h2", "h3", "h4")
-            return heading * (not told or self.maybe(0.6)) + self.several(comment, 5)
+            thread = self.paragraphs() if told and self.maybe(0.3) else self.several(comment, 5)
+            return heading * (not told or self.maybe(0.6)) + thread
 
         return self.region("comments", inside)
 
+    def paragraphs(self) -> str:
+        """Prose that only its markup tells from an article, and that may well be longer."""
+        return self.several(lambda: f"<p>{self.sentences(40)}</p>", self.chance.choice((3, 3, 24)))
+
     def hidden(self) -> str:
         tag, how = self.chance.choice(("div", "p")), self.chance.choice(("hidden", "class=hidden"))
         prose = self.aside(True) if tag == "div" else self.sentences(self.paragraph_words)
         return f"<{tag} {how}>{prose or self.phrase('hidden', True)}</{tag}>"
 
+    def withheld(self) -> str:
+        tag = self.chance.choice(("article", "article", "div"))
+        return f"<{tag} hidden><h1>{self.run(9)}</h1>{self.paragraphs()}</{tag}>"
+
     def named_line(self) -> str:
         name = self.telling_name(self.chance.choice((*_INLINE_REGIONS, "byline", "footer")))
         return f'<p class="{name}">{self.sentences(self.paragraph_words)}</p>'
@@ -263,7 +278,7 @@ class _Layout:
         """Wraps a part, which learns whether its markup tells what it is."""
         by_tag = name in REGION_TAGS and self.maybe(self.telling_tags)
         tags = REGION_TAGS[name].split() if by_tag else ("div", "div", "div", "section")
-        tag, is_told = self.chance.choice((tags[0], *tags)), by_tag
+        tag, is_told = "div" if name == "advert" else self.chance.choice((tags[0], *tags)), by_tag
         names = [_nonsense(self.chance)] * self.maybe(0.4)
         if self.maybe(self.telling_names):
             is_hint = self.maybe(0.3)
@@ -271,18 +286,20 @@ class _Layout:
             # On a section or amid the content, a hint must be borne out by words or links.
             is_doubtful = tag == "section" or (self.in_article and name != "advert")
             is_told |= not (is_hint and is_doubtful)
+        held = inside(is_told)
         if name == "article":
-            names.append(self.wrapper_name())
-        return f'<{tag} class="{" ".join(names)}">{inside(is_told)}</{tag}>'
+            names.append(self.wrapper_name(held))
+        return f'<{tag} class="{" ".join(names)}">{held}</{tag}>'
 
     def plain(self, inside: str) -> str:
         for _ in range(self.chance.choice((0, 0, 1, 1, 2))):
-            names = f"{_nonsense(self.chance) * self.maybe(0.7)} {self.wrapper_name()}"
+            names = f"{_nonsense(self.chance) * self.maybe(0.7)} {self.wrapper_name(inside)}"
             inside = f'<div class="{names}">{inside}</div>'
         return inside
 
     def content(self, tag: str, most_words: int) -> str:
-        text = self.run(most_words) if tag[0] in "ht" else self.sentences(most_words)
+        is_fragment = tag[0] in "ht" or (tag == "li" and self.maybe(0.5))
+        text = self.run(most_words) if is_fragment else self.sentences(most_words)
         if most_words > 12 and self.maybe(0.2):
             text += f" {self.link(self.run(5))} {self.sentences(most_words // 2)}"
         text = _CONTENT_MARK + text
@@ -291,7 +308,7 @@ class _Layout:
             unfinished = _CONTENT_MARK + self.run(most_words)
             before, after = self.chance.choice(((text, ""), ("", text), *[(unfinished, rest)] * 2))
             text = f"{before} {self.interruption()} {after}"
-        return f"<{tag}{self.false_name()}>{text}</{tag}>"
+        return f"<{tag}{self.false_name(tag)}>{text}</{tag}>"
 
     def interruption(self) -> str:
         """An inline element with a name: furniture, or words of the sentence around it."""
@@ -300,9 +317,11 @@ class _Layout:
             region = self.chance.choice(_INLINE_REGIONS)
             text = self.sentences(20) if self.maybe(0.4) else self.phrase(region, True)
             is_undisplayed = region == "hidden" and self.maybe(0.6)
-            naming = "hidden" if is_undisplayed else f"class={self.telling_name(region)}"
+            is_hint = region == "advert" and self.maybe(0.3)
+            name = self.hinting_name(region) if is_hint else self.telling_name(region)
+            naming = "hidden" if is_undisplayed else f"class={name}"
         else:
-            name = self.hinting_name(self.any_furniture()) if self.maybe(0.8) else "author"
+            name = self.false_hint(tag) if self.maybe(0.8) else "author"
             text, naming = _CONTENT_MARK + self.run(8), f"class={name}"
         return f"<{tag} {naming}>{text}</{tag.split()[0]}>"
 
@@ -313,21 +332,22 @@ class _Layout:
     def hinting_name(self, region: str) -> str:
         return self.telling_name(region) + self.several(lambda: f"-{_nonsense(self.chance)}", 2)
 
-    def false_name(self) -> str:
-        """At times, an attribute that makes a piece of content sound like furniture."""
-        if not self.maybe(self.misleading / 2):
-            return ""
-        return f' class="{self.hinting_name(self.any_furniture())}"'
+    def false_hint(self, tag: str) -> str:
+        """A name that makes content sound like furniture. Adverts have some tags to themselves."""
+        adverts = ["advert"] * (0 if tag in ("div", *_INLINE_TAGS) else 3)
+        others = [region for region in REGIONS[1:] if region != "advert"]
+        return self.hinting_name(self.chance.choice((*others, *adverts, "comments", "sidebar")))
+
+    def false_name(self, tag: str) -> str:
+        return f' class="{self.false_hint(tag)}"' if self.maybe(self.misleading / 2) else ""
 
-    def wrapper_name(self) -> str:
-        """At times, a name of furniture for an element that holds most of the article."""
+    def wrapper_name(self, inside: str) -> str:
+        """At times, a name of furniture for a wrapper; an outright one if it has the headline."""
         if not self.maybe(self.misleading):
             return ""
-        name = self.telling_name if self.maybe(0.4) else self.hinting_name
-        return name(self.any_furniture())
-
-    def any_furniture(self) -> str:
-        return self.chance.choice((*REGIONS[1:], *_INLINE_REGIONS))
+        if _HEADLINE.search(inside) and self.maybe(0.5):
+            return self.telling_name(self.chance.choice(REGIONS[1:]))
+        return self.false_hint("section")
 
     def aside(self, told: bool, share: float = 0.4) -> str:
         """Prose outside the article. Without telling markup it is short; its place must tell."""
@@ -343,7 +363,7 @@ class _Layout:
         return self.block(item() + self.several(item, 5), "ul" if "<li>" in pattern else "div")
 
     def phrase(self, kind: str, told: bool) -> str:
-        if self.maybe(0.5 if told else 0.25):
+        if self.maybe(0.5 if told else 0.25 * (not self.in_article)):
             return self.run(6 if told else 3)
         return self.chance.choice(PHRASES[kind].split("|"))
 

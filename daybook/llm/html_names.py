@@ -13,21 +13,26 @@ from typing import NamedTuple
 REGION_WORDS = {
     "article": "article content entry main post prose story",
     "header": "banner brand header logo masthead tagline topbar",
-    "byline": "author byline dateline meta share sharing social tags",
-    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toc",
+    "byline": "author byline dateline meta tags",
+    "menu": (
+        "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination share sharing "
+        "social toc"
+    ),
     "footer": "colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
-    "advert": "ad ads adsense advert advertisement advertising promo sponsor sponsored",
+    "advert": (
+        "ad ads adsbygoogle adsense advert advertisement advertising promo sponsor sponsored"
+    ),
     "form": "form login newsletter search signup subscribe",
     "comments": "comment commentlist comments discussion replies reply respond responses",
     "hidden": "hidden",
 }
-# Words that give only the shape or the place of a part.
+# Words that give only the shape, the place or the owner of a part.
 LAYOUT_WORDS = """
     area articles bar block body bottom box buttons col column container global inline inner item
-    items left links list outer page panel posts primary right secondary section site slot text
-    top unit wrap wrapper
+    items left links list outer page panel posts primary reader right secondary section site slot
+    text thread top unit user wrap wrapper
 """.split()
 # The tags that name a part themselves.
 REGION_TAGS = {
