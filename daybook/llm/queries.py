@@ -83,15 +83,12 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ``covered_bytes`` is the part of the original text that the pieces' spans cover.
     """
     docs = read_corpus(spark, data_dir, "documents", spread=True)
-    encoded = sentence_pieces.encode(docs).select(
-        "doc_id", "ids", (F.element_at("offsets", -1) - F.col("offsets")[0]).alias("covered_bytes")
-    )
-    return sentence_pieces.decode(encoded).select(
+    return sentence_pieces.round_trip(docs).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "covered_bytes",
+        (F.element_at("offsets", -1) - F.col("offsets")[0]).alias("covered_bytes"),
     )
 
 
