@@ -26,12 +26,17 @@ class Corpus:
 
     With ``per_schedule``, each schedule is a corpus of its own, told apart by ``corpus_id``.
     A null title is a document without terms. ``title_id`` is the title's first activity id.
+    A job that shows no term can have them ``hashed`` to 64 bits, which are cheaper to count.
     """
 
     def __init__(
-        self, activities: DataFrame, stop_words: Collection[str], per_schedule: bool = False
+        self,
+        activities: DataFrame,
+        stop_words: Collection[str],
+        per_schedule: bool = False,
+        hashed: bool = False,
     ):
-        self.per_schedule = per_schedule
+        self.per_schedule, self.hashed = per_schedule, hashed
         self.activities = activities.withColumn(
             "corpus_id", F.col("schedule_id") if per_schedule else F.lit(0).cast("long")
         )
@@ -50,7 +55,8 @@ class Corpus:
     @cached_property
     def terms(self) -> DataFrame:
         """A row for each title and distinct term, with its ``term_count``."""
-        return term_counts(self.tokenized)
+        terms = term_counts(self.tokenized)
+        return terms.withColumn("term", F.xxhash64("term")) if self.hashed else terms
 
     @cached_property
     def frequencies(self) -> DataFrame:

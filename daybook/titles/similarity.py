@@ -105,13 +105,19 @@ class Profiles:
         """The candidates, and the same with their ``cosine``."""
         if crowded is None:
             return self._verify(close_candidates(roomy, roomy, self.bound, None))
-        return self._search_crowds(roomy, crowded, count_checks(crowded, crowded, self.bound))
+        sought, checks = run_together(
+            crowded.sparkSession,
+            lambda: stage(self._leaders(crowded)).rows if self.wanted else crowded,
+            lambda: count_checks(crowded, crowded, self.bound),
+        )
+        return self._search_crowds(roomy, crowded, sought, checks)
 
     def _search_crowds(
-        self, roomy: DataFrame, crowded: DataFrame, checks: Staged
+        self, roomy: DataFrame, crowded: DataFrame, sought: DataFrame, checks: Staged
     ) -> tuple[DataFrame, DataFrame]:
-        partners = _both(roomy, self._leaders(crowded) if self.wanted else crowded)
-        return self._verify(close_candidates(_both(roomy, crowded), partners, self.bound, checks))
+        """Lets roomy entries meet each other, and crowded ones those that are ``sought``."""
+        seekers, partners = _both(roomy, crowded), _both(roomy, sought)
+        return self._verify(close_candidates(seekers, partners, self.bound, checks))
 
     def _find_members(self) -> DataFrame:
         """Every ``title`` with its ``title_id`` and ``profile``."""
@@ -175,13 +181,21 @@ class Profiles:
         terms = entries.join(self._profiles.rows, "profile").select(
             "term_id", "profile", "weight", F.inline(rest).alias("later_id", "later")
         )
-        key, later = ["term_id", "later_id"], F.col("later")
-        common = terms.groupBy(key).count().where(F.col("count") > 1)
-        proportions = F.xxhash64("later_id", F.rint(later / F.col("weight") * 1e9))
+        later, share = F.col("later"), ("profile", "weight", "square", "mark")
+        proportion = F.xxhash64("later_id", F.rint(later / F.col("weight") * 1e9))
+        shares = terms.withColumns({"square": later * later, "mark": proportion})
+        # A term that just one member holds knows that member, so it is taken back without a join.
+        lonely = (
+            shares.groupBy("term_id", "later_id")
+            .agg(F.count("*").alias("holders"), *(F.max(name).alias(name) for name in share))
+            .where(F.col("holders") == 1)
+            .select("term_id", "profile", "weight", -F.col("square"), "mark")
+        )
         return stage(
-            lookup_join(terms, common, key, load="count", spread_by="profile", how="semi")
+            shares.select("term_id", *share)
+            .union(lonely)
             .groupBy("term_id", "profile", "weight")
-            .agg(F.sqrt(F.sum(later * later)).alias("left"), F.bit_xor(proportions).alias("kind"))
+            .agg(F.sqrt(F.sum("square")).alias("left"), F.bit_xor("mark").alias("kind"))
             .where(F.col("left") >= self.bound)
         ).rows
 
@@ -215,13 +229,12 @@ class NearestProfiles(Profiles):
     """
 
     def _search_crowds(
-        self, roomy: DataFrame, crowded: DataFrame, checks: Staged
+        self, roomy: DataFrame, crowded: DataFrame, sought: DataFrame, checks: Staged
     ) -> tuple[DataFrame, DataFrame]:
-        seekers = entries = _both(roomy, crowded)
         if checks.measures["total"] <= CHECKS_PER_PROFILE * self._profiles.count:
-            return self._verify(close_candidates(entries, entries, self.bound, checks))
+            return super()._search_crowds(roomy, crowded, sought, checks)
 
-        partners, known = _both(roomy, stage(self._leaders(crowded)).rows), None
+        seekers, partners, known = _both(roomy, crowded), _both(roomy, sought), None
         for level in (*(each for each in LEVELS if each > self.threshold), self.threshold):
             bound = level - _ROUNDING_ROOM
             checks = count_checks(seekers, partners, bound)
@@ -261,7 +274,7 @@ class BandedProfiles(Profiles):
         super().__init__(corpus, threshold)
 
     def _search_crowds(
-        self, roomy: DataFrame, crowded: DataFrame, checks: Staged
+        self, roomy: DataFrame, crowded: DataFrame, sought: DataFrame, checks: Staged
     ) -> tuple[DataFrame, DataFrame]:
         loose = checks.measures["most"] > BANDED_CHECKS and self._loose(crowded, checks)
         if loose and loose.count:
@@ -271,7 +284,7 @@ class BandedProfiles(Profiles):
             mixed_checks = count_checks(mixed, mixed, self.bound)
             if mixed_checks.measures["total"] < checks.measures["total"]:
                 crowded, checks = mixed, mixed_checks
-        return super()._search_crowds(roomy, crowded, checks)
+        return super()._search_crowds(roomy, crowded, crowded, checks)
 
     def _loose(self, crowded: DataFrame, checks: Staged) -> Lookup:
         """The large crowds with a low mean cosine, which is the squared length of their mean."""
@@ -306,7 +319,7 @@ def similar_titles(
     A profile's members share one short list. It has one entry to spare, in case a member
     finds itself on it.
     """
-    profiles = NearestProfiles(Corpus(activities, stop_words), threshold, wanted=limit + 1)
+    profiles = NearestProfiles(_corpus(activities, stop_words), threshold, wanted=limit + 1)
     members = profiles.members
     leaders = _first(members, limit + 1, "profile", F.col("title")).select(
         F.col("profile").alias("other"), F.col("title").alias("neighbour")
@@ -339,7 +352,7 @@ def similar_title_pairs(
     activities: DataFrame, stop_words: Collection[str], threshold: float = 0.7
 ) -> DataFrame:
     """Every pair of distinct titles whose cosine reaches the threshold, in text order."""
-    return _title_pairs(Profiles(Corpus(activities, stop_words), threshold))
+    return _title_pairs(Profiles(_corpus(activities, stop_words), threshold))
 
 
 def approx_similar_title_pairs(
@@ -351,14 +364,14 @@ def approx_similar_title_pairs(
     2% at the threshold and far less above. Titles with equal terms are never missed. The same
     input and seed give the same rows.
     """
-    return _title_pairs(BandedProfiles(Corpus(activities, stop_words), threshold, seed))
+    return _title_pairs(BandedProfiles(_corpus(activities, stop_words), threshold, seed))
 
 
 def title_families(
     activities: DataFrame, stop_words: Collection[str], threshold: float = 0.7
 ) -> DataFrame:
     """Groups titles that are linked by chains of close pairs, and totals each family's time."""
-    profiles = Profiles(Corpus(activities, stop_words), threshold, wanted=1)
+    profiles = Profiles(_corpus(activities, stop_words), threshold, wanted=1)
     components = connected_components(profiles.links).withColumnRenamed("node", "profile")
     linked = profiles.join_members(profiles.members.drop("title"), components, "title_id")
     titles = stage(
@@ -383,6 +396,10 @@ def title_families(
     return joined.drop("copies", "seconds", "family")
 
 
+def _corpus(activities: DataFrame, stop_words: Collection[str]) -> Corpus:
+    return Corpus(activities, stop_words, hashed=True)
+
+
 def _title_pairs(profiles: Profiles) -> DataFrame:
     """Expands the links between profiles into those between their titles."""
     ones, others = (profiles.members.select("profile", F.col("title").alias(n)) for n in _SIDES)
