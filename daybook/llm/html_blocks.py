@@ -12,13 +12,29 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from daybook.functions.markup import decode_entities
-from daybook.llm.html_names import LINK, NO_REGION, REGIONS, TAG_NUMBERS, describe
+from daybook.llm.html_names import (
+    CONTROL_TAGS,
+    LINK,
+    NO_REGION,
+    REGIONS,
+    TAG_NUMBERS,
+    Traits,
+    describe,
+)
 
 _ARTICLE = REGIONS.index("article")
 _IGNORED = frozenset(
     "html head body area base br col embed hr img input link meta param source track wbr".split()
 )
-_CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th tr", "th": "td th tr"}
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Elements whose end tag may be left out, and the start tags that end them.
+_CLOSED_BY = {
+    "li": ["li"],
+    **dict.fromkeys(["dt", "dd"], ["dt", "dd"]),
+    **dict.fromkeys(["td", "th"], ["td", "th", "tr"]),
+    **dict.fromkeys(["caption", "tr"], ["tr"]),
+    **dict.fromkeys(_HEADINGS, _HEADINGS),
+}
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 # Only a script ignores a closing slash; the others occur that way in SVG and XHTML.
@@ -28,7 +44,7 @@ _MARKUP = re.compile(
             (?!/>|{_ATTRIBUTES}(?<=["'\s]/)>))
             (?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
       | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
-      | !--.*?(?:-->|\Z)
+      | !--(?:-?>|.*?(?:--!?>|\Z))
       | [!?/][^>]*+(?:>|\Z)
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -52,6 +68,7 @@ class Block(NamedTuple):
     parent_share: float
     grandparent_share: float
     named_share: float  # of the innermost element that tells or hints at a region
+    own_share: float  # of the block itself, among the text that is not told to be furniture
     named_has_headline: bool
     furniture_has_headline: bool  # the innermost element that tells furniture, if there is one
 
@@ -60,7 +77,8 @@ def leaf_blocks(html: str) -> list[Block]:
     """All blocks with any text, in page order, with references decoded and white space folded.
 
     Scripts, styles, the title and comments hold no text. Unclosed elements end with their
-    parent, stray end tags are ignored, and a page may be cut off anywhere.
+    parent, stray end tags are ignored, and a page may be cut off anywhere. An icon, a button or a
+    player interrupts a paragraph without ending it.
     """
     opening, *rest = _MARKUP.split(html)
     page = _Page()
@@ -112,7 +130,7 @@ class _Page:
         self.elements = [self.box]
         self.levels_of = defaultdict(list)
         self.leaves, self.blocks, self.headlines = [], [], []
-        self.unlinked = self.last_depth = self.least_depth = 0
+        self.unlinked = self.untold = self.last_depth = self.least_depth = 0
         self.continues = self.is_glued = False
 
     def add_text(self, text: str) -> None:
@@ -122,15 +140,15 @@ class _Page:
         is_block = tag in TAG_NUMBERS
         if tag in ("br", "hr"):
             self.add_text(" ")
+        elif tag in CONTROL_TAGS:
+            self._end_block()
         elif is_block:
             self._end_run()
-            while self.box.tag == "p" or tag in _CLOSED_BY.get(self.box.tag, "").split():
+            while self.box.tag == "p" or tag in _CLOSED_BY.get(self.box.tag, ()):
                 self._close_from(self.box.level)
         if tag in _IGNORED or attributes.endswith(("'/", '"/', " /")) or attributes == "/":
             return
-        # In a listing, names such as "comment" are about the code and not about the page.
-        in_listing = not is_block and (self.levels_of.get("pre") or self.levels_of.get("code"))
-        bits, region, hint = describe(tag, "" if in_listing else attributes)
+        bits, region, hint = self._traits(tag, attributes)
         outer, level = self.elements[-1], len(self.elements)
         element = _Element(
             tag,
@@ -161,8 +179,12 @@ class _Page:
         self.elements.append(element)
 
     def close(self, tag: str) -> None:
+        if tag in _HEADINGS and self.box.tag in _HEADINGS:
+            tag = self.box.tag
         is_block, levels = tag in TAG_NUMBERS, self.levels_of.get(tag)
-        if is_block:
+        if tag in CONTROL_TAGS:
+            self._end_block()
+        elif is_block:
             self._end_run()
         if levels and (is_block or levels[-1] > self.box.level):
             self._close_from(levels[-1])
@@ -172,14 +194,24 @@ class _Page:
         self._close_from(1)
         self.box.stop, total = self.unlinked, max(self.unlinked, 1)
         blocks = []
-        for *known, box, named, furniture in self.blocks:
+        for *known, untold, box, named, furniture in self.blocks:
             parent = box.parent or box
             around = parent, parent.parent or parent, named
             shares = ((outer.stop - outer.start) / total for outer in around)
             headed = self._has_headline(named), not furniture.level or self._has_headline(furniture)
-            blocks.append(Block(*known, *shares, *headed))
+            blocks.append(Block(*known, *shares, untold / max(self.untold, 1), *headed))
         return blocks
 
+    def _traits(self, tag: str, attributes: str) -> Traits:
+        """What an element means at the place where it opens."""
+        if tag == "footer" and self.box.tag in ("blockquote", "figure"):
+            return describe("figcaption", "")
+        # In a listing, names such as "comment" are about the code and not about the page.
+        if tag not in TAG_NUMBERS and (self.levels_of.get("pre") or self.levels_of.get("code")):
+            return describe(tag, "")
+        is_titled = tag == "section" or tag in _HEADINGS or self.box.tag in _HEADINGS
+        return describe(tag, attributes, is_titled and self.elements[-1].region == _ARTICLE)
+
     def _has_headline(self, element: _Element) -> bool:
         first = bisect_left(self.headlines, element.start)
         return first < len(self.headlines) and self.headlines[first] < element.stop
@@ -218,7 +250,9 @@ class _Page:
         named, furniture = self.elements[inner.named_level], self.elements[inner.furniture_level]
         place = TAG_NUMBERS[box.tag], named.region, named.hint, linked / length
         steps = self.last_depth - turn, box.depth - turn, named.is_apart, self.continues, is_glued
-        self.blocks.append((text, path, *place, *steps, box, named, furniture))
+        untold = 0 if furniture.level else length - linked
+        self.blocks.append((text, path, *place, *steps, untold, box, named, furniture))
+        self.untold += untold
         self.unlinked += length - linked
         self.last_depth = self.least_depth = box.depth
         self.continues = True

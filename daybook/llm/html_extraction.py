@@ -27,7 +27,7 @@ LAYOUTS = 2_000
 STEPS = 700
 
 WORD_BUCKETS = 256
-_MEASURES = 12
+_MEASURES = 13
 _INNERMOST = WORD_BUCKETS + PATH_BITS + len(BLOCK_TAGS)
 FEATURES = _INNERMOST + 2 * len(REGIONS) + _MEASURES
 _PATH_REGIONS = WORD_BUCKETS + len(BLOCK_TAGS)
@@ -172,6 +172,7 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
         columns.parent_share,
         columns.grandparent_share,
         columns.named_share,
+        columns.own_share,
         columns.named_has_headline,
         np.logical_not(columns.furniture_has_headline),
     )

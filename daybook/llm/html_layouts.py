@@ -16,6 +16,7 @@ from typing import NamedTuple
 from daybook.llm.html_blocks import Block, leaf_blocks
 from daybook.llm.html_names import (
     BLOCK_TAGS,
+    CONTROL_TAGS,
     LAYOUT_WORDS,
     REGION_TAGS,
     REGION_WORDS,
@@ -33,6 +34,7 @@ PHRASES = {
     "notice": (
         "We use cookies to improve your experience. By continuing you accept our cookie policy."
         "|This site uses cookies.|Please enable JavaScript to use this site.|Accept all"
+        "|Subscribe to continue reading."
     ),
     "advert": "Advertisement|Sponsored|Buy now and save 50%!|Limited offer: free shipping today!",
     "form": "Subscribe to our newsletter|Your email address|Search|Sign up|Password|Send",
@@ -52,10 +54,13 @@ _INSERTS = (
     ("ol", "li", 20),
     ("ol", "li", 3),
     ("blockquote", "p", 40),
+    ("blockquote", "footer", 4),
     ("section", "p", 60),
     ("table", "td", 4),
     ("table", "th", 3),
     ("dl", "dd", 20),
+    ("dl", "dt", 3),
+    ("details", "summary", 4),
     ("figure", "figcaption", 12),
 )
 _LINK_ITEMS = ("<li>{}</li>", "<li>{}</li>", "<div>{}</div>", "<p>{}", "{} | ", "{}<br>")
@@ -120,13 +125,14 @@ class _Layout:
         self.item_tags = ("div", "li", "article" if self.telling_tags else "div")
         self.fullness = chance.choice((0, 0.3, 0.3, 0.5, 0.5, 0.5, 0.8, 0.8, 0.8))
         self.paragraph_words = chance.choice((2, 4, 12, 30, 30, 60, 60, 120, 400))
+        self.is_flat = self.maybe(0.3)
         self.in_article = False
 
     def page(self) -> str:
         top = self.some(self.notice, self.header, self.menu, self.menu, self.advert, self.hidden)
         after = self.some(self.comments, self.form, self.sidebar, self.advert)
         column = self.plain((self.article() if self.maybe(0.97) else self.withheld()) + after)
-        if self.maybe(0.4):
+        if self.maybe(0.15 if self.is_flat else 0.45):
             column = self.region("article", lambda _: self.some(self.menu) + column)
         columns = [column, self.some(self.sidebar)]
         self.chance.shuffle(columns)
@@ -139,30 +145,42 @@ class _Layout:
         return f"<form>{page}</form>" if self.maybe(0.03) else page
 
     def article(self) -> str:
+        if self.maybe(0.1):
+            lines = self.several(lambda: f"{self.sentences(60)}<br>", 4)
+            return self.block(_CONTENT_MARK + lines, "div", "div", "p", "span", "pre", "section")
         self.in_article = True
         headline = self.content(self.chance.choice(("h1", "h1", "h1", "h2")), 12)
         byline = self.some(self.byline)
         opening = headline + byline if self.maybe(0.85) else ""
         if self.maybe(0.2):
             opening = f"<header>{opening}</header>"
+        elif self.maybe(0.2):
+            opening = self.plain(opening)
         tag = self.chance.choice(("p", "p", "p", "p", "div"))
         parts = [self.passage(tag)]
         for _ in range(self.chance.choice((0, 0, 1, 1, 2, 3, 4, 6, 9, 15))):
             if self.maybe(0.2 * self.fullness):
                 inserts = (self.advert, self.advert, self.sidebar, self.form, self.notice)
                 parts.append(self.chance.choice((*inserts, self.hidden, self.named_line))())
+            if self.maybe(0.05 * self.telling_names):
+                name = self.hinting_name("advert")
+                parts.append(f'<div class="{name}">{self.aside(True, 1)}</div>')
             parts.append(self.insert() if self.maybe(0.2) else "")
+            if self.maybe(0.12):
+                parts.append(self.content(self.chance.choice(("h2", "h2", "h3")), 4))
             parts.append(self.passage(tag))
         parts.append(self.insert() if self.maybe(0.2) else "")
         body = self.plain("".join(parts)) if self.maybe(0.4) else "".join(parts)
         if self.maybe(0.1):
             lines = self.several(lambda: f"{self.sentences(self.paragraph_words)}<br>", 6)
-            body = f"<p></p>{_CONTENT_MARK}{lines}<p></p>"
+            opening, body = opening * self.maybe(0.5), f"<p></p>{_CONTENT_MARK}{lines}<p></p>"
         if self.maybe(0.3):
             body += self.some(self.byline, self.footer, self.comments, self.hidden)
         self.in_article = False
         if self.maybe(0.05):
             return opening + body
+        if self.maybe(0.15 if opening else 0.4):
+            return self.plain(f"<div>{opening}{body}</div>")
         if self.maybe(0.15):
             return opening + self.region("article", lambda _: body)
         return self.region("article", lambda _: opening + body)
@@ -186,7 +204,9 @@ class _Layout:
 
     def header(self) -> str:
         def inside(told: bool) -> str:
-            title = self.block(self.phrase("header", told), "h1", "h1", "h2", "div", "p")
+            name = self.phrase("header", told)
+            name = self.link(name) if self.maybe(0.3) else name
+            title = self.block(name, "h1", "h1", "h2", "div", "p")
             return title + self.some(lambda: self.block(self.phrase("header", told)), self.menu)
 
         return self.region("header", inside)
@@ -199,7 +219,8 @@ class _Layout:
 
     def footer(self) -> str:
         def inside(told: bool) -> str:
-            small_print = self.block(self.several(lambda: self.phrase("footer", told) + " ", 3))
+            phrases = self.several(lambda: self.phrase("footer", told) + " ", 3)
+            small_print = self.block(phrases, "p", "div", "span", "address")
             return self.some(lambda: self.links("footer", 3)) + small_print + self.aside(told)
 
         return self.region("footer", inside)
@@ -262,6 +283,8 @@ class _Layout:
         return self.several(lambda: f"<p>{self.sentences(40)}</p>", self.chance.choice((3, 3, 24)))
 
     def hidden(self) -> str:
+        if self.maybe(0.3):
+            return self.block(self.aside(True, 0.5) or self.sentences(12), *CONTROL_TAGS)
         tag, how = self.chance.choice(("div", "p")), self.chance.choice(("hidden", "class=hidden"))
         prose = self.aside(True) if tag == "div" else self.sentences(self.paragraph_words)
         return f"<{tag} {how}>{prose or self.phrase('hidden', True)}</{tag}>"
@@ -292,14 +315,16 @@ class _Layout:
         return f'<{tag} class="{" ".join(names)}">{held}</{tag}>'
 
     def plain(self, inside: str) -> str:
-        for _ in range(self.chance.choice((0, 0, 1, 1, 2))):
+        for _ in range(0 if self.is_flat else self.chance.choice((0, 0, 1, 1, 2))):
             names = f"{_nonsense(self.chance) * self.maybe(0.7)} {self.wrapper_name(inside)}"
             inside = f'<div class="{names}">{inside}</div>'
         return inside
 
     def content(self, tag: str, most_words: int) -> str:
-        is_fragment = tag[0] in "ht" or (tag == "li" and self.maybe(0.5))
+        is_fragment = tag[0] in "ht" or (tag in ("li", "footer") and self.maybe(0.5))
         text = self.run(most_words) if is_fragment else self.sentences(most_words)
+        if tag in ("h1", "h2") and self.maybe(0.12):
+            return f"<{tag}>{self.link(_CONTENT_MARK + text)}</{tag}>"
         if most_words > 12 and self.maybe(0.2):
             text += f" {self.link(self.run(5))} {self.sentences(most_words // 2)}"
         text = _CONTENT_MARK + text
@@ -311,7 +336,9 @@ class _Layout:
         return f"<{tag}{self.false_name(tag)}>{text}</{tag}>"
 
     def interruption(self) -> str:
-        """An inline element with a name: furniture, or words of the sentence around it."""
+        """A control, or an inline element with a name: furniture, or words of its sentence."""
+        if self.maybe(0.2):
+            return self.block(self.phrase("hidden", True) * self.maybe(0.5), *CONTROL_TAGS)
         tag = self.chance.choice(_INLINE_TAGS)
         if self.maybe(0.5):
             region = self.chance.choice(_INLINE_REGIONS)

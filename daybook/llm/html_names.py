@@ -7,6 +7,7 @@ Neither decides anything: both are inputs of the labeller, which learns how far
 
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # The parts of a page, and the words by which class names, ids and roles commonly name them.
@@ -20,12 +21,12 @@ REGION_WORDS = {
     ),
     "footer": "colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice popup",
     "advert": (
         "ad ads adsbygoogle adsense advert advertisement advertising promo sponsor sponsored"
     ),
     "form": "form login newsletter search signup subscribe",
-    "comments": "comment commentlist comments discussion replies reply respond responses",
+    "comments": "comment commentlist comments discussion disqus replies reply respond responses",
     "hidden": "hidden",
 }
 # Words that give only the shape, the place or the owner of a part.
@@ -34,6 +35,21 @@ LAYOUT_WORDS = """
     items left links list outer page panel posts primary reader right secondary section site slot
     text thread top unit user wrap wrapper
 """.split()
+# Region words that may as well be the subject of a chapter, whose id is made from its title.
+TOPIC_WORDS = """
+    advertising brand consent cookie cookies copyright dialog discussion form legal logo menu
+    navigation rail responses search sharing social
+""".split()
+# With one of these, a name says what an element has or lacks, and not what it is.
+STATE_WORDS = "disabled enabled free has no with without".split()
+# The classes by which common style sheets hide an element.
+HIDING_CLASSES = "d-none is-hidden screen-reader-text sr-only visually-hidden".split()
+# The attributes by which advert scripts find their places.
+ADVERT_ATTRIBUTES = "data-ad data-ad-client data-ad-slot data-ad-unit".split()
+# Controls and embedded media. They may stand within a paragraph, and their text is no prose.
+CONTROL_TAGS = """
+    audio button canvas datalist label noscript object select svg template video
+""".split()
 # The tags that name a part themselves.
 REGION_TAGS = {
     "article": "article main",
@@ -43,13 +59,13 @@ REGION_TAGS = {
     "sidebar": "aside",
     "notice": "dialog",
     "form": "form fieldset",
-    "hidden": "button label noscript select svg template",
+    "hidden": " ".join(CONTROL_TAGS),
 }
 BLOCK_TAGS = """
     body div section p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th caption blockquote pre
     figure figcaption address center details summary hgroup article main header nav menu footer
-    aside dialog form fieldset button label noscript select svg template
-""".split()
+    aside dialog form fieldset
+""".split() + CONTROL_TAGS
 REGIONS = list(REGION_WORDS)
 TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 NO_REGION = -1
@@ -69,6 +85,7 @@ _KNOWN_WORDS = frozenset([*_REGION_OF_WORD, *LAYOUT_WORDS])
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _INVISIBLE = re.compile(r"(?:^|;)\s*+(?:display\s*+:\s*+none|visibility\s*+:\s*+hidden)", re.I)
+_SHOWN_IF_WIDE = re.compile(r"\b(?:sm|md|lg|xl)[:-](?:block|flex|grid|inline|table)\b")
 _NAME_WORDS = re.compile(r"[A-Z]?[^\W\dA-Z_]+|[A-Z]+")
 
 
@@ -91,22 +108,48 @@ def parse_attributes(text: str) -> dict[str, str]:
     return {name.lower(): double or single or bare for name, double, single, bare in found}
 
 
-def describe(tag: str, attribute_text: str) -> Traits:
-    """The traits of an element. Of several regions it has the last in ``REGIONS``."""
+def describe(tag: str, attribute_text: str, is_chapter: bool = False) -> Traits:
+    """The traits of an element. Of several regions it has the last in ``REGIONS``.
+
+    The id of an article's chapter or heading names no region if it could be its subject.
+    """
     bits = 1 << TAG_NUMBERS[tag] if tag in TAG_NUMBERS else 0
     told, hinted = [_REGION_OF_TAG[tag]] if tag in _REGION_OF_TAG else [], []
-    if attributes := attribute_text and parse_attributes(attribute_text):
+    attributes = parse_attributes(attribute_text) if attribute_text else {}
+    if "-" in tag:
+        # The name of a custom element is chosen as freely as a class.
+        attributes["class"] = f"{tag} {attributes.get('class', '')}"
+    if attributes:
         bits |= LINK if tag == "a" and "href" in attributes else 0
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
             bits |= _UNDISPLAYED
             told.append(REGIONS.index("hidden"))
-        for name in " ".join([attributes.get(each, "") for each in _NAMING_ATTRIBUTES]).split():
-            words = set(map(str.lower, _NAME_WORDS.findall(name)))
+        for attribute, words in _names(attributes):
             others = words - _KNOWN_WORDS
             regions = [_REGION_OF_WORD[word] for word in words if word in _REGION_OF_WORD]
-            (hinted if others else told).extend(regions)
+            is_topic = is_chapter and attribute == "id" and words.issubset(TOPIC_WORDS)
+            if regions and words.isdisjoint(STATE_WORDS) and not is_topic:
+                (hinted if others else told).extend(regions)
             for word in others:
                 bits |= _UNDISPLAYED << 1 + zlib.crc32(word.encode()) % _NAME_BITS
     for number in (*told, *(len(REGIONS) + region for region in hinted)):
         bits |= 1 << len(BLOCK_TAGS) + number
     return Traits(bits, max(told, default=NO_REGION), max(hinted, default=NO_REGION))
+
+
+def _names(attributes: dict[str, str]) -> Iterator[tuple[str, set[str]]]:
+    """The words of each of an element's names, with the attribute that gives it."""
+    for attribute, value in attributes.items():
+        if attribute in _NAMING_ATTRIBUTES:
+            names = {"hidden" if name in HIDING_CLASSES else name for name in value.split()}
+            if "hidden" in names and _SHOWN_IF_WIDE.search(value):
+                names.remove("hidden")
+            yield from ((attribute, _words(name)) for name in names)
+        elif attribute in ADVERT_ATTRIBUTES:
+            yield attribute, {"ad"}
+        elif attribute == "aria-label" and (words := _words(value)) <= _KNOWN_WORDS:
+            yield attribute, words
+
+
+def _words(name: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORDS.findall(name)))
