@@ -26,6 +26,11 @@ class Folder:
         matches = self.file_system.globStatus((self / pattern).hadoop_path) or ()
         return sorted(match.getPath().toString() for match in matches)
 
+    def file_sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file below this folder that matches ``pattern``."""
+        matches = self.file_system.globStatus((self / pattern).hadoop_path) or ()
+        return [match.getLen() for match in matches]
+
     def size(self) -> int:
         """The bytes of all files below this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()

@@ -156,6 +156,20 @@ class StoredTable:
         live = {each.path for manifest in self.manifests().values() for each in manifest.file_sets}
         return [path for path in stored if "/".join(path.split("/")[-3:]) not in live]
 
+    def damaged(self, parts: Iterable[int] | None = None) -> list[str]:
+        """The live folders, of all parts or some, whose files differ from their manifest.
+
+        Their number and their bytes are compared, so no file is opened.
+        """
+        found = []
+        for manifest in self._version().manifests(parts).values():
+            for each in manifest.file_sets:
+                folder = self.folder / each.path
+                sizes = folder.file_sizes("*.parquet")
+                if (len(sizes), sum(sizes)) != (each.files, each.size):
+                    found.append(folder.path)
+        return found
+
     def append(self, rows: DataFrame, batch: int | None = None, note: dict | None = None) -> Batch:
         """Adds ``rows`` and leaves the stored ones as they are."""
         return self._commit(self._conform(rows), batch, note)
@@ -195,7 +209,8 @@ class StoredTable:
     def compact(self, min_batches: int = 2, sizes: FileSizes = FILE_SIZES) -> dict[int, int]:
         """Rewrites the untidy parts whose reads take ``min_batches`` or more; returns their rows.
 
-        Their new files become a snapshot inside the latest batch. No other part is opened.
+        Their new files become a snapshot inside the latest batch. No other part is opened. A part
+        with :meth:`damaged` files is refused, since a rewrite would hide the damage for good.
         """
         number = self.next_batch() - 1
         version = self._version(number + 1)
@@ -206,6 +221,8 @@ class StoredTable:
         }
         if not due:
             return {}
+        if damaged := self.damaged(due):
+            raise RuntimeError(f"files were lost, added or resized in {', '.join(damaged)}")
         rows = self._live_rows(due).drop("batch", "change")
         counts, pending = dict(rows.groupBy("part").count().collect()), self._pending()
         self._write_sized(rows, counts, pending, sizes)
