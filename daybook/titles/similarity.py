@@ -32,7 +32,7 @@ from daybook.operators.joins import Lookup, lookup_join, salted_join
 from daybook.session import task_count
 from daybook.sources.scratch import Staged, stage
 from daybook.titles.bands import band_keys, band_shape
-from daybook.titles.corpus import Corpus, partition_by_words, six_decimals
+from daybook.titles.corpus import Corpus, partition_by_words, shared_weights, six_decimals
 from daybook.titles.meetings import ENTRY, close_candidates, count_checks
 
 _SHARED = ["shared_ids", "shared_weights"]
@@ -70,7 +70,8 @@ class Profiles:
         self.threshold, self.wanted = threshold, wanted
         self.bound = threshold - _ROUNDING_ROOM
         self._titles = corpus.titles.select("title", "title_id")
-        self._vectors = corpus.vectors.rows.where(_shared_square() >= self.bound**2)
+        vectors = corpus.vectors.rows.withColumn("shared_weights", shared_weights())
+        self._vectors = vectors.where(_shared_square() >= self.bound**2)
         self._profiles = stage(
             self._vectors.groupBy(*_SHARED).agg(
                 F.min("title_id").alias("profile"), F.count("*").alias("members")
