@@ -9,6 +9,7 @@ import pytest
 
 from daybook.queries import reports
 from daybook.sources import scratch
+from daybook.titles import themes
 from daybook.titles.corpus import Corpus
 from tests import brute_force
 from tests.support import dicts, table_rows, titled
@@ -88,3 +89,9 @@ def test_vectors_are_right_without_a_shuffle_by_term(spark, plans, monkeypatch):
 def test_the_reports_write_little_while_fitting_the_map(spark, sample_dir, writes):
     reports.build_reports(spark, sample_dir)
     assert 0 < step_bytes(writes) < 400 * distinct_titles(sample_dir)
+
+
+def test_themes_write_no_dot_products_and_no_table_of_terms(spark, writes, plans):
+    result = themes.activity_themes(titled(spark, meetings(3_000)), ())
+    assert shuffles_by("term", plans(result)) == 0
+    assert 0 < step_bytes(writes) < 100 * 3_000
