@@ -31,7 +31,7 @@ def band_shape(crowd_size: int, threshold: float) -> tuple[int, int]:
     return draws, math.ceil(-math.log(MISS_CHANCE) / threshold ** (2 * draws))
 
 
-def band_keys(owner: str, ids: str, weights: str, shape: tuple[int, int], seed: int) -> Column:
+def band_keys(owner: str, ids: str, weights: Column, shape: tuple[int, int], seed: int) -> Column:
     """The keys of the bands in which a vector can meet others.
 
     The vector has ``weights`` on the terms ``ids``, and the rest of its unit length on terms that

@@ -30,17 +30,12 @@ class Corpus:
 
     With ``per_schedule``, each schedule is a corpus of its own, told apart by ``corpus_id``.
     A null title is a document without terms. ``title_id`` is the title's first activity id.
-    A job that shows no term can have them ``hashed`` to 64 bits, which are cheaper to count.
     """
 
     def __init__(
-        self,
-        activities: DataFrame,
-        stop_words: Collection[str],
-        per_schedule: bool = False,
-        hashed: bool = False,
+        self, activities: DataFrame, stop_words: Collection[str], per_schedule: bool = False
     ):
-        self.per_schedule, self.hashed = per_schedule, hashed
+        self.per_schedule = per_schedule
         self.activities = activities.withColumn(
             "corpus_id", F.col("schedule_id") if per_schedule else F.lit(0).cast("long")
         )
@@ -52,8 +47,9 @@ class Corpus:
             activities=F.sum("copies"),
             words=F.sum(F.array_size("tokens")),
             text_bytes=F.zeroifnull(F.sum(F.octet_length("title"))),
+            longest=F.zeroifnull(F.max(F.length("title"))),
         )
-        self._staged = staged
+        self._staged, self.longest_title = staged, staged.measures["longest"]
         self.activity_count = staged.measures["activities"] or 0
         self.titles = staged.rows.select(*titles.columns)
         self.tokenized = partition_by_words(staged, "title_id")
@@ -61,8 +57,7 @@ class Corpus:
     @cached_property
     def terms(self) -> DataFrame:
         """A row for each title and distinct term, with its ``term_count``."""
-        terms = term_counts(self.tokenized)
-        return terms.withColumn("term", F.xxhash64("term")) if self.hashed else terms
+        return term_counts(self.tokenized)
 
     @cached_property
     def frequencies(self) -> DataFrame:

@@ -6,7 +6,11 @@ its length left is at least the root of the bound. So short entries meet only lo
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,71 @@ _PLACE = ["term_id", "is_long"]
 
 # About this many checks of a bound cost as much as shuffling one row.
 _CHECKS_PER_ROW = 100
+# The vectors along one side of a tile of pairs have about this many terms in all.
+_TERMS_PER_TILE_SIDE = 500_000
+
+_VECTOR = ("profile", "shared_ids", "shared_raw", "length")
+_ENTRIES = (
+    "term_id BIGINT, profile BIGINT, weight DOUBLE, left DOUBLE, remaining INT, previous BIGINT"
+)
+
+
+def rare_entries(profiles: DataFrame, bound: float) -> DataFrame:
+    """The entries with at least ``bound`` left, each with the number of terms ``remaining``.
+
+    ``previous`` identifies the term before it, or the profile if there is none.
+    """
+
+    def of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, ids, weights = _flat_vectors(batch)
+            owners, places = np.repeat(batch["profile"].to_numpy(), sizes), np.arange(len(ids))
+            ends, squares = np.repeat(sizes.cumsum(), sizes), np.append(0, (weights**2).cumsum())
+            left = np.sqrt(squares[ends] - squares[places])
+            remaining = (ends - places).astype(np.int32)
+            previous = np.where(remaining == np.repeat(sizes, sizes), owners, np.roll(ids, 1))
+            columns = ids, owners, weights, left, remaining, previous
+            names = [*ENTRY, "remaining", "previous"]
+            yield pa.record_batch([column[left >= bound] for column in columns], names)
+
+    return profiles.select(*_VECTOR).mapInArrow(of_batch, _ENTRIES)
+
+
+def tiled_cosines(pairs: DataFrame, profiles: DataFrame, terms: int) -> DataFrame:
+    """The ``cosine`` of pairs ``(a, b)`` of long vectors, which have that many ``terms`` in all.
+
+    Pairs are grouped into tiles, and a vector travels once to a tile instead of once to each pair.
+    """
+    side = F.lit(terms // _TERMS_PER_TILE_SIDE + 1)
+    row, column = (F.pmod(F.xxhash64(end), side) for end in "ab")
+    tiled = pairs.withColumn("tile", row * side + column)
+    ends = tiled.select(F.col("tile").alias("to"), F.explode(F.array("a", "b")).alias("profile"))
+    vectors = ends.distinct().join(profiles.select(*_VECTOR), "profile")
+    tiles = tiled.groupBy("tile").cogroup(vectors.groupBy("to"))
+    return tiles.applyInArrow(_tile_cosines, "a BIGINT, b BIGINT, cosine DOUBLE")
+
+
+def _tile_cosines(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+    sizes, ids, weights = _flat_vectors(vectors)
+    terms, columns = np.unique_inverse(ids)
+    parts = zip(*(np.split(each, sizes.cumsum()) for each in (columns, weights)))
+    sparse = dict(zip(vectors["profile"].to_pylist(), parts))
+    pairs = pairs.select(["a", "b"]).sort_by("a")
+    cosines, dense, current = np.empty(pairs.num_rows), np.zeros(len(terms)), None
+    for index, (a, b) in enumerate(zip(pairs["a"].to_numpy(), pairs["b"].to_numpy())):
+        if a != current:
+            if current is not None:
+                dense[sparse[current][0]] = 0
+            dense[sparse[a][0]], current = sparse[a][1], a
+        cosines[index] = dense[sparse[b][0]] @ sparse[b][1]
+    return pairs.append_column("cosine", [cosines])
+
+
+def _flat_vectors(profiles: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The number of terms of each profile, and the ids and weights of them all."""
+    sizes = pc.list_value_length(profiles["shared_ids"]).to_numpy()
+    ids, raw = (pc.list_flatten(profiles[name]).to_numpy() for name in ("shared_ids", "shared_raw"))
+    return sizes, ids, raw / np.repeat(profiles["length"].to_numpy(), sizes)
 
 
 def count_checks(seekers: DataFrame, partners: DataFrame, bound: float) -> Staged:

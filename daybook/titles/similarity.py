@@ -11,7 +11,8 @@ Three things keep the search far from comparing all pairs:
   ICDE 2014).
 * Under a crowded term, profiles count only with the terms that others in the crowd hold too.
   The fillings of a template with several slots then look alike, and a search for a few
-  neighbours, or for one link, needs to meet only the best of them.
+  neighbours, or for one link, needs to meet only the best of them. That would cost a long title
+  in many crowds the square of its length, so such *wide* profiles are searched apart.
 
 Where crowds remain, the search for neighbours goes from high cosines down and retires every
 title whose places are full. All that is exact. Only the approximate search for pairs may miss
@@ -29,14 +30,22 @@ from daybook.operators import joins
 from daybook.operators.activities import with_duration
 from daybook.operators.components import connected_components
 from daybook.operators.joins import Lookup, lookup_join, salted_join
+from daybook.operators.numbering import number_rows
 from daybook.session import task_count
 from daybook.sources.scratch import Staged, stage
 from daybook.titles.bands import band_keys, band_shape
-from daybook.titles.corpus import Corpus, partition_by_words, shared_weights, six_decimals
-from daybook.titles.meetings import ENTRY, close_candidates, count_checks
-
-_SHARED = ["shared_ids", "shared_weights"]
+from daybook.titles.corpus import Corpus, shared_weights, six_decimals
+from daybook.titles.meetings import (
+    ENTRY,
+    close_candidates,
+    count_checks,
+    rare_entries,
+    tiled_cosines,
+)
+
+_SHARED = ["shared_ids", "shared_raw", "length"]
 _SIDES = ("one", "other")
+_ORDERING_CHARACTERS = 100
 
 # Cosines are compared at six decimals, so the bounds leave a little room.
 _ROUNDING_ROOM = 1e-6
@@ -45,6 +54,11 @@ _ROUNDING_ROOM = 1e-6
 # Both numbers change the work, never a result.
 CROWD = 16
 HUB_PAIRS = 10_000
+# A profile is wide if it has more terms and is in more crowds than this. Short ones are kept from it
+# by the length of its few heaviest terms. These numbers change no result either.
+WIDE_TERMS = 96
+WIDE_CROWDS = 16
+_HEAVIEST_TERMS = 8
 # The search for neighbours descends through these cosines if crowds would otherwise take more
 # checks per profile than this. That too changes no result.
 LEVELS = (0.9, 0.8, 0.7, 0.6)
@@ -70,20 +84,24 @@ class Profiles:
         self.threshold, self.wanted = threshold, wanted
         self.bound = threshold - _ROUNDING_ROOM
         self._titles = corpus.titles.select("title", "title_id")
-        vectors = corpus.vectors.rows.withColumn("shared_weights", shared_weights())
-        self._vectors = vectors.where(_shared_square() >= self.bound**2)
+        self._longest_title = corpus.longest_title
+        self._vectors = corpus.vectors.rows.where(_shared_square() >= self.bound**2)
         self._profiles = stage(
             self._vectors.groupBy(*_SHARED).agg(
                 F.min("title_id").alias("profile"), F.count("*").alias("members")
             ),
-            words=F.sum(F.array_size("shared_ids")),
             most_members=F.zeroifnull(F.max("members")),
+            most_terms=F.zeroifnull(F.max(F.array_size("shared_ids"))),
         )
-        self.members, entries = run_together(
+        self.members, (roomy, crowded, wide_pairs) = run_together(
             self._titles.sparkSession, self._find_members, self._find_entries
         )
         self._hubs: DataFrame | None = None
-        self.candidates, verified = self._search(*entries)
+        self.candidates, verified = self._search(roomy, crowded)
+        if wide_pairs is not None:
+            unknown = wide_pairs.join(self.candidates, ["a", "b"], "anti")
+            self.candidates = self.candidates.union(unknown.select("a", "b"))
+            verified = verified.union(unknown)
         self.links = verified.union(self._within()).where(F.col("cosine") >= threshold)
 
     def join_at(self, pairs: DataFrame, end: str, other_end: str, side: DataFrame) -> DataFrame:
@@ -122,8 +140,15 @@ class Profiles:
 
     def _find_members(self) -> DataFrame:
         """Every ``title`` with its ``title_id`` and ``profile``."""
-        crowded = self._profiles.rows.where(F.col("members") > 1)
-        grouped = lookup_join(self._vectors, crowded, _SHARED, load="members", spread_by="title_id")
+        keys = [F.xxhash64(F.lit(seed), *_SHARED).alias(f"key_{seed}") for seed in range(2)]
+        several = self._profiles.rows.where(F.col("members") > 1)
+        grouped = lookup_join(
+            self._vectors.select(*keys, "title_id"),
+            several.select(*keys, "profile", "members"),
+            ["key_0", "key_1"],
+            load="members",
+            spread_by="title_id",
+        )
         titles = self._titles.join(grouped.select("title_id", "profile"), "title_id", "left")
         return stage(titles.withColumn("profile", F.coalesce("profile", "title_id"))).rows
 
@@ -135,11 +160,16 @@ class Profiles:
             hubs = stage(ends.groupBy("profile").count().where(F.col("count") > HUB_PAIRS))
             if hubs.count:
                 self._hubs = hubs.rows if self._hubs is None else self._hubs.union(hubs.rows)
-        between, vector = staged.rows, F.map_from_arrays(*_SHARED)
+        between, vector = staged.rows, F.map_from_arrays("shared_ids", "shared_raw")
         for end, other_end in (("a", "b"), ("b", "a")):
-            side = self._profiles.rows.select("profile", vector).toDF(end, f"vector_{end}")
+            side = self._profiles.rows.select("profile", vector, "length")
+            side = side.toDF(end, f"vector_{end}", f"length_{end}")
             between = self.join_at(between, end, other_end, side)
-        products = F.map_zip_with("vector_a", "vector_b", lambda _, x, y: F.zeroifnull(x * y))
+
+        def product(_: Column, x: Column, y: Column) -> Column:
+            return F.zeroifnull((x / F.col("length_a")) * (y / F.col("length_b")))
+
+        products = F.map_zip_with("vector_a", "vector_b", product)
         cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, x: total + x)
         return staged.rows, between.select("a", "b", six_decimals(cosine).alias("cosine"))
 
@@ -148,55 +178,89 @@ class Profiles:
         several = self._profiles.rows.where(F.col("members") > 1)
         return several.select("profile", "profile", six_decimals(_shared_square()))
 
-    def _find_entries(self) -> tuple[DataFrame, DataFrame | None]:
+    def _find_entries(self) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
         """Each ``profile`` under its rare terms: the roomy ones, and the crowded if there are any.
 
-        An entry has the ``weight`` on its ``term_id`` and the length ``left`` from there on.
+        Wide profiles are taken out of the crowds. Their pairs there come third, with the cosine.
         """
-        to_the_end = Window.partitionBy("profile").orderBy(F.desc("position"))
-        weight, previous = F.get("shared_weights", "position"), F.col("previous")
-        entries = stage(
-            partition_by_words(self._profiles, "profile")
-            .select("*", F.posexplode("shared_ids").alias("position", "term_id"))
-            .select("profile", "position", "term_id", weight.alias("weight"))
-            .withColumn("left", F.sqrt(F.sum(F.col("weight") ** 2).over(to_the_end)))
-            .withColumn("previous", F.coalesce(F.lead("term_id").over(to_the_end), "profile"))
-            .where(F.col("left") >= self.bound)
-        ).rows
+        entries = stage(rare_entries(self._profiles.rows, self.bound)).rows
         # A term that always follows the same other one is no pair's first.
         crowds = entries.groupBy("term_id").agg(
-            F.count("*").alias("size"), (F.min(previous) != F.max(previous)).alias("is_needed")
+            F.count("*").alias("size"), (F.min("previous") != F.max("previous")).alias("is_needed")
         )
         crowds = Lookup(crowds.where(F.col("size") > CROWD), ["term_id"], "size")
         if not crowds.count:
-            return entries, None
-        crowded = self._narrowed(crowds.join(entries, "profile").where("is_needed"))
-        return crowds.join(entries, "profile", "anti"), crowded
+            return entries, None, None
+        roomy = crowds.join(entries, "profile", "anti")
+        crowded = crowds.join(entries, "profile").where("is_needed")
+        wide = self._wide(crowded)
+        if not (wide and wide.count):
+            return roomy, self._narrowed(crowded), None
+        return roomy, *run_together(
+            entries.sparkSession,
+            lambda: self._narrowed(wide.join(crowded, "term_id", "anti")),
+            lambda: self._wide_pairs(wide, crowded),
+        )
+
+    def _wide(self, crowded: DataFrame) -> Lookup | None:
+        """The wide profiles, each with the length of its ``heaviest`` terms."""
+        if self._profiles.measures["most_terms"] <= WIDE_TERMS:
+            return None
+        longest = crowded.where(F.col("remaining") > WIDE_TERMS - WIDE_CROWDS)
+        busy = longest.groupBy("profile").count().where(F.col("count") > WIDE_CROWDS)
+        terms = F.size("shared_ids").alias("terms")
+        heaviest = F.slice(F.sort_array(shared_weights(), asc=False), 1, _HEAVIEST_TERMS)
+        long = self._profiles.rows.where(terms > WIDE_TERMS)
+        described = long.select("profile", terms, F.sqrt(_square(heaviest)).alias("heaviest"))
+        return Lookup(described.join(busy, "profile"), ["profile"], "count")
+
+    def _wide_pairs(self, wide: Lookup, crowded: DataFrame) -> DataFrame:
+        """The pairs that wide profiles may form in their crowds, with their ``cosine``.
+
+        A partner shares at most its remaining terms, which weigh no more than the heaviest do.
+        """
+        seekers = wide.join(crowded, "term_id")
+        sought = seekers.groupBy("term_id").agg(
+            F.max("heaviest").alias("heaviest"), F.max("size").alias("load")
+        )
+        met = lookup_join(crowded, sought, ["term_id"], load="load", spread_by="profile")
+        helpings = F.greatest(F.col("remaining") / _HEAVIEST_TERMS, F.lit(1.0))
+        best_case = F.col("heaviest") * F.sqrt(helpings) * F.col("left")
+        partners = stage(met.where(best_case >= self.bound).select(*ENTRY)).rows
+        checks = count_checks(seekers, partners, self.bound)
+        pairs = stage(close_candidates(seekers, partners, self.bound, checks)).rows
+        found = tiled_cosines(pairs, self._profiles.rows, wide.rows.agg(F.sum("terms")).first()[0])
+        return stage(found.withColumn("cosine", six_decimals(F.col("cosine")))).rows
 
     def _narrowed(self, entries: DataFrame) -> DataFrame:
         """Leaves out of each entry the terms that nobody else in its crowd holds.
 
         Entries of one ``kind`` then differ only by a factor, which shows in their weight.
         """
-        rest = F.slice(F.arrays_zip(*_SHARED), F.col("position") + 1, F.size("shared_ids"))
-        terms = entries.join(self._profiles.rows, "profile").select(
-            "term_id", "profile", "weight", F.inline(rest).alias("later_id", "later")
+        rest = F.slice(F.arrays_zip("shared_ids", "shared_raw"), -F.col("remaining"), "remaining")
+        ratio = F.col("later") / F.element_at("shared_raw", -F.col("remaining"))
+        terms = (
+            entries.join(self._profiles.rows, "profile")
+            .select("*", F.inline(rest).alias("later_id", "later"))
+            .select("term_id", "profile", "weight", "later_id", ratio.alias("ratio"))
         )
-        later, share = F.col("later"), ("profile", "weight", "square", "mark")
-        proportion = F.xxhash64("later_id", F.rint(later / F.col("weight") * 1e9))
-        shares = terms.withColumns({"square": later * later, "mark": proportion})
+        square, mark = F.col("ratio") ** 2, F.xxhash64("later_id", F.rint(F.col("ratio") * 1e9))
         # A term that just one member holds knows that member, so it is taken back without a join.
         lonely = (
-            shares.groupBy("term_id", "later_id")
-            .agg(F.count("*").alias("holders"), *(F.max(name).alias(name) for name in share))
+            terms.groupBy("term_id", "later_id")
+            .agg(F.count("*").alias("holders"), *(F.max(n).alias(n) for n in ("profile", "ratio")))
             .where(F.col("holders") == 1)
-            .select("term_id", "profile", "weight", -F.col("square"), "mark")
+            .select("term_id", "profile", F.lit(None), -square, mark)
         )
         return stage(
-            shares.select("term_id", *share)
+            terms.select("term_id", "profile", "weight", square.alias("square"), mark.alias("mark"))
             .union(lonely)
-            .groupBy("term_id", "profile", "weight")
-            .agg(F.sqrt(F.sum("square")).alias("left"), F.bit_xor("mark").alias("kind"))
+            .groupBy("term_id", "profile")
+            .agg(
+                F.max("weight").alias("weight"),
+                (F.max("weight") * F.sqrt(F.greatest(F.sum("square"), F.lit(0.0)))).alias("left"),
+                F.bit_xor("mark").alias("kind"),
+            )
             .where(F.col("left") >= self.bound)
         ).rows
 
@@ -204,21 +268,29 @@ class Profiles:
         """The entries that are not surely beaten by ``wanted`` others of their kind.
 
         One is beaten by an equal weight with an earlier title, or by a weight so much larger
-        that rounding cannot tie their cosines.
+        that rounding cannot tie their cosines. Titles are compared by their beginnings, so that no
+        long text is repeated for each of its entries; the few that those leave open have a rank.
         """
-        names = self.members.groupBy("profile").agg(F.min("title").alias("title"))
+        titles = self.members.select("profile", "title")
+        is_long = F.length("title") > _ORDERING_CHARACTERS
+        ranked = titles.where(~is_long).withColumn("rank", F.lit(0))
+        if self._longest_title > _ORDERING_CHARACTERS:
+            ranked = ranked.unionByName(number_rows(titles.where(is_long), ["title"], "rank"))
+        name = F.struct(F.left("title", F.lit(_ORDERING_CHARACTERS)).alias("beginning"), "rank")
+        names = ranked.groupBy("profile").agg(F.min(name).alias("name"))
         level = F.xxhash64("term_id", "kind", F.rint(F.col("weight") * 1e12))
         named = crowded.join(names, "profile").withColumn("level", level)
         grade = F.floor(-F.log("weight") * self.bound / (2 * _ROUNDING_ROOM))
         by_grade = Window.partitionBy("term_id", "kind").orderBy("grade")
         clearly_better = F.count("*").over(by_grade.rangeBetween(Window.unboundedPreceding, -2))
         return (
-            _first(named, self.wanted, "level", F.col("title"))
+            _first(named, self.wanted, "level", F.col("name"))
             .withColumn("grade", grade)
             .withColumn("place", F.dense_rank().over(by_grade))
             .where(F.col("place") <= self.wanted + 1)
             .withColumn("beaten_by", clearly_better)
             .where(F.col("beaten_by") < self.wanted)
+            .select(*ENTRY)
         )
 
 
@@ -291,9 +363,10 @@ class BandedProfiles(Profiles):
         """The large crowds with a low mean cosine, which is the squared length of their mean."""
         large = Lookup(checks.rows.where(F.col("checks") > BANDED_CHECKS), ["term_id"], "checks")
         members = large.join(crowded, "profile", "semi", _sizes(crowded))
+        each_term = F.arrays_zip("shared_ids", shared_weights())
         squares = (
             members.join(self._profiles.rows, "profile")
-            .select("term_id", F.inline(F.arrays_zip(*_SHARED)).alias("id", "value"))
+            .select("term_id", F.inline(each_term).alias("id", "value"))
             .groupBy("term_id", "id")
             .agg(F.sum("value").alias("total"))
             .groupBy("term_id")
@@ -307,7 +380,7 @@ class BandedProfiles(Profiles):
         members = stage(self._profiles.rows.join(entries, "profile", "semi"))
         shape = band_shape(members.count, self.threshold)
         tasks = task_count(entries.sparkSession, members.count * shape[1], *_BANDS_PER_TASK)
-        keys = F.explode(band_keys("profile", *_SHARED, shape, self.seed))
+        keys = F.explode(band_keys("profile", "shared_ids", shared_weights(), shape, self.seed))
         banded = members.rows.repartition(tasks).select(keys, "profile", F.lit(1.0), F.lit(1.0))
         return stage(banded.toDF(*ENTRY)).rows
 
@@ -320,7 +393,7 @@ def similar_titles(
     A profile's members share one short list. It has one entry to spare, in case a member
     finds itself on it.
     """
-    profiles = NearestProfiles(_corpus(activities, stop_words), threshold, wanted=limit + 1)
+    profiles = NearestProfiles(Corpus(activities, stop_words), threshold, wanted=limit + 1)
     members = profiles.members
     leaders = _first(members, limit + 1, "profile", F.col("title")).select(
         F.col("profile").alias("other"), F.col("title").alias("neighbour")
@@ -353,7 +426,7 @@ def similar_title_pairs(
     activities: DataFrame, stop_words: Collection[str], threshold: float = 0.7
 ) -> DataFrame:
     """Every pair of distinct titles whose cosine reaches the threshold, in text order."""
-    return _title_pairs(Profiles(_corpus(activities, stop_words), threshold))
+    return _title_pairs(Profiles(Corpus(activities, stop_words), threshold))
 
 
 def approx_similar_title_pairs(
@@ -365,14 +438,14 @@ def approx_similar_title_pairs(
     2% at the threshold and far less above. Titles with equal terms are never missed. The same
     input and seed give the same rows.
     """
-    return _title_pairs(BandedProfiles(_corpus(activities, stop_words), threshold, seed))
+    return _title_pairs(BandedProfiles(Corpus(activities, stop_words), threshold, seed))
 
 
 def title_families(
     activities: DataFrame, stop_words: Collection[str], threshold: float = 0.7
 ) -> DataFrame:
     """Groups titles that are linked by chains of close pairs, and totals each family's time."""
-    profiles = Profiles(_corpus(activities, stop_words), threshold, wanted=1)
+    profiles = Profiles(Corpus(activities, stop_words), threshold, wanted=1)
     components = connected_components(profiles.links).withColumnRenamed("node", "profile")
     linked = profiles.join_members(profiles.members.drop("title"), components, "title_id")
     titles = stage(
@@ -397,10 +470,6 @@ def title_families(
     return joined.drop("copies", "seconds", "family")
 
 
-def _corpus(activities: DataFrame, stop_words: Collection[str]) -> Corpus:
-    return Corpus(activities, stop_words, hashed=True)
-
-
 def _title_pairs(profiles: Profiles) -> DataFrame:
     """Expands the links between profiles into those between their titles."""
     ones, others = (profiles.members.select("profile", F.col("title").alias(n)) for n in _SIDES)
@@ -422,7 +491,11 @@ def _sizes(entries: DataFrame) -> DataFrame:
 
 def _shared_square() -> Column:
     """The cosine between two different titles of one profile."""
-    return F.aggregate("shared_weights", F.lit(0.0), lambda total, x: total + x * x)
+    return _square(shared_weights())
+
+
+def _square(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda total, x: total + x * x)
 
 
 def _first(rows: DataFrame, limit: int, group: str, *order: Column) -> DataFrame:

@@ -9,10 +9,11 @@ import pytest
 
 from daybook.queries import reports
 from daybook.sources import scratch
-from daybook.titles import themes
+from daybook.titles import similarity, themes
 from daybook.titles.corpus import Corpus
 from tests import brute_force
-from tests.support import dicts, table_rows, titled
+from tests.support import assert_same_rows, dicts, table_rows, titled
+from tests.test_similarity_search import dense_neighbours
 
 
 class Write(NamedTuple):
@@ -95,3 +96,29 @@ def test_themes_write_no_dot_products_and_no_table_of_terms(spark, writes, plans
     result = themes.activity_themes(titled(spark, meetings(3_000)), ())
     assert shuffles_by("term", plans(result)) == 0
     assert 0 < step_bytes(writes) < 100 * 3_000
+
+
+def guest_lists():
+    """Long lists of the same few guests, edited copies of them, and short titles with one guest."""
+    pick, guests = random.Random(1), [f"nome{number}" for number in range(70)]
+    lists = [pick.sample(guests, 60) for _ in range(12)]
+    lists += [
+        [pick.choice(guests) if pick.random() < share else guest for guest in each]
+        for each in lists
+        for share in (0.03, 0.06, 0.1, 0.15, 0.2)
+    ]
+    lists.append([*lists[0], *["nome1", "nome2"] * 30])
+    titles = [" ".join(each) for each in lists]
+    return [*titles, titles[0].upper(), "nome1 nome2", "nome1 nome2 nome1 nome2", *guests]
+
+
+def test_long_titles_find_their_neighbours_without_being_written_for_each_term(
+    spark, monkeypatch, writes
+):
+    monkeypatch.setattr("daybook.titles.similarity.CROWD", 2)
+    monkeypatch.setattr("daybook.titles.similarity.LEVELS", ())
+    monkeypatch.setattr("daybook.titles.meetings._TERMS_PER_TILE_SIDE", 4_000, raising=False)
+    titles = guest_lists()
+    assert_same_rows(similarity.similar_titles(titled(spark, titles), ()), dense_neighbours(titles))
+    assert max(write.count for write in writes if "title" in write.columns) <= len(titles)
+    assert sum(write.count for write in writes if "heaviest" in write.columns) > 0
