@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pytest
 
-from daybook.queries import reports
+from daybook.queries import ingest, reports
 from daybook.sources import scratch
 from daybook.titles import similarity, themes
 from daybook.titles.corpus import Corpus
@@ -122,3 +122,8 @@ def test_long_titles_find_their_neighbours_without_being_written_for_each_term(
     assert_same_rows(similarity.similar_titles(titled(spark, titles), ()), dense_neighbours(titles))
     assert max(write.count for write in writes if "title" in write.columns) <= len(titles)
     assert sum(write.count for write in writes if "heaviest" in write.columns) > 0
+
+
+def test_the_nightly_chain_writes_little_while_fitting_the_map(spark, small_dir, writes):
+    ingest.nightly_refresh(spark, small_dir)
+    assert 0 < step_bytes(writes) < 400 * distinct_titles(small_dir)
