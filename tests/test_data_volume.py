@@ -9,10 +9,11 @@ import pytest
 
 from daybook.queries import ingest, reports
 from daybook.sources import scratch
-from daybook.titles import similarity, themes
+from daybook.titles import projection, similarity, themes
 from daybook.titles.corpus import Corpus
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, table_rows, titled
+from tests.test_projection import assert_is_the_map, by_id
 from tests.test_similarity_search import dense_neighbours
 
 
@@ -127,3 +128,13 @@ def test_long_titles_find_their_neighbours_without_being_written_for_each_term(
 def test_the_nightly_chain_writes_little_while_fitting_the_map(spark, small_dir, writes):
     ingest.nightly_refresh(spark, small_dir)
     assert 0 < step_bytes(writes) < 400 * distinct_titles(small_dir)
+
+
+def test_a_large_map_writes_neither_its_state_nor_all_placed_titles(spark, monkeypatch, writes):
+    monkeypatch.setattr("daybook.operators.joins.BROADCAST_MAX_ROWS", 100)
+    monkeypatch.setattr("daybook.titles.matrix.MIN_ENTRIES_PER_BLOCK", 2_000)
+    titles = [*meetings(900), None, None, ""]
+    points = by_id(dicts(projection.similarity_map(titled(spark, titles), ())))
+    assert_is_the_map(points, brute_force.DenseTfidf(titles, ()))
+    assert 0 < step_bytes(writes) < 400 * 900
+    assert all(w.count < 100 for w in writes if {"title", "dimension_0"} <= set(w.columns))
