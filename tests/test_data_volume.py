@@ -7,12 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pytest
 
+from daybook.operators import joins
 from daybook.queries import ingest, reports
 from daybook.sources import scratch
 from daybook.titles import projection, similarity, themes
 from daybook.titles.corpus import Corpus
 from tests import brute_force
-from tests.support import assert_same_rows, dicts, table_rows, titled
+from tests.support import assert_same_rows, dicts, frame, table_rows, titled
 from tests.test_projection import assert_is_the_map, by_id
 from tests.test_similarity_search import dense_neighbours
 
@@ -138,3 +139,16 @@ def test_a_large_map_writes_neither_its_state_nor_all_placed_titles(spark, monke
     assert_is_the_map(points, brute_force.DenseTfidf(titles, ()))
     assert 0 < step_bytes(writes) < 400 * 900
     assert all(w.count < 100 for w in writes if {"title", "dimension_0"} <= set(w.columns))
+
+
+def test_sifting_keeps_every_match_and_few_others(spark):
+    wanted = [None, *(f"sala{number}" for number in range(0, 5_000, 10))]
+    facts = frame(spark, [(None,), *((f"sala{number}",) for number in range(5_000))], "key STRING")
+    kept = dicts(joins.sift(facts, frame(spark, zip(wanted), "key STRING"), ["key"], len(wanted)))
+    assert set(wanted) <= {row["key"] for row in kept}
+    assert len(kept) < 1.5 * len(wanted)
+
+
+def test_a_sample_of_the_map_writes_no_table_of_all_placed_titles(spark, writes):
+    assert projection.similarity_map_sample(titled(spark, meetings(900)), ()).count() == 200
+    assert not any({"title", "dimension_0"} <= set(write.columns) for write in writes)
