@@ -152,3 +152,8 @@ def test_sifting_keeps_every_match_and_few_others(spark):
 def test_a_sample_of_the_map_writes_no_table_of_all_placed_titles(spark, writes):
     assert projection.similarity_map_sample(titled(spark, meetings(900)), ()).count() == 200
     assert not any({"title", "dimension_0"} <= set(write.columns) for write in writes)
+
+
+def test_a_clustering_step_writes_labels_rather_than_dot_products(spark, writes):
+    themes.title_clusters(titled(spark, meetings(3_000)), ())
+    assert 0 < step_bytes(writes) < 50 * 3_000
