@@ -13,6 +13,7 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 ROWS_PER_LANE = 10_000
 MAX_LANES = 16_384
+_LANES_OF_A_QUIET_KEY = 10
 # Any key outside this many busiest ones holds less than one 100,000th of the rows.
 MAX_HOT_KEYS = 100_000
 # A filter of keys has at most this many words of 64 bits.
@@ -94,6 +95,17 @@ def salted_join(
     return null_safe_join(dealt, copied.hint("merge"), [*on, "_lane"], how).drop("_lane")
 
 
+def split_busy(
+    rows: DataFrame, sizes: DataFrame, key: str, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is quiet enough to be gathered in a task, and the others.
+
+    ``sizes`` has the ``load`` of each key.
+    """
+    busy = Lookup(sizes.where(F.col("load") > ROWS_PER_LANE * _LANES_OF_A_QUIET_KEY), [key], "load")
+    return busy.join(rows, spread_by, "anti"), busy.join(rows, spread_by, "semi")
+
+
 def sift(facts: DataFrame, keys: DataFrame, on: Sequence[str], count: int) -> DataFrame:
     """Drops most facts that match none of about ``count`` keys, and none that match one.
 

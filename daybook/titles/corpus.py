@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators import joins
-from daybook.operators.joins import Lookup, lookup_join, salted_join, sift
+from daybook.operators.joins import Lookup, lookup_join, salted_join, sift, split_busy
 from daybook.session import task_count
 from daybook.sources.scratch import Staged, stage
-from daybook.titles.terms import as_phrase, term_counts, with_tokens
+from daybook.titles.terms import as_phrase, term_counts, weighted_terms, with_tokens
 from daybook.titles.weighting import occurrence_weights, title_vectors
 
 MIN_WORDS_PER_TASK = 10_000
@@ -23,6 +23,7 @@ MAX_WORDS_PER_TASK = 500_000
 
 _TITLE = ("corpus_id", "title")
 _BYTES_BESIDE_A_TITLE = 40
+_CHARACTERS_PER_WORD = 8
 
 
 class Corpus:
@@ -133,6 +134,10 @@ class Corpus:
             titles = titles.join(per_title, "title_id", "left")
         return occurrence_weights(titles, _words(self._staged), [*kept, "phrase"])
 
+    def with_weights(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Gives rows with ``corpus_id`` and ``title`` what :func:`weighted_terms` takes."""
+        return self._join_by_title(rows, self.weighted(*_TITLE), spread_by)
+
     def term_weights(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Expands rows with ``corpus_id`` and ``title`` into each ``term`` and its ``weight``."""
         per_title = self.raw_weights.groupBy("title_id").agg(
@@ -172,11 +177,14 @@ class Corpus:
         return lookup_join(terms, sizes, ["corpus_id"], load="size", spread_by="title_id")
 
 
-def partition_by_words(titles: Staged, key: str) -> DataFrame:
-    """Partitions by the measure ``words``: file sizes say little about the work that follows."""
+def partition_by_words(titles: Staged, key: str, rows: DataFrame | None = None) -> DataFrame:
+    """Partitions a table, or ``rows`` with as many words, by its measure ``words``.
+
+    File sizes say little about the work that follows.
+    """
     words = _words(titles)
     tasks = task_count(titles.rows.sparkSession, words, MIN_WORDS_PER_TASK, MAX_WORDS_PER_TASK)
-    return titles.rows.repartition(tasks, key)
+    return (titles.rows if rows is None else rows).repartition(tasks, key)
 
 
 def _words(titles: Staged) -> int:
@@ -221,16 +229,29 @@ def top_terms_by_schedule(
     uses = corpus.activities.groupBy("corpus_id", "title", "schedule_id").agg(
         F.count("*").alias("uses")
     )
-    best_first = Window.partitionBy("schedule_id").orderBy(F.desc("score"), "term")
-    # Spark applies a rank limit before the shuffle too, so a busy schedule stays spread out.
-    return (
-        corpus.term_weights(uses, spread_by="schedule_id")
-        .groupBy("schedule_id", "term")
-        .agg(
+    sizes = activities.groupBy("schedule_id").agg(
+        (F.sum(F.length("title")) / _CHARACTERS_PER_WORD).cast("long").alias("load")
+    )
+    sizes = stage(sizes, words=F.sum("load"))
+    weighted = corpus.with_weights(uses, spread_by="schedule_id").drop(*_TITLE)
+    quiet, busy = split_busy(weighted, sizes.rows, "schedule_id", spread_by="phrase")
+
+    def scores(titles: DataFrame) -> DataFrame:
+        return weighted_terms(titles).groupBy("schedule_id", "term").agg(
             six_decimals(F.sum(F.col("weight") * F.col("uses"))).alias("score"),
             F.sum("uses").alias("activity_count"),
         )
-        .withColumn("term_rank", F.row_number().over(best_first))
+
+    # A quiet schedule's titles are gathered before they are split, so that no term is shuffled.
+    gathered = partition_by_words(sizes, "schedule_id", quiet)
+    return _best_terms(scores(gathered), limit).union(_best_terms(scores(busy), limit))
+
+
+def _best_terms(scores: DataFrame, limit: int) -> DataFrame:
+    best_first = Window.partitionBy("schedule_id").orderBy(F.desc("score"), "term")
+    # Spark applies a rank limit before the shuffle too, so a busy schedule stays spread out.
+    return (
+        scores.withColumn("term_rank", F.row_number().over(best_first))
         .where(F.col("term_rank") <= limit)
         .select("schedule_id", "term_rank", "term", "score", "activity_count")
     )

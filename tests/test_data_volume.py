@@ -11,7 +11,7 @@ from daybook.operators import joins
 from daybook.queries import ingest, reports
 from daybook.sources import scratch
 from daybook.titles import projection, similarity, themes
-from daybook.titles.corpus import Corpus
+from daybook.titles.corpus import Corpus, top_terms_by_schedule
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, frame, table_rows, titled
 from tests.test_projection import assert_is_the_map, by_id
@@ -157,3 +157,14 @@ def test_a_sample_of_the_map_writes_no_table_of_all_placed_titles(spark, writes)
 def test_a_clustering_step_writes_labels_rather_than_dot_products(spark, writes):
     themes.title_clusters(titled(spark, meetings(3_000)), ())
     assert 0 < step_bytes(writes) < 50 * 3_000
+
+
+def test_only_busy_schedules_shuffle_their_terms(spark, plans, as_if_large):
+    titles = meetings(40)
+    stored = titled(spark, titles, lambda number: min(number // 3, 5))
+    result = top_terms_by_schedule(stored, (), limit=1)
+    assert shuffles_by("term", plans(result)) == 1
+    vectors = brute_force.DenseTfidf(titles, ()).matrix
+    owners = np.minimum(np.arange(1, len(titles) + 1) // 3, 5)
+    expected = [(owner, vectors[owners == owner].sum(axis=0).max().item()) for owner in range(6)]
+    assert_same_rows(result.select("schedule_id", "score"), expected, tolerance=1e-6)
