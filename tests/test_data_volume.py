@@ -6,12 +6,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.operators import joins
 from daybook.queries import ingest, reports
+from daybook.session import changed_settings
 from daybook.sources import scratch
 from daybook.titles import projection, similarity, themes
 from daybook.titles.corpus import Corpus, top_terms_by_schedule
+from daybook.titles.matrix import TitleMatrix
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, frame, table_rows, titled
 from tests.test_projection import assert_is_the_map, by_id
@@ -168,3 +171,13 @@ def test_only_busy_schedules_shuffle_their_terms(spark, plans, as_if_large):
     owners = np.minimum(np.arange(1, len(titles) + 1) // 3, 5)
     expected = [(owner, vectors[owners == owner].sum(axis=0).max().item()) for owner in range(6)]
     assert_same_rows(result.select("schedule_id", "score"), expected, tolerance=1e-6)
+
+
+def test_no_task_holds_more_than_one_block_of_a_large_schedule(spark, monkeypatch):
+    monkeypatch.setattr("daybook.titles.matrix.MAX_ENTRIES_PER_BLOCK", 100)
+    vectors = Corpus(titled(spark, meetings(400)), (), per_schedule=True).vectors
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        matrix = TitleMatrix.pack(vectors.rows, {1: vectors.measures["entries"]}, None, None)
+    tasks = [row[0] for row in matrix.entries.rows.select(F.spark_partition_id()).collect()]
+    matrix.entries.discard()
+    assert len(set(tasks)) == len(tasks) > spark.sparkContext.defaultParallelism
