@@ -67,24 +67,6 @@ class Corpus:
             F.sum("copies").alias("doc_freq"), F.count("*").alias("title_count")
         )
 
-    @cached_property
-    def raw_weights(self) -> DataFrame:
-        """:attr:`terms` with count times idf as ``raw``.
-
-        Most terms belong to a single title, which knows their frequency already. Only the
-        others are looked up, and only they have a ``title_count``.
-        """
-        joined = lookup_join(
-            self._with_corpus_size(self.terms),
-            self.frequencies.where(F.col("title_count") > 1),
-            ["corpus_id", "term"],
-            load="title_count",
-            spread_by="title_id",
-            how="left",
-        )
-        doc_freq = F.coalesce("doc_freq", "copies")
-        return joined.withColumn("raw", F.col("term_count") * idf(doc_freq, F.col("size")))
-
     @cached_property
     def vectors(self) -> Staged:
         """The unit vector of each title, as far as it bears on dot products.
@@ -138,21 +120,6 @@ class Corpus:
         """Gives rows with ``corpus_id`` and ``title`` what :func:`weighted_terms` takes."""
         return self._join_by_title(rows, self.weighted(*_TITLE), spread_by)
 
-    def term_weights(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Expands rows with ``corpus_id`` and ``title`` into each ``term`` and its ``weight``."""
-        per_title = self.raw_weights.groupBy("title_id").agg(
-            F.collect_list(F.struct("term", "raw")).alias("entries"),
-            F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length"),
-        )
-        titles = self.tokenized.select(*_TITLE, "title_id").hint("shuffle_hash")
-        vectors = per_title.join(titles, "title_id")
-        loads = self.titles.withColumnRenamed("copies", "load")
-        return (
-            salted_join(rows, vectors, _TITLE, loads=loads, spread_by=spread_by)
-            .select(*rows.columns, "length", F.inline("entries"))
-            .select(*rows.columns, "term", (F.col("raw") / F.col("length")).alias("weight"))
-        )
-
     @cached_property
     def _phrases(self) -> DataFrame:
         """The titles with their tokens as one string, which is half the size in a shuffle."""
@@ -170,11 +137,11 @@ class Corpus:
         lookup = described.drop("title_id", "copies")
         return salted_join(rows, lookup, _TITLE, loads=loads, spread_by=spread_by)
 
-    def _with_corpus_size(self, terms: DataFrame) -> DataFrame:
+    def _with_corpus_size(self, titles: DataFrame) -> DataFrame:
         if not self.per_schedule:
-            return terms.withColumn("size", F.lit(self.activity_count))
+            return titles.withColumn("size", F.lit(self.activity_count))
         sizes = self.titles.groupBy("corpus_id").agg(F.sum("copies").alias("size"))
-        return lookup_join(terms, sizes, ["corpus_id"], load="size", spread_by="title_id")
+        return lookup_join(titles, sizes, ["corpus_id"], load="size", spread_by="title_id")
 
 
 def partition_by_words(titles: Staged, key: str, rows: DataFrame | None = None) -> DataFrame:
@@ -217,7 +184,7 @@ def title_vocabulary(activities: DataFrame, stop_words: Collection[str]) -> Data
 def title_tfidf(activities: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Each activity's vector, one row per term: count times idf, scaled to length 1."""
     corpus = Corpus(activities, stop_words)
-    weights = corpus.term_weights(corpus.activities, spread_by="activity_id")
+    weights = weighted_terms(corpus.with_weights(corpus.activities, spread_by="activity_id"))
     return weights.select("activity_id", "term", "weight")
 
 

@@ -13,7 +13,7 @@ from daybook.queries import ingest, reports
 from daybook.session import changed_settings
 from daybook.sources import scratch
 from daybook.titles import projection, similarity, themes
-from daybook.titles.corpus import Corpus, top_terms_by_schedule
+from daybook.titles.corpus import Corpus, title_tfidf, top_terms_by_schedule
 from daybook.titles.matrix import TitleMatrix
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, frame, table_rows, titled
@@ -181,3 +181,16 @@ def test_no_task_holds_more_than_one_block_of_a_large_schedule(spark, monkeypatc
     tasks = [row[0] for row in matrix.entries.rows.select(F.spark_partition_id()).collect()]
     matrix.entries.discard()
     assert len(set(tasks)) == len(tasks) > spark.sparkContext.defaultParallelism
+
+
+def test_weights_reach_the_activities_without_a_shuffle_by_term(spark, plans, as_if_large):
+    titles = [*meetings(12), "sala1 nome2 sala1 nome2 sala1 nome2 visita", "", None]
+    result, model = title_tfidf(titled(spark, titles), ()), brute_force.DenseTfidf(titles, ())
+    assert shuffles_by("term", plans(result)) == 0
+    expected = [
+        (number, term, weight)
+        for number, row in enumerate(model.matrix.tolist(), 1)
+        for term, weight in zip(model.columns, row)
+        if weight
+    ]
+    assert_same_rows(result, expected)
