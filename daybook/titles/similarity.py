@@ -458,16 +458,21 @@ def title_families(
             F.sum("seconds").alias("seconds"),
         )
         .join(linked, "title_id", "left")
-        .select("title", "copies", "seconds", F.coalesce("component", "title_id").alias("family"))
+        .select("title", "copies", "seconds", F.col("component").alias("family"))
     ).rows
-    families = titles.groupBy("family").agg(
+    related = titles.where(F.col("family").isNotNull())
+    families = related.groupBy("family").agg(
         F.min("title").alias("family_title"),
         F.count("*").alias("family_size"),
         F.sum("copies").alias("family_activities"),
         to_hours(F.sum("seconds")).alias("family_hours"),
     )
-    joined = lookup_join(titles, families, ["family"], load="family_size", spread_by="title")
-    return joined.drop("copies", "seconds", "family")
+    joined = lookup_join(related, families, ["family"], load="family_size", spread_by="title")
+    # Most titles are a family of their own, and need no shuffle to learn its totals.
+    alone = titles.where(F.col("family").isNull()).select(
+        "title", "title", F.lit(1), "copies", to_hours(F.col("seconds"))
+    )
+    return joined.drop("copies", "seconds", "family").union(alone)
 
 
 def _title_pairs(profiles: Profiles) -> DataFrame:

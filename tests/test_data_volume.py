@@ -18,7 +18,7 @@ from daybook.titles.matrix import TitleMatrix
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, frame, table_rows, titled
 from tests.test_projection import assert_is_the_map, by_id
-from tests.test_similarity_search import dense_neighbours
+from tests.test_similarity_search import dense_cosines, dense_neighbours
 
 
 class Write(NamedTuple):
@@ -194,3 +194,12 @@ def test_weights_reach_the_activities_without_a_shuffle_by_term(spark, plans, as
         if weight
     ]
     assert_same_rows(result, expected)
+
+
+def test_families_of_long_titles_need_no_shuffle_of_all_terms(spark, monkeypatch, plans):
+    monkeypatch.setattr("daybook.titles.similarity.CROWD", 2)
+    names, cosines = dense_cosines(guest_lists())
+    reached = np.linalg.matrix_power((cosines >= 0.7) | np.eye(len(names), dtype=bool), len(names))
+    families = similarity.title_families(titled(spark, guest_lists()), ())
+    assert shuffles_by("term", plans(families)) == 0
+    assert_same_rows(families.select("title", "family_title"), zip(names, names[reached.argmax(1)]))
