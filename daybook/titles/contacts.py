@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import seconds_between, to_hours
 from daybook.functions.words import spelling_key
-from daybook.operators.joins import Lookup
+from daybook.operators.joins import Lookup, sift
 from daybook.operators.quality import most_frequent
 from daybook.sources.scratch import stage
 
@@ -115,6 +115,8 @@ def _mentions(titles: DataFrame, names: Lookup) -> DataFrame:
         .withColumn("contact_key", F.array_join(F.slice("words", start, length), " "))
         .drop("title", "words")
     )
+    if not names.is_small:
+        phrases = sift(phrases, names.rows, names.on, names.count)
     loads = phrases.groupBy("contact_key").agg(F.count("*").alias("load"))
     span = F.struct(start, (start + length).alias("stop"), length, "name")
 

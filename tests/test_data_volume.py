@@ -12,7 +12,7 @@ from daybook.operators import joins
 from daybook.queries import ingest, reports
 from daybook.session import changed_settings
 from daybook.sources import scratch
-from daybook.titles import projection, similarity, themes
+from daybook.titles import contacts, projection, similarity, themes
 from daybook.titles.corpus import Corpus, title_tfidf, top_terms_by_schedule
 from daybook.titles.matrix import TitleMatrix
 from tests import brute_force
@@ -203,3 +203,17 @@ def test_families_of_long_titles_need_no_shuffle_of_all_terms(spark, monkeypatch
     families = similarity.title_families(titled(spark, guest_lists()), ())
     assert shuffles_by("term", plans(families)) == 0
     assert_same_rows(families.select("title", "family_title"), zip(names, names[reached.argmax(1)]))
+
+
+def test_phrases_that_are_no_name_stay_out_of_the_join(spark, monkeypatch, as_if_large):
+    shuffled, join = [], joins.salted_join
+
+    def counted(facts, *arguments, **options):
+        shuffled.append(facts.count())
+        return join(facts, *arguments, **options)
+
+    monkeypatch.setattr(joins, "salted_join", counted)
+    titles = [f"Reunião com Ana Lima sobre a obra {n} do lote {n}" for n in range(200)]
+    result = contacts.time_by_contact(titled(spark, titles))
+    assert_same_rows(result.select("contact", "meeting_count"), [("Ana Lima", 200)])
+    assert 200 <= sum(shuffled) < 600
