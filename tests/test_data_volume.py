@@ -18,7 +18,7 @@ from daybook.titles.matrix import TitleMatrix
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, frame, table_rows, titled
 from tests.test_projection import assert_is_the_map, by_id
-from tests.test_similarity_search import dense_cosines, dense_neighbours
+from tests.test_similarity_search import dense_cosines, dense_neighbours, dense_pairs
 
 
 class Write(NamedTuple):
@@ -217,3 +217,10 @@ def test_phrases_that_are_no_name_stay_out_of_the_join(spark, monkeypatch, as_if
     result = contacts.time_by_contact(titled(spark, titles))
     assert_same_rows(result.select("contact", "meeting_count"), [("Ana Lima", 200)])
     assert 200 <= sum(shuffled) < 600
+
+
+def test_pairs_of_long_titles_need_no_shuffle_of_all_terms(spark, monkeypatch, plans, as_if_large):
+    monkeypatch.setattr("daybook.titles.similarity.CROWD", 2)
+    pairs = similarity.similar_title_pairs(titled(spark, guest_lists()), ())
+    assert shuffles_by("term", plans(pairs)) == 0
+    assert_same_rows(pairs, dense_pairs(guest_lists()))
