@@ -224,3 +224,10 @@ def test_pairs_of_long_titles_need_no_shuffle_of_all_terms(spark, monkeypatch, p
     pairs = similarity.similar_title_pairs(titled(spark, guest_lists()), ())
     assert shuffles_by("term", plans(pairs)) == 0
     assert_same_rows(pairs, dense_pairs(guest_lists()))
+
+
+def test_approximate_pairs_need_no_shuffle_of_all_terms(spark, monkeypatch, plans):
+    monkeypatch.setattr("daybook.titles.similarity.CROWD", 2)
+    pairs = similarity.approx_similar_title_pairs(titled(spark, guest_lists()), ())
+    assert shuffles_by("term", plans(pairs)) == 0
+    assert_same_rows(pairs, dense_pairs(guest_lists()))
