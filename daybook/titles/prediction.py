@@ -9,17 +9,17 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import midnight, to_hours
 from daybook.operators.activities import with_duration
-from daybook.operators.joins import lookup_join, null_safe_join
+from daybook.operators.joins import lookup_join, null_safe_join, sift, split_busy
 from daybook.operators.quality import most_frequent
 from daybook.operators.records import APPOINTMENTS, field_text, has_field
-from daybook.sources.scratch import stage
+from daybook.sources.scratch import Staged, stage
 from daybook.titles.corpus import partition_by_words, six_decimals
-from daybook.titles.terms import term_counts, with_tokens
+from daybook.titles.terms import as_phrase, as_tokens, term_counts, with_tokens
 
 _log = logging.getLogger(__name__)
 
@@ -56,20 +56,22 @@ def predict_locations(
     repeats the commonest place of the same title and schedule.
     """
     is_training = _before(held_out_from) & F.col("location").isNotNull()
-    cases = _cases(
+    staged = _cases(
         activities.groupBy(*_CASE, F.when(is_training, F.col("location")).alias("location")).agg(
             F.count_if(is_training).alias("seen"), F.count_if(~is_training).alias("asked")
         ),
         stop_words,
     )
+    cases = staged.rows
     homes = _commonest(cases, "schedule_id").select(
         "schedule_id", F.col("location").alias("home"), F.expr("seen + asked").alias("load")
     )
     at_home = lookup_join(
         cases, homes, ["schedule_id"], load="load", spread_by="case_id", how="left"
     )
-    places = _pointed_places(at_home.withColumn("location", F.nullif("location", "home")))
-    habits = _commonest(cases, *_CASE).where(_is_asked())
+    places = _pointed_places(staged, at_home.withColumn("location", F.nullif("location", "home")))
+    repeated = sift(cases, cases.where(_is_asked()), _CASE, staged.measures["asked"])
+    habits = _commonest(repeated, *_CASE).where(_is_asked())
     habits = habits.select(*_CASE, F.col("location").alias("habit"))
 
     fallback = F.coalesce("home", _commonest(cases).select("location").scalar())
@@ -118,7 +120,7 @@ def estimate_durations(
     median, variance = training.agg(F.median("actual_hours"), F.var_pop(log_hours)).first()
     median, variance = median or DEFAULT_HOURS, max(variance or 0.0, 1e-6)
 
-    cases = _cases(
+    staged = _cases(
         examples.groupBy(*_CASE).agg(
             F.count(log_hours).alias("seen"),
             F.count_if(log_hours.isNull()).alias("asked"),
@@ -127,6 +129,7 @@ def estimate_durations(
         ),
         stop_words,
     )
+    cases = partition_by_words(staged, "case_id")
     answers = cases.select(*_CASE, "case_id", "asked").join(_estimates(cases, variance), "case_id")
     asked = examples.where(log_hours.isNull())
     rows = lookup_join(asked, answers, _CASE, load="asked", spread_by="source_id", how="left")
@@ -143,11 +146,14 @@ def _before(day: date) -> Column:
     return F.col("begin_ts") < midnight(F.lit(day))
 
 
-def _cases(counts: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def _cases(counts: DataFrame, stop_words: Collection[str]) -> Staged:
     """Tokenizes and numbers groups of rows, of which ``seen`` teach and ``asked`` await answers."""
     numbered = counts.withColumn("case_id", F.monotonically_increasing_id())
-    staged = stage(with_tokens(numbered, stop_words), words=F.sum(F.array_size("tokens")))
-    return partition_by_words(staged, "case_id")
+    return stage(
+        with_tokens(numbered, stop_words),
+        words=F.sum(F.array_size("tokens")),
+        asked=F.count_if(_is_asked()),
+    )
 
 
 def _is_asked() -> Column:
@@ -162,15 +168,60 @@ def _commonest(cases: DataFrame, *keys: str) -> DataFrame:
     return per_location.groupBy(*keys).agg(*best, *totals).where(F.col("hits") > 0)
 
 
-def _pointed_places(cases: DataFrame) -> DataFrame:
-    """The ``place`` that each asked case's most reliable term points to; null is its home."""
-    scopes = F.explode(F.array(F.lit(None), "schedule_id"))
-    cues = term_counts(cases, CUE_WORDS).withColumn("scope", scopes)
-    reliability = (F.col("hits") / (F.col("seen") + 1)).alias("reliability")
-    pointers = _commonest(cues, *_CUE).select(*_CUE, "asked", "location", reliability)
-    return _by_asked_case(cues, pointers).agg(
-        most_frequent("location", "reliability").alias("place")
+def _pointed_places(staged: Staged, cases: DataFrame) -> DataFrame:
+    """The ``place`` that each asked case's most reliable term points to; null is its home.
+
+    A quiet schedule's cases are gathered, so that the cues within it need no shuffle.
+    """
+
+    def dealt(rows: DataFrame, key: str) -> DataFrame:
+        phrases = rows.withColumn("phrase", as_phrase()).drop("tokens")
+        moved = partition_by_words(staged, key, phrases)
+        return moved.withColumn("tokens", as_tokens()).drop("phrase")
+
+    cases = cases.drop("title", "home", "load")
+    sizes = staged.rows.groupBy("schedule_id").agg(F.sum(F.array_size("tokens")).alias("load"))
+    quiet, busy = split_busy(cases, sizes, "schedule_id", spread_by="case_id")
+    within = _pointers_within(dealt(quiet, "schedule_id"))
+
+    scoped = busy.withColumnRenamed("schedule_id", "scope")
+    scoped = scoped.unionByName(cases.drop("schedule_id"), allowMissingColumns=True)
+    # Equal titles share a task, where their cues are added up before the shuffle.
+    cues = term_counts(dealt(scoped, "phrase"), CUE_WORDS)
+    pointers = _commonest(cues, *_CUE).select(*_CUE, "asked", "location", _reliability())
+    across = _of_asked_cases(cues, pointers).select(*within.columns)
+    place = most_frequent("location", "reliability").alias("place")
+    return across.union(within).groupBy("case_id").agg(place)
+
+
+def _pointers_within(cases: DataFrame) -> DataFrame:
+    """Each asked case's best ``location`` by its own schedule's cues, and its ``reliability``."""
+    per_location = (
+        term_counts(cases, CUE_WORDS)
+        .groupBy("schedule_id", "term", "location")
+        .agg(
+            F.sum("seen").alias("seen"),
+            F.collect_list(F.when(_is_asked(), F.col("case_id"))).alias("askers"),
+        )
     )
+    pointers = per_location.groupBy("schedule_id", "term").agg(
+        most_frequent("location", "seen").alias("location"),
+        F.max("seen").alias("hits"),
+        F.sum("seen").alias("seen"),
+        F.flatten(F.collect_list("askers")).alias("askers"),
+    )
+    best = most_frequent("location", "reliability").alias("location")
+    return (
+        pointers.where(F.col("hits") > 0)
+        .select("schedule_id", F.explode("askers").alias("case_id"), "location", _reliability())
+        .groupBy("schedule_id", "case_id")
+        .agg(best, F.max("reliability").alias("reliability"))
+        .drop("schedule_id")
+    )
+
+
+def _reliability() -> Column:
+    return (F.col("hits") / (F.col("seen") + 1)).alias("reliability")
 
 
 def _estimates(cases: DataFrame, overall_variance: float) -> DataFrame:
@@ -187,16 +238,16 @@ def _estimates(cases: DataFrame, overall_variance: float) -> DataFrame:
         F.sum("asked").alias("asked"), mean.alias("mean"), weight.alias("weight")
     )
     estimate = F.exp(F.sum(F.col("weight") * F.col("mean")) / F.sum("weight"))
-    return _by_asked_case(cues, strengths.dropna(subset="mean")).agg(
+    known = _of_asked_cases(cues, strengths.dropna(subset="mean"))
+    return known.groupBy("case_id").agg(
         six_decimals(F.least(estimate, F.lit(24.0))).alias("estimate")
     )
 
 
-def _by_asked_case(cues: DataFrame, learnt: DataFrame) -> GroupedData:
+def _of_asked_cases(cues: DataFrame, learnt: DataFrame) -> DataFrame:
     """What was learnt about the cues of each case that awaits an answer."""
     wanted = cues.where(_is_asked()).select("case_id", *_CUE)
-    found = lookup_join(wanted, learnt.where(_is_asked()), _CUE, load="asked", spread_by="case_id")
-    return found.groupBy("case_id")
+    return lookup_join(wanted, learnt.where(_is_asked()), _CUE, load="asked", spread_by="case_id")
 
 
 def _open_ended(records: DataFrame) -> DataFrame:

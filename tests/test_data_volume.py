@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +13,11 @@ from daybook.operators import joins
 from daybook.queries import ingest, reports
 from daybook.session import changed_settings
 from daybook.sources import scratch
-from daybook.titles import contacts, projection, similarity, themes
+from daybook.titles import contacts, prediction, projection, similarity, themes
 from daybook.titles.corpus import Corpus, title_tfidf, top_terms_by_schedule
 from daybook.titles.matrix import TitleMatrix
 from tests import brute_force
-from tests.support import assert_same_rows, dicts, frame, table_rows, titled
+from tests.support import activities, activity, assert_same_rows, dicts, frame, table_rows, titled
 from tests.test_projection import assert_is_the_map, by_id
 from tests.test_similarity_search import dense_cosines, dense_neighbours, dense_pairs
 
@@ -231,3 +232,20 @@ def test_approximate_pairs_need_no_shuffle_of_all_terms(spark, monkeypatch, plan
     pairs = similarity.approx_similar_title_pairs(titled(spark, guest_lists()), ())
     assert shuffles_by("term", plans(pairs)) == 0
     assert_same_rows(pairs, dense_pairs(guest_lists()))
+
+
+def test_the_cues_within_quiet_schedules_are_not_written(spark, monkeypatch, writes):
+    rows = [
+        (day, title, f"Sala {(owner + room) % 3}", owner)
+        for owner in range(30)
+        for day in ("2019-05-06", "2019-05-07", "2020-01-06")
+        for room, title in enumerate(["visita técnica", "posse"])
+    ]
+    stored = activities(
+        spark, *(activity(n, day, "09:00", "10:00", *rest) for n, (day, *rest) in enumerate(rows))
+    )
+    gathered = prediction.predict_locations(stored, (), date(2020, 1, 1))
+    assert gathered.score == 1
+    assert sum(write.count for write in writes if "term" in write.columns) == 4
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 0.5)
+    assert_same_rows(prediction.predict_locations(stored, (), date(2020, 1, 1)).rows, gathered.rows)
