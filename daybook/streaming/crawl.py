@@ -1,6 +1,7 @@
 """Jobs that follow the crawler: its pages, its raw records and its health."""
 
 from collections.abc import Iterator
+from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ class PageIngest(StreamJob):
     """
 
     input_schema = schemas.PAGE_FETCHES
+    # A Python worker holds a batch of pages and all their records at once, so batches stay small.
+    settings = MappingProxyType({"spark.sql.execution.arrow.maxBytesPerBatch": str(1024 * 1024)})
 
     def __init__(self, spark: SparkSession, path: str, spec: AppointmentSpec = APPOINTMENTS):
         super().__init__(spark, path)

@@ -7,7 +7,8 @@ reads only the months that it touches.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Between micro-batches, a merged table gets a snapshot once reads take this many batches.
     compact_after = 100
+    # Session settings that hold for the job's stream only.
+    settings: Mapping[str, str] = MappingProxyType({})
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -74,7 +77,7 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
         )
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-        with changed_settings(self.spark, sizing):
+        with changed_settings(self.spark, {**self.settings, **sizing}):
             return writer.start()
 
     def replay(self, history: DataFrame, deliveries: int = 3) -> DataFrame:

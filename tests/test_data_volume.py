@@ -6,18 +6,30 @@ from datetime import date
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from daybook import schemas
 from daybook.operators import joins
 from daybook.queries import ingest, reports
 from daybook.session import changed_settings
 from daybook.sources import scratch
+from daybook.streaming.crawl import PageIngest
 from daybook.titles import contacts, prediction, projection, similarity, themes
 from daybook.titles.corpus import Corpus, title_tfidf, top_terms_by_schedule
 from daybook.titles.matrix import TitleMatrix
 from tests import brute_force
-from tests.support import activities, activity, assert_same_rows, dicts, frame, table_rows, titled
+from tests.support import (
+    activities,
+    activity,
+    assert_same_rows,
+    dicts,
+    fetch,
+    frame,
+    table_rows,
+    titled,
+)
 from tests.test_projection import assert_is_the_map, by_id
 from tests.test_similarity_search import dense_cosines, dense_neighbours, dense_pairs
 
@@ -249,3 +261,23 @@ def test_the_cues_within_quiet_schedules_are_not_written(spark, monkeypatch, wri
     assert sum(write.count for write in writes if "term" in write.columns) == 4
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 0.5)
     assert_same_rows(prediction.predict_locations(stored, (), date(2020, 1, 1)).rows, gathered.rows)
+
+
+def test_streamed_pages_reach_python_a_few_at_a_time(spark, tmp_path):
+    largest = []
+
+    @F.arrow_udf("long")
+    def batch_bytes(pages: pa.Array) -> pa.Array:
+        return pa.array([pages.nbytes] * len(pages))
+
+    class Measuring(PageIngest):
+        def transform(self, stream):
+            return stream.select(batch_bytes("html").alias("size"))
+
+        def store(self, rows, batch):
+            largest.append(rows.agg(F.max("size")).first()[0])
+
+    fetches = [fetch(number, 1, "2020-01-06", "x" * 20_000) for number in range(400)]
+    history = frame(spark, fetches, schemas.PAGE_FETCHES).coalesce(1)
+    Measuring(spark, str(tmp_path / "job")).replay(history, deliveries=1)
+    assert 0 < max(largest) < 2 * 1024 * 1024
