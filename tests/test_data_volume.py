@@ -281,3 +281,14 @@ def test_streamed_pages_reach_python_a_few_at_a_time(spark, tmp_path):
     history = frame(spark, fetches, schemas.PAGE_FETCHES).coalesce(1)
     Measuring(spark, str(tmp_path / "job")).replay(history, deliveries=1)
     assert 0 < max(largest) < 2 * 1024 * 1024
+
+
+def test_axes_are_found_without_a_table_of_vectors_or_terms(spark, monkeypatch, writes):
+    monkeypatch.setattr("daybook.titles.weighting.WORDS_PER_BLOCK", (100, 200))
+    monkeypatch.setattr("daybook.titles.matrix.MIN_ENTRIES_PER_BLOCK", 500)
+    titles = [*meetings(200), "sala1 sala1 visita", None]
+    rows = dicts(projection.TitleMap(titled(spark, titles), ()).axes().orderBy("axis", "term"))
+    assert not any({"term", "shared_ids"} & set(write.columns) for write in writes)
+    _, axes, variances = brute_force.DenseTfidf(titles, ()).principal_axes()
+    assert [row["loading"] for row in rows] == pytest.approx(axes.ravel(), abs=1e-7)
+    assert rows[0]["variance_share"] == pytest.approx(variances[0] / variances.sum(), abs=1e-9)
