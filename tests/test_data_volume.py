@@ -292,3 +292,18 @@ def test_axes_are_found_without_a_table_of_vectors_or_terms(spark, monkeypatch,
     _, axes, variances = brute_force.DenseTfidf(titles, ()).principal_axes()
     assert [row["loading"] for row in rows] == pytest.approx(axes.ravel(), abs=1e-7)
     assert rows[0]["variance_share"] == pytest.approx(variances[0] / variances.sum(), abs=1e-9)
+
+
+def test_placing_titles_joins_little_more_of_the_model_than_their_terms(spark, monkeypatch):
+    joined = []
+
+    def counted(*arguments):
+        joined.append(joins.sift(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(projection, "sift", counted)
+    columns = "term STRING, idf DOUBLE, mean_weight DOUBLE, loading_0 DOUBLE, loading_1 DOUBLE"
+    terms = frame(spark, [(f"sala{n}", 2.0, 0.0, float(n), 1.0) for n in range(2_000)], columns)
+    placed = projection.MapModel(terms).place(titled(spark, ["sala7 posse", None]), ())
+    assert_same_rows(placed, [(1, 1, 2, 7.0, 1.0), (2, 0, 0, 0.0, 0.0)])
+    assert joined[0].count() < 100
