@@ -54,8 +54,8 @@ _ROUNDING_ROOM = 1e-6
 # Both numbers change the work, never a result.
 CROWD = 16
 HUB_PAIRS = 10_000
-# A profile is wide if it has more terms and is in more crowds than this. Short ones are kept from it
-# by the length of its few heaviest terms. These numbers change no result either.
+# A profile is wide if it has more terms and is in more crowds than this. Short ones are kept from
+# it by the length of its few heaviest terms. These numbers change no result either.
 WIDE_TERMS = 96
 WIDE_CROWDS = 16
 _HEAVIEST_TERMS = 8
