@@ -16,7 +16,7 @@ from daybook.queries import ingest, reports
 from daybook.session import changed_settings
 from daybook.sources import scratch
 from daybook.streaming.crawl import PageIngest
-from daybook.titles import contacts, prediction, projection, similarity, themes
+from daybook.titles import contacts, prediction, projection, seeding, similarity, themes
 from daybook.titles.corpus import Corpus, title_tfidf, top_terms_by_schedule
 from daybook.titles.matrix import TitleMatrix
 from tests import brute_force
@@ -32,6 +32,7 @@ from tests.support import (
 )
 from tests.test_projection import assert_is_the_map, by_id
 from tests.test_similarity_search import dense_cosines, dense_neighbours, dense_pairs
+from tests.test_title_models import check_clusters
 
 
 class Write(NamedTuple):
@@ -175,6 +176,20 @@ def test_a_clustering_step_writes_labels_rather_than_dot_products(spark, writes)
     assert 0 < step_bytes(writes) < 50 * 3_000
 
 
+def test_late_clustering_steps_exchange_only_what_changed(spark, monkeypatch, writes):
+    monkeypatch.setattr("daybook.titles.matrix.MIN_ENTRIES_PER_BLOCK", 5_000)
+    pick, words = random.Random(3), [f"tema{number}" for number in range(1, 800)]
+    chances = [1 / number for number in range(1, 800)]
+    titles = [" ".join(pick.choices(words, chances, k=5)) for _ in range(1_200)]
+    clusters = themes.title_clusters(titled(spark, titles), ())
+    sums = [write.size for write in writes if "added" in write.columns][seeding.PASSES + 1 :]
+    assert 2 * sums[-1] < sums[0]
+    check_clusters(by_id(dicts(clusters)), titles, ())
+
+    monkeypatch.setattr("daybook.titles.matrix.MAX_DERIVED_STEPS", 1)
+    assert_same_rows(themes.title_clusters(titled(spark, titles), ()), clusters, tolerance=1e-9)
+
+
 def test_only_busy_schedules_shuffle_their_terms(spark, plans, as_if_large):
     titles = meetings(40)
     stored = titled(spark, titles, lambda number: min(number // 3, 5))
