@@ -3,10 +3,14 @@
 An entry is a ``profile`` under a ``term_id``, with its ``weight`` on that term and the length
 that its vector has ``left`` from there on. Of two entries that can reach a bound, one is *long*:
 its length left is at least the root of the bound. So short entries meet only long ones.
+
+Far more pairs meet than are close, and their number grows faster than the corpus. So where all
+entries of a term meet each other, they bring their vectors along, and only close pairs leave.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators import joins
+from daybook.session import task_count
 from daybook.sources.scratch import Staged, stage
 
 ENTRY = ("term_id", "profile", "weight", "left")
@@ -24,18 +29,28 @@ _PLACE = ["term_id", "is_long"]
 _CHECKS_PER_ROW = 100
 # The vectors along one side of a tile of pairs have about this many terms in all.
 _TERMS_PER_TILE_SIDE = 500_000
+# An entry brings its vector along if that has at most this many terms. The entries of one term are
+# cut into slices of about that many, of which two meet at a time. Neither number changes a result.
+CARRIED_TERMS = 64
+ENTRIES_PER_SLICE = 2_000
+_ENTRIES_PER_TASK = (5_000, 100_000)
+_ROWS_AT_ONCE = 20_000
 
 _VECTOR = ("profile", "shared_ids", "shared_raw", "length")
 _ENTRIES = (
     "term_id BIGINT, profile BIGINT, weight DOUBLE, left DOUBLE, remaining INT, previous BIGINT"
 )
+_CARRIED = "shared_ids ARRAY<BIGINT>, shared_raw ARRAY<DOUBLE>, length DOUBLE"
+_PAIRS = "a BIGINT, b BIGINT, cosine DOUBLE"
 
 
-def rare_entries(profiles: DataFrame, bound: float) -> DataFrame:
+def rare_entries(profiles: DataFrame, bound: float, with_vectors: bool = False) -> DataFrame:
     """The entries with at least ``bound`` left, each with the number of terms ``remaining``.
 
-    ``previous`` identifies the term before it, or the profile if there is none.
+    ``previous`` identifies the term before it, or the profile if there is none. ``with_vectors``
+    adds the columns of :func:`carried_vectors`.
     """
+    longest = CARRIED_TERMS
 
     def of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,9 +62,108 @@ def rare_entries(profiles: DataFrame, bound: float) -> DataFrame:
             previous = np.where(remaining == np.repeat(sizes, sizes), owners, np.roll(ids, 1))
             columns = ids, owners, weights, left, remaining, previous
             names = [*ENTRY, "remaining", "previous"]
-            yield pa.record_batch([column[left >= bound] for column in columns], names)
+            entries = pa.record_batch([column[left >= bound] for column in columns], names)
+            rows = np.repeat(np.arange(len(sizes)), sizes)[left >= bound]
+            for start in range(0, len(rows), _ROWS_AT_ONCE):
+                some, own = (each[start : start + _ROWS_AT_ONCE] for each in (entries, rows))
+                carried = pa.array(own, mask=sizes[own] > longest)
+                for name in _VECTOR[1:] if with_vectors else ():
+                    some = some.append_column(name, batch[name].take(carried))
+                yield some
+
+    schema = f"{_ENTRIES}, {_CARRIED}" if with_vectors else _ENTRIES
+    return profiles.select(*_VECTOR).mapInArrow(of_batch, schema)
+
+
+def carried_vectors(profiles: DataFrame) -> DataFrame:
+    """Each ``profile`` with the vector that its entries bring along, null if that is too long."""
+    is_short = F.size("shared_ids") <= CARRIED_TERMS
+    return profiles.select("profile", *(F.when(is_short, F.col(n)).alias(n) for n in _VECTOR[1:]))
+
+
+def slice_count(size: Column) -> Column:
+    """The ``slices`` of a term with that many entries."""
+    return F.ceil(size / ENTRIES_PER_SLICE)
 
-    return profiles.select(*_VECTOR).mapInArrow(of_batch, _ENTRIES)
+
+def close_pairs(entries: DataFrame, bound: float, load: int) -> DataFrame:
+    """The pairs ``(a, b)`` under any one term whose ``cosine`` reaches ``bound``.
+
+    The entries have :func:`carried_vectors` and their term's ``slices``, whose sum is ``load``. A
+    pair that lacks a vector comes with a null cosine if it could be close.
+    """
+    slices, other = F.col("slices"), F.col("other")
+    own = F.pmod(F.xxhash64("profile"), slices)
+    tiled = entries.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1))).select(
+        *ENTRY,
+        *_VECTOR[1:],
+        (F.least(own, other) * slices + F.greatest(own, other)).alias("tile"),
+        F.signum(own - other).cast("int").alias("side"),
+    )
+    tasks = task_count(entries.sparkSession, load, *_ENTRIES_PER_TASK)
+    found = tiled.repartition(tasks, "term_id", "tile").mapInArrow(partial(_compare, bound), _PAIRS)
+    return each_pair_once(found)
+
+
+def each_pair_once(pairs: DataFrame) -> DataFrame:
+    """Unites the rows of pairs that were found in several places."""
+    return pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+
+
+def _compare(bound: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (received := [batch for batch in batches if batch.num_rows]):
+        return
+    order = [("term_id", "ascending"), ("tile", "ascending"), ("left", "descending")]
+    entries = pa.Table.from_batches(received).sort_by(order)
+    vectors, profiles = _Vectors(entries), entries["profile"].to_numpy()
+    for x, y in _meetings(entries, bound):
+        cosines = vectors.dots(x, y)
+        is_open = (vectors.sizes[x] == 0) | (vectors.sizes[y] == 0)
+        ends = np.minimum(profiles[x], profiles[y]), np.maximum(profiles[x], profiles[y])
+        pairs = pa.record_batch([*ends, pa.array(cosines, mask=is_open)], ["a", "b", "cosine"])
+        yield pairs.filter(is_open | (cosines >= bound))
+
+
+def _meetings(entries: pa.Table, bound: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows that could be close, some at a time. A tile has its longest rows first."""
+    terms, tiles, sides, weights, left = (
+        entries[name].to_numpy() for name in ("term_id", "tile", "side", "weight", "left")
+    )
+    rests, rows = np.sqrt(np.maximum(left**2 - weights**2, 0)), np.arange(len(terms))
+    lasts = np.flatnonzero(np.append((terms[1:] != terms[:-1]) | (tiles[1:] != tiles[:-1]), True))
+    later = (lasts[np.searchsorted(lasts, rows)] - rows) * (left >= math.sqrt(bound))
+    for some in np.split(rows, np.flatnonzero(np.diff(later.cumsum() // _ROWS_AT_ONCE)) + 1):
+        x, y = np.repeat(some, later[some]), _ranges(some + 1, later[some])
+        best_cases = weights[x] * weights[y] + rests[x] * rests[y]
+        meets = (sides[x] == -sides[y]) & (best_cases >= bound)
+        yield x[meets], y[meets]
+
+
+class _Vectors:
+    """The sparse vectors of some rows, indexed by row and term."""
+
+    def __init__(self, rows: pa.Table):
+        self.sizes, ids, self._weights = _flat_vectors(rows)
+        terms, self._columns = np.unique_inverse(ids)
+        self._starts, self._width = self.sizes.cumsum() - self.sizes, len(terms)
+        cells = np.repeat(np.arange(rows.num_rows), self.sizes) * self._width + self._columns
+        self._order = np.argsort(cells)
+        self._cells = cells[self._order]
+
+    def dots(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The dot product of each row in ``x`` with its partner in ``y``."""
+        pairs = np.repeat(np.arange(len(y)), self.sizes[y])
+        places = _ranges(self._starts[y], self.sizes[y])
+        sought = x[pairs] * self._width + self._columns[places]
+        nearest = np.searchsorted(self._cells, sought, "right") - 1
+        is_shared = self._cells[nearest] == sought
+        products = self._weights[places[is_shared]] * self._weights[self._order[nearest[is_shared]]]
+        return np.bincount(pairs[is_shared], products, len(y)).astype(float)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges with these starts and sizes, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (sizes.cumsum() - sizes), sizes)
 
 
 def tiled_cosines(pairs: DataFrame, profiles: DataFrame, terms: int) -> DataFrame:
@@ -63,7 +177,7 @@ def tiled_cosines(pairs: DataFrame, profiles: DataFrame, terms: int) -> DataFram
     ends = tiled.select(F.col("tile").alias("to"), F.explode(F.array("a", "b")).alias("profile"))
     vectors = ends.distinct().join(profiles.select(*_VECTOR), "profile")
     tiles = tiled.groupBy("tile").cogroup(vectors.groupBy("to"))
-    return tiles.applyInArrow(_tile_cosines, "a BIGINT, b BIGINT, cosine DOUBLE")
+    return tiles.applyInArrow(_tile_cosines, _PAIRS)
 
 
 def _tile_cosines(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -84,7 +198,7 @@ def _tile_cosines(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
 
 def _flat_vectors(profiles: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """The number of terms of each profile, and the ids and weights of them all."""
-    sizes = pc.list_value_length(profiles["shared_ids"]).to_numpy()
+    sizes = pc.list_value_length(profiles["shared_ids"]).fill_null(0).to_numpy()
     ids, raw = (pc.list_flatten(profiles[name]).to_numpy() for name in ("shared_ids", "shared_raw"))
     return sizes, ids, raw / np.repeat(profiles["length"].to_numpy(), sizes)
 

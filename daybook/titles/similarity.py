@@ -14,12 +14,17 @@ Three things keep the search far from comparing all pairs:
   neighbours, or for one link, needs to meet only the best of them. That would cost a long title
   in many crowds the square of its length, so such *wide* profiles are searched apart.
 
+Outside crowds, and inside them too if all pairs are wanted, cosines are computed in the task where
+two profiles meet, so the many pairs that turn out not to be close are neither shuffled nor written.
+
 Where crowds remain, the search for neighbours goes from high cosines down and retires every
 title whose places are full. All that is exact. Only the approximate search for pairs may miss
 some: it lets a large crowd meet in hash bands.
 """
 
+import math
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,17 +34,22 @@ from daybook.functions.times import to_hours
 from daybook.operators import joins
 from daybook.operators.activities import with_duration
 from daybook.operators.components import connected_components
-from daybook.operators.joins import Lookup, lookup_join, salted_join
+from daybook.operators.joins import Lookup, lookup_join, salted_join, sift
 from daybook.operators.numbering import number_rows
 from daybook.session import task_count
 from daybook.sources.scratch import Staged, stage
 from daybook.titles.bands import band_keys, band_shape
 from daybook.titles.corpus import Corpus, shared_weights, six_decimals
 from daybook.titles.meetings import (
+    CARRIED_TERMS,
     ENTRY,
+    carried_vectors,
     close_candidates,
+    close_pairs,
     count_checks,
+    each_pair_once,
     rare_entries,
+    slice_count,
     tiled_cosines,
 )
 
@@ -75,7 +85,8 @@ class Profiles:
     """The profiles of a corpus that can reach ``threshold``, each named by a title id.
 
     ``links`` has all close pairs. With ``wanted`` it may lack some, but it connects the same
-    profiles and includes that many closest of each. ``candidates`` has the pairs to verify.
+    profiles and includes that many closest of each. ``candidates`` has the pairs that had to be
+    written on the way, close or not.
     """
 
     def __init__(self, corpus: Corpus, threshold: float, wanted: int | None = None):
@@ -93,16 +104,16 @@ class Profiles:
             most_members=F.zeroifnull(F.max("members")),
             most_terms=F.zeroifnull(F.max(F.array_size("shared_ids"))),
         )
-        self.members, (roomy, crowded, wide_pairs) = run_together(
-            self._titles.sparkSession, self._find_members, self._find_entries
-        )
         self._hubs: DataFrame | None = None
-        self.candidates, verified = self._search(roomy, crowded)
-        if wide_pairs is not None:
-            unknown = wide_pairs.join(self.candidates, ["a", "b"], "anti")
-            self.candidates = self.candidates.union(unknown.select("a", "b"))
-            verified = verified.union(unknown)
-        self.links = verified.union(self._within()).where(F.col("cosine") >= threshold)
+        entries = rare_entries(self._profiles.rows, self.bound)
+        self.members, terms = run_together(
+            entries.sparkSession, self._find_members, lambda: self._meeting_terms(entries)
+        )
+        found = self._search(entries, terms)
+        verified, is_close = reduce(DataFrame.union, found), F.col("cosine") >= threshold
+        self.candidates = verified.select("a", "b").distinct()
+        between = each_pair_once(verified.where(is_close)) if len(found) > 1 else verified
+        self.links = between.union(self._within()).where(is_close)
 
     def join_at(self, pairs: DataFrame, end: str, other_end: str, side: DataFrame) -> DataFrame:
         """Joins pairs with rows about the profile at one ``end``, splitting those of a hub."""
@@ -120,23 +131,74 @@ class Profiles:
         loads = self._profiles.rows.select("profile", F.pow("members", power).alias("load"))
         return salted_join(rows, side, ["profile"], loads=loads, spread_by=spread_by)
 
-    def _search(self, roomy: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """The candidates, and the same with their ``cosine``."""
-        if crowded is None:
-            return self._verify(close_candidates(roomy, roomy, self.bound, None))
+    def _search(self, entries: DataFrame, terms: Staged) -> list[DataFrame]:
+        """Pairs with their ``cosine``: under roomy terms, in crowds, and of wide profiles there."""
+        roomy = rare_entries(self._profiles.rows, self.bound, with_vectors=True)
+        roomy = sift(roomy, terms.rows.where(~F.col("is_crowded")), ["term_id"], terms.count)
+        roomy, load = roomy.withColumn("slices", F.lit(1)), terms.measures["roomy"]
+        if not terms.measures["crowds"]:
+            return [self._compare(roomy, load)]
+
+        spark = entries.sparkSession
+        crowds = Lookup(terms.rows.where("is_crowded"), ["term_id"], "size")
+        near, crowded = run_together(
+            spark,
+            lambda: self._compare(crowds.join(roomy, "profile", "anti"), load),
+            lambda: stage(crowds.join(entries, "profile").where("is_needed")),
+        )
+        if not crowded.count:
+            return [near]
+        self._in_crowds = sift(self._profiles.rows, crowded.rows, ["profile"], crowded.count)
+        wide = self._wide(crowded.rows)
+        if not (wide and wide.count):
+            return [near, self._search_crowds(self._narrowed(crowded.rows), near)]
+        narrowed, wide_pairs = run_together(
+            spark,
+            lambda: self._narrowed(wide.join(crowded.rows, "term_id", "anti")),
+            lambda: self._wide_pairs(wide, crowded.rows),
+        )
+        return [near, self._search_crowds(narrowed, near), wide_pairs]
+
+    def _meeting_terms(self, entries: DataFrame) -> Staged:
+        """The terms that are crowded or needed, measuring ``crowds`` and the ``roomy`` entries.
+
+        A term is no close pair's first if it always follows the same other one, or has only short
+        entries. Where all pairs are wanted, a small crowd is cheaper to compare than to narrow.
+        """
+        varies = F.min("previous") != F.max("previous")
+        room = CROWD if self.wanted else min(CROWD**2, math.isqrt(BANDED_CHECKS))
+        room = F.when(F.max("remaining") > CARRIED_TERMS, CROWD).otherwise(room)
+        terms = entries.groupBy("term_id").agg(
+            F.count("*").alias("size"),
+            (varies & (F.max("left") >= math.sqrt(self.bound))).alias("is_needed"),
+            (F.count("*") > room).alias("is_crowded"),
+        )
+        is_crowded = F.col("is_crowded")
+        return stage(
+            terms.where(is_crowded | F.col("is_needed")),
+            crowds=F.count_if(is_crowded),
+            roomy=F.zeroifnull(F.sum(F.when(~is_crowded, F.col("size")))),
+        )
+
+    def _search_crowds(self, crowded: DataFrame, near: DataFrame) -> DataFrame:
+        """The pairs in crowds with their ``cosine``. ``near`` has those under roomy terms."""
+        if not self.wanted:
+            sizes, slices = Lookup(_sizes(crowded), ["term_id"], "load"), slice_count(F.col("load"))
+            load = sizes.rows.agg(F.zeroifnull(F.sum(F.col("load") * slices))).first()[0]
+            sliced = sizes.join(crowded, "profile").withColumn("slices", slices)
+            return self._compare(sliced.join(carried_vectors(self._in_crowds), "profile"), load)
         sought, checks = run_together(
             crowded.sparkSession,
-            lambda: stage(self._leaders(crowded)).rows if self.wanted else crowded,
+            lambda: stage(self._leaders(crowded)).rows,
             lambda: count_checks(crowded, crowded, self.bound),
         )
-        return self._search_crowds(roomy, crowded, sought, checks)
+        return self._seek(crowded, sought, checks, near)
 
-    def _search_crowds(
-        self, roomy: DataFrame, crowded: DataFrame, sought: DataFrame, checks: Staged
-    ) -> tuple[DataFrame, DataFrame]:
-        """Lets roomy entries meet each other, and crowded ones those that are ``sought``."""
-        seekers, partners = _both(roomy, crowded), _both(roomy, sought)
-        return self._verify(close_candidates(seekers, partners, self.bound, checks))
+    def _seek(
+        self, seekers: DataFrame, sought: DataFrame, checks: Staged, near: DataFrame
+    ) -> DataFrame:
+        """Lets crowded entries meet those that are ``sought``."""
+        return self._verify(close_candidates(seekers, sought, self.bound, checks))
 
     def _find_members(self) -> DataFrame:
         """Every ``title`` with its ``title_id`` and ``profile``."""
@@ -149,21 +211,41 @@ class Profiles:
             load="members",
             spread_by="title_id",
         )
-        titles = self._titles.join(grouped.select("title_id", "profile"), "title_id", "left")
+        renamed = grouped.where(F.col("title_id") != F.col("profile"))
+        renamed = renamed.select("title_id", "profile", F.lit(1).alias("load"))
+        titles = lookup_join(
+            self._titles, renamed, ["title_id"], load="load", spread_by="title_id", how="left"
+        ).drop("load")
         return stage(titles.withColumn("profile", F.coalesce("profile", "title_id"))).rows
 
-    def _verify(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Pairs of profiles as written, and the same with their ``cosine``."""
-        staged = stage(pairs)
+    def _compare(self, entries: DataFrame, load: int) -> DataFrame:
+        """Lets all entries of each term meet, and gives the pairs with their ``cosine``."""
+        is_open = F.col("cosine").isNull()
+        pairs = close_pairs(entries, self.bound, load)
+        pairs = pairs.withColumn("cosine", six_decimals(F.col("cosine")))
+        found = self._stage_pairs(pairs, open=F.count_if(is_open))
+        if not found.measures["open"]:
+            return found.rows
+        verified = self._verify(found.rows.where(is_open).drop("cosine"))
+        return found.rows.where(~is_open).union(stage(verified).rows)
+
+    def _stage_pairs(self, pairs: DataFrame, **measures: Column) -> Staged:
+        """Writes pairs of profiles and notes their hubs."""
+        staged = stage(pairs, **measures)
         if staged.count > HUB_PAIRS:
-            ends = staged.rows.select(F.explode(F.array("a", "b")).alias("profile"))
-            hubs = stage(ends.groupBy("profile").count().where(F.col("count") > HUB_PAIRS))
+            counts = _ends(staged.rows).groupBy("profile").count()
+            hubs = stage(counts.where(F.col("count") > HUB_PAIRS))
             if hubs.count:
                 self._hubs = hubs.rows if self._hubs is None else self._hubs.union(hubs.rows)
+        return staged
+
+    def _verify(self, pairs: DataFrame) -> DataFrame:
+        """Gives pairs of profiles their ``cosine`` by fetching both vectors."""
+        staged = self._stage_pairs(pairs)
         between, vector = staged.rows, F.map_from_arrays("shared_ids", "shared_raw")
+        vectors = _paired(self._profiles.rows, staged).select("profile", vector, "length")
         for end, other_end in (("a", "b"), ("b", "a")):
-            side = self._profiles.rows.select("profile", vector, "length")
-            side = side.toDF(end, f"vector_{end}", f"length_{end}")
+            side = vectors.toDF(end, f"vector_{end}", f"length_{end}")
             between = self.join_at(between, end, other_end, side)
 
         def product(_: Column, x: Column, y: Column) -> Column:
@@ -171,37 +253,13 @@ class Profiles:
 
         products = F.map_zip_with("vector_a", "vector_b", product)
         cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, x: total + x)
-        return staged.rows, between.select("a", "b", six_decimals(cosine).alias("cosine"))
+        return between.select("a", "b", six_decimals(cosine).alias("cosine"))
 
     def _within(self) -> DataFrame:
         """Each profile with several members as a pair with itself."""
         several = self._profiles.rows.where(F.col("members") > 1)
         return several.select("profile", "profile", six_decimals(_shared_square()))
 
-    def _find_entries(self) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-        """Each ``profile`` under its rare terms: the roomy ones, and the crowded if there are any.
-
-        Wide profiles are taken out of the crowds. Their pairs there come third, with the cosine.
-        """
-        entries = stage(rare_entries(self._profiles.rows, self.bound)).rows
-        # A term that always follows the same other one is no pair's first.
-        crowds = entries.groupBy("term_id").agg(
-            F.count("*").alias("size"), (F.min("previous") != F.max("previous")).alias("is_needed")
-        )
-        crowds = Lookup(crowds.where(F.col("size") > CROWD), ["term_id"], "size")
-        if not crowds.count:
-            return entries, None, None
-        roomy = crowds.join(entries, "profile", "anti")
-        crowded = crowds.join(entries, "profile").where("is_needed")
-        wide = self._wide(crowded)
-        if not (wide and wide.count):
-            return roomy, self._narrowed(crowded), None
-        return roomy, *run_together(
-            entries.sparkSession,
-            lambda: self._narrowed(wide.join(crowded, "term_id", "anti")),
-            lambda: self._wide_pairs(wide, crowded),
-        )
-
     def _wide(self, crowded: DataFrame) -> Lookup | None:
         """The wide profiles, each with the length of its ``heaviest`` terms."""
         if self._profiles.measures["most_terms"] <= WIDE_TERMS:
@@ -240,7 +298,7 @@ class Profiles:
         rest = F.slice(F.arrays_zip("shared_ids", "shared_raw"), -F.col("remaining"), "remaining")
         ratio = F.col("later") / F.element_at("shared_raw", -F.col("remaining"))
         terms = (
-            entries.join(self._profiles.rows, "profile")
+            entries.join(self._in_crowds, "profile")
             .select("*", F.inline(rest).alias("later_id", "later"))
             .select("term_id", "profile", "weight", "later_id", ratio.alias("ratio"))
         )
@@ -301,26 +359,25 @@ class NearestProfiles(Profiles):
     The others go on to the next level, but never look below the worst of their best so far.
     """
 
-    def _search_crowds(
-        self, roomy: DataFrame, crowded: DataFrame, sought: DataFrame, checks: Staged
-    ) -> tuple[DataFrame, DataFrame]:
+    def _seek(
+        self, seekers: DataFrame, sought: DataFrame, checks: Staged, near: DataFrame
+    ) -> DataFrame:
         if checks.measures["total"] <= CHECKS_PER_PROFILE * self._profiles.count:
-            return super()._search_crowds(roomy, crowded, sought, checks)
+            return super()._seek(seekers, sought, checks, near)
 
-        seekers, partners, known = _both(roomy, crowded), _both(roomy, sought), None
+        known, found = near, []
         for level in (*(each for each in LEVELS if each > self.threshold), self.threshold):
             bound = level - _ROUNDING_ROOM
-            checks = count_checks(seekers, partners, bound)
-            pairs = close_candidates(seekers, partners, bound, checks)
-            unknown = pairs if known is None else pairs.join(known, ["a", "b"], "anti")
-            verified = stage(self._verify(unknown)[1]).rows
-            known = verified if known is None else known.union(verified)
+            checks = count_checks(seekers, sought, bound)
+            pairs = close_candidates(seekers, sought, bound, checks)
+            found.append(stage(self._verify(pairs.join(known, ["a", "b"], "anti"))).rows)
+            known = known.union(found[-1])
             if level > self.threshold:
                 unfilled = stage(self._unfilled(seekers, known, level))
                 if not unfilled.count:
                     break
                 seekers = unfilled.rows
-        return known.select("a", "b"), known
+        return reduce(DataFrame.union, found)
 
     def _unfilled(self, seekers: DataFrame, known: DataFrame, level: float) -> DataFrame:
         """The seekers with fewer than ``wanted`` pairs at ``level``, each with its ``floor``."""
@@ -346,9 +403,8 @@ class BandedProfiles(Profiles):
         self.seed = seed
         super().__init__(corpus, threshold)
 
-    def _search_crowds(
-        self, roomy: DataFrame, crowded: DataFrame, sought: DataFrame, checks: Staged
-    ) -> tuple[DataFrame, DataFrame]:
+    def _search_crowds(self, crowded: DataFrame, near: DataFrame) -> DataFrame:
+        checks = count_checks(crowded, crowded, self.bound)
         loose = checks.measures["most"] > BANDED_CHECKS and self._loose(crowded, checks)
         if loose and loose.count:
             banded = self._banded(loose.join(crowded, "profile", "semi", _sizes(crowded)))
@@ -356,8 +412,9 @@ class BandedProfiles(Profiles):
             mixed = _both(banded, unbanded)
             mixed_checks = count_checks(mixed, mixed, self.bound)
             if mixed_checks.measures["total"] < checks.measures["total"]:
-                crowded, checks = mixed, mixed_checks
-        return super()._search_crowds(roomy, crowded, crowded, checks)
+                in_bands = self._seek(banded, banded, mixed_checks, near)
+                return in_bands.union(super()._search_crowds(unbanded, near))
+        return super()._search_crowds(crowded, near)
 
     def _loose(self, crowded: DataFrame, checks: Staged) -> Lookup:
         """The large crowds with a low mean cosine, which is the squared length of their mean."""
@@ -477,8 +534,10 @@ def title_families(
 
 def _title_pairs(profiles: Profiles) -> DataFrame:
     """Expands the links between profiles into those between their titles."""
-    ones, others = (profiles.members.select("profile", F.col("title").alias(n)) for n in _SIDES)
-    links = profiles.links.withColumn("profile", F.col("a"))
+    staged = stage(profiles.links)
+    members = _paired(profiles.members, staged)
+    ones, others = (members.select("profile", F.col("title").alias(name)) for name in _SIDES)
+    links = staged.rows.withColumn("profile", F.col("a"))
     one_side = profiles.join_members(ones, links, "one", power=2).withColumn("profile", F.col("b"))
     both_sides = profiles.join_members(one_side, others, "one", power=2)
     return both_sides.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
@@ -486,6 +545,15 @@ def _title_pairs(profiles: Profiles) -> DataFrame:
     )
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("profile"))
+
+
+def _paired(rows: DataFrame, pairs: Staged) -> DataFrame:
+    """Drops most rows whose ``profile`` is in none of the pairs, without a shuffle."""
+    return sift(rows, _ends(pairs.rows), ["profile"], 2 * pairs.count)
+
+
 def _both(entries: DataFrame, more: DataFrame) -> DataFrame:
     return entries.select(*ENTRY).union(more.select(*ENTRY))
 

@@ -31,7 +31,7 @@ from tests.support import (
     titled,
 )
 from tests.test_projection import assert_is_the_map, by_id
-from tests.test_similarity_search import dense_cosines, dense_neighbours, dense_pairs
+from tests.test_similarity_search import dense_cosines, dense_neighbours, dense_pairs, form_letters
 from tests.test_title_models import check_clusters
 
 
@@ -254,6 +254,20 @@ def test_pairs_of_long_titles_need_no_shuffle_of_all_terms(spark, monkeypatch, p
     assert_same_rows(pairs, dense_pairs(guest_lists()))
 
 
+def most_pairs_written(writes):
+    return max(write.count for write in writes if {"a", "b"} <= set(write.columns))
+
+
+@pytest.mark.parametrize("crowd", [2, 16])
+def test_pairs_that_meet_without_being_close_are_not_written(spark, monkeypatch, writes, crowd):
+    monkeypatch.setattr("daybook.titles.similarity.CROWD", crowd)
+    monkeypatch.setattr("daybook.titles.meetings.ENTRIES_PER_SLICE", 4, raising=False)
+    titles = form_letters(600, slots=7, choices=3)
+    expected = dense_pairs(titles)
+    assert_same_rows(similarity.similar_title_pairs(titled(spark, titles), ()), expected)
+    assert 0 < most_pairs_written(writes) <= len(expected)
+
+
 def test_approximate_pairs_need_no_shuffle_of_all_terms(spark, monkeypatch, plans):
     monkeypatch.setattr("daybook.titles.similarity.CROWD", 2)
     pairs = similarity.approx_similar_title_pairs(titled(spark, guest_lists()), ())
