@@ -78,6 +78,8 @@ CHECKS_PER_PROFILE = 16
 # its mean cosine is below that share of the threshold.
 BANDED_CHECKS = 100_000
 LOOSE_SHARE = 0.6
+# A band key is drawn, written and shuffled, which costs at least as much as this many checks.
+_CHECKS_PER_BAND_KEY = 8
 _BANDS_PER_TASK = (20_000, 5_000_000)
 
 
@@ -395,8 +397,8 @@ class BandedProfiles(Profiles):
     """Profiles whose ``links`` may lack a few of the close pairs within large crowds.
 
     The members of all large crowds of mostly strangers meet in one set of hash bands instead,
-    provided that takes fewer checks. A crowd of close titles would meet again in every band, so it
-    is searched exactly.
+    provided that takes fewer checks and the keys are cheaper than those they replace. A crowd of
+    close titles would meet again in every band, so it is searched exactly.
     """
 
     def __init__(self, corpus: Corpus, threshold: float, seed: int):
@@ -406,8 +408,11 @@ class BandedProfiles(Profiles):
     def _search_crowds(self, crowded: DataFrame, near: DataFrame) -> DataFrame:
         checks = count_checks(crowded, crowded, self.bound)
         loose = checks.measures["most"] > BANDED_CHECKS and self._loose(crowded, checks)
+        banded = None
         if loose and loose.count:
-            banded = self._banded(loose.join(crowded, "profile", "semi", _sizes(crowded)))
+            strangers = loose.join(crowded, "profile", "semi", _sizes(crowded))
+            banded = self._banded(strangers, checks.measures["total"] / _CHECKS_PER_BAND_KEY)
+        if banded is not None:
             unbanded = loose.join(crowded, "profile", "anti", _sizes(crowded))
             mixed = _both(banded, unbanded)
             mixed_checks = count_checks(mixed, mixed, self.bound)
@@ -422,7 +427,7 @@ class BandedProfiles(Profiles):
         members = large.join(crowded, "profile", "semi", _sizes(crowded))
         each_term = F.arrays_zip("shared_ids", shared_weights())
         squares = (
-            members.join(self._profiles.rows, "profile")
+            members.join(self._in_crowds, "profile")
             .select("term_id", F.inline(each_term).alias("id", "value"))
             .groupBy("term_id", "id")
             .agg(F.sum("value").alias("total"))
@@ -432,10 +437,15 @@ class BandedProfiles(Profiles):
         is_loose = F.col("square") / F.col("load") ** 2 < LOOSE_SHARE * self.threshold
         return Lookup(squares.join(_sizes(crowded), "term_id").where(is_loose), ["term_id"], "load")
 
-    def _banded(self, entries: DataFrame) -> DataFrame:
-        """The profiles of some entries under their band keys, where no bound keeps any apart."""
-        members = stage(self._profiles.rows.join(entries, "profile", "semi"))
+    def _banded(self, entries: DataFrame, most_keys: float) -> DataFrame | None:
+        """The profiles of some entries under their band keys, where no bound keeps any apart.
+
+        None if that takes more than ``most_keys``, so that the exact search is the cheaper one.
+        """
+        members = stage(self._in_crowds.join(entries, "profile", "semi"))
         shape = band_shape(members.count, self.threshold)
+        if members.count * shape[1] > most_keys:
+            return None
         tasks = task_count(entries.sparkSession, members.count * shape[1], *_BANDS_PER_TASK)
         keys = F.explode(band_keys("profile", "shared_ids", shared_weights(), shape, self.seed))
         banded = members.rows.repartition(tasks).select(keys, "profile", F.lit(1.0), F.lit(1.0))

@@ -275,6 +275,16 @@ def test_approximate_pairs_need_no_shuffle_of_all_terms(spark, monkeypatch, plan
     assert_same_rows(pairs, dense_pairs(guest_lists()))
 
 
+def test_approximate_pairs_write_no_bands_that_cost_more_than_they_save(spark, monkeypatch, writes):
+    monkeypatch.setattr("daybook.titles.similarity.BANDED_CHECKS", 100)
+    titles = form_letters(300, slots=12, choices=2)
+    expected = dense_pairs(titles)
+    assert_same_rows(similarity.approx_similar_title_pairs(titled(spark, titles), ()), expected)
+    assert sum(write.count for write in writes if "square" in write.columns) > 0
+    assert max(write.count for write in writes) < 30 * len(titles)
+    assert 0 < most_pairs_written(writes) <= len(expected)
+
+
 def test_the_cues_within_quiet_schedules_are_not_written(spark, monkeypatch, writes):
     rows = [
         (day, title, f"Sala {(owner + room) % 3}", owner)
